@@ -1,0 +1,39 @@
+"""How jobs tell the outside what they have done."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+
+logger = logging.getLogger("candlewick")
+
+
+@dataclass(frozen=True)
+class Event:
+    """A step that a job has completed on a table, with its counts."""
+
+    step: str
+    subject: str
+    facts: Mapping[str, object] = field(default_factory=dict)
+    failure: bool = False
+
+
+Reporter = Callable[[Event], None]
+
+
+def log_event(event: Event) -> None:
+    """The default reporter: one log line per event."""
+    facts = " ".join(f"{name}={value!r}" for name, value in event.facts.items())
+    logger.log(logging.WARNING if event.failure else logging.INFO, "%s %s %s", event.subject, event.step, facts)
+
+
+@contextmanager
+def task(name: str, report: Reporter) -> Iterator[None]:
+    """Report the failure of one task of a workflow and let it stop the tasks after it."""
+    try:
+        yield
+    except Exception as error:
+        report(Event("failed", name, {"error": str(error)}, failure=True))
+        raise
