@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.functions.dates import iso_date, stamp
+from candlewick.operators.skew import salted_left_join
 from candlewick.schemas import KEY
 
 REQUIRED = ("symbol", "date", "source")
@@ -20,6 +21,9 @@ PRECEDENCE = ("ingested_at", *schemas.BAR_NUMBERS, "source")
 # Closes outside these bounds are errors of the feed and not prices.
 MIN_PRICE, MAX_PRICE = 0.01, 1_000_000.0
 
+# This many keys take some tens of megabytes as a broadcast.
+BROADCAST_ROWS = 500_000
+
 
 def screen_batch(batch: DataFrame, clock: datetime | None = None) -> DataFrame:
     """Stamp complete raw bars with ``ingested_at``; name the first ``missing_field`` of the others."""
@@ -105,11 +109,14 @@ def dropped_rows(bronze: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL").union(superseded)
 
 
-def absent_from(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def absent_from(batch: DataFrame, stored: DataFrame, batch_rows: int) -> DataFrame:
     """The rows of ``batch`` whose symbol and date match no stored row, repeats included.
 
-    The stored keys are reduced to one row each, and to those that the batch asks about, so that a
-    small batch does not make the whole table shuffle.
+    The keys of a batch of at most ``BROADCAST_ROWS`` are broadcast, so the stored table is only
+    scanned. A larger batch is joined by shuffle, with stored copies collapsed and its own hot keys split.
     """
-    known = stored.select(*KEY).distinct().join(batch.select(*KEY).distinct(), KEY, "left_semi")
-    return batch.join(known, KEY, "left_anti").select(*batch.columns)
+    if batch_rows <= BROADCAST_ROWS:
+        known = stored.select(*KEY).join(F.broadcast(batch.select(*KEY)), KEY, "left_semi").distinct()
+        return batch.join(F.broadcast(known), KEY, "left_anti").select(*batch.columns)
+    known = stored.select(*KEY).distinct().withColumn("_known", F.lit(True))
+    return salted_left_join(batch, known, KEY, F.spark_partition_id()).where("_known IS NULL").select(*batch.columns)

@@ -9,22 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick import schemas
-from candlewick.operators.series import DAILY, Series, check_periods, keep_columns, quoted, with_formulas
-from candlewick.operators.smoothing import MacdColumns, with_macd
-from candlewick.operators.trailing import with_trailing_stats
+from candlewick.operators import smoothing, trailing
+from candlewick.operators.formulas import check_periods, keep_columns, with_formulas, with_indicators
+from candlewick.operators.series import DAILY, Series
+from candlewick.operators.smoothing import MacdColumns, MacdSetting
 
 GOLD_MEANS = {"sma_20": 20, "sma_50": 50}
 GOLD_MACD = MacdColumns(fast="ema_12", slow="ema_26")
 # The most bars, the current one included, that any of Gold's trailing indicators looks at.
 LONGEST_FRAME = max(GOLD_MEANS.values())
+# The most bars back that can affect any of Gold's values, the exponential averages included.
+GOLD_REACH = smoothing.reach(max(MacdSetting()))
 
 WEEKLY = Series(time="week_start")
 
-
-class MacdSetting(NamedTuple):
-    fast: int = 12
-    slow: int = 26
-    signal: int = 9
+# Exponential averages share their window passes if their periods lie within this ratio.
+_SHARED_PERIOD_RATIO = 20
 
 
 class BandSetting(NamedTuple):
@@ -33,31 +33,40 @@ class BandSetting(NamedTuple):
 
 
 def with_sma(rows: DataFrame, periods: Mapping[str, int], column: str = "close", series: Series = DAILY) -> DataFrame:
-    """Add simple moving averages of ``column``, each given as name and period."""
-    return with_trailing_stats(rows, column, periods, series=series)
+    """Add simple moving averages of ``column``, each given as name and period. Frames start short."""
+    return with_indicators(rows, column, trailing.moments(periods, {}, series))
 
 
-def with_rsi(rows: DataFrame, periods: Mapping[str, int], column: str = "close", series: Series = DAILY) -> DataFrame:
-    """Add relative strength indices: the percentage of recent movement that was upward.
+def with_ema(rows: DataFrame, periods: Mapping[str, int], column: str = "close", series: Series = DAILY) -> DataFrame:
+    """Add exponential moving averages of ``column``, each given as name and period.
 
-    Changes are summed plainly, without Wilder's smoothing. The index is null while nothing moves.
+    An average starts as the first value and then moves ``2 / (period + 1)`` of the way to each new one.
     """
     check_periods(periods.values())
-    value = f"double({quoted(column)})"
-    work = with_formulas(rows, {"_move": f"coalesce({value} - lag({value}) {series.over()}, 0D)"})
-    indices = {}
-    for name, period in periods.items():
-        frame = series.over(f"ROWS {period - 1} PRECEDING")
-        # Dividing before scaling keeps the result from passing 100 by a last-bit error.
-        indices[name] = f"100 * try_divide(sum(greatest(_move, 0D)) {frame}, sum(abs(_move)) {frame})"
-    return keep_columns(with_formulas(work, indices), rows.columns, periods)
+    limit = min(periods.values()) * _SHARED_PERIOD_RATIO
+    shared = {name: period for name, period in periods.items() if period <= limit}
+    slower = {name: period for name, period in periods.items() if period > limit}
+    smoothed = with_indicators(rows, column, smoothing.averages(shared, series))
+    return with_ema(smoothed, slower, column, series) if slower else smoothed
+
+
+def with_rsi(rows: DataFrame, periods: Mapping[str, int], column: str = "close", series: Series = DAILY) -> DataFrame:
+    """Add relative strength indices from plain sums of rises and falls, without Wilder's smoothing."""
+    return with_indicators(rows, column, trailing.relative_strength(periods, series))
+
+
+def with_macd(
+    rows: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, column: str = "close", series: Series = DAILY
+) -> DataFrame:
+    """Add ``ema_fast``, ``ema_slow``, ``macd_line``, ``macd_signal`` and ``macd_histogram``."""
+    return with_indicators(rows, column, smoothing.macd(MacdSetting(fast, slow, signal), MacdColumns(), series))
 
 
 def with_bands(
     rows: DataFrame, period: int = 20, width: float = 2, column: str = "close", series: Series = DAILY
 ) -> DataFrame:
     """Add Bollinger bands: the mean, and ``width`` sample deviations on either side of it."""
-    stats = with_trailing_stats(rows, column, {"_centre": period}, {"_sigma": period}, series)
+    stats = with_indicators(rows, column, trailing.moments({"_centre": period}, {"_sigma": period}, series))
     return with_formulas(stats, _bands("_centre", "_sigma", width)).drop("_centre", "_sigma")
 
 
@@ -67,7 +76,7 @@ def bands_by_setting(
     """One row of Bollinger bands per input row and ``setting``, such as 20/2, from one shuffle."""
     means = {f"_centre_{period}": period for period, _ in settings}
     deviations = {f"_sigma_{period}": period for period, _ in settings}
-    stats = with_trailing_stats(rows, column, means, deviations, series)
+    stats = with_indicators(rows, column, trailing.moments(means, deviations, series))
     variants = {f"{n}/{width:g}": _bands(f"_centre_{n}", f"_sigma_{n}", width) for n, width in settings}
     return _one_row_per_setting(stats, variants, series)
 
@@ -76,27 +85,29 @@ def macd_by_setting(
     rows: DataFrame, settings: Sequence[MacdSetting], column: str = "close", series: Series = DAILY
 ) -> DataFrame:
     """One row of MACD results per input row and ``setting``, such as 12/26/9, from one shuffle."""
-    variants = {}
+    lines, variants = [], {}
     for index, setting in enumerate(settings):
         names = MacdColumns(*(f"_{part}_{index}" for part in MacdColumns._fields))
-        rows = with_macd(rows, *setting, column=column, series=series, names=names)
+        lines.append(smoothing.macd(setting, names, series))
         results = {"macd_line": names.line, "macd_signal": names.signal, "macd_histogram": names.histogram}
         variants["/".join(map(str, setting))] = results
-    return _one_row_per_setting(rows, variants, series)
-
+    return _one_row_per_setting(with_indicators(rows, column, *lines), variants, series)
 
-def with_frame_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
-    """Add those of Gold's indicators that look no further back than ``LONGEST_FRAME`` bars."""
-    standard = BandSetting()
-    work = with_rsi(bars, {"rsi_14": 14}, series=series)
-    work = with_trailing_stats(work, "close", GOLD_MEANS, {"_sigma": standard.period}, series)
-    return with_formulas(work, _bands("sma_20", "_sigma", standard.width)).drop("_sigma")
 
+def to_gold(bars: DataFrame, series: Series = DAILY, resume: bool = False) -> DataFrame:
+    """Add the eleven standard indicators to cleaned bars, in one shuffle and without Python.
 
-def to_gold(bars: DataFrame, series: Series = DAILY) -> DataFrame:
-    """Add the eleven standard indicators to cleaned bars, in one shuffle and without Python."""
-    work = with_macd(with_frame_indicators(bars, series), series=series, names=GOLD_MACD)
-    return keep_columns(work, bars.columns, schemas.INDICATORS)
+    With ``resume``, exponential averages continue from the values that a series' first row has for them.
+    """
+    bands = BandSetting()
+    work = with_indicators(
+        bars,
+        "close",
+        trailing.relative_strength({"rsi_14": 14}, series),
+        trailing.moments(GOLD_MEANS, {"_sigma": bands.period}, series),
+        smoothing.macd(MacdSetting(), GOLD_MACD, series, resume),
+    )
+    return keep_columns(with_formulas(work, _bands("sma_20", "_sigma", bands.width)), bars.columns, schemas.INDICATORS)
 
 
 def weekly_bars(silver: DataFrame) -> DataFrame:

@@ -53,16 +53,18 @@ def restated_signals(old: DataFrame, new: DataFrame, before: date) -> DataFrame:
 def _loads_of_corrected_bars(bronze: DataFrame) -> DataFrame:
     """One close per bar and load time, for the bars that ever had more than one close."""
     valid = valid_rows(bronze)
-    corrected = valid.groupBy(*KEY).agg(F.expr("min(close) != max(close) AS varies")).where("varies")
-    loads = valid.join(corrected, KEY, "left_semi")
-    return newest_per_key(loads, [*KEY, "ingested_at"], ("open", "high", "low", "close"))
+    keys = valid.groupBy(*KEY).agg(F.expr("min(close) != max(close) AS corrected"))
+    loads = newest_per_key(valid, [*KEY, "ingested_at"], ("open", "high", "low", "close"))
+    # Once stored, the few corrected keys have a known size, from which Spark decides whether to broadcast.
+    return loads.join(materialize(keys.where("corrected")), KEY, "left_semi")
 
 
 def _turns_within_hours(loads: DataFrame) -> DataFrame:
     """The first load of each hour, and every later one of that hour that changes the close."""
     blocks = loads.selectExpr(*KEY, "unix_seconds(ingested_at) DIV 3600 AS load_hour", "ingested_at", "close")
     previous = F.lag("close").over(Window.partitionBy(*_BLOCK).orderBy("ingested_at"))
-    return blocks.withColumn("previous", previous).where("NOT close <=> previous").drop("previous")
+    # Without its own partitioning, the window would inherit the join's, which has each bar in one task.
+    return blocks.repartition(*_BLOCK).withColumn("previous", previous).where("NOT close <=> previous").drop("previous")
 
 
 def _chained_hours(turns: DataFrame) -> DataFrame:

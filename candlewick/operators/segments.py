@@ -1,0 +1,50 @@
+"""Splitting series that are too long for one task.
+
+Daily series are bounded by the calendar and rarely need this; intraday ones may.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from candlewick.operators.series import DAILY, Series
+
+SEGMENT_ROWS = 50_000
+
+
+def in_segments(
+    rows: DataFrame,
+    operator: Callable[..., DataFrame],
+    reach: int,
+    segment_rows: int = SEGMENT_ROWS,
+    series: Series = DAILY,
+    era: Column | None = None,
+) -> DataFrame:
+    """Apply ``operator(rows, series=...)`` with every series cut into segments that tasks share.
+
+    The operator must keep the key and time columns and look back at most ``reach`` rows. Each segment
+    is led in by a copy of that many rows before it, whose own results are dropped again.
+
+    Rows are numbered without a window over a whole series: within each ``era``, a coarse and increasing
+    function of time that is the year by default, and then offset by the sizes of the earlier eras.
+    """
+    if not 0 <= reach <= segment_rows:
+        raise ValueError("segments must be at least as long as the operator's reach")
+    by_era = [*series.keys, "_era"]
+    dated = rows.withColumn("_era", F.year(series.time) if era is None else era)
+    rows_before = F.sum("count").over(Window.partitionBy(*series.keys).orderBy("_era")) - F.col("count")
+    offsets = dated.groupBy(*by_era).count().select(*by_era, rows_before.alias("_offset"))
+    place = F.col("_offset") + F.row_number().over(Window.partitionBy(*by_era).orderBy(series.time)) - 1
+
+    segmented = Series((*series.keys, "_segment"), series.time)
+    copies = (
+        dated.join(offsets, by_era)
+        .withColumn("_place", place)
+        .withColumn("_segment", F.expr(f"explode(sequence(_place DIV {segment_rows}, (_place + {reach}) DIV {segment_rows}))"))
+        .select(*rows.columns, "_segment")
+    )
+    results = operator(copies, series=segmented).withColumn("_place", F.row_number().over(segmented.window))
+    return results.where(f"_segment = 0 OR _place > {reach}").drop("_segment", "_place")

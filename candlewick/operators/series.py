@@ -7,12 +7,13 @@ balanced: however many raw rows a symbol has, its series holds at most one per c
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from candlewick.operators.formulas import quoted
+
 
 @dataclass(frozen=True)
 class Series:
@@ -42,28 +43,6 @@ class Series:
 DAILY = Series()
 
 
-def quoted(name: str) -> str:
-    """A column name that is safe to use in a SQL expression."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def with_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns given as SQL expressions."""
-    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()}) if formulas else rows
-
-
-def keep_columns(rows: DataFrame, *groups: Iterable[str]) -> DataFrame:
-    """Select each named column once, which drops an operator's working columns."""
-    return rows.selectExpr(*dict.fromkeys(quoted(name) for group in groups for name in group))
-
-
-def check_periods(periods: Iterable[int]) -> None:
-    """Raise ``ValueError`` unless there are periods and all are whole numbers of rows."""
-    periods = list(periods)
-    if not periods or any(not isinstance(period, int) or period < 1 for period in periods):
-        raise ValueError(f"periods must be positive integers, not {periods}")
-
-
 def with_run_start(rows: DataFrame, label: str, series: Series = DAILY) -> DataFrame:
     """Add ``run_start``: the time since which ``label`` has had its current value without a break."""
     changed = ~F.col(label).eqNullSafe(F.lag(label).over(series.window))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.functions import rules
-from candlewick.operators.series import DAILY, Series, keep_columns
+from candlewick.operators.formulas import keep_columns
+from candlewick.operators.series import DAILY, Series
 
 
 def with_rule_labels(gold: DataFrame, oversold: float = 30, overbought: float = 70, series: Series = DAILY) -> DataFrame:

@@ -1,30 +1,34 @@
 """Exponential averages and MACD as window functions, without a Python worker.
 
-The recurrence ``y[t] = decay * y[t-1] + impulse[t]`` is a running sum in disguise:
-``y[t] = decay^t * sum(impulse[i] / decay^i)``. The weights would overflow on a long series, so the
-sum restarts in blocks of rows and the totals of earlier blocks are carried in. Staying in the JVM
-lets Spark prune unused averages, spill a long series, and reuse one shuffle for all later windows.
-
-An average is tracked as its distance behind the value, driven by the value's changes. A constant
-series has no changes, so its average is exactly that constant.
+The recurrence ``y[t] = decay * y[t-1] + impulse[t]`` is a running sum in disguise: with the weights
+``w[i] = decay^(end - i)``, it is ``y[t] = sum(impulse[i] * w[i]) / w[t]``. The weights would underflow
+on a long series, so the sum restarts in blocks of rows and the totals of earlier blocks are carried
+in. Staying in the JVM lets Spark prune unused averages, spill a long series to disk, and reuse one
+shuffle for all later windows.
+
+An average is tracked as its distance behind the value, whose impulse is ``decay`` times the value's
+change. A constant series has no changes, so its average is exactly that constant.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
-from candlewick.operators.series import DAILY, Series, check_periods, keep_columns, quoted, with_formulas
+from candlewick.operators.formulas import Formulas, Indicator, check_periods, quoted
+from candlewick.operators.series import Series
 
-# Weights grow to at most this within a block, which leaves half of a double's range to the values.
-_LARGEST_WEIGHT = 1e150
+# The weight of a block's first row, which leaves half of a double's range to the values.
+_SMALLEST_WEIGHT = 1e-150
 # Blocks are carried until they have decayed to this, 34 digits below the last one a double holds.
 _FADED_WEIGHT = 1e-50
-# Periods within this ratio share their blocks, and so their window passes.
-_SHARED_PERIOD_RATIO = 20
+
+
+class MacdSetting(NamedTuple):
+    fast: int = 12
+    slow: int = 26
+    signal: int = 9
 
 
 class MacdColumns(NamedTuple):
@@ -37,107 +41,94 @@ class MacdColumns(NamedTuple):
     histogram: str = "macd_histogram"
 
 
-def with_ema(rows: DataFrame, periods: Mapping[str, int], column: str = "close", series: Series = DAILY) -> DataFrame:
-    """Add exponential averages of ``column``, each given as name and period.
+class _Recurrence(NamedTuple):
+    decay: float
+    impulse: str
+    start: str = "0D"
 
-    An average starts as the first value and then moves ``2 / (period + 1)`` of the way to each new
-    one. A null counts as a repeat of the value before it.
-    """
+
+def averages(periods: Mapping[str, int], series: Series) -> Indicator:
+    """Exponential averages, each given as name and period. A null repeats the value before it."""
     check_periods(periods.values())
-    limit = min(periods.values()) * _SHARED_PERIOD_RATIO
-    shared = {name: period for name, period in periods.items() if period <= limit}
-    blocks = _Blocks(series, shared.values())
-    smoothed = keep_columns(blocks.averages(blocks.lay_out(rows, column), shared), rows.columns, shared)
-    slower = {name: period for name, period in periods.items() if name not in shared}
-    return with_ema(smoothed, slower, column, series) if slower else smoothed
-
-
-def with_macd(
-    rows: DataFrame,
-    fast: int = 12,
-    slow: int = 26,
-    signal: int = 9,
-    column: str = "close",
-    series: Series = DAILY,
-    names: MacdColumns | None = None,
-    resume: bool = False,
-) -> DataFrame:
-    """Add the fast and slow averages, their difference, its own average and the histogram.
+    distances = {f"_behind_{period}": _distance(period) for period in periods.values()}
+    return _solved(distances, {name: f"_latest - _behind_{period}" for name, period in periods.items()}, series)
+
+
+def macd(setting: MacdSetting, names: MacdColumns, series: Series, resume: bool = False) -> Indicator:
+    """The fast and slow averages, their difference (the line), its average (the signal) and the histogram.
+
+    The signal is an average of averages, yet needs no pass of its own. By partial fractions it is a
+    multiple of each of the two distances plus a remainder that follows the value's changes directly.
 
     With ``resume``, the input already has the result columns, and a series whose first row has values
     in them continues from those instead of starting afresh.
     """
-    check_periods([fast, slow, signal])
-    names = names or MacdColumns()
-    sql = MacdColumns(*map(quoted, names))
-    blocks = _Blocks(series, [fast, slow, signal])
-
-    work = blocks.averages(blocks.lay_out(rows, column), {names.fast: fast, names.slow: slow}, resume)
-    work = with_formulas(work, {names.line: f"{sql.fast} - {sql.slow}"})
-    impulse = f"{sql.line} * {2 / (signal + 1)!r}D"
+    check_periods(setting)
+    decay = _decay(setting.signal)
+
+    def share(period: int, position: str = "_position") -> str:
+        own = _decay(period)
+        return f"({1 - decay!r}D * {position})" if own == decay else f"({(1 - decay) * own / (own - decay)!r}D)"
+
+    fast, slow = _distance(setting.fast), _distance(setting.slow)
+    shares_before = f"{share(setting.fast, '(_position - 1)')} - {share(setting.slow, '(_position - 1)')}"
+    remainder = _Recurrence(decay, f"{decay!r}D * ({shares_before}) * _change")
     if resume:
-        impulse = f"if(_position = 0, coalesce({sql.signal}, 0D), {impulse})"
-    work = blocks.decayed_sums(work, {names.signal: (impulse, _decay(signal))})
-    work = with_formulas(work, {names.histogram: f"{sql.line} - {sql.signal}"})
-    return keep_columns(work, rows.columns, names)
+        fast = fast._replace(start=f"(_latest - {quoted(names.fast)})")
+        slow = slow._replace(start=f"(_latest - {quoted(names.slow)})")
+        shared = f"{share(setting.slow)} * {slow.start} - {share(setting.fast)} * {fast.start}"
+        remainder = remainder._replace(start=f"{quoted(names.signal)} - ({shared})")
+
+    line = "((_latest - _fast) - (_latest - _slow))"
+    signal = f"(_remainder + {share(setting.slow)} * _slow - {share(setting.fast)} * _fast)"
+    results = MacdColumns("_latest - _fast", "_latest - _slow", line, signal, f"{line} - {signal}")
+    recurrences = {"_fast": fast, "_slow": slow, "_remainder": remainder}
+    return _solved(recurrences, dict(zip(names, results, strict=True)), series)
+
+
+def reach(period: int) -> int:
+    """The number of rows after which a value has faded from an average beyond any effect."""
+    return math.ceil(math.log(_FADED_WEIGHT, _decay(period))) if period > 1 else 0
 
 
 def _decay(period: int) -> float:
     return (period - 1) / (period + 1)
 
 
-class _Blocks:
-    """A cut of each series into blocks short enough for the fastest of some periods."""
-
-    def __init__(self, series: Series, periods: Iterable[int]):
-        self.series = series
-        fastest = min((period for period in periods if period > 1), default=2)
-        self.size = int(math.log(_LARGEST_WEIGHT) / -math.log(_decay(fastest)))
-
-    def lay_out(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add each row's value, its change, and its place among the blocks."""
-        value, in_order = f"double({quoted(column)})", self.series.over()
-        before = self.series.over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-        rows = with_formulas(rows, {"_position": f"row_number() {in_order} - 1", "_prior": f"last({value}, true) {before}"})
-        return with_formulas(
-            rows,
-            {
-                "_value": f"coalesce({value}, _prior)",
-                "_change": f"coalesce({value} - _prior, 0D)",
-                "_block": f"_position DIV {self.size}",
-                "_step": f"_position % {self.size}",
-            },
-        )
-
-    def averages(self, rows: DataFrame, periods: Mapping[str, int], resume: bool = False) -> DataFrame:
-        distances = {}
-        for name, period in periods.items():
-            impulse = f"_change * {_decay(period)!r}D"
-            if resume:
-                impulse = f"if(_position = 0, coalesce(_value - {quoted(name)}, 0D), {impulse})"
-            distances[name] = (impulse, _decay(period))
-        return with_formulas(self.decayed_sums(rows, distances), {name: f"_value - {quoted(name)}" for name in periods})
-
-    def decayed_sums(self, rows: DataFrame, terms: Mapping[str, tuple[str, float]]) -> DataFrame:
-        """Solve the recurrence for each name's impulse and decay. The two passes share one sort."""
-        keys, time = self.series.keys_sql, quoted(self.series.time)
-        in_block = f"OVER (PARTITION BY {keys}, _block ORDER BY {time} ROWS UNBOUNDED PRECEDING)"
-        weighted, solved = {}, {}
-        for name, (impulse, decay) in terms.items():
-            if decay == 0:
-                weighted[name] = impulse
-            else:
-                weighted[name] = f"sum(({impulse}) * pow({decay!r}D, -_step)) {in_block}"
-                solved[name] = f"({quoted(name)} + {self._carried(quoted(name), decay)}) * pow({decay!r}D, _step)"
-        return with_formulas(with_formulas(rows, weighted), solved)
-
-    def _carried(self, weighted_sum: str, decay: float) -> str:
-        """What the earlier blocks contribute at the start of the current one."""
-        keys, time = self.series.keys_sql, quoted(self.series.time)
-        block_total = f"if(_step = {self.size - 1}, {weighted_sum}, NULL)"
-        parts = []
-        for back in range(math.ceil(math.log(_FADED_WEIGHT) / (self.size * math.log(decay)))):
-            frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {back * self.size + 1} PRECEDING"
-            total = f"last({block_total}, true) OVER (PARTITION BY {keys} ORDER BY _block, {time} {frame})"
-            parts.append(f"coalesce({total}, 0D) * {decay ** (self.size * (back + 1))!r}D")
-        return " + ".join(parts)
+def _distance(period: int) -> _Recurrence:
+    return _Recurrence(_decay(period), f"{_decay(period)!r}D * _change")
+
+
+def _solved(recurrences: Mapping[str, _Recurrence], results: Formulas, series: Series) -> Indicator:
+    """Solve each recurrence into the column of its name, in blocks short enough for the fastest of them."""
+    fastest = min((recurrence.decay for recurrence in recurrences.values() if recurrence.decay), default=0.5)
+    size = int(math.log(_SMALLEST_WEIGHT, fastest))
+    in_block = f"OVER (PARTITION BY {series.keys_sql}, _block ORDER BY {quoted(series.time)} ROWS UNBOUNDED PRECEDING)"
+
+    first_pass = {
+        "_position": f"row_number() {series.over()} - 1",
+        "_latest": f"last(_value, true) {series.over('ROWS UNBOUNDED PRECEDING')}",
+        "_prior": f"last(_value, true) {series.over('ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}",
+    }
+    layout = {"_change": "coalesce(_value - _prior, 0D)", "_block": f"_position DIV {size}"}
+    weighted, carried = {}, {}
+    for name, (decay, impulse, start) in recurrences.items():
+        impulse = f"if(_position = 0, coalesce({start}, 0D), {impulse})"
+        if decay:
+            layout[f"{name}_weight"] = f"exp({math.log(decay)!r}D * ({size - 1} - _position % {size}))"
+            weighted[name] = f"sum({impulse} * {name}_weight) {in_block}"
+            carried[name] = f"({name} + {_earlier_blocks(name, decay, size, series)}) / {name}_weight"
+        else:
+            weighted[name] = impulse
+    return Indicator(first_pass, {}, [layout, weighted, carried], results)
+
+
+def _earlier_blocks(weighted_sum: str, decay: float, size: int, series: Series) -> str:
+    """The totals of the earlier blocks, decayed to the end of this one. Sorts like the sums in blocks."""
+    total = f"last(if(_position % {size} = {size - 1}, {weighted_sum}, NULL), true)"
+    order = f"PARTITION BY {series.keys_sql} ORDER BY _block, {quoted(series.time)}"
+    parts = []
+    for back in range(math.ceil(math.log(_FADED_WEIGHT, decay) / size)):
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {back * size + 1} PRECEDING"
+        parts.append(f"coalesce({total} OVER ({order} {frame}), 0D) * {decay ** (size * (back + 1))!r}D")
+    return " + ".join(parts)

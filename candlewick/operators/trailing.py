@@ -1,9 +1,9 @@
-"""Means and standard deviations over trailing frames.
+"""Means, standard deviations and relative strength over trailing frames.
 
 Spark aggregates a sliding frame afresh for every row, so a 200-row mean costs 200 steps a row.
 Here a frame is cut into short tiles instead. Each tile is aggregated once, when it ends on the
 current row, and later frames fetch it with ``lag``. The cost is about the square root of the period,
-and unlike a difference of running totals no value outside the frame can disturb the result.
+and unlike in a difference of running totals, no value outside the frame can disturb the result.
 """
 
 from __future__ import annotations
@@ -13,9 +13,14 @@ import sys
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from candlewick.operators.formulas import Indicator, check_periods
+from candlewick.operators.series import Series
 
-from candlewick.operators.series import DAILY, Series, check_periods, keep_columns, quoted, with_formulas
+_TILE_STATISTICS = {
+    "sum": "coalesce(sum(_value) {frame}, 0D)",
+    "count": "count(_value) {frame}",
+    "variance": "coalesce(var_pop(_value) {frame}, 0D)",
+}
 
 
 class _Tile(NamedTuple):
@@ -28,72 +33,69 @@ class _Tile(NamedTuple):
         return f"_{statistic}_{self.size}_{self.offset}"
 
 
-def with_trailing_stats(
-    rows: DataFrame,
-    column: str,
-    means: Mapping[str, int],
-    deviations: Mapping[str, int] | None = None,
-    series: Series = DAILY,
-) -> DataFrame:
-    """Add trailing means and sample standard deviations of ``column``, each given as name and period.
+def moments(means: Mapping[str, int], deviations: Mapping[str, int], series: Series) -> Indicator:
+    """Trailing means and sample standard deviations, each given as name and period.
 
     A frame includes the current row and starts short. Nulls take a place in it but are not counted.
     Equal values have exactly that value as their mean and exactly 0 as their deviation.
     """
-    deviations = deviations or {}
+    check_periods([*means.values(), *deviations.values()])
     periods = sorted({*means.values(), *deviations.values()})
-    check_periods(periods)
     # Usual periods are multiples of five, and they share their tiles if the size is one too.
     tile_size = 5 * math.ceil(math.sqrt(periods[-1]) / 10)
     tiles = {n: [_Tile(min(tile_size, n - start), start) for start in range(0, n, tile_size)] for n in periods}
-    summed = sorted({tile for n in periods for tile in tiles[n]})
-    spread = sorted({tile for n in deviations.values() for tile in tiles[n]})
 
-    work = _with_tiles(rows, f"double({quoted(column)})", periods, summed, spread, series)
-    work = with_formulas(work, {f"_mean_{n}": _mean(n, tiles[n]) for n in periods})
-    work = with_formulas(work, {f"_deviation_{n}": _deviation(n, tiles[n]) for n in deviations.values()})
-    results = {name: _snapped(f"_mean_{n}", "_latest", n) for name, n in means.items()}
-    results |= {name: _snapped(f"_deviation_{n}", "0D", n) for name, n in deviations.items()}
-    return keep_columns(with_formulas(work, results), rows.columns, results)
-
-
-def _with_tiles(
-    rows: DataFrame, value: str, periods: list[int], summed: list[_Tile], spread: list[_Tile], series: Series
-) -> DataFrame:
-    """Two window passes: aggregate the tiles that end on each row, then fetch the earlier ones."""
     so_far, in_order = series.over("ROWS UNBOUNDED PRECEDING"), series.over()
-    current = {"_seen": f"count({value}) {so_far}", "_latest": f"last({value}, true) {so_far}"}
+    current = {"_seen": f"count(_value) {so_far}", "_latest": f"last(_value, true) {so_far}"}
     earlier = {f"_count_{n}": f"_seen - lag(_seen, {n}, 0) {in_order}" for n in periods}
-    for tile in summed:
-        frame = series.over(f"ROWS {tile.size - 1} PRECEDING")
-        statistics = {"sum": f"coalesce(sum({value}) {frame}, 0D)"}
-        if tile in spread:
-            statistics["spread"] = f"named_struct('n', count({value}) {frame}, 'variance', var_pop({value}) {frame})"
-        for statistic, formula in statistics.items():
-            source = _Tile(tile.size, 0).column(statistic)
-            current[source] = formula
-            if tile.offset:
-                earlier[tile.column(statistic)] = f"lag({source}, {tile.offset}) {in_order}"
-    return with_formulas(with_formulas(rows, current), earlier)
+    for period in periods:
+        for statistic in _TILE_STATISTICS if period in deviations.values() else ["sum"]:
+            for tile in tiles[period]:
+                ending_here = _Tile(tile.size, 0).column(statistic)
+                frame = series.over(f"ROWS {tile.size - 1} PRECEDING")
+                current[ending_here] = _TILE_STATISTICS[statistic].format(frame=frame)
+                if tile.offset:
+                    earlier[tile.column(statistic)] = f"lag({ending_here}, {tile.offset}, 0) {in_order}"
+
+    finish = [
+        {f"_mean_{n}": _mean(n, tiles[n]) for n in periods},
+        {f"_deviation_{n}": _deviation(n, tiles[n]) for n in deviations.values()},
+    ]
+    results = {name: _snapped(f"_mean_{n}", "_latest", n, needs=1) for name, n in means.items()}
+    results |= {name: _snapped(f"_deviation_{n}", "0D", n, needs=2) for name, n in deviations.items()}
+    return Indicator(current, earlier, finish, results)
+
+
+def relative_strength(periods: Mapping[str, int], series: Series) -> Indicator:
+    """The percentage of the movement in the frame that was upward; null while nothing moves."""
+    check_periods(periods.values())
+    sums = {}
+    for period in periods.values():
+        frame = series.over(f"ROWS {period - 1} PRECEDING")
+        sums[f"_gains_{period}"] = f"sum(greatest(_move, 0D)) {frame}"
+        sums[f"_movement_{period}"] = f"sum(abs(_move)) {frame}"
+    # Dividing before scaling keeps the result from passing 100 by a last-bit error.
+    results = {name: f"100 * try_divide(_gains_{n}, _movement_{n})" for name, n in periods.items()}
+    return Indicator({"_move": f"coalesce(_value - lag(_value) {series.over()}, 0D)"}, sums, [], results)
 
 
 def _mean(period: int, tiles: list[_Tile]) -> str:
-    total = " + ".join(f"coalesce({tile.column('sum')}, 0D)" for tile in tiles)
-    return f"try_divide({total}, _count_{period})"
+    return f"coalesce(try_divide({' + '.join(tile.column('sum') for tile in tiles)}, _count_{period}), 0D)"
 
 
 def _deviation(period: int, tiles: list[_Tile]) -> str:
     """Squares within each tile plus those between the tiles' means (Chan, Golub and LeVeque, 1979)."""
 
     def squares(tile: _Tile) -> str:
-        spread = tile.column("spread")
-        shift = f"(try_divide({tile.column('sum')}, {spread}.n) - _mean_{period})"
-        return f"coalesce({spread}.n * ({spread}.variance + {shift} * {shift}), 0D)"
+        total, count, variance = map(tile.column, _TILE_STATISTICS)
+        return f"{count} * {variance} + coalesce(try_divide(pow({total} - {count} * _mean_{period}, 2), {count}), 0D)"
 
-    return f"if(_count_{period} > 1, sqrt(({' + '.join(map(squares, tiles))}) / (_count_{period} - 1)), NULL)"
+    return f"sqrt(try_divide({' + '.join(map(squares, tiles))}, _count_{period} - 1))"
 
 
-def _snapped(result: str, if_flat: str, period: int) -> str:
+def _snapped(result: str, if_flat: str, period: int, needs: int) -> str:
     """A result within the summation error of what a flat frame should give becomes exactly that."""
     error = period * sys.float_info.epsilon
-    return f"if(abs({result} - {if_flat}) <= {error!r}D * abs(_latest), {if_flat}, {result})"
+    return f"""CASE WHEN _count_{period} < {needs} THEN NULL
+                    WHEN abs({result} - {if_flat}) < {error!r}D * abs(_latest) THEN {if_flat}
+                    ELSE {result} END"""

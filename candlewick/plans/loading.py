@@ -15,8 +15,7 @@ from candlewick.sources.folders import materialize, materialized
 from candlewick.sources.lake import Lake
 from candlewick.sources.responses import BAR, daily_bars, daily_calls, range_bars
 
-# Up to this many dates are named one by one in the filter on Bronze; more are given as a range.
-_LISTED_DATES = 500
+_DATE_SPAN = ("min(date)", "max(date)")
 
 
 class EmptyBackfill(RuntimeError):
@@ -43,9 +42,11 @@ def set_up(lake: Lake, history: DataFrame | None = None, report: Reporter = log_
 def insert_bars(lake: Lake, batch: DataFrame, clock: datetime | None = None, report: Reporter = log_event) -> Load:
     """Insert the complete raw bars of ``batch`` whose symbol and date text are not stored yet."""
     screened = cleaning.screen_batch(batch, clock)
-    offered, refused = screened.selectExpr("count(*)", "count(missing_field)").first()
-    accepted = screened.where("missing_field IS NULL")
-    inserted = lake.bronze.append(_unstored(lake, accepted)) if offered > refused else 0
+    offered, refused, first, last = screened.selectExpr("count(*)", "count(missing_field)", *_DATE_SPAN).first()
+    inserted = 0
+    if offered > refused:
+        stored = lake.bronze.read_or_empty().where(F.col("date").between(first, last))
+        inserted = lake.bronze.append(cleaning.absent_from(screened.where("missing_field IS NULL"), stored, offered))
     report(Event("loaded", lake.bronze.name, {"offered": offered, "refused": refused, "inserted": inserted}))
     return Load(offered, refused, inserted)
 
@@ -77,7 +78,8 @@ def catch_up(lake: Lake, responses: DataFrame, clock: datetime | None = None, re
     """Load every landed run date in one pass over Bronze, and return what became of each date."""
     with materialized(daily_calls(responses)) as calls:
         bars = calls.where(F.col("outcome") == BAR).withColumn("ingested_at", stamp(clock))
-        with materialized(_unstored(lake, bars)) as new_bars:
+        stored = on_dates_of(lake.bronze.read_or_empty(), bars)
+        with materialized(cleaning.absent_from(bars, stored, bars.count())) as new_bars:
             inserted = 0 if new_bars.isEmpty() else lake.bronze.append(new_bars)
             report(Event("loaded", lake.bronze.name, {"inserted": inserted}))
             return materialize(_outcome_per_date(calls, new_bars))
@@ -120,15 +122,8 @@ def quarantine(lake: Lake, report: Reporter = log_event) -> int:
 
 
 def on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow ``stored`` to the dates of ``batch`` with a filter that lets the scan skip files."""
-    dates = [row.date for row in batch.select("date").distinct().limit(_LISTED_DATES + 1).collect()]
-    if len(dates) <= _LISTED_DATES:
-        return stored.where(F.col("date").isin(dates))
-    return stored.where(F.col("date").between(*batch.agg(F.min("date"), F.max("date")).first()))
-
-
-def _unstored(lake: Lake, bars: DataFrame) -> DataFrame:
-    return cleaning.absent_from(bars, on_dates_of(lake.bronze.read_or_empty(), bars))
+    """Narrow ``stored`` to the span of dates in ``batch``, with a filter that lets the scan skip files."""
+    return stored.where(F.col("date").between(*batch.selectExpr(*_DATE_SPAN).first()))
 
 
 def _outcome_per_date(calls: DataFrame, new_bars: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import schemas
 from candlewick.operators import episodes, indicators
-from candlewick.operators.indicators import BandSetting, MacdSetting
-from candlewick.operators.smoothing import with_ema
+from candlewick.operators.indicators import BandSetting
+from candlewick.operators.smoothing import MacdSetting
 from candlewick.queries import inputs
 from candlewick.schemas import KEY
 
@@ -21,7 +21,8 @@ def simple_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exponential_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages of the close over 12, 26 and 200 bars."""
-    return with_ema(inputs.closes(spark, data_dir), {"ema_12": 12, "ema_26": 26, "ema_200": 200}).drop("close")
+    periods = {"ema_12": 12, "ema_26": 26, "ema_200": 200}
+    return indicators.with_ema(inputs.closes(spark, data_dir), periods).drop("close")
 
 
 def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:

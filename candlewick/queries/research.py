@@ -49,6 +49,11 @@ def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.equity_curve(inputs.signals(spark, data_dir))
 
 
+def portfolio_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase of that portfolio, with its stake and the sale that ends it."""
+    return portfolio.positions(inputs.signals(spark, data_dir))
+
+
 def sma_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What following the crossovers of nine period pairs would have earned on each symbol."""
     return sweeps.sweep_periods(inputs.closes(spark, data_dir))
@@ -59,11 +64,15 @@ def sma_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweeps.walk_forward(inputs.closes(spark, data_dir))
 
 
+def detected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share splits found in the history, for someone to confirm before prices are rescaled."""
+    found = _bars_with_splits(spark, data_dir).where("split_ratio IS NOT NULL")
+    return found.select(*schemas.KEY, "close", "split_ratio", "split_evidence")
+
+
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bars rescaled for the share splits found in them, with the indicators of the rescaled closes."""
-    silver = inputs.silver(spark, data_dir).select(*schemas.KEY, *schemas.BAR_NUMBERS)
-    marked = splits.with_splits(silver, range_bars(read_input(spark, data_dir, "range_responses")))
-    return to_gold(splits.adjusted_for_splits(marked))
+    return to_gold(splits.adjusted_for_splits(_bars_with_splits(spark, data_dir)))
 
 
 def correlated_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +108,8 @@ def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How abnormal each waiting bar is, by what the history says about normal ones."""
     return anomalies.score_incoming(inputs.gold(spark, data_dir), read_input(spark, data_dir, "incoming_bars"))
+
+
+def _bars_with_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    silver = inputs.silver(spark, data_dir).select(*schemas.KEY, *schemas.BAR_NUMBERS)
+    return splits.with_splits(silver, range_bars(read_input(spark, data_dir, "range_responses")))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.dates import iso_date
 from candlewick.operators.cleaning import MAX_PRICE, MIN_PRICE, invalid_reason
+from candlewick.operators.formulas import with_formulas
 from candlewick.operators.indicators import with_sma
-from candlewick.operators.series import DAILY, with_formulas
+from candlewick.operators.series import DAILY
 from candlewick.operators.skew import salted_left_join
 from candlewick.schemas import KEY
 from candlewick.sources.folders import materialize

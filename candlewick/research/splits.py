@@ -16,7 +16,7 @@ from candlewick.operators.series import DAILY
 from candlewick.schemas import KEY
 
 # New shares per old one; a reverse split has the reciprocal.
-WHOLE_RATIOS = (2, 3, 4, 5, 6, 7, 8, 10, 15, 20)
+WHOLE_RATIOS = (2, 3, 4, 5, 6, 7, 10, 15, 20)
 # Real moves of this size are too common for prices alone to prove such a split.
 SMALL_RATIOS = (5 / 4, 4 / 3, 3 / 2)
 
@@ -33,33 +33,23 @@ def with_splits(silver: DataFrame, range_bars: DataFrame) -> DataFrame:
     ratio against the bar after it. It is ``price_step`` if the stored closes step by a whole ratio from
     one steady level to another, which also finds splits that no backfill has covered since.
     """
-    order = DAILY.window
     offers = with_parsed_dates(latest_offers(range_bars)).select(*KEY, "offered_close")
-    bars = silver.join(offers, KEY, "left").withColumn("_restated", finite(log_ratio("offered_close", "close")))
-
-    previous = F.lag("close").over(order)
-    wobbles = [F.abs(log_ratio(previous, F.lag("close", n + 1).over(order))) for n in range(1, STEADY_BARS)]
-    wobbles += [F.abs(log_ratio("close", F.lead("close", n).over(order))) for n in range(1, STEADY_BARS)]
+    bars = silver.join(offers, KEY, "left").withColumns(
+        {"_price": finite(F.ln("close")), "_restatement": finite(log_ratio("offered_close", "close"))}
+    )
+    bars = bars.withColumns({name: _around(name) for name in ("_price", "_restatement")})
+    bars = bars.withColumns({name: _steady_step(name) for name in ("_price", "_restatement")})
     bars = bars.withColumns(
         {
-            "_step": log_ratio("close", previous),
-            "_restated_step": F.lag("_restated").over(order) - F.col("_restated"),
-            "_wobble": F.greatest(*(F.coalesce(wobble, F.lit(float("inf"))) for wobble in wobbles)),
+            "_restated": _ratio_near("_restatement", SMALL_RATIOS + WHOLE_RATIOS, RESTATED_TOLERANCE),
+            "_stepped": _ratio_near("_price", WHOLE_RATIOS, PRICE_TOLERANCE),
         }
     )
-    steady = F.expr("_wobble < abs(_step) / 3")
-    # A corrected bad tick is restated too, but its neighbours on that side are not.
-    restated_alike = F.expr("_restated_wobble < abs(_restated_step) / 3")
-    neighbours = [F.lag("_restated", 2).over(order) - F.lag("_restated").over(order)]
-    neighbours += [F.lead("_restated").over(order) - F.col("_restated")]
-    bars = bars.withColumn("_restated_wobble", F.abs(neighbours[0]) + F.abs(neighbours[1])).withColumns(
-        {
-            "_by_source": F.when(restated_alike, _ratio_near("_restated_step", SMALL_RATIOS + WHOLE_RATIOS, RESTATED_TOLERANCE)),
-            "_by_price": F.when(steady, _ratio_near("_step", WHOLE_RATIOS, PRICE_TOLERANCE)),
-        }
+    return bars.selectExpr(
+        *silver.columns,
+        "coalesce(_restated, _stepped) AS split_ratio",
+        "CASE WHEN _restated > 0 THEN 'restated' WHEN _stepped > 0 THEN 'price_step' END AS split_evidence",
     )
-    evidence = "CASE WHEN _by_source IS NOT NULL THEN 'restated' WHEN _by_price IS NOT NULL THEN 'price_step' END"
-    return bars.selectExpr(*silver.columns, "coalesce(_by_source, _by_price) AS split_ratio", f"{evidence} AS split_evidence")
 
 
 def adjusted_for_splits(bars: DataFrame) -> DataFrame:
@@ -72,8 +62,24 @@ def adjusted_for_splits(bars: DataFrame) -> DataFrame:
     return bars.withColumns({**prices, "volume": volume})
 
 
+def _around(level: str) -> Column:
+    """The levels of the ``STEADY_BARS`` bars before a bar, and of as many from it on."""
+    return F.array(*(F.lead(level, offset).over(DAILY.window) for offset in range(-STEADY_BARS, STEADY_BARS)))
+
+
+def _steady_step(levels: str) -> Column:
+    """The fall in the middle of ``_around``; null unless the other levels stay near their side of it."""
+    before, after = STEADY_BARS - 1, STEADY_BARS
+    step = f"{levels}[{before}] - {levels}[{after}]"
+    near = (
+        f"abs({levels}[{at}] - {levels}[{before if at < after else after}]) < abs({step}) / 3"
+        for at in range(2 * STEADY_BARS)
+        if at not in (before, after)
+    )
+    return F.expr(f"if({' AND '.join(near)}, {step}, NULL)")
+
+
 def _ratio_near(log_step: str, ratios: tuple[float, ...], tolerance: float) -> Column:
-    """The split ratio, forward or reverse, that is nearest to a step, if it is within ``tolerance``."""
-    distances = ", ".join(f"struct(abs(abs({log_step}) - ln({r!r}D)) AS distance, {r!r}D AS ratio)" for r in ratios)
-    nearest = f"array_min(array({distances}))"
-    return F.expr(f"if({nearest}.distance <= {tolerance}, pow({nearest}.ratio, sign({log_step})), NULL)")
+    """The split ratio, forward or reverse, that lies within ``tolerance`` of a step."""
+    cases = " ".join(f"WHEN abs(abs({log_step}) - ln({ratio!r}D)) <= {tolerance} THEN {ratio!r}D" for ratio in ratios)
+    return F.expr(f"pow(CASE {cases} END, sign({log_step}))")

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.rules import TOLERANCE
+from candlewick.operators.formulas import with_formulas
 from candlewick.operators.indicators import with_sma
-from candlewick.operators.series import DAILY, with_formulas
+from candlewick.operators.series import DAILY
 from candlewick.schemas import KEY
 
 Pair = tuple[int, int]

@@ -12,6 +12,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has min/max statistics, so filters on load time skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Bars compress to a few bytes but cost much work each, so small partitions still deserve a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One daily run generates several hundred classes; with the default of 100 they are compiled repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column operation costs milliseconds per operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

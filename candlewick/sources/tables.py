@@ -3,7 +3,8 @@
 A table's folder holds numbered versions, and the newest one with a ``_PUBLISHED`` marker is live.
 A candidate is staged as the next version and goes live when its marker is created. The rows are
 written once and never moved, so this is as safe on an object store as on HDFS, and readers of the
-previous version are not disturbed. Each table must have one writer at a time.
+previous version are not disturbed. Versions that earlier runs published are never removed here.
+Each table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from candlewick.sources.inputs import no_rows
 _MARKER = "_PUBLISHED"
 _PERIOD = "period"
 
+# A run that publishes a table again and again, as a stream does, keeps this many of its own versions.
+OWN_VERSIONS_KEPT = 3
+
 # Leading characters of an ISO date that name its partition.
 GRAINS = {"year": 4, "month": 7, "day": 10}
 
@@ -55,6 +59,7 @@ class Table:
     schema: StructType
     grain: str | None = None
     catalog_name: str | None = None
+    _own_versions: list[OwnFolder] = field(default_factory=list, repr=False, compare=False)
 
     def extended(self, **columns: DataType) -> Table:
         """The same table with further columns, which are null in rows that were written without them."""
@@ -100,6 +105,9 @@ class Table:
             raise
         (folder / _MARKER).touch()
         self.register()
+        self._own_versions.append(folder)
+        if len(self._own_versions) > OWN_VERSIONS_KEPT:
+            self._own_versions.pop(0).remove()
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole contents of the table, and return how many they are."""
@@ -114,27 +122,34 @@ class Table:
         self.register()
         return row_count
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` fall into by ``combine`` of their stored rows.
-
-        ``combine`` must leave at least one row in each of them. An unpartitioned table is replaced whole.
+    def upsert(
+        self,
+        changes: DataFrame,
+        key: Sequence[str] = tuple(schemas.KEY),
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Store ``changes``, which are unique on ``key``, in place of any rows with the same key.
+
+        If given, ``resolve`` gets those stored rows and returns what to store for the keys of ``changes``.
+        Only the partitions that the changes fall into are rewritten, by Spark's dynamic overwrite,
+        which swaps them one by one once all are written. An unpartitioned table is replaced whole.
         """
+
+        def merged(stored: DataFrame) -> DataFrame:
+            fresh = resolve(stored.join(changes, list(key), "left_semi")) if resolve else changes
+            return stored.join(changes, list(key), "left_anti").unionByName(schemas.conform(fresh, self.schema))
+
         if self.grain is None or not self.exists():
-            self.replace(combine(self.read_or_empty()))
+            self.replace(merged(self.read_or_empty()))
             return
         # One value per partition, so the calendar bounds this list.
         touched = changes.agg(F.collect_set(self._period())).first()[0]
         if touched:
             live = self._live()
             stored = self._scan(live).where(F.col(_PERIOD).isin(touched)).drop(_PERIOD)
-            self._write(combine(stored), live, "overwrite", partitions="dynamic")
+            self._write(merged(stored), live, "overwrite", partitions="dynamic")
             self.register()
 
-    def upsert(self, changes: DataFrame, key: Sequence[str] = tuple(schemas.KEY)) -> None:
-        """Store ``changes``, which are unique on ``key``, in place of any rows with the same key."""
-        changes = schemas.conform(changes, self.schema)
-        self.merge(changes, lambda stored: stored.join(changes, list(key), "left_anti").unionByName(changes))
-
     def register(self) -> None:
         """Point the table's catalog name, if it has one, at the live version."""
         if self.catalog_name is None or not self.exists():

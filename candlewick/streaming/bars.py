@@ -12,7 +12,7 @@ from candlewick.functions.rules import STRONG_BUY, STRONG_SELL
 from candlewick.operators.cleaning import PRECEDENCE, newest_per_key, to_silver, valid_rows
 from candlewick.operators.series import last_rows
 from candlewick.operators.signals import with_rule_labels, with_verdict
-from candlewick.plans.incremental import applied_to_gold
+from candlewick.plans.incremental import recomputed
 from candlewick.plans.reporting import Event, Reporter, log_event
 from candlewick.schemas import DATE, DOUBLE, KEY, LONG, TEXT
 from candlewick.sources.folders import materialized
@@ -36,7 +36,7 @@ class SilverSink:
     def __call__(self, bars: DataFrame, batch_id: int) -> None:
         winners = newest_per_key(valid_rows(bars), new_loads=F.count("*"))
         with materialized(winners.withColumn("transformed_at", F.current_timestamp())) as arrivals:
-            self.silver.merge(arrivals, lambda stored: self._merged(stored, arrivals, batch_id))
+            self.silver.upsert(arrivals, resolve=lambda stored: self._merged(stored, arrivals, batch_id))
 
     @staticmethod
     def _merged(stored: DataFrame, arrivals: DataFrame, batch_id: int) -> DataFrame:
@@ -61,7 +61,8 @@ class GoldSink:
         self.followers = followers
 
     def __call__(self, bars: DataFrame, batch_id: int) -> None:
-        with applied_to_gold(self.gold, to_silver(bars)) as stretches:
+        with recomputed(self.gold, to_silver(bars)) as stretches:
+            self.gold.upsert(stretches.where("refreshed"))
             for follow in self.followers:
                 follow(stretches, batch_id)
 

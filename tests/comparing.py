@@ -63,11 +63,11 @@ class SqlAnswers:
         return self.connection.sql(text).to_arrow_table()
 
 
-def assert_matches_sql(result, expected):
-    """The same column names, types and rows."""
-    actual = result.toArrow()
-    assert actual.column_names == expected.column_names
-    assert [str(kind).partition("[")[0] for kind in actual.schema.types] == [
-        str(kind).partition("[")[0] for kind in expected.schema.types
-    ]
+def assert_same_table(actual, expected):
+    """Two Arrow tables have the same column names, types and rows, whatever zone their times are shown in."""
+
+    def columns(table):
+        return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+
+    assert columns(actual) == columns(expected), f"{columns(actual)} is not {columns(expected)}"
     assert_same_rows(actual, expected)
