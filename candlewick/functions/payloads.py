@@ -1,4 +1,8 @@
-"""Expressions that read market-data JSON strictly, field by field."""
+"""Expressions that read market-data JSON strictly.
+
+Fields are parsed as text and converted afterwards, because the service spells numbers in several
+ways and a typed parse would turn all the unusual ones into nulls.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,33 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlewick.functions.numbers import NUMERAL
+from candlewick.functions.numbers import numeral
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # JSON values that stand for "not supplied" and are stored as 0.
-_BLANKS = ("null", '""', "false", "{}", "[]")
+_BLANKS = ("", "false", "{}", "[]")
+
+# Through the opening quote of a field value that is not empty, or of any string that starts with a brace.
+_STRING_START = r'"(?:\s*:\s*"(?!")|(?=\{|\\u007[bB]))'
+_STRING_MARK = " "
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
+
+def text_fields(names: Iterable[str]) -> str:
+    """DDL that reads the named fields as text."""
+    return ", ".join(f"{name}: string" for name in names)
+
+
+def prepared(body: Column, exact_field: str) -> Column:
+    """A body rewritten so that reading its fields as text loses nothing.
+
+    Spark drops the quotes of a string, after which "true" would look like true and "{}" like an object.
+    So strings get a leading space, which a quoted number may have anyway. Spark also passes a fraction
+    through a double. So the number in ``exact_field`` is put in quotes, without a space, to keep its digits.
+    """
+    marked = F.regexp_replace(body, _STRING_START, f"$0{_STRING_MARK}")
+    return F.regexp_replace(marked, rf'("{exact_field}"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
 
 
 def complete_object(body: Column, fields: str) -> Column:
@@ -29,33 +54,24 @@ def complete_object(body: Column, fields: str) -> Column:
     return F.get(F.get(intact, 0), 0)
 
 
-def typed_fields(names: Iterable[str]) -> str:
-    """DDL that reads the named fields as variants, so that ``true`` and ``"true"`` stay distinct."""
-    return ", ".join(f"{name}: variant" for name in names)
-
-
-def array_elements(body: Column, name: str) -> Column:
-    """The JSON text of each element of the array ``name``; null unless the body is a complete object.
-
-    Spark drops the quotes of string elements. Strings that open with a brace get a leading space
-    first, so that only real objects start with one.
-    """
-    marked = F.regexp_replace(body, r'"(?=\{|\\u007[bB])', '" ')
-    return complete_object(marked, f"{name}: array<string>")[name]
-
-
 def element_object(element: Column, fields: str) -> Column:
-    """The ``fields`` of one item of ``array_elements``; null if the item is not an object."""
+    """The ``fields`` of an array element that was read as text; null unless the element is an object."""
     return F.when(element.startswith("{"), F.from_json(element, f"struct<{fields}>", _STANDARD_JSON))
 
 
-def field_numeral(json_text: Column) -> Column:
-    """The number that a field's JSON text stands for, as a numeral; null if it is unreadable.
+def unquoted_number(field: Column) -> Column:
+    """The value of a field of a ``prepared`` body if it is a plain JSON number; otherwise null."""
+    return F.when(~field.startswith(_STRING_MARK), field.try_cast("double"))
+
+
+def field_numeral(field: Column) -> Column:
+    """A field of a ``prepared`` body as text that casts to its number, or to null if it has none.
 
     Numbers may be quoted, ``true`` is 1, and absent or blank values are 0.
     """
     return (
-        F.when(F.coalesce(json_text, F.lit("null")).isin(*_BLANKS), "0")
-        .when(json_text == "true", "1")
-        .when(json_text.rlike(rf'^"? *{NUMERAL} *"?\z'), F.btrim(json_text, F.lit('" ')))
+        F.when(F.isnull(field) | field.isin(*_BLANKS), "0")
+        .when(field == "true", "1")
+        .when(field.startswith(_STRING_MARK), numeral(field))
+        .otherwise(field)
     )

@@ -17,6 +17,7 @@ SOURCE = "market_api"
 # Bar column and the payload field that holds it.
 DAILY_FIELDS = {name: name for name in BAR_NUMBERS}
 RANGE_FIELDS = {"open": "o", "high": "h", "low": "l", "close": "c", "volume": "v", "vwap": "vw"}
+RANGE_TIME_FIELD = "t"
 
 # HTTP statuses with which the service says that it has nothing for a symbol and day.
 NO_DATA_STATUSES = (403, 404)
@@ -24,18 +25,21 @@ NO_DATA_STATUSES = (403, 404)
 # What a single-day call can come to.
 BAR, NO_DATA, REQUEST_FAILED, BAD_BODY = "bar", "no_data", "request_failed", "bad_body"
 
+_SUCCEEDED = "status < 400"
+_READABLE = " AND ".join(["is_object", *(f"{name} IS NOT NULL" for name in BAR_NUMBERS)])
+
 
 def daily_calls(responses: DataFrame, source: str = SOURCE) -> DataFrame:
     """Every single-day response with its ``outcome`` and, where that is ``bar``, the bar's columns.
 
     Symbol and date are those of the request, whatever the body says. Works on streams too.
     """
-    payload = payloads.complete_object(_successful_body(), payloads.typed_fields(DAILY_FIELDS.values()))
-    calls = _with_bar_numbers(responses.withColumn("_payload", payload), DAILY_FIELDS)
+    payload = payloads.complete_object(F.col("body"), payloads.text_fields(DAILY_FIELDS.values()))
+    calls = _decoded(_with_usable_body(responses, DAILY_FIELDS), payload, DAILY_FIELDS)
     outcome = (
-        F.when(F.col("readable"), BAR)
+        F.when(F.expr(_READABLE), BAR)
         .when(F.col("status").isin(*NO_DATA_STATUSES), NO_DATA)
-        .when(_succeeded(), BAD_BODY)
+        .when(F.expr(_SUCCEEDED), BAD_BODY)
         .otherwise(REQUEST_FAILED)
     )
     return calls.select(
@@ -59,21 +63,22 @@ def range_elements(responses: DataFrame, source: str = SOURCE, zone: str = "UTC"
 
     A response without elements keeps one row whose ``element_no`` is null. Bars are dated in ``zone``.
     """
-    results = payloads.array_elements(_successful_body(), "results")
-    elements = responses.select("request_id", "symbol", "fetched_at", F.posexplode_outer(results).alias("at", "text"))
-    payload = payloads.element_object(F.col("text"), payloads.typed_fields(["t", *RANGE_FIELDS.values()]))
-    elements = _with_bar_numbers(elements.withColumn("_payload", payload), RANGE_FIELDS)
-    elements = elements.withColumn("millis", F.to_json("_payload.t").try_cast("double"))
-    elements = elements.withColumn("date", epoch_millis_date(F.col("millis"), zone).cast("string"))
-    return elements.select(
+    results = payloads.complete_object(F.col("body"), "results: array<string>")["results"]
+    elements = _with_usable_body(responses, RANGE_FIELDS).select(
+        "request_id", "symbol", "fetched_at", F.posexplode_outer(results).alias("position", "element")
+    )
+    fields = payloads.text_fields([RANGE_TIME_FIELD, *RANGE_FIELDS.values()])
+    millis = payloads.unquoted_number(F.col(f"payload.{RANGE_TIME_FIELD}"))
+    elements = _decoded(elements, payloads.element_object(F.col("element"), fields), RANGE_FIELDS, millis=millis)
+    return elements.withColumn("date", epoch_millis_date(F.col("millis"), zone).cast("string")).select(
         "request_id",
-        (F.col("at") + 1).alias("element_no"),
+        (F.col("position") + 1).alias("element_no"),
         "symbol",
         "date",
         *BAR_NUMBERS,
         F.lit(source).alias("source"),
         "fetched_at",
-        F.expr("readable AND date IS NOT NULL AS is_bar"),
+        F.expr(f"{_READABLE} AND date IS NOT NULL").alias("is_bar"),
     )
 
 
@@ -82,22 +87,21 @@ def range_bars(responses: DataFrame, source: str = SOURCE, zone: str = "UTC") ->
     return range_elements(responses, source, zone).where("is_bar").drop("is_bar")
 
 
-def _succeeded() -> Column:
-    return F.col("status") < 400
-
-
-def _successful_body() -> Column:
-    return F.when(_succeeded(), F.col("body"))
-
-
-def _with_bar_numbers(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add the six numbers held in ``_payload``, and ``readable`` to tell whether all of them are there."""
-    rows = rows.withColumns({name: F.to_json(f"_payload.{field}") for name, field in fields.items()})
-    rows = rows.withColumns({name: payloads.field_numeral(F.col(name)) for name in fields})
-    numbers = {name: F.col(name).try_cast("double") for name in fields} | {"volume": truncated_long(F.col("volume"))}
-    # Filters are not pushed through a generator, which keeps them from parsing the JSON once per field.
-    rows = rows.select(
-        *(name for name in rows.columns if name not in fields),
-        F.inline(F.array(F.struct(*(number.alias(name) for name, number in numbers.items())))),
-    )
-    return rows.withColumn("readable", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ["_payload", *fields])))
+def _with_usable_body(responses: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Prepare the bodies of successful calls for parsing, and null those of the others."""
+    body = payloads.prepared(F.col("body"), exact_field=fields["volume"])
+    return responses.withColumn("body", F.when(F.expr(_SUCCEEDED), body))
+
+
+def _decoded(rows: DataFrame, payload: Column, fields: Mapping[str, str], **further: Column) -> DataFrame:
+    """Add the six numbers of a bar, ``is_object``, and any ``further`` columns that are read from ``payload``."""
+    numerals = {name: payloads.field_numeral(F.col(f"payload.{field}")) for name, field in fields.items()}
+    decoded = {
+        **{name: F.col(name).try_cast("double") for name in fields},
+        "volume": truncated_long(F.col("volume")),
+        "is_object": F.isnotnull("payload"),
+        **further,
+    }
+    # Unlike a projection, a generator stops filters from being pushed down, where they would parse again.
+    as_columns = F.inline(F.array(F.struct(*(column.alias(name) for name, column in decoded.items()))))
+    return rows.withColumn("payload", payload).withColumns(numerals).select(*rows.columns, as_columns)
