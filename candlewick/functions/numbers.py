@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal or exponent notation. A plain cast would also take NaN, Infinity, 1d and hexadecimal text.
-NUMERAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_NUMERAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def numeral(text: Column) -> Column:
     """The text without surrounding spaces if it is a number; otherwise null."""
-    return F.when(text.rlike(rf"^ *{NUMERAL} *\z"), F.trim(text))
+    return F.when(text.rlike(rf"^ *{_NUMERAL} *\z"), F.trim(text))
 
 
 def finite(number: Column) -> Column:
@@ -19,6 +19,11 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def clamp(number: Column, low: float, high: float) -> Column:
+    """The number, moved to the nearer bound if it lies outside them. Null stays null."""
+    return F.when(number < low, low).when(number > high, high).otherwise(number)
+
+
 def truncated_long(digits: Column) -> Column:
     """A numeral truncated towards zero; null if the result does not fit 64 bits.
 

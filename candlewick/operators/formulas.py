@@ -1,48 +1,65 @@
-"""Indicators written as Spark SQL formulas, so that several of them can share their window passes."""
+"""Indicators written as Spark SQL formulas, so that several of them can share their window operators."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from candlewick.operators.series import Series, quoted
 
 # New columns by name, each a SQL expression. Names with a leading underscore are working columns.
 Formulas = Mapping[str, str]
 
 
-class Indicator(NamedTuple):
-    """Formulas over the column ``_value``, each group of which may use the groups before it.
+@dataclass(frozen=True)
+class Indicator:
+    """The formulas of one indicator. Each group of them may use the columns of the groups before it.
+
+    Spark starts a new window operator, and copies every row, for each ``select`` that has a window in it.
+    So the ``first_windows`` of all indicators are selected together, and then their ``second_windows``.
 
-    Spark copies every row once per window operator, and starts a new operator whenever a window
-    depends on another. So the windows over the plain series are stated as two passes that indicators
-    have in common, and only the ``finish`` is each one's own.
+    All formulas can use ``_value``, the input as a double. All but the ``first_windows`` can also use:
+
+    * ``_position``: the number of earlier rows in the series
+    * ``_latest``: the value, or where it is null, the last one that was not
+    * ``_change``: the step to the value from the one before it; 0 on the first row and for a null
     """
 
-    first_pass: Formulas
-    second_pass: Formulas
-    finish: Sequence[Formulas]
     results: Formulas
+    first_windows: Formulas = field(default_factory=dict)
+    second_windows: Formulas = field(default_factory=dict)
+    further_steps: Sequence[Formulas] = ()
 
 
-def with_indicators(rows: DataFrame, column: str, *indicators: Indicator) -> DataFrame:
+def with_indicators(rows: DataFrame, column: str, series: Series, *indicators: Indicator) -> DataFrame:
     """Add the results of ``indicators`` on ``column``, and none of their working columns."""
-    steps = [
-        {"_value": f"double({quoted(column)})"},
-        {name: sql for indicator in indicators for name, sql in indicator.first_pass.items()},
-        {name: sql for indicator in indicators for name, sql in indicator.second_pass.items()},
-        *(step for indicator in indicators for step in (*indicator.finish, indicator.results)),
-    ]
+    before = series.over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    first_windows = {
+        "_position": f"row_number() {series.over()} - 1",
+        "_latest": f"last(_value, true) {series.over('ROWS UNBOUNDED PRECEDING')}",
+        "_change": f"coalesce(_value - last(_value, true) {before}, 0D)",
+    }
+    second_windows, further_steps = {}, []
+    for indicator in indicators:
+        first_windows.update(indicator.first_windows)
+        second_windows.update(indicator.second_windows)
+        further_steps += [*indicator.further_steps, indicator.results]
+
     work = rows
-    for step in filter(None, steps):
+    for step in ({"_value": f"double({quoted(column)})"}, first_windows, second_windows, *further_steps):
         work = with_formulas(work, step)
     return keep_columns(work, rows.columns, *(indicator.results for indicator in indicators))
 
 
 def with_formulas(rows: DataFrame, formulas: Formulas) -> DataFrame:
     """Add or replace columns given as SQL expressions."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in formulas.items()})
+    if not formulas:
+        return rows
+    replaced = ", ".join(quoted(name) for name in rows.columns if name in formulas)
+    others = f"* EXCEPT ({replaced})" if replaced else "*"
+    return rows.selectExpr(others, *(f"{sql} AS {quoted(name)}" for name, sql in formulas.items()))
 
 
 def keep_columns(rows: DataFrame, *groups: Iterable[str]) -> DataFrame:
@@ -50,9 +67,9 @@ def keep_columns(rows: DataFrame, *groups: Iterable[str]) -> DataFrame:
     return rows.selectExpr(*dict.fromkeys(quoted(name) for group in groups for name in group))
 
 
-def quoted(name: str) -> str:
-    """A column name that is safe to use in a SQL expression."""
-    return "`" + name.replace("`", "``") + "`"
+def double(number: float) -> str:
+    """A number as a SQL literal of type double, with all its digits."""
+    return f"({float(number)!r}D)"
 
 
 def check_periods(periods: Iterable[int]) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.operators import smoothing, trailing
-from candlewick.operators.formulas import check_periods, keep_columns, with_formulas, with_indicators
+from candlewick.operators.formulas import check_periods, double, keep_columns, with_formulas, with_indicators
 from candlewick.operators.series import DAILY, Series
 from candlewick.operators.smoothing import MacdColumns, MacdSetting
 
@@ -23,18 +23,20 @@ GOLD_REACH = smoothing.reach(max(MacdSetting()))
 
 WEEKLY = Series(time="week_start")
 
-# Exponential averages share their window passes if their periods lie within this ratio.
+# Exponential averages share their windows if their periods lie within this ratio.
 _SHARED_PERIOD_RATIO = 20
 
 
 class BandSetting(NamedTuple):
+    """The period of Bollinger bands, and their distance from the mean in standard deviations."""
+
     period: int = 20
     width: float = 2
 
 
 def with_sma(rows: DataFrame, periods: Mapping[str, int], column: str = "close", series: Series = DAILY) -> DataFrame:
     """Add simple moving averages of ``column``, each given as name and period. Frames start short."""
-    return with_indicators(rows, column, trailing.moments(periods, {}, series))
+    return with_indicators(rows, column, series, trailing.moments(periods, {}, series))
 
 
 def with_ema(rows: DataFrame, periods: Mapping[str, int], column: str = "close", series: Series = DAILY) -> DataFrame:
@@ -46,27 +48,28 @@ def with_ema(rows: DataFrame, periods: Mapping[str, int], column: str = "close",
     limit = min(periods.values()) * _SHARED_PERIOD_RATIO
     shared = {name: period for name, period in periods.items() if period <= limit}
     slower = {name: period for name, period in periods.items() if period > limit}
-    smoothed = with_indicators(rows, column, smoothing.averages(shared, series))
+    smoothed = with_indicators(rows, column, series, smoothing.averages(shared, series))
     return with_ema(smoothed, slower, column, series) if slower else smoothed
 
 
 def with_rsi(rows: DataFrame, periods: Mapping[str, int], column: str = "close", series: Series = DAILY) -> DataFrame:
     """Add relative strength indices from plain sums of rises and falls, without Wilder's smoothing."""
-    return with_indicators(rows, column, trailing.relative_strength(periods, series))
+    return with_indicators(rows, column, series, trailing.relative_strength(periods, series))
 
 
 def with_macd(
     rows: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, column: str = "close", series: Series = DAILY
 ) -> DataFrame:
     """Add ``ema_fast``, ``ema_slow``, ``macd_line``, ``macd_signal`` and ``macd_histogram``."""
-    return with_indicators(rows, column, smoothing.macd(MacdSetting(fast, slow, signal), MacdColumns(), series))
+    macd = smoothing.macd(MacdSetting(fast, slow, signal), MacdColumns(), series)
+    return with_indicators(rows, column, series, macd)
 
 
 def with_bands(
     rows: DataFrame, period: int = 20, width: float = 2, column: str = "close", series: Series = DAILY
 ) -> DataFrame:
     """Add Bollinger bands: the mean, and ``width`` sample deviations on either side of it."""
-    stats = with_indicators(rows, column, trailing.moments({"_centre": period}, {"_sigma": period}, series))
+    stats = with_indicators(rows, column, series, trailing.moments({"_centre": period}, {"_sigma": period}, series))
     return with_formulas(stats, _bands("_centre", "_sigma", width)).drop("_centre", "_sigma")
 
 
@@ -76,7 +79,7 @@ def bands_by_setting(
     """One row of Bollinger bands per input row and ``setting``, such as 20/2, from one shuffle."""
     means = {f"_centre_{period}": period for period, _ in settings}
     deviations = {f"_sigma_{period}": period for period, _ in settings}
-    stats = with_indicators(rows, column, trailing.moments(means, deviations, series))
+    stats = with_indicators(rows, column, series, trailing.moments(means, deviations, series))
     variants = {f"{n}/{width:g}": _bands(f"_centre_{n}", f"_sigma_{n}", width) for n, width in settings}
     return _one_row_per_setting(stats, variants, series)
 
@@ -91,7 +94,7 @@ def macd_by_setting(
         lines.append(smoothing.macd(setting, names, series))
         results = {"macd_line": names.line, "macd_signal": names.signal, "macd_histogram": names.histogram}
         variants["/".join(map(str, setting))] = results
-    return _one_row_per_setting(with_indicators(rows, column, *lines), variants, series)
+    return _one_row_per_setting(with_indicators(rows, column, series, *lines), variants, series)
 
 
 def to_gold(bars: DataFrame, series: Series = DAILY, resume: bool = False) -> DataFrame:
@@ -103,6 +106,7 @@ def to_gold(bars: DataFrame, series: Series = DAILY, resume: bool = False) -> Da
     work = with_indicators(
         bars,
         "close",
+        series,
         trailing.relative_strength({"rsi_14": 14}, series),
         trailing.moments(GOLD_MEANS, {"_sigma": bands.period}, series),
         smoothing.macd(MacdSetting(), GOLD_MACD, series, resume),
@@ -132,7 +136,7 @@ def weekly_bars(silver: DataFrame) -> DataFrame:
 def _bands(mean: str, deviation: str, width: float) -> dict[str, str]:
     if width < 0:
         raise ValueError("the width of a band cannot be negative")
-    reach = f"{float(width)!r}D * {deviation}"
+    reach = f"{double(width)} * {deviation}"
     return {"bb_upper": f"{mean} + {reach}", "bb_middle": mean, "bb_lower": f"{mean} - {reach}"}
 
 

@@ -40,10 +40,11 @@ def in_segments(
     place = F.col("_offset") + F.row_number().over(Window.partitionBy(*by_era).orderBy(series.time)) - 1
 
     segmented = Series((*series.keys, "_segment"), series.time)
+    own_and_next = f"explode(sequence(_place DIV {segment_rows}, (_place + {reach}) DIV {segment_rows}))"
     copies = (
         dated.join(offsets, by_era)
         .withColumn("_place", place)
-        .withColumn("_segment", F.expr(f"explode(sequence(_place DIV {segment_rows}, (_place + {reach}) DIV {segment_rows}))"))
+        .withColumn("_segment", F.expr(own_and_next))
         .select(*rows.columns, "_segment")
     )
     results = operator(copies, series=segmented).withColumn("_place", F.row_number().over(segmented.window))

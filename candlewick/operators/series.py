@@ -12,7 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlewick.operators.formulas import quoted
+
+def quoted(name: str) -> str:
+    """A column name that is safe to use in a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 @dataclass(frozen=True)
@@ -24,6 +27,7 @@ class Series:
 
     @property
     def window(self) -> WindowSpec:
+        """Each series in time order."""
         return Window.partitionBy(*self.keys).orderBy(self.time)
 
     @property
@@ -33,6 +37,7 @@ class Series:
 
     @property
     def keys_sql(self) -> str:
+        """The key columns as a SQL list."""
         return ", ".join(map(quoted, self.keys))
 
     def over(self, frame: str = "") -> str:

@@ -1,13 +1,17 @@
 """Exponential averages and MACD as window functions, without a Python worker.
 
-The recurrence ``y[t] = decay * y[t-1] + impulse[t]`` is a running sum in disguise: with the weights
-``w[i] = decay^(end - i)``, it is ``y[t] = sum(impulse[i] * w[i]) / w[t]``. The weights would underflow
-on a long series, so the sum restarts in blocks of rows and the totals of earlier blocks are carried
-in. Staying in the JVM lets Spark prune unused averages, spill a long series to disk, and reuse one
-shuffle for all later windows.
+An average is tracked as its distance behind the value. With ``decay = (period - 1) / (period + 1)``,
+
+    distance[t] = decay * (distance[t-1] + change[t])
+
+A constant series has no changes, so its average is exactly that constant.
+
+Any recurrence ``y[t] = decay * y[t-1] + impulse[t]`` is a running sum in disguise. With the weights
+``w[i] = decay^(end - i)`` it is ``y[t] = sum(impulse[i] * w[i]) / w[t]``. The weights would underflow on
+a long series, so the sum restarts in blocks of rows and the totals of earlier blocks are carried in.
 
-An average is tracked as its distance behind the value, whose impulse is ``decay`` times the value's
-change. A constant series has no changes, so its average is exactly that constant.
+Staying in the JVM lets Spark prune unused averages, spill a long series to disk, and reuse one
+shuffle for all later windows.
 """
 
 from __future__ import annotations
@@ -16,8 +20,8 @@ import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from candlewick.operators.formulas import Formulas, Indicator, check_periods, quoted
-from candlewick.operators.series import Series
+from candlewick.operators.formulas import Formulas, Indicator, check_periods, double
+from candlewick.operators.series import Series, quoted
 
 # The weight of a block's first row, which leaves half of a double's range to the values.
 _SMALLEST_WEIGHT = 1e-150
@@ -26,6 +30,8 @@ _FADED_WEIGHT = 1e-50
 
 
 class MacdSetting(NamedTuple):
+    """The periods of the two averages of the value, and of the average of their difference."""
+
     fast: int = 12
     slow: int = 26
     signal: int = 9
@@ -42,6 +48,8 @@ class MacdColumns(NamedTuple):
 
 
 class _Recurrence(NamedTuple):
+    """``y[0] = start`` and ``y[t] = decay * y[t-1] + impulse[t]``, with ``start`` and ``impulse`` in SQL."""
+
     decay: float
     impulse: str
     start: str = "0D"
@@ -51,39 +59,48 @@ def averages(periods: Mapping[str, int], series: Series) -> Indicator:
     """Exponential averages, each given as name and period. A null repeats the value before it."""
     check_periods(periods.values())
     distances = {f"_behind_{period}": _distance(period) for period in periods.values()}
-    return _solved(distances, {name: f"_latest - _behind_{period}" for name, period in periods.items()}, series)
+    results = {name: f"_latest - _behind_{period}" for name, period in periods.items()}
+    return Indicator(results, further_steps=_running_sums(distances, series))
 
 
 def macd(setting: MacdSetting, names: MacdColumns, series: Series, resume: bool = False) -> Indicator:
     """The fast and slow averages, their difference (the line), its average (the signal) and the histogram.
 
-    The signal is an average of averages, yet needs no pass of its own. By partial fractions it is a
-    multiple of each of the two distances plus a remainder that follows the value's changes directly.
+    The line is the slow distance minus the fast one, so the signal is a difference of averaged distances.
+    It needs no window of its own, because the average of a distance is a multiple of that distance plus
+    a remainder that follows the changes directly. With ``g`` the signal's decay:
+
+        average[t]   = share * distance[t] + remainder[t]
+        remainder[t] = g * remainder[t-1] - g * share * change[t]
 
     With ``resume``, the input already has the result columns, and a series whose first row has values
     in them continues from those instead of starting afresh.
     """
     check_periods(setting)
-    decay = _decay(setting.signal)
 
-    def share(period: int, position: str = "_position") -> str:
-        own = _decay(period)
-        return f"({1 - decay!r}D * {position})" if own == decay else f"({(1 - decay) * own / (own - decay)!r}D)"
+    def from_distances(fast: str, slow: str, position: str = "_position") -> str:
+        fast_share, slow_share = (_share(period, setting.signal, position) for period in (setting.fast, setting.slow))
+        return f"({slow_share} * {slow} - {fast_share} * {fast})"
 
+    decay = _decay(setting.signal)
     fast, slow = _distance(setting.fast), _distance(setting.slow)
-    shares_before = f"{share(setting.fast, '(_position - 1)')} - {share(setting.slow, '(_position - 1)')}"
-    remainder = _Recurrence(decay, f"{decay!r}D * ({shares_before}) * _change")
+    remainder = _Recurrence(decay, f"{double(-decay)} * {from_distances('_change', '_change', '(_position - 1)')}")
     if resume:
         fast = fast._replace(start=f"(_latest - {quoted(names.fast)})")
         slow = slow._replace(start=f"(_latest - {quoted(names.slow)})")
-        shared = f"{share(setting.slow)} * {slow.start} - {share(setting.fast)} * {fast.start}"
-        remainder = remainder._replace(start=f"{quoted(names.signal)} - ({shared})")
+        remainder = remainder._replace(start=f"{quoted(names.signal)} - {from_distances(fast.start, slow.start)}")
 
     line = "((_latest - _fast) - (_latest - _slow))"
-    signal = f"(_remainder + {share(setting.slow)} * _slow - {share(setting.fast)} * _fast)"
-    results = MacdColumns("_latest - _fast", "_latest - _slow", line, signal, f"{line} - {signal}")
+    signal = f"({from_distances('_fast', '_slow')} + _remainder)"
+    results = {
+        names.fast: "_latest - _fast",
+        names.slow: "_latest - _slow",
+        names.line: line,
+        names.signal: signal,
+        names.histogram: f"{line} - {signal}",
+    }
     recurrences = {"_fast": fast, "_slow": slow, "_remainder": remainder}
-    return _solved(recurrences, dict(zip(names, results, strict=True)), series)
+    return Indicator(results, further_steps=_running_sums(recurrences, series))
 
 
 def reach(period: int) -> int:
@@ -96,39 +113,40 @@ def _decay(period: int) -> float:
 
 
 def _distance(period: int) -> _Recurrence:
-    return _Recurrence(_decay(period), f"{_decay(period)!r}D * _change")
+    return _Recurrence(_decay(period), f"{double(_decay(period))} * _change")
 
 
-def _solved(recurrences: Mapping[str, _Recurrence], results: Formulas, series: Series) -> Indicator:
-    """Solve each recurrence into the column of its name, in blocks short enough for the fastest of them."""
+def _share(period: int, signal_period: int, position: str) -> str:
+    """The multiple of a distance in its own average. For equal periods it grows from row to row."""
+    own, signal = _decay(period), _decay(signal_period)
+    return f"({double(1 - signal)} * {position})" if own == signal else double((1 - signal) * own / (own - signal))
+
+
+def _running_sums(recurrences: Mapping[str, _Recurrence], series: Series) -> list[Formulas]:
+    """Steps that solve each recurrence into the column of its name, in blocks short enough for the fastest."""
     fastest = min((recurrence.decay for recurrence in recurrences.values() if recurrence.decay), default=0.5)
     size = int(math.log(_SMALLEST_WEIGHT, fastest))
-    in_block = f"OVER (PARTITION BY {series.keys_sql}, _block ORDER BY {quoted(series.time)} ROWS UNBOUNDED PRECEDING)"
+    in_block = Series((*series.keys, "_block"), series.time).over("ROWS UNBOUNDED PRECEDING")
 
-    first_pass = {
-        "_position": f"row_number() {series.over()} - 1",
-        "_latest": f"last(_value, true) {series.over('ROWS UNBOUNDED PRECEDING')}",
-        "_prior": f"last(_value, true) {series.over('ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}",
-    }
-    layout = {"_change": "coalesce(_value - _prior, 0D)", "_block": f"_position DIV {size}"}
-    weighted, carried = {}, {}
-    for name, (decay, impulse, start) in recurrences.items():
-        impulse = f"if(_position = 0, coalesce({start}, 0D), {impulse})"
+    weights, block_sums, solutions = {"_block": f"_position DIV {size}"}, {}, {}
+    for name, (decay, later_impulse, start) in recurrences.items():
+        impulse = f"if(_position = 0, coalesce({start}, 0D), {later_impulse})"
         if decay:
-            layout[f"{name}_weight"] = f"exp({math.log(decay)!r}D * ({size - 1} - _position % {size}))"
-            weighted[name] = f"sum({impulse} * {name}_weight) {in_block}"
-            carried[name] = f"({name} + {_earlier_blocks(name, decay, size, series)}) / {name}_weight"
+            weights[f"{name}_weight"] = f"exp({double(math.log(decay))} * ({size - 1} - _position % {size}))"
+            block_sums[f"{name}_sum"] = f"sum({impulse} * {name}_weight) {in_block}"
+            solutions[name] = f"({name}_sum + {_earlier_blocks(f'{name}_sum', decay, size, series)}) / {name}_weight"
         else:
-            weighted[name] = impulse
-    return Indicator(first_pass, {}, [layout, weighted, carried], results)
+            solutions[name] = impulse
+    return [weights, block_sums, solutions]
 
 
-def _earlier_blocks(weighted_sum: str, decay: float, size: int, series: Series) -> str:
-    """The totals of the earlier blocks, decayed to the end of this one. Sorts like the sums in blocks."""
-    total = f"last(if(_position % {size} = {size - 1}, {weighted_sum}, NULL), true)"
+def _earlier_blocks(block_sum: str, decay: float, size: int, series: Series) -> str:
+    """The totals of the earlier blocks, decayed to the end of this one."""
+    last_total = f"last(if(_position % {size} = {size - 1}, {block_sum}, NULL), true)"
+    # The rows are in this order already, so Spark does not sort them again.
     order = f"PARTITION BY {series.keys_sql} ORDER BY _block, {quoted(series.time)}"
-    parts = []
-    for back in range(math.ceil(math.log(_FADED_WEIGHT, decay) / size)):
-        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {back * size + 1} PRECEDING"
-        parts.append(f"coalesce({total} OVER ({order} {frame}), 0D) * {decay ** (size * (back + 1))!r}D")
-    return " + ".join(parts)
+    totals = []
+    for skipped in range(math.ceil(math.log(_FADED_WEIGHT, decay) / size)):
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {skipped * size + 1} PRECEDING"
+        totals.append(f"coalesce({last_total} OVER ({order} {frame}), 0D) * {double(decay ** (size * (skipped + 1)))}")
+    return " + ".join(totals)

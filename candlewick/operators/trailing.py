@@ -2,8 +2,12 @@
 
 Spark aggregates a sliding frame afresh for every row, so a 200-row mean costs 200 steps a row.
 Here a frame is cut into short tiles instead. Each tile is aggregated once, when it ends on the
-current row, and later frames fetch it with ``lag``. The cost is about the square root of the period,
-and unlike in a difference of running totals, no value outside the frame can disturb the result.
+current row, and later rows fetch it with ``lag``. A 30-row sum, for example, is
+
+    tile = sum(value) OVER (ROWS 9 PRECEDING)
+    tile + lag(tile, 10) + lag(tile, 20)
+
+Unlike in a difference of running totals, no value outside the frame can disturb the result.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ import sys
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from candlewick.operators.formulas import Indicator, check_periods
+from candlewick.operators.formulas import Indicator, check_periods, double
 from candlewick.operators.series import Series
 
 _TILE_STATISTICS = {
@@ -40,47 +44,44 @@ def moments(means: Mapping[str, int], deviations: Mapping[str, int], series: Ser
     Equal values have exactly that value as their mean and exactly 0 as their deviation.
     """
     check_periods([*means.values(), *deviations.values()])
-    periods = sorted({*means.values(), *deviations.values()})
-    # Usual periods are multiples of five, and they share their tiles if the size is one too.
-    tile_size = 5 * math.ceil(math.sqrt(periods[-1]) / 10)
-    tiles = {n: [_Tile(min(tile_size, n - start), start) for start in range(0, n, tile_size)] for n in periods}
-
-    so_far, in_order = series.over("ROWS UNBOUNDED PRECEDING"), series.over()
-    current = {"_seen": f"count(_value) {so_far}", "_latest": f"last(_value, true) {so_far}"}
-    earlier = {f"_count_{n}": f"_seen - lag(_seen, {n}, 0) {in_order}" for n in periods}
-    for period in periods:
-        for statistic in _TILE_STATISTICS if period in deviations.values() else ["sum"]:
+    tiles = _tiles_by_period({*means.values(), *deviations.values()})
+
+    ending_here, ending_earlier = {}, {}
+    for period in tiles:
+        for statistic in _TILE_STATISTICS if period in deviations.values() else ("sum", "count"):
             for tile in tiles[period]:
-                ending_here = _Tile(tile.size, 0).column(statistic)
+                newest = _Tile(tile.size, 0).column(statistic)
                 frame = series.over(f"ROWS {tile.size - 1} PRECEDING")
-                current[ending_here] = _TILE_STATISTICS[statistic].format(frame=frame)
+                ending_here[newest] = _TILE_STATISTICS[statistic].format(frame=frame)
                 if tile.offset:
-                    earlier[tile.column(statistic)] = f"lag({ending_here}, {tile.offset}, 0) {in_order}"
+                    ending_earlier[tile.column(statistic)] = f"lag({newest}, {tile.offset}, 0) {series.over()}"
+
+    frames = {}
+    for period in tiles:
+        total, count = (" + ".join(tile.column(statistic) for tile in tiles[period]) for statistic in ("sum", "count"))
+        frames |= {f"_count_{period}": count, f"_mean_{period}": f"coalesce(try_divide({total}, {count}), 0D)"}
+    spreads = {f"_deviation_{period}": _deviation(period, tiles[period]) for period in deviations.values()}
 
-    finish = [
-        {f"_mean_{n}": _mean(n, tiles[n]) for n in periods},
-        {f"_deviation_{n}": _deviation(n, tiles[n]) for n in deviations.values()},
-    ]
-    results = {name: _snapped(f"_mean_{n}", "_latest", n, needs=1) for name, n in means.items()}
-    results |= {name: _snapped(f"_deviation_{n}", "0D", n, needs=2) for name, n in deviations.items()}
-    return Indicator(current, earlier, finish, results)
+    results = {name: _exact_if_flat(f"_mean_{n}", "_latest", n, min_values=1) for name, n in means.items()}
+    results |= {name: _exact_if_flat(f"_deviation_{n}", "0D", n, min_values=2) for name, n in deviations.items()}
+    return Indicator(results, ending_here, ending_earlier, [frames, spreads])
 
 
 def relative_strength(periods: Mapping[str, int], series: Series) -> Indicator:
     """The percentage of the movement in the frame that was upward; null while nothing moves."""
     check_periods(periods.values())
-    sums = {}
+    shares = {}
     for period in periods.values():
         frame = series.over(f"ROWS {period - 1} PRECEDING")
-        sums[f"_gains_{period}"] = f"sum(greatest(_move, 0D)) {frame}"
-        sums[f"_movement_{period}"] = f"sum(abs(_move)) {frame}"
+        shares[f"_upward_{period}"] = f"try_divide(sum(greatest(_change, 0D)) {frame}, sum(abs(_change)) {frame})"
     # Dividing before scaling keeps the result from passing 100 by a last-bit error.
-    results = {name: f"100 * try_divide(_gains_{n}, _movement_{n})" for name, n in periods.items()}
-    return Indicator({"_move": f"coalesce(_value - lag(_value) {series.over()}, 0D)"}, sums, [], results)
+    return Indicator({name: f"100 * _upward_{period}" for name, period in periods.items()}, second_windows=shares)
 
 
-def _mean(period: int, tiles: list[_Tile]) -> str:
-    return f"coalesce(try_divide({' + '.join(tile.column('sum') for tile in tiles)}, _count_{period}), 0D)"
+def _tiles_by_period(periods: set[int]) -> dict[int, list[_Tile]]:
+    """Tiles near the square root of a period cost least, and at a multiple of ten the usual periods share them."""
+    size = 10 * max(1, round(math.sqrt(max(periods)) / 10))
+    return {n: [_Tile(min(size, n - offset), offset) for offset in range(0, n, size)] for n in sorted(periods)}
 
 
 def _deviation(period: int, tiles: list[_Tile]) -> str:
@@ -88,14 +89,15 @@ def _deviation(period: int, tiles: list[_Tile]) -> str:
 
     def squares(tile: _Tile) -> str:
         total, count, variance = map(tile.column, _TILE_STATISTICS)
-        return f"{count} * {variance} + coalesce(try_divide(pow({total} - {count} * _mean_{period}, 2), {count}), 0D)"
+        between = f"try_divide(pow({total} - {count} * _mean_{period}, 2), {count})"
+        return f"{count} * {variance} + coalesce({between}, 0D)"
 
     return f"sqrt(try_divide({' + '.join(map(squares, tiles))}, _count_{period} - 1))"
 
 
-def _snapped(result: str, if_flat: str, period: int, needs: int) -> str:
+def _exact_if_flat(result: str, flat_result: str, period: int, min_values: int) -> str:
     """A result within the summation error of what a flat frame should give becomes exactly that."""
-    error = period * sys.float_info.epsilon
-    return f"""CASE WHEN _count_{period} < {needs} THEN NULL
-                    WHEN abs({result} - {if_flat}) < {error!r}D * abs(_latest) THEN {if_flat}
+    error = double(period * sys.float_info.epsilon)
+    return f"""CASE WHEN _count_{period} < {min_values} THEN NULL
+                    WHEN abs({result} - {flat_result}) < {error} * abs(_latest) THEN {flat_result}
                     ELSE {result} END"""

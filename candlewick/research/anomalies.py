@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.dates import iso_date
+from candlewick.functions.numbers import clamp, finite, log_ratio
 from candlewick.operators.cleaning import MAX_PRICE, MIN_PRICE, invalid_reason
-from candlewick.operators.formulas import with_formulas
-from candlewick.operators.indicators import with_sma
 from candlewick.operators.series import DAILY
 from candlewick.operators.skew import salted_left_join
 from candlewick.schemas import KEY
@@ -26,9 +25,15 @@ from candlewick.sources.folders import materialize
 MAX_SCORE = 100.0
 HIGH_QUANTILE = 0.99
 RECENT_BARS = 20
+# Past moves count up to this size, so that one bad tick does not excuse those of the next weeks.
+MAX_REMEMBERED_MOVE = 0.2
+# The least distance between a measure's usual and high value, for histories in which it hardly varies.
+MIN_SPAN = 0.1
 
-# How far prices can be expected to stray from the state: further the older it is, and never quite nowhere.
-_REACH = "((coalesce(state.move, 0.02) + 0.005) * sqrt(datediff(day, state.day)))"
+# The size of a normal move: 2% for a symbol that has not moved yet, and never quite nothing.
+_USUAL_MOVE = "(coalesce(state.move, 0.02) + 0.005)"
+# How far prices can be expected to stray from the state, which is further the older it is.
+_REACH = f"({_USUAL_MOVE} * sqrt(datediff(day, state.day)))"
 
 
 def _from_recent_closes(price: str) -> str:
@@ -40,7 +45,7 @@ MEASURES = {
     "close_jump": _from_recent_closes("close"),
     "opening_gap": _from_recent_closes("open"),
     "off_trend": f"abs(ln(close / state.sma_20)) / (coalesce(state.band_width, 0D) + {_REACH})",
-    "wide_range": "ln(greatest(open, high, low, close) / least(open, high, low, close)) / (nvl(state.move, 0.02) + 0.005)",
+    "wide_range": f"ln(greatest(open, high, low, close) / least(open, high, low, close)) / {_USUAL_MOVE}",
     "volume_shift": "abs(log1p(volume) - state.log_volume)",
 }
 
@@ -62,31 +67,35 @@ class BarModel:
 
     def worst_measure(self) -> Column:
         """A struct of the highest ``score`` among the measure columns and the ``reason`` for it."""
-        scores = ["struct(0D AS score, string(NULL) AS reason)"]
+        scores = {None: F.lit(0.0)}
         for name, (usual, high) in self.spans.items():
-            scores.append(f"struct(({name} - {usual!r}D) / {max(high - usual, 0.1)!r}D AS score, '{name}' AS reason)")
-        return F.expr(f"array_max(array({', '.join(scores)}))")
+            scores[name] = (F.col(name) - usual) / max(high - usual, MIN_SPAN)
+        ranked = (
+            F.struct(score.alias("score"), F.lit(reason).cast("string").alias("reason"))
+            for reason, score in scores.items()
+        )
+        return F.array_max(F.array(*ranked))
 
 
 def score_incoming(gold: DataFrame, incoming: DataFrame, alarm_rate: float = 0.002) -> DataFrame:
     """Add ``score``, ``suspicious`` and the ``reason`` for suspicion to every incoming raw bar.
 
-    The threshold is the score that a share ``alarm_rate`` of the sound bars in ``gold`` exceeds.
+    The threshold is the score that a share ``alarm_rate`` of the sound bars in ``gold`` exceeds. Stored bars
+    with one of the ``HARD_FAULTS`` neither train the model nor serve as the state that others are held to.
     """
-    history = materialize(_with_state(gold))
-    before = history.withColumns({"day": F.col("date"), "state": F.col("state_before")})
-    model = _learn(_measured(before.withColumn("fault", _hard_fault())).where("fault IS NULL"), alarm_rate)
+    history = materialize(_with_state(gold.where(_hard_fault().isNull())))
+    model = _learn(_measured(history.withColumns({"day": F.col("date"), "state": F.col("state_before")})), alarm_rate)
 
-    bars = incoming.withColumns({"day": iso_date(F.col("date")), "fault": F.coalesce(invalid_reason(), _hard_fault())})
+    # A bar with a fault gets no day, and so no state.
+    bars = incoming.withColumn("fault", F.coalesce(invalid_reason(), _hard_fault()))
+    bars = bars.withColumn("day", F.when(F.isnull("fault"), iso_date(F.col("date"))))
     bars = salted_left_join(bars, _states_before(bars, history), ["symbol", "day"], F.spark_partition_id())
-    judged = _measured(bars).withColumn("worst", model.worst_measure())
-    judged = judged.withColumn("suspicious", F.expr(f"fault IS NOT NULL OR worst.score > {model.threshold!r}D"))
-    return judged.selectExpr(
-        *incoming.columns,
-        f"if(fault IS NULL, least(worst.score, {MAX_SCORE}D), {MAX_SCORE}D) AS score",
-        "suspicious",
-        "if(suspicious, coalesce(fault, worst.reason), NULL) AS reason",
-    )
+
+    score = F.when(F.isnull("fault"), clamp(F.col("worst.score"), 0.0, MAX_SCORE)).otherwise(MAX_SCORE)
+    suspicious = F.isnotnull("fault") | (F.col("worst.score") > model.threshold)
+    reason = F.when(suspicious, F.coalesce("fault", "worst.reason"))
+    verdict = (score.alias("score"), suspicious.alias("suspicious"), reason.alias("reason"))
+    return _measured(bars).withColumn("worst", model.worst_measure()).select(*incoming.columns, *verdict)
 
 
 def _hard_fault() -> Column:
@@ -95,27 +104,42 @@ def _hard_fault() -> Column:
 
 def _with_state(gold: DataFrame) -> DataFrame:
     """Each bar with its symbol's ``state`` once the bar is known, and the ``state_before`` it."""
-    bars = with_formulas(gold, {"close_before": f"lag(close) {DAILY.over()}", "log_volume": "log1p(volume)"})
-    # Moves are limited so that one bad tick does not excuse those of the next weeks.
-    bars = with_formulas(bars, {"move": "nvl2(close_before, least(abs(ln(close / close_before)), 0.2D), NULL)"})
-    bars = with_sma(with_sma(bars, {"move": RECENT_BARS}, "move"), {"log_volume": RECENT_BARS}, "log_volume")
-    state = "struct(date AS day, close, close_before, sma_20, bb_upper / bb_middle - 1 AS band_width, move, log_volume)"
-    bars = bars.selectExpr(*KEY, "open", "high", "low", "close", "volume", f"{state} AS state")
-    return bars.withColumn("state_before", F.lag("state").over(DAILY.window))
+    recent = DAILY.window.rowsBetween(1 - RECENT_BARS, Window.currentRow)
+    move = clamp(F.abs(log_ratio("close_before", "close")), 0.0, MAX_REMEMBERED_MOVE)
+    state = F.struct(
+        F.col("date").alias("day"),
+        "close",
+        "close_before",
+        "sma_20",
+        (F.try_divide("bb_upper", "bb_middle") - 1).alias("band_width"),
+        F.avg(move).over(recent).alias("move"),
+        F.avg(F.log1p("volume")).over(recent).alias("log_volume"),
+    )
+    return (
+        gold.withColumn("close_before", F.lag("close").over(DAILY.window))
+        .select(*KEY, "open", "high", "low", "close", "volume", state.alias("state"))
+        .withColumn("state_before", F.lag("state").over(DAILY.window))
+    )
 
 
 def _states_before(bars: DataFrame, history: DataFrame) -> DataFrame:
     """An as-of join by sorting: each distinct symbol and day takes the last state of an earlier day."""
     probes = bars.select("symbol", "day").distinct().dropna().withColumn("stored", F.lit(False))
-    timeline = probes.unionByName(history.selectExpr("symbol", "date AS day", "true AS stored", "state"), True)
+    states = history.selectExpr("symbol", "date AS day", "true AS stored", "state")
     so_far = Window.partitionBy("symbol").orderBy("day", "stored").rowsBetween(Window.unboundedPreceding, 0)
-    return timeline.withColumn("state", F.last("state", ignorenulls=True).over(so_far)).where("NOT stored").drop("stored")
+    return (
+        probes.unionByName(states, allowMissingColumns=True)
+        .withColumn("state", F.last("state", ignorenulls=True).over(so_far))
+        .where("NOT stored")
+        .drop("stored")
+    )
 
 
 def _measured(bars: DataFrame) -> DataFrame:
-    """Add ``MEASURES``. One that the state cannot support, being absent or not finite, is null."""
-    bars = with_formulas(bars, {name: f"if(fault IS NULL, {sql}, NULL)" for name, sql in MEASURES.items()})
-    return with_formulas(bars, {name: f"if({name} < double('inf'), {name}, NULL)" for name in MEASURES})
+    """Add ``MEASURES``. They are null for a bar without a state, and where they would not be finite."""
+    known = F.isnotnull("state")
+    measured = bars.withColumns({name: F.when(known, F.expr(formula)) for name, formula in MEASURES.items()})
+    return measured.withColumns({name: finite(F.col(name)) for name in MEASURES})
 
 
 def _learn(sound_bars: DataFrame, alarm_rate: float) -> BarModel:

@@ -46,9 +46,20 @@ def cluster_symbols(traits: DataFrame, groups: int = 5, seed: int = 1) -> DataFr
         centres = _k_means(points, groups, seed)
     if not centres:
         return traits.withColumn("cluster_id", F.lit(0))
-    distances = (" + ".join(f"pow(point[{axis}] - ({at!r}D), 2)" for axis, at in enumerate(centre)) for centre in centres)
-    nearest = F.array_min(F.array(*(F.expr(f"struct({sql} AS distance, {at} AS id)") for at, sql in enumerate(distances))))
-    return points.select(*traits.columns, nearest["id"].alias("cluster_id"))
+    return points.select(*traits.columns, _nearest(F.col("point"), centres).alias("cluster_id"))
+
+
+def _nearest(point: Column, centres: list[list[float]]) -> Column:
+    """The number of the centre that lies closest to a point."""
+
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((point[axis] - coordinate) ** 2 for axis, coordinate in enumerate(centre))
+
+    ranked = (
+        F.struct(squared_distance(centre).alias("distance"), F.lit(number).alias("number"))
+        for number, centre in enumerate(centres)
+    )
+    return F.array_min(F.array(*ranked))["number"]
 
 
 def _standardised(traits: DataFrame) -> Column:

@@ -56,7 +56,7 @@ def correlated_pairs(
 
     bits, bands = band_layout(vectors.count(), threshold, recall)
     planes = np.random.default_rng(seed).standard_normal((bands, len(axis), bits))
-    signed = vectors.mapInArrow(partial(_sign, planes=planes), "symbol string, vector array<double>, buckets array<int>")
+    signed = vectors.mapInArrow(partial(_sign, planes=planes), f"{vectors.schema.toDDL()}, buckets array<int>")
 
     def compare(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         band, _, low_tile, high_tile = (part.as_py() for part in key)

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.numbers import clamp
 from candlewick.operators.series import DAILY
 from candlewick.plans.reporting import Event, Reporter, log_event
 from candlewick.schemas import KEY
@@ -36,13 +37,15 @@ MARGIN = 1e-6
 
 @dataclass(frozen=True)
 class DirectionModel:
+    """The coefficients of a logistic regression, with the weights by feature name."""
+
     intercept: float
     weights: Mapping[str, float]
 
     def probability(self) -> Column:
         """The chance of a rise, as an expression over the feature columns."""
-        logit = " + ".join([f"{self.intercept!r}D", *(f"{weight!r}D * {name}" for name, weight in self.weights.items())])
-        return F.expr(f"least(greatest(1 / (1 + exp(-({logit}))), {MARGIN}D), 1 - {MARGIN}D)")
+        logit = sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        return clamp(1 / (1 + F.exp(-logit)), MARGIN, 1 - MARGIN)
 
 
 def examples(gold: DataFrame, test_from: date) -> DataFrame:

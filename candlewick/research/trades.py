@@ -61,7 +61,8 @@ def trades_with_trailing_stop(signals: DataFrame, stop_share: float = 0.9) -> Da
     """
     bars = signals.select(*KEY, "close", says_buy().alias("buys"))
     trades = scan_series(bars, partial(_walk_with_stop, stop_share=stop_share), f"{_TRADE}, peak_close double")
-    return trades.select(*trades.columns[:-1], percent_change("entry_close", "exit_close").alias("return_pct"), "peak_close")
+    gain = percent_change("entry_close", "exit_close").alias("return_pct")
+    return trades.select(*trades.drop("peak_close").columns, gain, "peak_close")
 
 
 def _walk_with_stop(bars: pa.Table, bounds: np.ndarray, stop_share: float) -> pa.Table:

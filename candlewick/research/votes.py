@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.numbers import percent_change
+from candlewick.functions.numbers import clamp, percent_change
 from candlewick.functions.rules import vote
 from candlewick.operators.series import DAILY
 from candlewick.schemas import RULES
@@ -20,7 +20,7 @@ def fit_vote_weights(signals: DataFrame, limit_pct: float = 10.0) -> DataFrame:
     several solutions fit equally well, the one with the smallest weights is taken.
     """
     examples = signals.withColumn("next_close", F.lead("close").over(DAILY.window)).where("next_close IS NOT NULL")
-    target = F.greatest(F.least(percent_change("close", "next_close"), F.lit(limit_pct)), F.lit(-limit_pct))
+    target = clamp(percent_change("close", "next_close"), -limit_pct, limit_pct)
     patterns = examples.groupBy(*(vote(F.col(rule)) for rule in RULES)).agg(F.count("*"), F.avg(target)).collect()
 
     table = np.array(patterns, dtype=float).reshape(-1, len(RULES) + 2)

@@ -1,5 +1,5 @@
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ def in_order(result, *columns):
 
 
 def near(values, tolerance=1e-9):
-    return pytest.approx(values, rel=1e-11, abs=tolerance)
+    return [None if value is None else pytest.approx(value, rel=1e-11, abs=tolerance) for value in values]
 
 
 def test_worked_example(spark):
@@ -29,7 +29,7 @@ def test_worked_example(spark):
     assert list(last) == near(worked, 1e-6)
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 @given(st.lists(st.lists(st.floats(0.01, 1e6), min_size=1, max_size=70), min_size=4, max_size=8))
 def test_gold_follows_the_definitions(spark, series):
     series = {f"S{number}": values * (number + 1) for number, values in enumerate(series)}
