@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-import argparse
+import json
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import schemas
-from candlewick.operators import audits
-from candlewick.operators.cleaning import MAX_PRICE, MIN_PRICE
-from candlewick.plans import incremental, loading, rebuilding, workflows
+from candlewick.functions.dates import DEFAULT_PRESET, PRESETS
+from candlewick.operators import audits, coverage
+from candlewick.plans import incremental, loading, rebuilding, serving, workflows
 from candlewick.plans.publishing import AuditFailed
 from candlewick.plans.reporting import logger
 from candlewick.queries.catalog import all_queries
 from candlewick.session import build_session
+from candlewick.sources.datasets import GRAINS
 from candlewick.sources.inputs import read_delivery
 from candlewick.sources.lake import Lake
-from candlewick.sources.tables import GRAINS, TableAbsent
+from candlewick.sources.tables import TableAbsent
 from candlewick.streaming import jobs
 from candlewick.streaming.landing import Landing
 
+Command = Callable[[SparkSession, Namespace], None]
+
 STREAMS = {
     "bronze": jobs.ingest_responses,
     "feed-health": jobs.watch_feed,
@@ -33,44 +37,35 @@ STREAMS = {
 
 OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
-    "--grain": {"choices": GRAINS, "help": "date partitioning of the lake; the same in every call"},
+    "--grain": {"choices": GRAINS, "help": "partition the tables that this job creates or rebuilds by date"},
     "--catalog-prefix": {"help": "also name the layers <prefix>_bronze.bars and so on in the catalog"},
     "--history": {"help": "Parquet files of Bronze rows to start from"},
     "--responses": {"required": True, "help": "Parquet files of landed responses"},
     "--bars": {"required": True, "help": "Parquet files of raw bars"},
     "--watchlist": {"required": True, "help": "Parquet files of the symbols that audits expect"},
+    "--holidays": {"required": True, "help": "Parquet files of the weekdays on which the market was closed"},
     "--run-date": {"type": date.fromisoformat, "help": "trading day to load; by default the day before the clock"},
+    "--since": {"type": date.fromisoformat, "required": True, "help": "first day for symbols without history"},
     "--clock": {"type": datetime.fromisoformat, "help": "time of the run, in UTC unless it says otherwise"},
     "--zone": {"default": "UTC", "help": "time zone in which the times of bars become dates"},
+    "--incremental": {"action": "store_true", "help": "recompute only what newly loaded bars affect"},
+    "--url": {"required": True, "help": "JDBC address of the warehouse"},
+    "--jdbc-options": {"type": Path, "help": "JSON file of options for Spark's JDBC source, such as the login"},
     "target": {"choices": STREAMS},
     "--landing": {"required": True, "help": "folder in which Parquet files land"},
     "--interval": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most files to take in one batch"},
+    "symbol": {"help": "the ticker, written exactly as it is stored"},
+    "--preset": {"choices": PRESETS, "default": DEFAULT_PRESET, "help": "date range to show"},
+    "--as-of": {"type": date.fromisoformat, "help": "last day of the range; by default today"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--out": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
 }
-_LAKE = "--lake --grain --catalog-prefix"
-
-# Each subcommand with what it does and its options.
-COMMANDS = {
-    "setup": ("create the namespaces and, from a history, Bronze", f"{_LAKE} --history"),
-    "daily": ("load one day and rebuild everything", f"{_LAKE} --responses --watchlist --run-date --clock"),
-    "backfill": ("load date ranges and rebuild everything", f"{_LAKE} --responses --watchlist --clock --zone"),
-    "load-day": ("load one day into Bronze", f"{_LAKE} --responses --watchlist --run-date --clock"),
-    "load-bars": ("load decoded bars into Bronze", f"{_LAKE} --bars --clock"),
-    "catch-up": ("load every landed day into Bronze", f"{_LAKE} --responses --clock --out"),
-    "compact": ("keep only the newest Bronze row per bar", _LAKE),
-    "quarantine": ("move impossible closes out of Bronze", _LAKE),
-    "silver": ("rebuild, audit and publish Silver", f"{_LAKE} --watchlist --clock"),
-    "gold": ("rebuild, audit and publish Gold", f"{_LAKE} --watchlist"),
-    "signals": ("rebuild, audit, publish and export Signals", f"{_LAKE} --watchlist"),
-    "export": ("replace the price and indicator facts", _LAKE),
-    "merge-silver": ("upsert newly loaded bars into Silver", f"{_LAKE} --clock"),
-    "refresh-gold": ("recompute Gold where newly loaded bars affect it", f"{_LAKE} --clock"),
-    "stream": ("keep a table current as files land", f"target {_LAKE} --landing --interval --files-per-batch"),
-    "query": ("run a ready-made query on a folder of input tables", "name --data --out"),
-}
+LAKE = ("--lake", "--grain", "--catalog-prefix")
+ROWS_SHOWN = 40
+
+_COMMANDS: dict[Command, Sequence[str]] = {}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -78,69 +73,187 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    spark = spark or build_session()
     try:
-        if args.command == "query":
-            _deliver(all_queries()[args.name](spark, args.data), args.out)
-        else:
-            _run_job(Lake(spark, args.lake, grain=args.grain, catalog_prefix=args.catalog_prefix), args)
-    except (AuditFailed, loading.EmptyBackfill, TableAbsent) as refusal:
+        args.run(spark or build_session(), args)
+    except (AuditFailed, loading.EmptyBackfill, schemas.MissingColumns, TableAbsent) as refusal:
         logger.error("%s", refusal)
         return 1
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="candlewick", description="Daily price bars, indicators and signals.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (purpose, options) in COMMANDS.items():
-        command = commands.add_parser(name, help=purpose, description=purpose)
-        for option in options.split():
-            command.add_argument(option, **OPTIONS[option])
+def command(*options: str) -> Callable[[Command], Command]:
+    """Make a function a subcommand with some of ``OPTIONS``. Its name and docstring appear in the help."""
+
+    def register(function: Command) -> Command:
+        _COMMANDS[function] = options
+        return function
+
+    return register
+
+
+@command(*LAKE, "--history")
+def setup(spark: SparkSession, args: Namespace) -> None:
+    """Create the namespaces and, from a history, Bronze."""
+    loading.set_up(_lake(spark, args), read_delivery(spark, args.history, schemas.BRONZE) if args.history else None)
+
+
+@command(*LAKE, "--responses", "--watchlist", "--run-date", "--clock", "--incremental")
+def daily(spark: SparkSession, args: Namespace) -> None:
+    """Load one day and bring every table up to date."""
+    run = workflows.run_daily_incremental if args.incremental else workflows.run_daily
+    responses = read_delivery(spark, args.responses, schemas.DAILY_RESPONSES)
+    run(_lake(spark, args), responses, _watchlist(spark, args), args.run_date, args.clock)
+
+
+@command(*LAKE, "--responses", "--watchlist", "--clock", "--zone")
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Load date ranges and rebuild every table."""
+    responses = read_delivery(spark, args.responses, schemas.RANGE_RESPONSES)
+    workflows.run_backfill(_lake(spark, args), responses, _watchlist(spark, args), args.clock, args.zone)
+
+
+@command(*LAKE, "--watchlist", "--holidays", "--since", "--clock", "--out")
+def plan_backfill(spark: SparkSession, args: Namespace) -> None:
+    """List the requests that would complete Silver through yesterday."""
+    silver, watchlist = _lake(spark, args).silver.read_or_empty(), _watchlist(spark, args)
+    holidays = read_delivery(spark, args.holidays, schemas.MARKET_HOLIDAYS)
+    yesterday = loading.default_run_date(args.clock)
+    _deliver(coverage.requests_for_missing_days(silver, watchlist, holidays, args.since, yesterday), args.out)
+
+
+@command(*LAKE, "--responses", "--watchlist", "--run-date", "--clock")
+def load_day(spark: SparkSession, args: Namespace) -> None:
+    """Load one day into Bronze."""
+    responses = read_delivery(spark, args.responses, schemas.DAILY_RESPONSES)
+    loading.load_day(_lake(spark, args), responses, _watchlist(spark, args), args.run_date, args.clock)
+
+
+@command(*LAKE, "--bars", "--clock")
+def load_bars(spark: SparkSession, args: Namespace) -> None:
+    """Load decoded bars into Bronze."""
+    loading.insert_bars(_lake(spark, args), read_delivery(spark, args.bars, schemas.RAW_BAR), args.clock)
+
+
+@command(*LAKE, "--responses", "--clock", "--out")
+def catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Load every landed day into Bronze."""
+    responses = read_delivery(spark, args.responses, schemas.DAILY_RESPONSES)
+    _deliver(loading.catch_up(_lake(spark, args), responses, args.clock).orderBy("run_date"), args.out)
+
+
+@command(*LAKE)
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Keep only the newest Bronze row per bar."""
+    loading.compact(_lake(spark, args))
+
+
+@command(*LAKE)
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Move impossible closes out of Bronze."""
+    loading.quarantine(_lake(spark, args))
+
+
+@command(*LAKE, "--watchlist", "--clock")
+def silver(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild, audit and publish Silver."""
+    rebuilding.rebuild_silver(_lake(spark, args), _watchlist(spark, args), args.clock)
+
+
+@command(*LAKE, "--watchlist")
+def gold(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild, audit and publish Gold."""
+    rebuilding.rebuild_gold(_lake(spark, args), _watchlist(spark, args))
+
+
+@command(*LAKE, "--watchlist")
+def signals(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild, audit, publish and export Signals."""
+    rebuilding.rebuild_signals(_lake(spark, args), _watchlist(spark, args))
+
+
+@command(*LAKE, "--clock")
+def merge_silver(spark: SparkSession, args: Namespace) -> None:
+    """Upsert newly loaded bars into Silver."""
+    lake = _lake(spark, args)
+    incremental.merge_silver(lake, lake.bronze.read(), args.clock, audits.suite(audits.bar_checks()))
+
+
+@command(*LAKE, "--clock")
+def refresh_gold(spark: SparkSession, args: Namespace) -> None:
+    """Recompute Gold, Signals and the facts where newly loaded bars affect them."""
+    lake, checks = _lake(spark, args), audits.bar_checks() + audits.indicator_checks()
+    incremental.refresh_gold(lake, lake.bronze.read(), args.clock, audits.suite(checks))
+
+
+@command(*LAKE)
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Replace the price and indicator facts."""
+    serving.export_gold(_lake(spark, args))
+
+
+@command(*LAKE, "--url", "--jdbc-options")
+def warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Copy the serving facts to a SQL warehouse."""
+    options = json.loads(args.jdbc_options.read_text("utf-8")) if args.jdbc_options else {}
+    serving.copy_to_warehouse(_lake(spark, args), args.url, options)
+
+
+@command("target", *LAKE, "--landing", "--interval", "--files-per-batch")
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current as files land."""
+    landing = Landing(args.landing, args.interval, args.files_per_batch)
+    STREAMS[args.target](_lake(spark, args), landing).awaitTermination()
+
+
+@command("symbol", *LAKE, "--preset", "--as-of", "--out")
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Show one symbol's dashboard panels from the serving facts."""
+    for name, panel in serving.symbol_page(_lake(spark, args), args.symbol, args.preset, args.as_of).items():
+        print(name)
+        _deliver(panel, args.out and f"{args.out}/{name}")
+
+
+@command(*LAKE)
+def status(spark: SparkSession, args: Namespace) -> None:
+    """List each table's live and superseded versions, and tell whether the facts are current."""
+    lake = _lake(spark, args)
+    for table in (*lake.layers, *lake.facts):
+        state = f"version {table.version()}, {table.read().count()} rows" if table.exists() else "absent"
+        print(f"{table.name}: {state}", *(f"  superseded: {path}" for path in table.superseded()), sep="\n")
+    serving.reconcile_facts(lake).show(truncate=False)
+
+
+@command("name", "--data", "--out")
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    _deliver(all_queries()[args.name](spark, args.data), args.out)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="candlewick", description="Daily price bars, indicators and signals.")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for function, options in _COMMANDS.items():
+        name = function.__name__.replace("_", "-")
+        subparser = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subparser.set_defaults(run=function)
+        for option in options:
+            subparser.add_argument(option, **OPTIONS[option])
     return parser
 
 
-def _run_job(lake: Lake, args: argparse.Namespace) -> None:
-    read = partial(read_delivery, lake.spark)
-    watchlist = read(args.watchlist, schemas.WATCHLIST) if "watchlist" in args else None
-    response_schema = schemas.RANGE_RESPONSES if args.command == "backfill" else schemas.DAILY_RESPONSES
-    responses = read(args.responses, response_schema) if "responses" in args else None
-    plausible_closes = partial(audits.run_checks, checks=[audits.in_range("close", MIN_PRICE, MAX_PRICE)])
-
-    loading.set_up(lake, read(args.history, schemas.BRONZE) if getattr(args, "history", None) else None)
-    match args.command:
-        case "daily":
-            workflows.run_daily(lake, responses, watchlist, args.run_date, args.clock)
-        case "backfill":
-            workflows.run_backfill(lake, responses, watchlist, args.clock, args.zone)
-        case "load-day":
-            loading.load_day(lake, responses, watchlist, args.run_date, args.clock)
-        case "load-bars":
-            loading.insert_bars(lake, read(args.bars, schemas.RAW_BAR), args.clock)
-        case "catch-up":
-            _deliver(loading.catch_up(lake, responses, args.clock).orderBy("run_date"), args.out)
-        case "compact":
-            loading.compact(lake)
-        case "quarantine":
-            loading.quarantine(lake)
-        case "silver":
-            rebuilding.rebuild_silver(lake, watchlist, args.clock)
-        case "gold":
-            rebuilding.rebuild_gold(lake, watchlist)
-        case "signals":
-            rebuilding.rebuild_signals(lake, watchlist)
-        case "export":
-            rebuilding.export_gold(lake)
-        case "merge-silver":
-            incremental.merge_silver(lake, lake.bronze.read(), args.clock, plausible_closes)
-        case "refresh-gold":
-            incremental.refresh_gold(lake, lake.bronze.read(), args.clock, plausible_closes)
-        case "stream":
-            STREAMS[args.target](lake, Landing(args.landing, args.interval, args.files_per_batch)).awaitTermination()
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    lake = Lake(spark, args.lake, grain=args.grain, catalog_prefix=args.catalog_prefix)
+    if lake.catalog_prefix:
+        lake.create_namespaces()
+    return lake
+
+
+def _watchlist(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_delivery(spark, args.watchlist, schemas.WATCHLIST)
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:
     if folder:
         result.write.parquet(folder, "errorifexists")
     else:
-        result.show(40, truncate=False)
+        result.show(ROWS_SHOWN, truncate=False)

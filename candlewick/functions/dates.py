@@ -20,9 +20,14 @@ PRESETS = (*LOOKBACK_DAYS, YEAR_TO_DATE)
 DEFAULT_PRESET = "6M"
 
 
+def has_iso_shape(text: Column) -> Column:
+    """Whether text is laid out exactly as yyyy-MM-dd. A cast alone would also take 2026-3-6 or a padded date."""
+    return text.rlike(rf"^{_DAY}\z")
+
+
 def iso_date(text: Column) -> Column:
     """The date written exactly as yyyy-MM-dd; null for any other text and for impossible days."""
-    return F.when(text.rlike(rf"^{_DAY}\z"), text.try_cast("date"))
+    return F.when(has_iso_shape(text), text.try_cast("date"))
 
 
 def utc_timestamp(text: Column) -> Column:

@@ -14,11 +14,16 @@ STRONG_BUY, BUY, SELL, STRONG_SELL = "strong_buy", "buy", "sell", "strong_sell"
 LABELS = (BULLISH, BEARISH, NEUTRAL)
 COMPOSITES = (STRONG_BUY, BUY, NEUTRAL, SELL, STRONG_SELL)
 
+# RSI levels beyond which a symbol counts as oversold and as overbought.
+OVERSOLD, OVERBOUGHT = 30, 70
+# Net votes from which a call is strong.
+STRONG_VOTES = 3
+
 # Differences this small, relative to the price, are floating-point noise and count as equality.
 TOLERANCE = 1e-9
 
 
-def threshold_label(index: Column, oversold: float = 30, overbought: float = 70) -> Column:
+def threshold_label(index: Column, oversold: float = OVERSOLD, overbought: float = OVERBOUGHT) -> Column:
     """Bullish strictly below ``oversold`` and bearish strictly above ``overbought``."""
     known = _without_nan(index)
     return _label(known < oversold - TOLERANCE, known > overbought + TOLERANCE)
@@ -57,12 +62,12 @@ def vote(label: Column) -> Column:
 
 
 def composite_label(net_votes: Column) -> Column:
-    """The overall call for bullish minus bearish votes. Three or more either way is strong."""
+    """The overall call for bullish minus bearish votes."""
     return (
-        F.when(net_votes <= -3, STRONG_SELL)
+        F.when(net_votes <= -STRONG_VOTES, STRONG_SELL)
         .when(net_votes < 0, SELL)
         .when(net_votes == 0, NEUTRAL)
-        .when(net_votes < 3, BUY)
+        .when(net_votes < STRONG_VOTES, BUY)
         .otherwise(STRONG_BUY)
     )
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,10 +62,16 @@ def run_checks(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ())
     return reduce(DataFrame.union, findings).select(*by, F.inline("_results"))
 
 
+def suite(checks: Sequence[Check]) -> Audit:
+    """The audit that runs ``checks``."""
+    return partial(run_checks, checks=checks)
+
+
 def min_rows(minimum: int | Column = 1) -> Check:
     """There are at least ``minimum`` rows."""
     count = F.count("*")
-    return Check("row_count", count >= minimum, count, F.format_string("%d rows, at least %d needed", count, F.lit(minimum)))
+    message = F.format_string("%d rows, at least %d needed", count, F.lit(minimum))
+    return Check("row_count", count >= minimum, count, message)
 
 
 def rows_match(expected: int | Column) -> Check:
@@ -78,7 +84,8 @@ def rows_match(expected: int | Column) -> Check:
 def no_nulls(column: str) -> Check:
     """``column`` is never null. NaN and empty text are not null."""
     nulls = F.count_if(F.isnull(column))
-    return Check(f"no_nulls_{column}", nulls == 0, nulls, F.format_string("%s is null in %d rows", F.lit(column), nulls))
+    message = F.format_string("%s is null in %d rows", F.lit(column), nulls)
+    return Check(f"no_nulls_{column}", nulls == 0, nulls, message)
 
 
 def in_range(column: str, low: float, high: float, slack: float = 0.0) -> Check:
@@ -86,7 +93,8 @@ def in_range(column: str, low: float, high: float, slack: float = 0.0) -> Check:
     value = F.col(column).cast("double")
     count, least, greatest = F.count(value), F.min(value), F.max(value)
     inside = (least >= low - abs(low) * slack) & (greatest <= high + abs(high) * slack)
-    span = F.format_string(f"%s runs from %.4f to %.4f; allowed are {low:g} to {high:g}", F.lit(column), least, greatest)
+    wording = f"%s runs from %.4f to %.4f; allowed are {low:.15g} to {high:.15g}"
+    span = F.format_string(wording, F.lit(column), least, greatest)
     message = F.when(count > 0, span).otherwise(f"{column} has no values")
     return Check(f"range_{column}", F.coalesce(inside, F.lit(True)), count, message, extremes_of=column)
 
@@ -112,29 +120,31 @@ def row_count_of(rows: DataFrame) -> Column:
     return rows.groupBy().count().scalar()
 
 
+def bar_checks() -> list[Check]:
+    """What any set of cleaned bars must satisfy: no null in the key or the close, and plausible closes."""
+    return [*map(no_nulls, ("symbol", "date", "close")), in_range("close", MIN_PRICE, MAX_PRICE)]
+
+
+def indicator_checks() -> list[Check]:
+    """What any set of Gold rows must satisfy: a possible RSI and a plausible average."""
+    return [in_range("rsi_14", 0, 100, COMPUTED_SLACK), in_range("sma_20", MIN_PRICE, MAX_PRICE, COMPUTED_SLACK)]
+
+
 def silver_checks(watchlist: DataFrame) -> list[Check]:
-    """What Silver must satisfy before it is published."""
-    required = map(no_nulls, ("symbol", "date", "close"))
-    return [min_rows(1), symbols_complete(watchlist), *required, in_range("close", MIN_PRICE, MAX_PRICE)]
+    """What all of Silver must satisfy before it is published."""
+    return [min_rows(1), symbols_complete(watchlist), *bar_checks()]
 
 
 def gold_checks(watchlist: DataFrame, silver_rows: int | Column) -> list[Check]:
-    """What Gold must satisfy before it is published."""
-    return [
-        rows_match(silver_rows),
-        symbols_complete(watchlist),
-        in_range("rsi_14", 0, 100, COMPUTED_SLACK),
-        in_range("sma_20", MIN_PRICE, MAX_PRICE, COMPUTED_SLACK),
-    ]
+    """What all of Gold must satisfy before it is published."""
+    return [rows_match(silver_rows), symbols_complete(watchlist), *indicator_checks()]
 
 
 def signal_checks(watchlist: DataFrame, gold_rows: int | Column) -> list[Check]:
-    """What Signals must satisfy before it is published."""
+    """What all of Signals must satisfy before it is published."""
     return [min_rows(gold_rows), symbols_complete(watchlist), in_range("signal_strength", -1, 1)]
 
 
 def delivery_checks() -> list[Check]:
-    """What a clean batch of raw bars satisfies: no nulls, no repeated key and plausible closes."""
-    required = map(no_nulls, ("symbol", "date", "close"))
-    distinct_keys = F.count_distinct(F.struct("symbol", "date"))
-    return [*required, rows_match(distinct_keys), in_range("close", MIN_PRICE, MAX_PRICE)]
+    """What a batch of raw bars satisfies if cleaning will drop nothing from it as null or repeated."""
+    return [*bar_checks(), rows_match(F.count_distinct(F.struct("symbol", "date")))]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick import schemas
-from candlewick.functions.dates import iso_date, stamp
+from candlewick.functions.dates import has_iso_shape, iso_date, stamp
 from candlewick.operators.skew import salted_left_join
 from candlewick.schemas import KEY
 
@@ -21,8 +21,12 @@ PRECEDENCE = ("ingested_at", *schemas.BAR_NUMBERS, "source")
 # Closes outside these bounds are errors of the feed and not prices.
 MIN_PRICE, MAX_PRICE = 0.01, 1_000_000.0
 
-# This many keys take some tens of megabytes as a broadcast.
-BROADCAST_ROWS = 500_000
+# The keys of a batch are broadcast only if they have been measured to be no larger than this.
+BROADCAST_BYTES = 32 * 1024**2
+_BYTES_PER_ROW = 48
+
+# A group number that no input partition has.
+_WINNERS = -1
 
 
 def screen_batch(batch: DataFrame, clock: datetime | None = None) -> DataFrame:
@@ -44,7 +48,8 @@ def with_parsed_dates(bronze: DataFrame) -> DataFrame:
 
 def valid_rows(bronze: DataFrame) -> DataFrame:
     """Rows with a symbol, a real date and a positive close. The other columns are not checked."""
-    return with_parsed_dates(bronze).where("symbol IS NOT NULL AND close > 0 AND date IS NOT NULL")
+    candidates = bronze.where("symbol IS NOT NULL AND close > 0").where(has_iso_shape(F.col("date")))
+    return candidates.withColumn("date", F.expr("try_cast(date AS date)")).where("date IS NOT NULL")
 
 
 def newest_per_key(
@@ -93,29 +98,34 @@ def has_impossible_close() -> Column:
 def dropped_rows(bronze: DataFrame) -> DataFrame:
     """Every Bronze row that Silver does not keep, with the ``reason``.
 
-    The rows of a key are ranked in two steps, so that no task gets all copies of a hot key: first
-    within each input partition, and then only those partitions' winners against each other.
+    The rows of a key are ranked twice, so that no task gets all copies of a hot key. First each input
+    partition is a group of its own. Then the winners of those groups form one more, and the others stay put.
     """
     judged = bronze.withColumn("reason", invalid_reason())
-    place = F.row_number().over(Window.partitionBy(*KEY, "_heat").orderBy(*map(F.desc, PRECEDENCE)))
+    place = F.row_number().over(Window.partitionBy(*KEY, "_group").orderBy(*map(F.desc, PRECEDENCE)))
     superseded = (
         judged.where("reason IS NULL")
-        .withColumn("_heat", F.spark_partition_id())
-        .withColumn("_heat", F.when(place > 1, F.col("_heat")))
-        .withColumn("_place", place)
-        .where("_heat IS NOT NULL OR _place > 1")
+        .withColumn("_group", F.spark_partition_id())
+        .withColumn("_group", F.when(place == 1, _WINNERS).otherwise(F.col("_group")))
+        .withColumn("_kept", (F.col("_group") == _WINNERS) & (place == 1))
+        .where("NOT _kept")
         .select(*bronze.columns, F.lit("superseded").alias("reason"))
     )
     return judged.where("reason IS NOT NULL").union(superseded)
 
 
-def absent_from(batch: DataFrame, stored: DataFrame, batch_rows: int) -> DataFrame:
+def key_bytes() -> Column:
+    """An aggregate of the memory that the symbols and dates of some raw bars would take as a broadcast."""
+    return F.expr(f"coalesce(sum(octet_length(symbol) + octet_length(date) + {_BYTES_PER_ROW}), 0) AS key_bytes")
+
+
+def absent_from(batch: DataFrame, stored: DataFrame, batch_key_bytes: int) -> DataFrame:
     """The rows of ``batch`` whose symbol and date match no stored row, repeats included.
 
-    The keys of a batch of at most ``BROADCAST_ROWS`` are broadcast, so the stored table is only
-    scanned. A larger batch is joined by shuffle, with stored copies collapsed and its own hot keys split.
+    If the batch's ``key_bytes`` are within ``BROADCAST_BYTES`` its keys are broadcast, so the stored table is
+    only scanned. A larger batch is joined by shuffle, with stored copies collapsed and its own hot keys split.
     """
-    if batch_rows <= BROADCAST_ROWS:
+    if batch_key_bytes <= BROADCAST_BYTES:
         known = stored.select(*KEY).join(F.broadcast(batch.select(*KEY)), KEY, "left_semi").distinct()
         return batch.join(F.broadcast(known), KEY, "left_anti").select(*batch.columns)
     known = stored.select(*KEY).distinct().withColumn("_known", F.lit(True))

@@ -1,4 +1,4 @@
-"""Reports on faults that the audits let through: stale series, gaps, contradictions and lost rows."""
+"""Reports on faults that the audits let through: contradictory bars, and rows lost between tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.series import DAILY
 from candlewick.schemas import KEY
 
 # A vwap of 0 means that the feed did not supply one.
@@ -29,37 +28,18 @@ def bar_faults(silver: DataFrame) -> DataFrame:
     return silver.select(*KEY, F.explode(found).alias("fault")).where("fault IS NOT NULL")
 
 
-def lagging_symbols(silver: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Expected symbols without a bar on Silver's latest date, and how many days they are behind."""
-    last_dates = silver.groupBy("symbol").agg(F.max("date").alias("last_date"))
-    latest = silver.agg(F.max("date")).scalar()
-    return (
-        watchlist.select("symbol")
-        .join(last_dates, "symbol", "left")
-        .withColumn("days_behind", F.datediff(latest, "last_date"))
-        .where("days_behind IS NULL OR days_behind > 0")
-    )
-
+def compare_copy(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """One row that tells whether ``copy`` holds exactly the rows that ``source`` has in the same columns.
 
-def trading_day_gaps(silver: DataFrame, watchlist: DataFrame, holidays: DataFrame) -> DataFrame:
-    """The stretches of open days between consecutive bars of each expected symbol.
-
-    Open days are weekdays that are not holidays. Only the days between two bars are ever listed, so
-    the work grows with what is missing and not with symbols times the calendar.
+    The tables are compared by a checksum that ignores row order, so neither is shuffled.
     """
-    steps = silver.select(*KEY).withColumn("previous", F.lag("date").over(DAILY.window))
-    skipped = (
-        steps.where("datediff(date, previous) > 1")
-        .selectExpr(*KEY, "explode(sequence(unix_date(previous) + 1, unix_date(date) - 1)) AS day")
-        .withColumn("day", F.date_from_unix_date("day"))
-        .where("weekday(day) < 5")
-    )
-    return (
-        skipped.join(watchlist, "symbol", "left_semi")
-        .join(holidays.selectExpr("holiday_date AS day"), "day", "left_anti")
-        .groupBy(*KEY)
-        .agg(F.min("day").alias("gap_start"), F.max("day").alias("gap_end"), F.expr("int(count(*)) AS missing_days"))
-        .drop("date")
+    # The hash passes over nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*copy.columns, *map(F.isnull, copy.columns)).cast("decimal(20, 0)").alias("row_hash")
+    hashes = source.select(row_hash, F.lit(1).alias("side")).union(copy.select(row_hash, F.lit(-1)))
+    return hashes.selectExpr(
+        "count_if(side = 1) AS source_rows",
+        "count_if(side = -1) AS copy_rows",
+        "coalesce(sum(side) = 0 AND sum(side * row_hash) = 0, true) AS identical",
     )
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.dates import date_in_zone
 from candlewick.operators.cleaning import newest_per_key, valid_rows
 from candlewick.schemas import KEY
 from candlewick.sources.folders import materialize
@@ -22,7 +23,9 @@ def close_versions(bronze: DataFrame) -> DataFrame:
     """
     turns = materialize(_turns_within_hours(_loads_of_corrected_bars(bronze)))
     in_hour = Window.partitionBy(*_BLOCK).orderBy("ingested_at")
-    placed = turns.withColumns({"place": F.row_number().over(in_hour), "next_turn": F.lead("ingested_at").over(in_hour)})
+    placed = turns.withColumns(
+        {"place": F.row_number().over(in_hour), "next_turn": F.lead("ingested_at").over(in_hour)}
+    )
     return (
         placed.join(_chained_hours(placed), _BLOCK)
         .where("place > repeats AND versions > 1")
@@ -50,6 +53,31 @@ def restated_signals(old: DataFrame, new: DataFrame, before: date) -> DataFrame:
     return both.selectExpr(*KEY, "old_close", "new_close", "old_signal", "new_signal", cause).where("cause IS NOT NULL")
 
 
+def lateness_by_month(bronze: DataFrame, grace_days: int = 4) -> DataFrame:
+    """Per month of trading: the bars that came late, were reloaded or were corrected, and the longest wait.
+
+    A bar is late if its first valid load came more than ``grace_days`` after its date, which allows for a
+    long weekend. The figures show how far back incremental jobs must expect to rewrite.
+    """
+    bars = (
+        valid_rows(bronze)
+        .groupBy(*KEY)
+        .agg(
+            F.min("ingested_at").alias("first_load"),
+            F.expr("min(ingested_at) != max(ingested_at) AS reloaded"),
+            F.expr("min(close) != max(close) AS corrected"),
+        )
+        .withColumn("wait", F.datediff(date_in_zone(F.col("first_load")), "date"))
+    )
+    return bars.groupBy(F.trunc("date", "month").alias("month_start")).agg(
+        F.count("*").alias("bars"),
+        F.count_if(F.col("wait") > grace_days).alias("late_bars"),
+        F.count_if("reloaded").alias("reloaded_bars"),
+        F.count_if("corrected").alias("corrected_bars"),
+        F.max("wait").alias("longest_wait_days"),
+    )
+
+
 def _loads_of_corrected_bars(bronze: DataFrame) -> DataFrame:
     """One close per bar and load time, for the bars that ever had more than one close."""
     valid = valid_rows(bronze)

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.functions import rules
+from candlewick.functions.rules import OVERBOUGHT, OVERSOLD
 from candlewick.operators.formulas import keep_columns
 from candlewick.operators.series import DAILY, Series
 
+# Crossovers compare a bar with the one before it; no rule looks further back.
+SIGNALS_REACH = 1
+
 
-def with_rule_labels(gold: DataFrame, oversold: float = 30, overbought: float = 70, series: Series = DAILY) -> DataFrame:
+def with_rule_labels(
+    gold: DataFrame, oversold: float = OVERSOLD, overbought: float = OVERBOUGHT, series: Series = DAILY
+) -> DataFrame:
     """Add the labels of the RSI, MACD crossover, Bollinger and SMA crossover rules."""
     close = F.col("close")
     sides = {
@@ -41,8 +49,14 @@ def with_verdict(labelled: DataFrame) -> DataFrame:
     )
 
 
-def to_signals(gold: DataFrame, oversold: float = 30, overbought: float = 70, series: Series = DAILY) -> DataFrame:
-    """One Signals row per Gold row. On freshly computed Gold this adds no shuffle."""
+def to_signals(
+    gold: DataFrame,
+    oversold: float = OVERSOLD,
+    overbought: float = OVERBOUGHT,
+    series: Series = DAILY,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """One Signals row per Gold row, with any columns to ``keep``. On freshly computed Gold this adds no shuffle."""
     voted = with_verdict(with_rule_labels(gold, oversold, overbought, series))
     voted = voted.withColumnRenamed("macd_signal", "macd_signal_line")
-    return keep_columns(voted, series.keys, [series.time], schemas.RULE_INPUTS, schemas.RULES, schemas.VERDICT)
+    return keep_columns(voted, series.keys, [series.time], schemas.RULE_INPUTS, schemas.RULES, schemas.VERDICT, keep)

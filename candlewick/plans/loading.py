@@ -15,8 +15,6 @@ from candlewick.sources.folders import materialize, materialized
 from candlewick.sources.lake import Lake
 from candlewick.sources.responses import BAR, daily_bars, daily_calls, range_bars
 
-_DATE_SPAN = ("min(date)", "max(date)")
-
 
 class EmptyBackfill(RuntimeError):
     """The responses of a backfill held no bar, so nothing was written."""
@@ -42,11 +40,11 @@ def set_up(lake: Lake, history: DataFrame | None = None, report: Reporter = log_
 def insert_bars(lake: Lake, batch: DataFrame, clock: datetime | None = None, report: Reporter = log_event) -> Load:
     """Insert the complete raw bars of ``batch`` whose symbol and date text are not stored yet."""
     screened = cleaning.screen_batch(batch, clock)
-    offered, refused, first, last = screened.selectExpr("count(*)", "count(missing_field)", *_DATE_SPAN).first()
+    offered, refused, key_bytes = screened.agg(F.count("*"), F.count("missing_field"), cleaning.key_bytes()).first()
     inserted = 0
     if offered > refused:
-        stored = lake.bronze.read_or_empty().where(F.col("date").between(first, last))
-        inserted = lake.bronze.append(cleaning.absent_from(screened.where("missing_field IS NULL"), stored, offered))
+        complete = screened.where("missing_field IS NULL")
+        inserted = lake.bronze.append(cleaning.absent_from(complete, lake.bronze.read_dates_of(complete), key_bytes))
     report(Event("loaded", lake.bronze.name, {"offered": offered, "refused": refused, "inserted": inserted}))
     return Load(offered, refused, inserted)
 
@@ -68,18 +66,21 @@ def load_day(
     day = (run_date or default_run_date(clock)).isoformat()
     with materialized(daily_bars(responses.where(F.col("run_date") == day))) as bars:
         findings = audits.run_checks(bars, [audits.min_rows(), audits.symbols_complete(watchlist)]).collect()
-        size, skipped = sorted(findings)
+        by_name = {finding.check_name: finding for finding in findings}
+        size, skipped = by_name["row_count"], by_name["symbols_complete"]
         facts = {"fetched": size.observed, "skipped_symbols": skipped.observed, "detail": skipped.message}
         report(Event("fetched", day, facts))
         return insert_bars(lake, bars, clock, report) if size.passed else Load(0, 0, 0)
 
 
-def catch_up(lake: Lake, responses: DataFrame, clock: datetime | None = None, report: Reporter = log_event) -> DataFrame:
+def catch_up(
+    lake: Lake, responses: DataFrame, clock: datetime | None = None, report: Reporter = log_event
+) -> DataFrame:
     """Load every landed run date in one pass over Bronze, and return what became of each date."""
     with materialized(daily_calls(responses)) as calls:
         bars = calls.where(F.col("outcome") == BAR).withColumn("ingested_at", stamp(clock))
-        stored = on_dates_of(lake.bronze.read_or_empty(), bars)
-        with materialized(cleaning.absent_from(bars, stored, bars.count())) as new_bars:
+        key_bytes = bars.agg(cleaning.key_bytes()).first()[0]
+        with materialized(cleaning.absent_from(bars, lake.bronze.read_dates_of(bars), key_bytes)) as new_bars:
             inserted = 0 if new_bars.isEmpty() else lake.bronze.append(new_bars)
             report(Event("loaded", lake.bronze.name, {"inserted": inserted}))
             return materialize(_outcome_per_date(calls, new_bars))
@@ -115,23 +116,18 @@ def quarantine(lake: Lake, report: Reporter = log_event) -> int:
     moved = 0
     if not bronze.where(impossible).isEmpty():
         moved = lake.quarantine.file(lake.bronze.version(), bronze.where(impossible))
-        report(Event("filed", "bronze.quarantine", {"rows": moved}))
+        report(Event("filed", lake.quarantine.name, {"rows": moved}))
         lake.bronze.replace(bronze.where(~impossible))
     report(Event("quarantined", lake.bronze.name, {"rows": moved}))
     return moved
 
 
-def on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow ``stored`` to the span of dates in ``batch``, with a filter that lets the scan skip files."""
-    return stored.where(F.col("date").between(*batch.selectExpr(*_DATE_SPAN).first()))
-
-
 def _outcome_per_date(calls: DataFrame, new_bars: DataFrame) -> DataFrame:
-    tallies = calls.selectExpr("date AS run_date", "1 AS responses", f"int(outcome = '{BAR}') AS fetched", "0 AS inserted")
-    totals = (
-        tallies.union(new_bars.selectExpr("date", "0", "0", "1"))
-        .groupBy("run_date")
-        .agg(*(F.sum(name).alias(name) for name in ("responses", "fetched", "inserted")))
+    rows = calls.select("date", "outcome").unionByName(new_bars.selectExpr("date", "true AS inserted"), True)
+    totals = rows.groupBy(F.col("date").alias("run_date")).agg(
+        F.count("outcome").alias("responses"),
+        F.count_if(F.col("outcome") == BAR).alias("fetched"),
+        F.count("inserted").alias("inserted"),
     )
     outcome = "CASE WHEN fetched = 0 THEN 'no_data' WHEN inserted = 0 THEN 'unchanged' ELSE 'loaded' END"
     return totals.withColumn("outcome", F.expr(outcome))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import headlines, market, views
 from candlewick.operators.signals import to_signals
-from candlewick.plans import rebuilding
+from candlewick.plans import serving
 from candlewick.queries import inputs
 from candlewick.queries.inputs import TODAY
-from candlewick.sources.exports import lower_names
 from candlewick.sources.inputs import read_input
 
 
@@ -20,12 +19,15 @@ def lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three serving tables, and answer every request from them with its headline numbers."""
-    lake = inputs.empty_lake(spark)
-    lake.gold.replace(inputs.gold(spark, data_dir))
-    rebuilding.export_gold(lake)
-    rebuilding.export(lake.signal_facts, to_signals(lake.gold.read()))
-    facts = (lower_names(table.read()) for table in (lake.price_facts, lake.indicator_facts, lake.signal_facts))
-    return views.pages(lookback(spark, data_dir), *facts)
+    lake = inputs.lake_with_gold(spark, data_dir)
+    serving.export_gold(lake)
+    serving.export(lake.signal_facts, to_signals(lake.gold.read()))
+    return views.pages(lookback(spark, data_dir), *map(serving.read_facts, lake.facts))
+
+
+def empty_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that the dashboard can only answer with "no data", counted per symbol and reason."""
+    return views.unanswered(lookback(spark, data_dir), inputs.closes(spark, data_dir))
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:

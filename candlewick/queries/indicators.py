@@ -43,7 +43,8 @@ def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly bars with the main indicators computed on the weekly closes."""
     weeks = indicators.weekly_bars(inputs.silver(spark, data_dir))
-    return indicators.to_gold(weeks, indicators.WEEKLY).select(*weeks.columns, "sma_20", "ema_12", "rsi_14", "macd_line")
+    gold = indicators.to_gold(weeks, indicators.WEEKLY)
+    return gold.select(*weeks.columns, "sma_20", "ema_12", "rsi_14", "macd_line")
 
 
 def indicator_facts(spark: SparkSession, data_dir: str) -> DataFrame:

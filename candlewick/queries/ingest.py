@@ -55,7 +55,8 @@ def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting bars, stamped if they are complete and otherwise with the field that they lack."""
-    return cleaning.screen_batch(read_delivery(spark, input_path(data_dir, "incoming_bars"), schemas.INCOMING_BARS), CLOCK)
+    waiting = read_delivery(spark, input_path(data_dir, "incoming_bars"), schemas.INCOMING_BARS)
+    return cleaning.screen_batch(waiting, CLOCK)
 
 
 def insert_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ def insert_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load yesterday's responses into Bronze, and show all of that day's rows."""
     lake = inputs.lake_with_bronze(spark, data_dir)
-    loading.load_day(lake, read_input(spark, data_dir, "daily_responses"), inputs.watchlist(spark, data_dir), clock=CLOCK)
+    landed = read_input(spark, data_dir, "daily_responses")
+    loading.load_day(lake, landed, inputs.watchlist(spark, data_dir), clock=CLOCK)
     return cleaning.rows_of_day(lake.bronze.read(), loading.default_run_date(CLOCK))
 
 
@@ -80,7 +82,8 @@ def bars_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed run date into Bronze, and report on each."""
-    return loading.catch_up(inputs.lake_with_bronze(spark, data_dir), read_input(spark, data_dir, "daily_responses"), CLOCK)
+    lake = inputs.lake_with_bronze(spark, data_dir)
+    return loading.catch_up(lake, read_input(spark, data_dir, "daily_responses"), CLOCK)
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,29 +20,37 @@ CLOCK = datetime(2026, 3, 14, 21, 30, tzinfo=UTC)
 TODAY = CLOCK.date()
 # Incremental jobs and restatements treat the rows loaded before this time as already processed.
 LAST_BUILD = datetime(2026, 3, 1, tzinfo=UTC)
+# The first day to request for a symbol that has no history yet.
+BACKFILL_SINCE = date(2025, 12, 1)
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw history."""
     return read_input(spark, data_dir, "bronze_bars")
 
 
 def bronze_at_last_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw history as it stood at ``LAST_BUILD``."""
     return bronze(spark, data_dir).where(F.col("ingested_at") < stamp(LAST_BUILD))
 
 
 def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols that loads and audits expect."""
     return read_input(spark, data_dir, "watchlist")
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned history."""
     return to_silver(bronze(spark, data_dir), CLOCK)
 
 
 def closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned history with the close as its only price column."""
     return silver_closes(bronze(spark, data_dir))
 
 
 def gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned history with its indicators."""
     return to_gold(silver(spark, data_dir))
 
 
@@ -52,10 +60,12 @@ def gold_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule labels and verdict of every bar."""
     return to_signals(gold_closes(spark, data_dir))
 
 
 def empty_lake(spark: SparkSession, grain: str | None = None) -> Lake:
+    """A fresh lake in the shared folder, which lasts until the application ends."""
     return Lake(spark, scratch_folder(spark, "lake"), grain=grain)
 
 
@@ -64,3 +74,10 @@ def lake_with_bronze(spark: SparkSession, data_dir: str, grain: str | None = Non
     lake = empty_lake(spark, grain)
     set_up(lake, bronze(spark, data_dir))
     return lake
+
+
+def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
+    """A fresh lake that holds only the Gold of the raw history, unaudited."""
+    lake = empty_lake(spark)
+    lake.gold.replace(gold(spark, data_dir))
+    return lake

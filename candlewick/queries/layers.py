@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import schemas
 from candlewick.operators import cleaning
-from candlewick.plans import incremental, rebuilding, workflows
+from candlewick.operators.signals import to_signals
+from candlewick.plans import incremental, rebuilding, serving, workflows
 from candlewick.plans.loading import EmptyBackfill
 from candlewick.plans.publishing import AuditFailed
 from candlewick.queries import inputs
@@ -23,6 +24,11 @@ from candlewick.sources.inputs import read_input
 ORDERED_EXPORT_COLUMNS = [*schemas.KEY, "close", "sma_20", "ema_12", "rsi_14", "macd_line", "bb_upper", "bb_lower"]
 
 
+def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row with its date typed, or null where the text is no real yyyy-MM-dd day."""
+    return cleaning.with_parsed_dates(inputs.bronze(spark, data_dir))
+
+
 def valid_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that pass validation, with typed dates and with their repeats."""
     return cleaning.valid_rows(inputs.bronze(spark, data_dir))
@@ -35,9 +41,9 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw history, audit it and publish it as Silver."""
-    lake = inputs.lake_with_bronze(spark, data_dir)
+    lake, history = inputs.empty_lake(spark), inputs.bronze(spark, data_dir)
     with suppress(AuditFailed):
-        rebuilding.rebuild_silver(lake, inputs.watchlist(spark, data_dir), CLOCK)
+        rebuilding.rebuild_silver(lake, inputs.watchlist(spark, data_dir), CLOCK, bronze=history)
     return lake.silver.read_or_empty()
 
 
@@ -52,19 +58,17 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signals_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the rules to stored Gold, audit and publish Signals, and show the exported facts."""
-    lake = inputs.empty_lake(spark)
-    lake.gold.replace(inputs.gold(spark, data_dir))
+    lake = inputs.lake_with_gold(spark, data_dir)
     with suppress(AuditFailed):
         rebuilding.rebuild_signals(lake, inputs.watchlist(spark, data_dir))
-    return exports.lower_names(lake.signal_facts.read_or_empty())
+    return serving.read_facts(lake.signal_facts)
 
 
 def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export stored Gold as price and indicator facts, and match the two up again."""
-    lake = inputs.empty_lake(spark)
-    lake.gold.replace(inputs.gold(spark, data_dir))
-    rebuilding.export_gold(lake)
-    return rebuilding.served_gold(lake)
+    lake = inputs.lake_with_gold(spark, data_dir)
+    serving.export_gold(lake)
+    return serving.served_gold(lake)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +77,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_input(spark, data_dir, "daily_responses")
     with suppress(AuditFailed):
         workflows.run_daily(lake, landed, inputs.watchlist(spark, data_dir), clock=CLOCK, with_signals=False)
-    return rebuilding.served_gold(lake)
+    return serving.served_gold(lake)
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +86,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_input(spark, data_dir, "range_responses")
     with suppress(AuditFailed, EmptyBackfill):
         workflows.run_backfill(lake, landed, inputs.watchlist(spark, data_dir), CLOCK, with_signals=False)
-    return rebuilding.served_gold(lake)
+    return serving.served_gold(lake)
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +106,15 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.select(*schemas.KEY, "close", *schemas.INDICATORS, "refreshed").fillna({"refreshed": False})
 
 
+def serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each serving table, as exported, holds exactly the rows of the layer behind it."""
+    lake = inputs.lake_with_gold(spark, data_dir)
+    lake.signals.replace(to_signals(lake.gold.read()))
+    serving.export_gold(lake)
+    serving.export_signals(lake)
+    return serving.reconcile_facts(lake)
+
+
 def restore_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived price facts, read from text back into their types."""
     return exports.typed_facts(read_input(spark, data_dir, "archived_prices"), schemas.PRICE_FACTS)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.operators import audits, cleaning, feed_reports, profiles, quality, revisions
+from candlewick.operators import audits, cleaning, coverage, feed_reports, profiles, quality, revisions
 from candlewick.operators.indicators import to_gold
 from candlewick.operators.signals import to_signals
+from candlewick.plans.loading import default_run_date
 from candlewick.queries import inputs
 from candlewick.sources.inputs import read_input
 from candlewick.sources.responses import range_bars
@@ -52,13 +53,24 @@ def dropped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected symbols that Silver lacks or that lag behind its latest date."""
-    return quality.lagging_symbols(inputs.closes(spark, data_dir), inputs.watchlist(spark, data_dir))
+    return coverage.lagging_symbols(inputs.closes(spark, data_dir), inputs.watchlist(spark, data_dir))
 
 
 def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of trading days missing inside each expected series, for the next backfill."""
     holidays = read_input(spark, data_dir, "market_holidays")
-    return quality.trading_day_gaps(inputs.closes(spark, data_dir), inputs.watchlist(spark, data_dir), holidays)
+    return coverage.trading_day_gaps(inputs.closes(spark, data_dir), inputs.watchlist(spark, data_dir), holidays)
+
+
+def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date-range requests that would complete every expected series through yesterday."""
+    return coverage.requests_for_missing_days(
+        inputs.closes(spark, data_dir),
+        inputs.watchlist(spark, data_dir),
+        read_input(spark, data_dir, "market_holidays"),
+        since=inputs.BACKFILL_SINCE,
+        through=default_run_date(inputs.CLOCK),
+    )
 
 
 def inconsistent_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +83,11 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.close_versions(inputs.bronze(spark, data_dir))
 
 
+def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's bars came late, were reloaded or were corrected."""
+    return revisions.lateness_by_month(inputs.bronze(spark, data_dir))
+
+
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes that the service now reports differently and that no insert-only load will apply."""
     offered = range_bars(read_input(spark, data_dir, "range_responses"))

@@ -64,6 +64,11 @@ def sma_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweeps.walk_forward(inputs.closes(spark, data_dir))
 
 
+def rsi_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the RSI rule fires, and is right five bars later, at stricter and looser thresholds."""
+    return sweeps.sweep_rsi_thresholds(inputs.gold_closes(spark, data_dir))
+
+
 def detected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share splits found in the history, for someone to confirm before prices are rescaled."""
     found = _bars_with_splits(spark, data_dir).where("split_ratio IS NOT NULL")

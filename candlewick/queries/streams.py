@@ -55,7 +55,9 @@ def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Alerts(lake).standing()
 
 
-def _replay_into(lake: Lake, job: Callable[[Lake, Landing], StreamingQuery], history: DataFrame, arrived_at: str) -> None:
+def _replay_into(
+    lake: Lake, job: Callable[[Lake, Landing], StreamingQuery], history: DataFrame, arrived_at: str
+) -> None:
     landing = Landing((lake.root / "landing").path)
     for _ in replay(history, arrived_at, landing.folder):
         job(lake, landing).awaitTermination()

@@ -1,6 +1,6 @@
-"""Comparing pairs of moving-average periods: hold a symbol while its short average is above the long one.
+"""Comparing settings of the rules: pairs of moving-average periods, and RSI thresholds.
 
-All pairs are evaluated side by side as columns, so the bars are shuffled once and never multiplied.
+All settings are evaluated side by side as columns, so the bars are shuffled once and never multiplied.
 """
 
 from __future__ import annotations
@@ -8,10 +8,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.rules import TOLERANCE
+from candlewick.functions.rules import BEARISH, BULLISH, TOLERANCE, threshold_label
 from candlewick.operators.formulas import with_formulas
 from candlewick.operators.indicators import with_sma
 from candlewick.operators.series import DAILY
@@ -24,11 +24,16 @@ DEFAULT_PAIR: Pair = (20, 50)
 # Returns within this many percentage points of the best one tie, and the shortest periods win.
 TIE_PCT = 1e-7
 
+RSI_THRESHOLDS: tuple[Pair, ...] = ((20, 80), (25, 75), (30, 70), (35, 65), (40, 60))
+
 
 def sweep_periods(closes: DataFrame, pairs: Sequence[Pair] = PAIRS) -> DataFrame:
-    """Per symbol and pair: the bars held, the times a position was entered, and the compound return."""
+    """Per symbol and pair: the bars held, the times a position was entered, and the compound return.
+
+    A symbol is held while its short average is above the long one.
+    """
     steps = _steps(closes, pairs)
-    entered = {f"enters_{_held(pair)}": f"{_held(pair)} AND NOT lag({_held(pair)}, 1, false) {DAILY.over()}" for pair in pairs}
+    entered = {f"enters_{held}": f"{held} AND NOT lag({held}, 1, false) {DAILY.over()}" for held in map(_held, pairs)}
     measures = "int(count_if({held})) AS bars_held, int(count_if(enters_{held})) AS entries"
     outcomes = _per_pair(with_formulas(steps, entered), ["symbol"], pairs, measures)
     return outcomes.withColumn("return_pct", F.expr("100 * (growth - 1)")).drop("growth")
@@ -68,6 +73,29 @@ def walk_forward(
     )
 
 
+def sweep_rsi_thresholds(gold: DataFrame, thresholds: Sequence[Pair] = RSI_THRESHOLDS, horizon: int = 5) -> DataFrame:
+    """Per pair of oversold and overbought levels and per direction: how often the RSI rule fires and is right.
+
+    A label is right if the close ``horizon`` bars later has moved its way.
+    """
+    move = F.lead("close", horizon).over(DAILY.window) - F.col("close")
+    bars = gold.select("rsi_14", move.alias("move")).where("move IS NOT NULL")
+    went_its_way = {BULLISH: F.col("move") > 0, BEARISH: F.col("move") < 0}
+
+    def outcome(oversold: int, overbought: int, direction: str) -> Column:
+        fired = threshold_label(F.col("rsi_14"), oversold, overbought) == direction
+        return F.struct(
+            F.lit(oversold).alias("oversold"),
+            F.lit(overbought).alias("overbought"),
+            F.lit(direction).alias("direction"),
+            F.count_if(fired).alias("bar_count"),
+            F.try_divide(F.count_if(fired & went_its_way[direction]), F.count_if(fired)).alias("hit_rate"),
+        )
+
+    outcomes = [outcome(*levels, direction) for levels in thresholds for direction in went_its_way]
+    return bars.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def _held(pair: Pair) -> str:
     return "held_{}_{}".format(*pair)
 
@@ -80,7 +108,8 @@ def _steps(closes: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
         f"next_close IS NOT NULL AND sma_{short} - sma_{long} > {TOLERANCE}D * close AS {_held((short, long))}"
         for short, long in pairs
     )
-    return with_formulas(averaged, following).selectExpr(*KEY, "try_divide(next_close, close) AS step", "test_year", *holds)
+    bars = with_formulas(averaged, following)
+    return bars.selectExpr(*KEY, "try_divide(next_close, close) AS step", "test_year", *holds)
 
 
 def _per_pair(steps: DataFrame, by: Sequence[str], pairs: Sequence[Pair], measures: str) -> DataFrame:

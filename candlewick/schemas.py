@@ -20,6 +20,10 @@ TEXT, DATE, TIME, FLAG = StringType(), DateType(), TimestampType(), BooleanType(
 INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
 
 
+class MissingColumns(ValueError):
+    """An input lacks columns that its schema declares."""
+
+
 def declare(*bases: StructType, **columns: DataType) -> StructType:
     """Build a schema from the fields of ``bases`` followed by ``columns``."""
     inherited = [field for base in bases for field in base]
@@ -27,10 +31,10 @@ def declare(*bases: StructType, **columns: DataType) -> StructType:
 
 
 def require_columns(present: list[str], schema: StructType) -> None:
-    """Raise ``ValueError`` unless every declared column is among those present."""
+    """Raise ``MissingColumns`` unless every declared column is among those present."""
     missing = [name for name in schema.names if name not in present]
     if missing:
-        raise ValueError(f"input lacks the declared columns: {', '.join(missing)}")
+        raise MissingColumns(f"input lacks the declared columns: {', '.join(missing)}")
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -40,4 +40,5 @@ def read_delivery(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in schema)).limit(0)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlewick import schemas
+from candlewick.sources.datasets import GRAINS
 from candlewick.sources.folders import Folder
-from candlewick.sources.tables import GRAINS, Log, Table
+from candlewick.sources.tables import Log, Table
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -18,8 +19,8 @@ LAYERS = ("bronze", "silver", "gold")
 class Lake:
     """Bronze, Silver, Gold, Signals and the serving facts.
 
-    ``grain`` (year, month or day) partitions the layers by date, which incremental and streaming
-    jobs need in order to rewrite only recent files. Keep it the same for the life of a lake.
+    ``grain`` (year, month or day) partitions the tables by date, so that loads and dashboards read,
+    and incremental and streaming jobs rewrite, only the dates that concern them.
     With a ``catalog_prefix`` the layers are also tables such as ``<prefix>_silver.bars``.
     """
 
@@ -42,6 +43,16 @@ class Lake:
         self.indicator_facts = self._facts("indicator_facts", schemas.INDICATOR_FACTS)
         self.signal_facts = self._facts("signal_facts", schemas.SIGNAL_FACTS)
 
+    @property
+    def layers(self) -> tuple[Table, ...]:
+        """Bronze and the tables derived from it, each built from the one before."""
+        return self.bronze, self.silver, self.gold, self.signals
+
+    @property
+    def facts(self) -> tuple[Table, ...]:
+        """The serving tables."""
+        return self.price_facts, self.indicator_facts, self.signal_facts
+
     def table(self, layer: str, name: str, schema: StructType, grain: str | None = None) -> Table:
         """A table in one of the layers."""
         catalog_name = f"{self.namespace(layer)}.{name}" if self.catalog_prefix else None
@@ -49,7 +60,7 @@ class Lake:
 
     def log(self, layer: str, name: str, schema: StructType) -> Log:
         """A log in one of the layers."""
-        return Log(self.root / f"{layer}/{name}", schema)
+        return Log(f"{layer}.{name}", self.root / f"{layer}/{name}", schema)
 
     def namespace(self, layer: str) -> str:
         """The catalog namespace of a layer."""
@@ -64,7 +75,7 @@ class Lake:
                 f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)} LOCATION :folder",
                 {"folder": (self.root / layer).path},
             )
-        for table in (self.bronze, self.silver, self.gold, self.signals):
+        for table in self.layers:
             table.register()
 
     def inventory(self) -> DataFrame:
@@ -89,4 +100,4 @@ class Lake:
     def _facts(self, name: str, schema: StructType) -> Table:
         """Serving tables have upper-case column names, as SQL warehouses expect."""
         upper = schemas.declare(**{field.name.upper(): field.dataType for field in schema})
-        return Table(f"serving.{name}", self.root / f"serving/{name}", upper)
+        return Table(f"serving.{name}", self.root / f"serving/{name}", upper, self.grain)

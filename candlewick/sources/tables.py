@@ -14,24 +14,20 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DataType, StructType
 
 from candlewick import schemas
-from candlewick.functions.dates import iso_date
+from candlewick.sources.datasets import GRAINS, Dataset
 from candlewick.sources.folders import Folder, OwnFolder
 from candlewick.sources.inputs import no_rows
 
-_MARKER = "_PUBLISHED"
-_PERIOD = "period"
+_PUBLISHED = "_PUBLISHED"
+_GRAIN_MARKERS = {grain: f"_BY_{grain.upper()}" for grain in GRAINS}
 
 # A run that publishes a table again and again, as a stream does, keeps this many of its own versions.
 OWN_VERSIONS_KEPT = 3
 
-# Leading characters of an ISO date that name its partition.
-GRAINS = {"year": 4, "month": 7, "day": 10}
-
 
 class TableAbsent(LookupError):
     """A job needs a table that has never been published."""
@@ -49,9 +45,8 @@ class Candidate:
 class Table:
     """A stored table with a declared schema.
 
-    With a ``grain`` the files are partitioned by the year, month or day of ``date``, and merges
-    rewrite only the partitions they touch. With a ``catalog_name`` the live version can also be
-    read under that name in SQL.
+    With a ``grain``, new versions are partitioned by the year, month or day of ``date``; without one they
+    keep the layout of the live version. With a ``catalog_name`` the live version can also be read in SQL.
     """
 
     name: str
@@ -66,12 +61,13 @@ class Table:
         return replace(self, schema=schemas.declare(self.schema, **columns))
 
     def exists(self) -> bool:
+        """Whether anything was ever published."""
         return self.version() > 0
 
     def version(self) -> int:
         """Number of the live version; 0 if nothing was ever published."""
         newest_first = reversed(self._versions())
-        return next((number for number in newest_first if (self._folder_of(number) / _MARKER).exists()), 0)
+        return next((number for number in newest_first if (self._folder_of(number) / _PUBLISHED).exists()), 0)
 
     def has_staging(self) -> bool:
         """Whether an unpublished candidate lies in the table's folder."""
@@ -83,27 +79,40 @@ class Table:
         return [self._folder_of(number).path for number in self._versions() if number < live]
 
     def read(self) -> DataFrame:
-        """The live rows. Raises ``TableAbsent`` if there are none."""
-        return self._scan(self._live()).drop(_PERIOD)
+        """The live rows. Raises ``TableAbsent`` if nothing was ever published."""
+        return self._live().read()
 
     def read_or_empty(self) -> DataFrame:
+        """The live rows, or none if nothing was ever published."""
         return self.read() if self.exists() else no_rows(self.folder.spark, self.schema)
 
+    def read_between(self, first: Column, last: Column) -> DataFrame:
+        """The live rows from one date through another, from a scan that skips all other partitions."""
+        return self._live().read_between(first, last) if self.exists() else self.read_or_empty()
+
+    def read_dates_of(self, batch: DataFrame) -> DataFrame:
+        """The live rows that can share a date with ``batch``, from a scan that skips all other files."""
+        return self._live().read_dates_of(batch) if self.exists() else self.read_or_empty()
+
     @contextmanager
     def staging(self, rows: DataFrame) -> Iterator[Candidate]:
         """Stage ``rows`` and publish them when the block ends; if it raises, remove them instead.
 
         A process that is stopped inside the block leaves an unmarked folder, which readers ignore
-        and the next attempt takes over.
+        and the next attempt writes anew.
         """
-        folder = OwnFolder(self.folder, _version_name(self.version() + 1))
+        live = self.version()
+        folder = OwnFolder(self.folder, _version_name(live + 1))
+        staged = Dataset(folder, self.schema, self.grain or (self._live().grain if live else None))
         try:
-            row_count = self._write(rows, folder, "overwrite")
-            yield Candidate(self._scan(folder).drop(_PERIOD), row_count)
+            row_count = staged.write(rows, "overwrite")
+            yield Candidate(staged.read(), row_count)
         except Exception:
             folder.remove()
             raise
-        (folder / _MARKER).touch()
+        if staged.grain:
+            (folder / _GRAIN_MARKERS[staged.grain]).touch()
+        (folder / _PUBLISHED).touch()
         self.register()
         self._own_versions.append(folder)
         if len(self._own_versions) > OWN_VERSIONS_KEPT:
@@ -118,7 +127,7 @@ class Table:
         """Add ``rows``, creating the table if it is absent, and return how many they are."""
         if not self.exists():
             return self.replace(rows)
-        row_count = self._write(rows, self._live(), "append")
+        row_count = self._live().write(rows, "append")
         self.register()
         return row_count
 
@@ -131,30 +140,24 @@ class Table:
         """Store ``changes``, which are unique on ``key``, in place of any rows with the same key.
 
         If given, ``resolve`` gets those stored rows and returns what to store for the keys of ``changes``.
-        Only the partitions that the changes fall into are rewritten, by Spark's dynamic overwrite,
-        which swaps them one by one once all are written. An unpartitioned table is replaced whole.
+        Only the partitions that the changes fall into are rewritten. An unpartitioned table is replaced whole.
         """
 
         def merged(stored: DataFrame) -> DataFrame:
             fresh = resolve(stored.join(changes, list(key), "left_semi")) if resolve else changes
             return stored.join(changes, list(key), "left_anti").unionByName(schemas.conform(fresh, self.schema))
 
-        if self.grain is None or not self.exists():
-            self.replace(merged(self.read_or_empty()))
-            return
-        # One value per partition, so the calendar bounds this list.
-        touched = changes.agg(F.collect_set(self._period())).first()[0]
-        if touched:
-            live = self._live()
-            stored = self._scan(live).where(F.col(_PERIOD).isin(touched)).drop(_PERIOD)
-            self._write(merged(stored), live, "overwrite", partitions="dynamic")
+        if self.exists() and (live := self._live()).grain:
+            live.rewrite_partitions_of(changes, merged)
             self.register()
+        else:
+            self.replace(merged(self.read_or_empty()))
 
     def register(self) -> None:
         """Point the table's catalog name, if it has one, at the live version."""
         if self.catalog_name is None or not self.exists():
             return
-        spark, path = self.folder.spark, self._live().path
+        spark, path = self.folder.spark, self._live().folder.path
         if spark.catalog.tableExists(self.catalog_name):
             literal = path.replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION '{literal}'")
@@ -168,49 +171,31 @@ class Table:
     def _folder_of(self, version: int) -> Folder:
         return self.folder / _version_name(version)
 
-    def _live(self) -> Folder:
+    def _live(self) -> Dataset:
         version = self.version()
         if not version:
             raise TableAbsent(f"{self.name} has not been published in {self.folder.path}")
-        return self._folder_of(version)
-
-    def _period(self) -> Column:
-        day = F.col("date") if self.schema["date"].dataType == schemas.DATE else iso_date(F.col("date"))
-        return F.coalesce(F.substring(day.cast("string"), 1, GRAINS[self.grain]), F.lit("undated"))
-
-    def _scan(self, folder: Folder) -> DataFrame:
-        stored = schemas.declare(self.schema, **{_PERIOD: schemas.TEXT}) if self.grain else self.schema
-        return folder.spark.read.schema(stored).parquet(folder.path)
-
-    def _write(self, rows: DataFrame, folder: Folder, mode: str, partitions: str = "static") -> int:
-        rows = schemas.conform(rows, self.schema)
-        if self.grain:
-            # Rebalancing gathers a small partition into one file and splits a large one among tasks.
-            rows = rows.withColumn(_PERIOD, self._period()).hint("rebalance", _PERIOD)
-        written = Observation()
-        writer = rows.observe(written, F.expr("count(*) AS row_count")).write
-        writer.option("partitionOverwriteMode", partitions).parquet(folder.path, mode, _PERIOD if self.grain else None)
-        return written.get["row_count"]
+        folder = self._folder_of(version)
+        grain = next((grain for grain, marker in _GRAIN_MARKERS.items() if (folder / marker).exists()), None)
+        return Dataset(folder, self.schema, grain)
 
 
 @dataclass(frozen=True)
 class Log:
     """Rows filed under numbered entries. Filing an entry again replaces it, so a retry adds nothing."""
 
+    name: str
     folder: Folder
     schema: StructType
 
     def file(self, entry: int, rows: DataFrame) -> int:
         """Store ``rows`` as the whole of ``entry``, and return how many they are."""
-        written = Observation()
-        counted = schemas.conform(rows, self.schema).observe(written, F.expr("count(*) AS row_count"))
-        counted.write.parquet(f"{self.folder.path}/entry={entry}", "overwrite")
-        return written.get["row_count"]
+        return Dataset(self.folder / f"entry={entry}", self.schema).write(rows, "overwrite")
 
     def read(self) -> DataFrame:
         """All rows, each with the number of its ``entry``."""
-        spark, stored = self.folder.spark, schemas.declare(self.schema, entry=schemas.LONG)
-        return spark.read.schema(stored).parquet(self.folder.path) if self.folder.exists() else no_rows(spark, stored)
+        stored = schemas.declare(self.schema, entry=schemas.LONG)
+        return Dataset(self.folder, stored).read() if self.folder.exists() else no_rows(self.folder.spark, stored)
 
 
 def _version_name(version: int) -> str:

@@ -18,8 +18,12 @@ from candlewick.schemas import DATE, DOUBLE, KEY, LONG, TEXT
 from candlewick.sources.folders import materialized
 from candlewick.sources.lake import Lake
 
-_CURRENT = schemas.declare(symbol=TEXT, date=DATE, bar_count=LONG, **dict.fromkeys(["close", *schemas.INDICATORS], DOUBLE))
-_ALERT = schemas.declare(close=DOUBLE, **dict.fromkeys([*schemas.RULES, "composite_signal"], TEXT), signal_strength=DOUBLE)
+_CURRENT = schemas.declare(
+    symbol=TEXT, date=DATE, bar_count=LONG, close=DOUBLE, **dict.fromkeys(schemas.INDICATORS, DOUBLE)
+)
+_ALERT = schemas.declare(
+    close=DOUBLE, **dict.fromkeys(schemas.RULES, TEXT), composite_signal=TEXT, signal_strength=DOUBLE
+)
 _ALERT_EVENT = schemas.declare(symbol=TEXT, date=DATE, action=TEXT, alert=_ALERT)
 
 
@@ -40,10 +44,10 @@ class SilverSink:
 
     @staticmethod
     def _merged(stored: DataFrame, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        rivals = stored.unionByName(arrivals, allowMissingColumns=True).withColumn("_stored", F.isnull("new_loads"))
+        both = stored.unionByName(arrivals, allowMissingColumns=True).withColumn("_stored", F.isnull("new_loads"))
         uncounted = f"max(new_loads) IS NOT NULL AND NOT max(last_batch) <=> {batch_id}"
         return newest_per_key(
-            rivals,
+            both,
             precedence=(*PRECEDENCE, "_stored", "transformed_at"),
             load_count=F.expr(f"if({uncounted}, coalesce(max(load_count), 0) + max(new_loads), max(load_count))"),
             last_batch=F.expr(f"if({uncounted}, {batch_id}, max(last_batch))"),
@@ -98,7 +102,7 @@ class Alerts:
         action = "CASE WHEN alert IS NULL THEN 'withdrawn' WHEN stood IS NULL THEN 'raised' ELSE 'changed' END"
         events = before.join(due, KEY, "right").where("NOT alert <=> stood").withColumn("action", F.expr(action))
         filed = self.events.file(batch_id, events)
-        self.report(Event("streamed", "gold.alert_events", {"batch": batch_id, "events": filed}))
+        self.report(Event("streamed", self.events.name, {"batch": batch_id, "events": filed}))
 
     def standing(self) -> DataFrame:
         """The alerts that have been raised and not withdrawn."""

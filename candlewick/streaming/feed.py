@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick import schemas
-from candlewick.plans.loading import on_dates_of
 from candlewick.plans.reporting import Event, Reporter, log_event
 from candlewick.schemas import KEY, LONG, TEXT, TIME
 from candlewick.sources.folders import materialized
@@ -50,7 +49,7 @@ class BronzeSink:
         fetch = F.struct(F.col("fetched_at").alias("ingested_at"), "request_id", *schemas.BAR_NUMBERS, "source")
         offers = bars.groupBy(*KEY).agg(F.min(fetch).alias("first")).select(*KEY, "first.*")
         stored = (
-            on_dates_of(self.bronze.read_or_empty(), bars)
+            self.bronze.read_dates_of(bars)
             .groupBy(*KEY)
             .agg(
                 F.expr("every(request_id IS NOT NULL) AS streamed"),

@@ -1,6 +1,8 @@
 """Comparing results with expected rows, and with SQL over the same files."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -36,10 +38,18 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 def _alike(got, wanted, tolerance):
     if isinstance(got, float) and isinstance(wanted, int | float):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(got) and math.isnan(wanted))
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted
 
 
+def formatted_plan(result):
+    """What ``explain("formatted")`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 class SqlAnswers:
     """Runs the queries' SQL in process on one data folder, computing each shared table only once."""
 

@@ -42,10 +42,10 @@ def test_exactly_one_copy_of_a_winner_is_not_dropped(spark):
     assert_same_rows(dropped, [(2.0, "superseded", 39), (1.0, "superseded", 3)])
 
 
-@pytest.mark.parametrize("batch_rows", [5, cleaning.BROADCAST_ROWS + 1], ids=["broadcast", "shuffled"])
-def test_new_keys_are_found_either_way(spark, batch_rows):
+@pytest.mark.parametrize("key_bytes", [300, cleaning.BROADCAST_BYTES + 1], ids=["broadcast", "shuffled"])
+def test_new_keys_are_found_either_way(spark, key_bytes):
     batch = bronze(spark, [bar("A", 2, 1.0), bar("a", 2, 2.0), bar("A", 9, 3.0), bar("A", 9, 3.0), bar("B", 1, 4.0)])
-    new = cleaning.absent_from(batch, bronze(spark, ROWS), batch_rows)
+    new = cleaning.absent_from(batch, bronze(spark, ROWS), key_bytes)
     assert new.columns == batch.columns
     assert sorted(rows_of(new.select("close"))) == [(2.0,), (3.0,), (3.0,)]
 

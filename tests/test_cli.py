@@ -5,7 +5,7 @@ from tests.building import bar, daily_response, day, millis, range_response, wri
 from tests.comparing import rows_of
 
 
-def test_operating_a_lake_from_the_command_line(spark, tmp_path):
+def test_operating_a_lake_from_the_command_line(spark, tmp_path, capsys):
     data_dir = write_inputs(
         tmp_path,
         bronze_bars=[bar("A", 1, 10.0)],
@@ -31,6 +31,15 @@ def test_operating_a_lake_from_the_command_line(spark, tmp_path):
     served = Lake(spark, root, grain="month").price_facts.read().orderBy("DATE").select("CLOSE")
     assert rows_of(served) == [(9.0,), (10.0,), (12.0,), (13.0,), (15.0,)]
 
+    assert run("load-bars", bars="watchlist") == 1
+    assert [run("show", "A", "--as-of", str(day(5))), run("status")] == [0, 0]
+    when = ("--since", str(day(0)), "--clock", str(day(8)))
+    assert run("plan-backfill", *when, watchlist="watchlist", holidays="market_holidays") == 0
+    printed = capsys.readouterr().out
+    assert "+2.00 (+15.38%)" in printed
+    assert "gold.signals: version 1, 5 rows" in printed and "false" not in printed
+    assert f"{day(6)}|{day(7)}|2" in printed
+
 
 def test_query_is_written_to_a_folder(spark, sample_dir, tmp_path):
     assert cli.main(["query", "layer_counts", "--data", sample_dir, "--out", str(tmp_path / "out")], spark) == 0

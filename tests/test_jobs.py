@@ -28,7 +28,7 @@ def ranges(spark, *days):
 
 
 def tables_of(lake):
-    return [lake.bronze, lake.silver, lake.gold, lake.signals, lake.price_facts, lake.indicator_facts, lake.signal_facts]
+    return [*lake.layers, *lake.facts]
 
 
 def test_first_write_wins_and_a_second_load_inserts_nothing(spark, lake):

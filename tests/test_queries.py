@@ -30,7 +30,7 @@ def results(spark, answers, request):
         return QUERIES[name](spark, answers[tables].data_dir).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

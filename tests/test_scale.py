@@ -11,11 +11,11 @@ from candlewick.operators.cleaning import to_silver
 from candlewick.operators.indicators import to_gold
 from candlewick.operators.ordering import with_running_totals
 from candlewick.operators.skew import salted_left_join
-from candlewick.plans.rebuilding import export_gold
+from candlewick.plans.serving import export_gold
 from candlewick.queries.catalog import all_queries
 from candlewick.sources.exports import lower_names
 from tests.building import bar, bronze, day, table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, formatted_plan
 
 # One shuffle collapses the copies of each bar and one gathers each series; a third regroups by date or label.
 SHUFFLES = {
@@ -58,16 +58,16 @@ def test_unused_indicators_are_not_computed(spark, sample_dir):
     assert not re.search("var_pop|_block", plan_of(all_queries()["rsi_screen"](spark, sample_dir)))
 
 
-def test_each_body_is_parsed_once(spark, sample_dir):
+def test_each_body_and_each_element_is_parsed_once(spark, sample_dir):
     assert plan_of(all_queries()["decode_daily_bars"](spark, sample_dir)).count("from_json") == 1
+    assert plan_of(all_queries()["decode_range_bars"](spark, sample_dir)).count("from_json") == 2
 
 
 def test_symbol_and_dates_reach_both_fact_scans(spark, lake):
     lake.gold.replace(to_gold(to_silver(bronze(spark, [bar("A", 1, 1.0)]))))
     export_gold(lake)
     facts = views.chart_facts(lower_names(lake.price_facts.read()), lower_names(lake.indicator_facts.read()))
-    execution = views.one_series(facts, "A", day(0), day(9))._jdf.queryExecution()
-    plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    plan = formatted_plan(views.one_series(facts, "A", day(0), day(9)))
     assert plan.count("EqualTo(SYMBOL,A)") == plan.count("LessThanOrEqual(DATE,2025-01-10)") == 2
 
 

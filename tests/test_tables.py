@@ -11,6 +11,7 @@ from candlewick.sources import folders
 from candlewick.sources.lake import Lake
 from candlewick.sources.tables import OWN_VERSIONS_KEPT, TableAbsent
 from tests.building import bar, bronze
+from tests.comparing import formatted_plan
 
 
 def two_cheap_bars(rows):
@@ -78,6 +79,23 @@ def test_upsert_rewrites_only_the_touched_partitions(spark, monthly_lake):
     assert {Path(file).parent.name for file in untouched} == {"period=2025-01", "period=undated"}
 
 
+def test_a_table_keeps_its_grain_when_later_jobs_do_not_name_it(spark, monthly_lake):
+    monthly_lake.bronze.replace(bars(spark, 1.0))
+    table = Lake(spark, monthly_lake.root.path).bronze
+    table.append(bronze(spark, [bar("A", 40, 2.0)]))
+    table.replace(table.read())
+    assert stored_closes(table) == [1.0, 2.0]
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"period=2025-01", "period=2025-02"}
+
+
+def test_a_batch_is_matched_only_against_its_own_partitions(spark, monthly_lake):
+    table = monthly_lake.bronze
+    table.replace(bronze(spark, [bar("A", 1, 1.0), bar("A", 40, 2.0), bar("A", 70, 3.0), bar("A", "soon", 4.0)]))
+    stored = table.read_dates_of(bronze(spark, [bar("B", 1, 9.0), bar("B", "soon", 9.0)]))
+    assert sorted(row.close for row in stored.collect()) == [1.0, 4.0]
+    assert "PartitionFilters" in formatted_plan(stored)
+
+
 @pytest.mark.parametrize("grain", [None, "month"])
 def test_catalog_name_follows_the_live_rows(spark, tmp_path, grain):
     lake = Lake(spark, str(tmp_path / "it's a lake"), grain=grain, catalog_prefix=f"named_{grain}".lower())
