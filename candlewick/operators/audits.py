@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.cleaning import MAX_PRICE, MIN_PRICE
 
-# An audit takes the rows to judge and gives one row per check, with check_name, passed and message.
+# An audit takes the rows to test and gives one row per check, with check_name, passed and message.
 Audit = Callable[[DataFrame], DataFrame]
 
 MISSING_EXAMPLES = 10
@@ -25,7 +25,7 @@ COMPUTED_SLACK = 1e-12
 
 @dataclass(frozen=True)
 class Check:
-    """Aggregates that judge a table, or the rows that ``subject`` derives from it."""
+    """Aggregates that test a table, or the rows that ``subject`` derives from it."""
 
     name: str
     passed: Column
@@ -35,6 +35,7 @@ class Check:
     subject: Callable[[DataFrame], DataFrame] | None = None
 
     def result(self) -> Column:
+        """The check's row of findings, as one aggregate."""
         measured = (F.col(self.extremes_of) if self.extremes_of else F.lit(None)).cast("double")
         return F.struct(
             F.lit(self.name).alias("check_name"),
@@ -53,7 +54,7 @@ def run_checks(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ())
     by_subject: dict[Callable[[DataFrame], DataFrame] | None, list[Column]] = {}
     for check in checks:
         if by and check.subject:
-            raise ValueError(f"{check.name} judges a whole table and cannot be run per group")
+            raise ValueError(f"{check.name} tests a whole table and cannot be run per group")
         by_subject.setdefault(check.subject, []).append(check.result())
     findings = (
         (subject(rows) if subject else rows).groupBy(*by).agg(F.array(*results).alias("_results"))

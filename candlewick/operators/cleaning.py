@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.functions.dates import has_iso_shape, iso_date, stamp
-from candlewick.operators.skew import salted_left_join
+from candlewick.operators.skew import input_chunk, salted_left_join
 from candlewick.schemas import KEY
 
 REQUIRED = ("symbol", "date", "source")
 
 # Of rows with one key the greatest in this order wins: the newest load, with ties settled by value.
 PRECEDENCE = ("ingested_at", *schemas.BAR_NUMBERS, "source")
+# The part of that order which decides the winning close.
+CLOSE_PRECEDENCE = PRECEDENCE[: PRECEDENCE.index("close") + 1]
 
 # Closes outside these bounds are errors of the feed and not prices.
 MIN_PRICE, MAX_PRICE = 0.01, 1_000_000.0
@@ -25,7 +27,7 @@ MIN_PRICE, MAX_PRICE = 0.01, 1_000_000.0
 BROADCAST_BYTES = 32 * 1024**2
 _BYTES_PER_ROW = 48
 
-# A group number that no input partition has.
+# A group number that no chunk of the input has.
 _WINNERS = -1
 
 
@@ -77,8 +79,7 @@ def to_silver(bronze: DataFrame, clock: datetime | None = None) -> DataFrame:
 
 def silver_closes(bronze: DataFrame) -> DataFrame:
     """Symbol, date and close of Silver, without shuffling the columns that cannot affect the close."""
-    deciding = PRECEDENCE[: PRECEDENCE.index("close") + 1]
-    return newest_per_key(valid_rows(bronze), precedence=deciding).select(*KEY, "close")
+    return newest_per_key(valid_rows(bronze), precedence=CLOSE_PRECEDENCE).select(*KEY, "close")
 
 
 def invalid_reason() -> Column:
@@ -98,20 +99,20 @@ def has_impossible_close() -> Column:
 def dropped_rows(bronze: DataFrame) -> DataFrame:
     """Every Bronze row that Silver does not keep, with the ``reason``.
 
-    The rows of a key are ranked twice, so that no task gets all copies of a hot key. First each input
-    partition is a group of its own. Then the winners of those groups form one more, and the others stay put.
+    The rows of a key are ranked twice, so that no task gets all copies of a hot key. First each chunk of
+    the input is a group of its own. Then the winners of those groups form one more, and the others stay put.
     """
-    judged = bronze.withColumn("reason", invalid_reason())
+    labelled = bronze.withColumn("reason", invalid_reason())
     place = F.row_number().over(Window.partitionBy(*KEY, "_group").orderBy(*map(F.desc, PRECEDENCE)))
     superseded = (
-        judged.where("reason IS NULL")
-        .withColumn("_group", F.spark_partition_id())
+        labelled.where("reason IS NULL")
+        .withColumn("_group", input_chunk())
         .withColumn("_group", F.when(place == 1, _WINNERS).otherwise(F.col("_group")))
         .withColumn("_kept", (F.col("_group") == _WINNERS) & (place == 1))
         .where("NOT _kept")
         .select(*bronze.columns, F.lit("superseded").alias("reason"))
     )
-    return judged.where("reason IS NOT NULL").union(superseded)
+    return labelled.where("reason IS NOT NULL").union(superseded)
 
 
 def key_bytes() -> Column:
@@ -129,4 +130,4 @@ def absent_from(batch: DataFrame, stored: DataFrame, batch_key_bytes: int) -> Da
         known = stored.select(*KEY).join(F.broadcast(batch.select(*KEY)), KEY, "left_semi").distinct()
         return batch.join(F.broadcast(known), KEY, "left_anti").select(*batch.columns)
     known = stored.select(*KEY).distinct().withColumn("_known", F.lit(True))
-    return salted_left_join(batch, known, KEY, F.spark_partition_id()).where("_known IS NULL").select(*batch.columns)
+    return salted_left_join(batch, known, KEY, input_chunk()).where("_known IS NULL").select(*batch.columns)

@@ -31,11 +31,10 @@ def current_rsi_states(labelled: DataFrame) -> DataFrame:
 
 def crossovers(signals: DataFrame) -> DataFrame:
     """Every MACD and SMA crossover, with the distance from the symbol's previous one of that type."""
-    numbered = signals.selectExpr(
-        *schemas.KEY, "close", f"row_number() {DAILY.over()} AS bar_no", "signal_macd AS macd", "signal_sma_cross AS sma"
-    )
+    numbered = signals.withColumn("bar_no", F.row_number().over(DAILY.window))
     # Unlike unpivot, stack keeps the partitioning by symbol, so the next window needs no shuffle.
-    events = numbered.selectExpr("*", "stack(2, 'macd', macd, 'sma', sma) AS (cross_type, direction)")
+    both_types = "stack(2, 'macd', signal_macd, 'sma', signal_sma_cross) AS (cross_type, direction)"
+    events = numbered.selectExpr("*", both_types)
     same_type = Window.partitionBy("symbol", "cross_type").orderBy("date")
     return events.where(F.col("direction") != NEUTRAL).select(
         *schemas.KEY,

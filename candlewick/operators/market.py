@@ -30,8 +30,9 @@ def daily_breadth(signals: DataFrame) -> DataFrame:
         )
         .withColumn("net", F.expr("advancers - decliners"))
     )
-    lined = with_running_totals(days, {"advance_decline_line": "net"})
-    return lined.select("date", "symbols", "advancers", "decliners", "advance_decline_line", *COMPOSITES, "mean_strength")
+    return with_running_totals(days, {"advance_decline_line": "net"}).select(
+        "date", "symbols", "advancers", "decliners", "advance_decline_line", *COMPOSITES, "mean_strength"
+    )
 
 
 def biggest_movers(signals: DataFrame, places: int = 10) -> DataFrame:
@@ -55,7 +56,9 @@ def range_performance(closes: DataFrame, as_of: date, presets: Sequence[str] = P
     bars = closes.where(F.col("date").between(F.array_min(F.array(*starts)), end)).repartition("symbol")
     bars = bars.select(*schemas.KEY, "close", F.inline(F.array(*ranges))).where("date >= start_date")
     in_range = Series(keys=("symbol", "preset"))
-    bars = bars.withColumns({"previous": F.lag("close").over(in_range.window), "peak": F.max("close").over(in_range.so_far)})
+    bars = bars.withColumns(
+        {"previous": F.lag("close").over(in_range.window), "peak": F.max("close").over(in_range.so_far)}
+    )
     return bars.groupBy("symbol", "preset", "start_date").agg(
         F.expr("int(count(*)) AS bar_count"),
         percent_change(F.min_by("close", "date"), F.max_by("close", "date")).alias("return_pct"),

@@ -1,14 +1,19 @@
-"""Row numbers and running totals over a whole table, without sending it through one task."""
+"""Row numbers and running totals over a whole table, without sending it through one task.
+
+Both cut the order into ranges, work within each range, and add the total of the ranges before it.
+Only those totals, one per range, are collected.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.sources.folders import checkpoint
+from candlewick.sources.folders import checkpoint, materialize
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -17,32 +22,34 @@ _PLACE_BITS = 33
 def number_rows(rows: DataFrame, order: Sequence[str], max_partitions: int = 100_000) -> DataFrame:
     """Sort ``rows`` and put ``row_no`` in front, counting from 1 without gaps.
 
-    The sorted ranges are checkpointed, so a task that is run again gives the same numbers. Only the
-    size of each range is collected.
+    The sorted ranges are checkpointed, so a task that is run again gives the same numbers.
     """
     if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > max_partitions:
         ranges = checkpoint(rows.repartitionByRange(max_partitions, *order).sortWithinPartitions(*order))
     else:
         ranges = checkpoint(rows.orderBy(*order))
     sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
-    firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
-    first = F.get(F.from_json(F.lit(str(firsts)), "array<bigint>"), F.spark_partition_id())
-    place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
-    return ranges.select((first + place).alias("row_no"), "*")
+    place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1) + 1
+    return ranges.select((_total_before(F.spark_partition_id(), sizes, "bigint") + place).alias("row_no"), "*")
 
 
 def with_running_totals(days: DataFrame, totals: Mapping[str, str]) -> DataFrame:
-    """Add running sums, each given as name and column, to a table with one row per ``date``.
-
-    Each year is summed on its own and then lifted by the totals of the years before it.
-    """
-    days = checkpoint(days.withColumn("_year", F.year("date")))
-    yearly = days.groupBy("_year").agg(*(F.sum(column).alias(name) for name, column in totals.items()))
-    days = days.withColumn("_years", yearly.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar())
-    within_year = Window.partitionBy("_year").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    """Add running sums, each given as name and column, to a table with one row per ``date`` and no nulls."""
+    days, year = materialize(days), F.year("date")
+    yearly = days.groupBy(year.alias("_year")).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
+    years = yearly.collect()
+    within_year = Window.partitionBy(year).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {}
     for name, column in totals.items():
-        zero = f"CAST(0 AS {yearly.schema[name].dataType.simpleString()})"
-        before = f"aggregate(filter(_years, y -> y._year < _year), {zero}, (total, y) -> total + y.`{name}`)"
-        sums[name] = F.expr(before) + F.sum(column).over(within_year)
-    return days.withColumns(sums).drop("_year", "_years")
+        kind = yearly.schema[name].dataType.simpleString()
+        before = _total_before(year, {row["_year"]: row[name] for row in years}, kind)
+        sums[name] = before + F.sum(column).over(within_year)
+    return days.withColumns(sums)
+
+
+def _total_before(number: Column, totals: Mapping[int, float], kind: str) -> Column:
+    """The sum of the ``totals`` of all ranges whose number is lower than a row's own."""
+    first, last = min(totals, default=0), max(totals, default=0)
+    offsets = list(accumulate((totals.get(at, 0) for at in range(first, last)), initial=0))
+    # As JSON, any number of offsets make a single literal in the plan.
+    return F.get(F.from_json(F.lit(json.dumps(offsets)), f"array<{kind}>"), number - first)

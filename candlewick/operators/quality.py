@@ -9,6 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.audits import row_count_of
 from candlewick.schemas import KEY
 
 # A vwap of 0 means that the feed did not supply one.
@@ -45,22 +46,9 @@ def compare_copy(source: DataFrame, copy: DataFrame) -> DataFrame:
 
 def reconcile_layers(source: DataFrame, layers: Mapping[str, DataFrame]) -> DataFrame:
     """Rows in, out and dropped, and distinct symbols, for a chain of layers that starts from ``source``."""
-    sizes = [source.selectExpr("0 AS level", "count(*) AS size", "0L AS symbols")]
-    for level, rows in enumerate(layers.values(), start=1):
-        per_symbol = rows.groupBy("symbol").count()
-        sizes.append(per_symbol.selectExpr(f"{level}", "coalesce(sum(count), 0)", "count(symbol)"))
-
-    def at(level: int, measure: str) -> str:
-        return f"max(if(level = {level}, {measure}, NULL))"
-
-    steps = [
-        F.struct(
-            F.lit(name).alias("layer"),
-            F.expr(f"{at(before, 'size')} AS rows_in"),
-            F.expr(f"{at(level, 'size')} AS rows_out"),
-            F.expr(f"{at(before, 'size')} - {at(level, 'size')} AS dropped"),
-            F.expr(f"{at(level, 'symbols')} AS symbols"),
-        )
-        for name, (before, level) in zip(layers, pairwise(range(len(sizes))), strict=True)
-    ]
-    return reduce(DataFrame.union, sizes).agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    steps = []
+    for name, (before, rows) in zip(layers, pairwise([source, *layers.values()]), strict=True):
+        sizes = rows.selectExpr("count(*) AS rows_out", "count(DISTINCT symbol) AS symbols")
+        steps.append(sizes.withColumns({"layer": F.lit(name), "rows_in": row_count_of(before)}))
+    chain = reduce(DataFrame.union, steps)
+    return chain.selectExpr("layer", "rows_in", "rows_out", "rows_in - rows_out AS dropped", "symbols")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.dates import date_in_zone
-from candlewick.operators.cleaning import newest_per_key, valid_rows
+from candlewick.functions.dates import as_utc, date_in_zone, stamp
+from candlewick.operators.cleaning import CLOSE_PRECEDENCE, newest_per_key, valid_rows
+from candlewick.operators.indicators import to_gold
+from candlewick.operators.series import Series
+from candlewick.operators.signals import to_signals
 from candlewick.schemas import KEY
 from candlewick.sources.folders import materialize
 
@@ -39,18 +42,37 @@ def close_versions(bronze: DataFrame) -> DataFrame:
     )
 
 
-def restated_signals(old: DataFrame, new: DataFrame, before: date) -> DataFrame:
-    """Rows of the ``new`` Signals, dated ``before`` a day, that the ``old`` ones lack or state otherwise."""
-
-    def stated(signals: DataFrame, age: str) -> DataFrame:
-        past = signals.where(F.col("date") < before)
-        return past.selectExpr(*KEY, f"close AS {age}_close", f"composite_signal AS {age}_signal")
+def restated_signals(bronze: DataFrame, last_build: datetime) -> DataFrame:
+    """Signals dated before ``last_build`` that the rows loaded since then have added or changed, with the cause.
 
+    One aggregate finds each bar's close in both builds. Indicators are then computed only for the symbols
+    whose closes differ somewhere, as two series that lie in the same task and are compared without a join.
+    """
+    row = F.struct(*CLOSE_PRECEDENCE)
+    closes = (
+        valid_rows(bronze)
+        .where(F.col("date") < as_utc(last_build).date())
+        .groupBy(*KEY)
+        .agg(
+            F.max(F.when(F.col("ingested_at") < stamp(last_build), row))["close"].alias("old"),
+            F.max(row)["close"].alias("new"),
+        )
+        .withColumn("restated", F.expr("max(NOT old <=> new) OVER (PARTITION BY symbol)"))
+        .where("restated")
+        .selectExpr(*KEY, "stack(2, 'old', old, 'new', new) AS (build, close)")
+        .where("close IS NOT NULL")
+    )
+    per_build = Series(keys=("symbol", "build"))
+    side_by_side = (
+        F.max(F.when(F.col("build") == build, F.col(column))).alias(f"{build}_{name}")
+        for name, column in {"close": "close", "signal": "composite_signal"}.items()
+        for build in ("old", "new")
+    )
     cause = """CASE WHEN old_close IS NULL THEN 'late_bar'
                     WHEN old_close != new_close THEN 'corrected_close'
-                    WHEN old_signal != new_signal THEN 'changed_history' END AS cause"""
-    both = stated(new, "new").join(stated(old, "old"), KEY, "left")
-    return both.selectExpr(*KEY, "old_close", "new_close", "old_signal", "new_signal", cause).where("cause IS NOT NULL")
+                    WHEN old_signal != new_signal THEN 'changed_history' END"""
+    signals = to_signals(to_gold(closes, per_build), series=per_build)
+    return signals.groupBy(*KEY).agg(*side_by_side).withColumn("cause", F.expr(cause)).where("cause IS NOT NULL")
 
 
 def lateness_by_month(bronze: DataFrame, grace_days: int = 4) -> DataFrame:
@@ -82,7 +104,7 @@ def _loads_of_corrected_bars(bronze: DataFrame) -> DataFrame:
     """One close per bar and load time, for the bars that ever had more than one close."""
     valid = valid_rows(bronze)
     keys = valid.groupBy(*KEY).agg(F.expr("min(close) != max(close) AS corrected"))
-    loads = newest_per_key(valid, [*KEY, "ingested_at"], ("open", "high", "low", "close"))
+    loads = newest_per_key(valid, [*KEY, "ingested_at"], CLOSE_PRECEDENCE[1:])
     # Once stored, the few corrected keys have a known size, from which Spark decides whether to broadcast.
     return loads.join(materialize(keys.where("corrected")), KEY, "left_semi")
 

@@ -1,4 +1,4 @@
-"""A join that stays balanced when a few keys hold most of the rows."""
+"""Keeping tasks balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 # At most this many keys are split, which bounds the broadcast. Any other key has under 0.1% of the rows.
 MAX_HOT_KEYS = 1_000
 MAX_SLICES = 4_096
+CHUNK_ROWS = 10_000
+
+
+def input_chunk() -> Column:
+    """A number for each run of ``CHUNK_ROWS`` rows of a stored table, which tells even exact copies apart.
+
+    A scan delivers its rows in a fixed order, so a task that is run again gives the same numbers.
+    """
+    return F.expr(f"monotonically_increasing_id() DIV {CHUNK_ROWS}")
 
 
 def salted_left_join(

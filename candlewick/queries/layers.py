@@ -18,7 +18,7 @@ from candlewick.plans.publishing import AuditFailed
 from candlewick.queries import inputs
 from candlewick.queries.inputs import CLOCK
 from candlewick.sources import exports
-from candlewick.sources.folders import scratch_folder
+from candlewick.sources.folders import materialize, scratch_folder
 from candlewick.sources.inputs import read_input
 
 ORDERED_EXPORT_COLUMNS = [*schemas.KEY, "close", "sma_20", "ema_12", "rsi_14", "macd_line", "bb_upper", "bb_lower"]
@@ -122,5 +122,5 @@ def restore_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold's main columns, written as files in one overall order of symbol and date."""
-    folder = f"{scratch_folder(spark, 'export')}/series"
-    return exports.write_ordered(inputs.gold_closes(spark, data_dir).select(*ORDERED_EXPORT_COLUMNS), folder)
+    gold = materialize(inputs.gold_closes(spark, data_dir).select(*ORDERED_EXPORT_COLUMNS))
+    return exports.write_ordered(gold, f"{scratch_folder(spark, 'export')}/series")

@@ -96,8 +96,7 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past signals that bars loaded since the last build have added or changed."""
-    old = to_signals(to_gold(cleaning.silver_closes(inputs.bronze_at_last_build(spark, data_dir))))
-    return revisions.restated_signals(old, inputs.signals(spark, data_dir), inputs.LAST_BUILD.date())
+    return revisions.restated_signals(inputs.bronze(spark, data_dir), inputs.LAST_BUILD)
 
 
 def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: valid
 WITH loads AS (
     FROM valid
-    QUALIFY row_number() OVER (PARTITION BY symbol, date, ingested_at ORDER BY open DESC, high DESC, low DESC, close DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY symbol, date, ingested_at
+        ORDER BY open DESC, high DESC, low DESC, close DESC) = 1
 ), versions AS (
     FROM loads QUALIFY close IS DISTINCT FROM lag(close) OVER (PARTITION BY symbol, date ORDER BY ingested_at)
 )

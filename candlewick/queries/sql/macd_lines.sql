@@ -1,6 +1,7 @@
 -- uses: steps
 WITH RECURSIVE smoothed AS (
-    SELECT symbol, date, bar_no, unnest([[12, 26, 9], [3, 7, 3]]) AS n, close AS fast, close AS slow, 0::DOUBLE AS signal
+    SELECT symbol, date, bar_no, unnest([[12, 26, 9], [3, 7, 3]]) AS n, close AS fast, close AS slow,
+        0::DOUBLE AS signal
     FROM steps WHERE bar_no = 1
     UNION ALL
     SELECT s.symbol, s.date, s.bar_no, n, fast + (close - fast) * 2 / (n[1] + 1) AS new_fast,

@@ -3,5 +3,5 @@ SELECT symbol, count(*) - count(date) AS quarantined_rows, count(date) AS silver
 FROM (
     SELECT symbol, date FROM silver WHERE (FROM silver_verdict)
     UNION ALL
-    SELECT symbol, NULL FROM judged WHERE fault IS NULL AND close NOT BETWEEN 0.01 AND 1e6)
+    SELECT symbol, NULL FROM screened WHERE fault IS NULL AND close NOT BETWEEN 0.01 AND 1e6)
 GROUP BY symbol

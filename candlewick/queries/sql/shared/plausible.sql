@@ -1,3 +1,3 @@
--- uses: judged
+-- uses: screened
 SELECT * EXCLUDE (fault) REPLACE (try_cast(date AS DATE) AS date)
-FROM judged WHERE fault IS NULL AND close BETWEEN 0.01 AND 1e6
+FROM screened WHERE fault IS NULL AND close BETWEEN 0.01 AND 1e6

@@ -18,7 +18,7 @@ from candlewick.functions.dates import iso_date
 from candlewick.functions.numbers import clamp, finite, log_ratio
 from candlewick.operators.cleaning import MAX_PRICE, MIN_PRICE, invalid_reason
 from candlewick.operators.series import DAILY
-from candlewick.operators.skew import salted_left_join
+from candlewick.operators.skew import input_chunk, salted_left_join
 from candlewick.schemas import KEY
 from candlewick.sources.folders import materialize
 
@@ -34,6 +34,8 @@ MIN_SPAN = 0.1
 _USUAL_MOVE = "(coalesce(state.move, 0.02) + 0.005)"
 # How far prices can be expected to stray from the state, which is further the older it is.
 _REACH = f"({_USUAL_MOVE} * sqrt(datediff(day, state.day)))"
+# An opening gap is an overnight move, so it can only be measured if no session lies in between.
+_OVERNIGHT = "datediff(day, state.day) <= if(weekday(day) = 0, 3, 1)"
 
 
 def _from_recent_closes(price: str) -> str:
@@ -43,7 +45,7 @@ def _from_recent_closes(price: str) -> str:
 
 MEASURES = {
     "close_jump": _from_recent_closes("close"),
-    "opening_gap": _from_recent_closes("open"),
+    "opening_gap": f"if({_OVERNIGHT}, {_from_recent_closes('open')}, NULL)",
     "off_trend": f"abs(ln(close / state.sma_20)) / (coalesce(state.band_width, 0D) + {_REACH})",
     "wide_range": f"ln(greatest(open, high, low, close) / least(open, high, low, close)) / {_USUAL_MOVE}",
     "volume_shift": "abs(log1p(volume) - state.log_volume)",
@@ -89,7 +91,7 @@ def score_incoming(gold: DataFrame, incoming: DataFrame, alarm_rate: float = 0.0
     # A bar with a fault gets no day, and so no state.
     bars = incoming.withColumn("fault", F.coalesce(invalid_reason(), _hard_fault()))
     bars = bars.withColumn("day", F.when(F.isnull("fault"), iso_date(F.col("date"))))
-    bars = salted_left_join(bars, _states_before(bars, history), ["symbol", "day"], F.spark_partition_id())
+    bars = salted_left_join(bars, _states_before(bars, history), ["symbol", "day"], input_chunk())
 
     score = F.when(F.isnull("fault"), clamp(F.col("worst.score"), 0.0, MAX_SCORE)).otherwise(MAX_SCORE)
     suspicious = F.isnotnull("fault") | (F.col("worst.score") > model.threshold)

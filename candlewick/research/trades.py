@@ -22,10 +22,12 @@ _TRADE = "symbol string, entry_date date, entry_close double, exit_date date, ex
 
 
 def says_buy() -> Column:
+    """Whether a row's composite signal is a buy of either strength."""
     return F.col("composite_signal").isin(BUY, STRONG_BUY)
 
 
 def says_sell() -> Column:
+    """Whether a row's composite signal is a sell of either strength."""
     return F.col("composite_signal").isin(SELL, STRONG_SELL)
 
 

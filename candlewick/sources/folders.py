@@ -23,6 +23,7 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._files.exists(self._hadoop_path)
 
     def names(self) -> list[str]:
@@ -45,9 +46,11 @@ class OwnFolder(Folder):
         self._files.mkdirs(self._hadoop_path)
 
     def remove(self) -> None:
+        """Remove the folder with everything in it."""
         self._files.delete(self._hadoop_path, True)
 
     def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
         self._files.deleteOnExit(self._hadoop_path)
 
 

@@ -23,12 +23,14 @@ class Landing:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The rows of the landing files as a stream."""
         reader = spark.readStream.schema(schema)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
 
     def trigger(self) -> dict[str, str | bool]:
+        """The arguments for a stream writer's ``trigger``."""
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 

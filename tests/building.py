@@ -127,7 +127,8 @@ def awkward_market():
     bad_dates = [None, "", "2026-02-30", "2026-3-6", "2026-03-06 ", "2026-03-06\n", "20260306", "+2026-03-06"]
     bars += [bar("HOT", text, 9.0) for text in bad_dates * 2] + [bar(None, 3, 9.0), bar("VOID", last, 0.0)]
 
-    bodies = [{"close": 12.5, "volume": 1.5e7}, {"close": " 12.5 ", "open": None}, {}, {"close": "n/a"}, "{bad", "[]", None]
+    bodies = [{"close": 12.5, "volume": 1.5e7}, {"close": " 12.5 ", "open": None}, {}]
+    bodies += [{"close": "n/a"}, "{bad", "[]", None]
     daily = [
         daily_response(
             number,
@@ -148,13 +149,11 @@ def awkward_market():
     ranges = [range_response(at, symbol, results()) for at, symbol in enumerate(["HOT", "HOT", "VOID", "NEW"])]
     ranges += [range_response(10, "WILD", results(), 500), range_response(11, "SAW", []), range_response(12, "X", "{")]
 
-    waiting = [bar("HOT", last, 51.0), bar("HOT", last, 51.0), bar("NEW", 1, NAN), bar("NEW", 2, 0.001), bar("NEW", 2, 3.0)]
+    waiting = [*[bar("HOT", last, 51.0)] * 2, bar("NEW", 1, NAN), bar("NEW", 2, 0.001), bar("NEW", 2, 3.0)]
     waiting += [bar(None, 1, 1.0), bar("HOT", None, None), bar("HOT", last - 3, 1.0, source=None), *bars[:20]]
     moments = [datetime(2025, 12, 31, 23, 59, 59, tzinfo=UTC), hour(0), hour(24 * 72 + 23), hour(24 * 900)]
-    views = [
-        (at, chance.choice([*series, "HOT", "HOT", None, "?"]), chance.choice(["1M", "3M", "1Y", "YTD", None, "6m"]), moment)
-        for at, moment in enumerate(moments * 25)
-    ]
+    tickers, presets = [*series, "HOT", "HOT", None, "?"], ["1M", "3M", "1Y", "YTD", None, "6m"]
+    views = [(at, chance.choice(tickers), chance.choice(presets), moment) for at, moment in enumerate(moments * 25)]
     texts = ["1.5", " -2e3 ", "+.5", "7.", "nan", "inf", "1e999", "$3", "1,000", "1d", "0x10", "", None, "1e19", "١"]
     times = ["2020-01-02 03:04:05", "2020-01-02 03:04:05.123456", "2020-01-02 24:00:00", "2020-01-02", "NaT"]
     archive = [

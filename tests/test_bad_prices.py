@@ -42,7 +42,8 @@ def test_bad_ticks_crashes_and_last_bars_are_not_splits(spark):
     }
     rows = [bar(symbol, at, close) for symbol, values in series.items() for at, close in enumerate(values)]
     corrected = [range_response(1, "TICK", [{"t": millis(day(at)), "c": 50} for at in range(19)])]
-    marked = splits.with_splits(to_silver(bronze(spark, rows)), range_bars(table(spark, schemas.RANGE_RESPONSES, corrected)))
+    offered = range_bars(table(spark, schemas.RANGE_RESPONSES, corrected))
+    marked = splits.with_splits(to_silver(bronze(spark, rows)), offered)
     assert marked.where("split_ratio IS NOT NULL").isEmpty()
 
 

@@ -117,4 +117,5 @@ def test_symbols_lie_nearest_to_their_own_cluster(spark):
 
 def test_few_distinct_points_each_get_a_cluster(spark):
     traits = table(spark, TRAITS, [(f"S{at}", 0.1, 40.0 + at % 3, 0.5) for at in range(12)])
-    assert set(rows_of(clusters.cluster_symbols(traits).select("mean_rsi", "cluster_id"))) == {(40, 0), (41, 1), (42, 2)}
+    grouped = clusters.cluster_symbols(traits).select("mean_rsi", "cluster_id")
+    assert set(rows_of(grouped)) == {(40, 0), (41, 1), (42, 2)}

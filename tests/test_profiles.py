@@ -10,7 +10,8 @@ from tests.building import CLOSES, day, table
 def test_quantiles_are_values_of_nearly_the_right_rank(spark):
     chance = random.Random(1)
     months = {day(0): [round(chance.lognormvariate(3, 2), 1) for _ in range(60_000)], day(31): [4.0]}
-    rows = [("A", month, value) for month, values in months.items() for value in [*values, None]] + [("A", day(70), None)]
+    rows = [("A", month, value) for month, values in months.items() for value in [*values, None]]
+    rows.append(("A", day(70), None))
     found = profiles.monthly_quantiles(table(spark, CLOSES, rows).repartition(12), ["close"]).collect()
     assert len(found) == 2
     for row in found:
@@ -19,7 +20,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark):
         for name, share in profiles.QUANTILES.items():
             slack = 0.002 * len(values) + 1
             assert row[name] in values
-            assert bisect_left(values, row[name]) + 1 - slack <= share * len(values) <= bisect_right(values, row[name]) + slack
+            lowest_rank, highest_rank = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
+            assert lowest_rank - slack <= share * len(values) <= highest_rank + slack
 
 
 def test_coverage_counts_a_reloaded_bar_once_in_the_total(spark):
@@ -30,4 +32,5 @@ def test_coverage_counts_a_reloaded_bar_once_in_the_total(spark):
     )
     found = {row.load_month: row[1:] for row in profiles.load_coverage(loads).collect()}
     month, total = (100_000, 4000, 100_000), (200_000, 4000, 120_000)
-    assert found == {name: pytest.approx(counts, rel=0.03) for name, counts in {"1969-12": month, "1970-01": month, "all": total}.items()}
+    expected = {"1969-12": month, "1970-01": month, "all": total}
+    assert found == {name: pytest.approx(counts, rel=0.03) for name, counts in expected.items()}

@@ -17,7 +17,8 @@ VALUES = [
     *("9223372036854775808", "9007199254740993.5", "1e30", "1e-400", "0.1234567890123456789012345678901234567890123"),
     *('"12.5"', '" 1e2 "', '"+.5"', '"7."', r'"1"', '"9223372036854775807.9"', '"1e-999999999"'),
     *("null", '""', "true", "false", "{}", "[ ]"),
-    *('" "', '"true"', '"null"', '"{}"', '"NaN"', '"Infinity"', '"1d"', '"0x1p3"', '"1_0"', r'"1\n"', '"١"', r'"\"1\""'),
+    *('" "', '"true"', '"null"', '"{}"', '"NaN"', '"Infinity"', '"1d"', '"0x1p3"', '"1_0"'),
+    *(r'"1\n"', '"١"', r'"\"1\""'),
     *("[1]", '{"value":1}', '{"a":1,"a":2}'),
 ]
 

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -38,20 +39,21 @@ def shuffled_history():
 
 def test_earlier_fetch_that_lands_late_wins_and_a_crashed_batch_adds_nothing(spark, monthly_lake, landing):
     monthly_lake.bronze.replace(bronze(spark, [bar("OLD", 1, 0.0, loaded=99)] * 2))
-    today = str(day(1))
-    land(landing, calls(spark, daily_response(5, "A", today, {"close": 5}, fetched=2), daily_response(6, "B", today, "{")))
+    call = partial(daily_response, run_date=str(day(1)))
+    land(landing, calls(spark, call(5, "A", body={"close": 5}, fetched=2), call(6, "B", body="{")))
 
     def crash(event):
         raise OSError("made-up failure after the batch was written")
 
     with pytest.raises(StreamingQueryException):
         jobs.ingest_responses(monthly_lake, landing, crash).awaitTermination()
-    land(landing, calls(spark, daily_response(9, "A", today, {}, fetched=1), daily_response(1, "OLD", today, {"close": 1})))
-    land(landing, calls(spark, daily_response(10, "A", today, {"close": 10}, fetched=1)))
+    land(landing, calls(spark, call(9, "A", body={}, fetched=1), call(1, "OLD", body={"close": 1})))
+    land(landing, calls(spark, call(10, "A", body={"close": 10}, fetched=1)))
     events = []
     jobs.ingest_responses(monthly_lake, landing, events.append).awaitTermination()
 
-    assert [(e.facts["batch"], e.facts["inserted"], e.facts["displaced"]) for e in events] == [(0, 0, 0), (1, 0, 1), (2, 0, 0)]
+    counts = [(event.facts["batch"], event.facts["inserted"], event.facts["displaced"]) for event in events]
+    assert counts == [(0, 0, 0), (1, 0, 1), (2, 0, 0)]
     stored = monthly_lake.bronze.read().select("symbol", "close", "ingested_at")
     assert_same_rows(stored, [("A", 0.0, hour(1)), *[("OLD", 0.0, hour(99))] * 2])
     assert_same_rows(BronzeSink(monthly_lake).rejected.read().select("request_id", "outcome"), [(6, "bad_body")])
@@ -68,7 +70,8 @@ def test_silver_ignores_arrival_order_and_replays(spark, monthly_lake):
     rows, sink = shuffled_history(), SilverSink(monthly_lake)
     for batch_id in (0, 0, 1, 2, 2):
         sink(bronze(spark, rows[batch_id::3]), batch_id)
-    assert_same_rows(monthly_lake.silver.read().drop("transformed_at"), to_silver(bronze(spark, rows)).drop("transformed_at"))
+    rebuilt = to_silver(bronze(spark, rows)).drop("transformed_at")
+    assert_same_rows(monthly_lake.silver.read().drop("transformed_at"), rebuilt)
     loads = Counter((row["symbol"], row["date"]) for row in rows if row["close"] > 0)
     assert {(row.symbol, str(row.date)): row.load_count for row in sink.silver.read().collect()} == loads
 
@@ -100,7 +103,7 @@ def test_alert_is_raised_once_then_changed_then_withdrawn(spark, monthly_lake):
     for batch_id in (2, 2):
         sink(bronze(spark, batches[batch_id]), batch_id)
     assert alerts.standing().isEmpty()
-    assert_same_rows(alerts.events.read().select("entry", "action"), list(enumerate(["raised", "changed", "withdrawn"])))
+    assert_same_rows(alerts.events.read().select("entry", "action"), [(0, "raised"), (1, "changed"), (2, "withdrawn")])
 
 
 def test_replay_lands_every_row_once_in_order(spark, landing):
