@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +14,12 @@ from candlewick.operators.series import Series, quoted
 Formulas = Mapping[str, str]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Indicator:
     """The formulas of one indicator. Each group of them may use the columns of the groups before it.
 
     Spark starts a new window operator, and copies every row, for each ``select`` that has a window in it.
-    So the ``first_windows`` of all indicators are selected together, and then their ``second_windows``.
+    So the ``first_windows`` of all indicators are selected together, and so are their ``second_windows``.
 
     All formulas can use ``_value``, the input as a double. All but the ``first_windows`` can also use:
 
@@ -27,30 +28,31 @@ class Indicator:
     * ``_change``: the step to the value from the one before it; 0 on the first row and for a null
     """
 
-    results: Formulas
     first_windows: Formulas = field(default_factory=dict)
+    steps_between: Sequence[Formulas] = ()
     second_windows: Formulas = field(default_factory=dict)
-    further_steps: Sequence[Formulas] = ()
+    steps_after: Sequence[Formulas] = ()
+    results: Formulas
 
 
 def with_indicators(rows: DataFrame, column: str, series: Series, *indicators: Indicator) -> DataFrame:
     """Add the results of ``indicators`` on ``column``, and none of their working columns."""
     before = series.over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    first_windows = {
+    common = {
         "_position": f"row_number() {series.over()} - 1",
         "_latest": f"last(_value, true) {series.over('ROWS UNBOUNDED PRECEDING')}",
         "_change": f"coalesce(_value - last(_value, true) {before}, 0D)",
     }
-    second_windows, further_steps = {}, []
-    for indicator in indicators:
-        first_windows.update(indicator.first_windows)
-        second_windows.update(indicator.second_windows)
-        further_steps += [*indicator.further_steps, indicator.results]
-
-    work = rows
-    for step in ({"_value": f"double({quoted(column)})"}, first_windows, second_windows, *further_steps):
-        work = with_formulas(work, step)
-    return keep_columns(work, rows.columns, *(indicator.results for indicator in indicators))
+    results = _together(indicator.results for indicator in indicators)
+    steps = [
+        {"_value": f"double({quoted(column)})"},
+        common | _together(indicator.first_windows for indicator in indicators),
+        *(step for indicator in indicators for step in indicator.steps_between),
+        _together(indicator.second_windows for indicator in indicators),
+        *(step for indicator in indicators for step in indicator.steps_after),
+        results,
+    ]
+    return keep_columns(reduce(with_formulas, steps, rows), rows.columns, results)
 
 
 def with_formulas(rows: DataFrame, formulas: Formulas) -> DataFrame:
@@ -77,3 +79,7 @@ def check_periods(periods: Iterable[int]) -> None:
     periods = list(periods)
     if not periods or any(not isinstance(period, int) or period < 1 for period in periods):
         raise ValueError(f"periods must be positive integers, not {periods}")
+
+
+def _together(groups: Iterable[Formulas]) -> dict[str, str]:
+    return {name: sql for formulas in groups for name, sql in formulas.items()}

@@ -59,8 +59,7 @@ def averages(periods: Mapping[str, int], series: Series) -> Indicator:
     """Exponential averages, each given as name and period. A null repeats the value before it."""
     check_periods(periods.values())
     distances = {f"_behind_{period}": _distance(period) for period in periods.values()}
-    results = {name: f"_latest - _behind_{period}" for name, period in periods.items()}
-    return Indicator(results, further_steps=_running_sums(distances, series))
+    return _solved(distances, {name: f"_latest - _behind_{period}" for name, period in periods.items()}, series)
 
 
 def macd(setting: MacdSetting, names: MacdColumns, series: Series, resume: bool = False) -> Indicator:
@@ -90,17 +89,18 @@ def macd(setting: MacdSetting, names: MacdColumns, series: Series, resume: bool
         slow = slow._replace(start=f"(_latest - {quoted(names.slow)})")
         remainder = remainder._replace(start=f"{quoted(names.signal)} - {from_distances(fast.start, slow.start)}")
 
-    line = "((_latest - _fast) - (_latest - _slow))"
-    signal = f"({from_distances('_fast', '_slow')} + _remainder)"
+    recurrences = {f"_{names.fast}_behind": fast, f"_{names.slow}_behind": slow, f"_{names.signal}_rest": remainder}
+    fast_distance, slow_distance, rest = recurrences
+    line = f"((_latest - {fast_distance}) - (_latest - {slow_distance}))"
+    signal = f"({from_distances(fast_distance, slow_distance)} + {rest})"
     results = {
-        names.fast: "_latest - _fast",
-        names.slow: "_latest - _slow",
+        names.fast: f"_latest - {fast_distance}",
+        names.slow: f"_latest - {slow_distance}",
         names.line: line,
         names.signal: signal,
         names.histogram: f"{line} - {signal}",
     }
-    recurrences = {"_fast": fast, "_slow": slow, "_remainder": remainder}
-    return Indicator(results, further_steps=_running_sums(recurrences, series))
+    return _solved(recurrences, results, series)
 
 
 def reach(period: int) -> int:
@@ -122,8 +122,8 @@ def _share(period: int, signal_period: int, position: str) -> str:
     return f"({double(1 - signal)} * {position})" if own == signal else double((1 - signal) * own / (own - signal))
 
 
-def _running_sums(recurrences: Mapping[str, _Recurrence], series: Series) -> list[Formulas]:
-    """Steps that solve each recurrence into the column of its name, in blocks short enough for the fastest."""
+def _solved(recurrences: Mapping[str, _Recurrence], results: Formulas, series: Series) -> Indicator:
+    """Solve each recurrence into the column of its name, in blocks short enough for the fastest of them."""
     fastest = min((recurrence.decay for recurrence in recurrences.values() if recurrence.decay), default=0.5)
     size = int(math.log(_SMALLEST_WEIGHT, fastest))
     in_block = Series((*series.keys, "_block"), series.time).over("ROWS UNBOUNDED PRECEDING")
@@ -137,16 +137,14 @@ def _running_sums(recurrences: Mapping[str, _Recurrence], series: Series) -> lis
             solutions[name] = f"({name}_sum + {_earlier_blocks(f'{name}_sum', decay, size, series)}) / {name}_weight"
         else:
             solutions[name] = impulse
-    return [weights, block_sums, solutions]
+    return Indicator(steps_between=[weights, block_sums], second_windows=solutions, results=results)
 
 
 def _earlier_blocks(block_sum: str, decay: float, size: int, series: Series) -> str:
     """The totals of the earlier blocks, decayed to the end of this one."""
     last_total = f"last(if(_position % {size} = {size - 1}, {block_sum}, NULL), true)"
-    # The rows are in this order already, so Spark does not sort them again.
-    order = f"PARTITION BY {series.keys_sql} ORDER BY _block, {quoted(series.time)}"
     totals = []
     for skipped in range(math.ceil(math.log(_FADED_WEIGHT, decay) / size)):
-        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {skipped * size + 1} PRECEDING"
-        totals.append(f"coalesce({last_total} OVER ({order} {frame}), 0D) * {double(decay ** (size * (skipped + 1)))}")
+        earlier = series.over(f"ROWS BETWEEN UNBOUNDED PRECEDING AND {skipped * size + 1} PRECEDING")
+        totals.append(f"coalesce({last_total} {earlier}, 0D) * {double(decay ** (size * (skipped + 1)))}")
     return " + ".join(totals)

@@ -64,7 +64,9 @@ def moments(means: Mapping[str, int], deviations: Mapping[str, int], series: Ser
 
     results = {name: _exact_if_flat(f"_mean_{n}", "_latest", n, min_values=1) for name, n in means.items()}
     results |= {name: _exact_if_flat(f"_deviation_{n}", "0D", n, min_values=2) for name, n in deviations.items()}
-    return Indicator(results, ending_here, ending_earlier, [frames, spreads])
+    return Indicator(
+        first_windows=ending_here, second_windows=ending_earlier, steps_after=[frames, spreads], results=results
+    )
 
 
 def relative_strength(periods: Mapping[str, int], series: Series) -> Indicator:
@@ -75,7 +77,7 @@ def relative_strength(periods: Mapping[str, int], series: Series) -> Indicator:
         frame = series.over(f"ROWS {period - 1} PRECEDING")
         shares[f"_upward_{period}"] = f"try_divide(sum(greatest(_change, 0D)) {frame}, sum(abs(_change)) {frame})"
     # Dividing before scaling keeps the result from passing 100 by a last-bit error.
-    return Indicator({name: f"100 * _upward_{period}" for name, period in periods.items()}, second_windows=shares)
+    return Indicator(second_windows=shares, results={name: f"100 * _upward_{n}" for name, n in periods.items()})
 
 
 def _tiles_by_period(periods: set[int]) -> dict[int, list[_Tile]]:

@@ -25,6 +25,7 @@ from candlewick.research import (
     volatility,
     votes,
 )
+from candlewick.sources.folders import materialize
 from candlewick.sources.inputs import read_input
 from candlewick.sources.responses import range_bars
 
@@ -46,7 +47,7 @@ def trailing_stop_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily worth of one twenty-slot portfolio that follows the signals of all symbols."""
-    return portfolio.equity_curve(inputs.signals(spark, data_dir))
+    return portfolio.equity_curve(materialize(inputs.signals(spark, data_dir).select(*portfolio.SIGNAL_COLUMNS)))
 
 
 def portfolio_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,9 @@ from candlewick.sources.folders import materialize
 
 ship_with_tasks(__name__)
 
+# The columns of Signals that the backtest reads.
+SIGNAL_COLUMNS = [*KEY, "close", "rsi_14", "composite_signal", "signal_strength"]
+
 
 @dataclass(frozen=True)
 class PortfolioRules:

@@ -170,3 +170,16 @@ def awkward_market():
         "archived_prices": archive,
         "market_holidays": [(date(2025, 12, 25), "Winter"), (date(2026, 1, 1), None), (date(2026, 1, 3), "Saturday")],
     }
+
+
+def poisoned_market():
+    """``awkward_market`` plus symbols named BAD_..., whose closes pass cleaning but break arithmetic."""
+    tables = awkward_market()
+    last = (date(2026, 3, 12) - FIRST_DAY).days
+    for name, poison in {"NAN": NAN, "INF": INF, "HUGE": 1.7e308, "TINY": 5e-324}.items():
+        for every in (1, 9):
+            for at, close in enumerate(random_walk(150, name)):
+                spoiled = poison if at % every == 0 else close
+                tables["bronze_bars"].append(bar(f"BAD_{name}_{every}", last - at, spoiled, loaded=24 * (70 - at)))
+                tables["incoming_bars"].append(bar(f"BAD_{name}_{every}", last - at, close, batch_id=9))
+    return tables

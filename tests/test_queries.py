@@ -1,22 +1,39 @@
 """Every ready-made query against its SQL: on the sample tables, on awkward ones and on empty ones."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
+from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 
 from candlewick.queries.catalog import all_queries, sql_for, stated_in_sql
-from tests.building import awkward_market, write_inputs
+from tests.building import awkward_market, poisoned_market, write_inputs
 from tests.comparing import SqlAnswers, assert_same_rows, assert_same_table
 
 QUERIES = all_queries()
 STATED = stated_in_sql()
 
+# Queries that compute on the closes, by whether a symbol's rows depend on that symbol alone.
+PER_SYMBOL = [
+    *("signal_facts", "simple_moving_averages", "exponential_moving_averages", "macd_lines", "bollinger_bands"),
+    *("weekly_indicators", "band_breach_episodes", "formatted_metrics", "lookback_performance", "signal_trades"),
+    *("trailing_stop_trades", "sma_period_sweep", "sma_walk_forward", "price_jump_outliers", "ema_volatility_fit"),
+    *("split_adjusted_history", "signal_restatements", "gold_incremental_refresh"),
+]
+ACROSS_SYMBOLS = [
+    *("audit_gold", "market_breadth", "top_movers", "signal_forward_returns", "approx_indicator_quantiles"),
+    *("portfolio_backtest", "correlated_symbols", "learned_vote_weights", "next_bar_direction", "symbol_clusters"),
+    "bad_bar_scores",
+]
+
 
 @pytest.fixture(scope="module")
 def answers(sample_dir, tmp_path_factory):
     folders = {
         "sample": sample_dir,
         "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_market()),
+        "poisoned": write_inputs(tmp_path_factory.mktemp("poisoned"), **poisoned_market()),
         "empty": write_inputs(tmp_path_factory.mktemp("empty")),
     }
     return {tables: SqlAnswers(folder) for tables, folder in folders.items()}
@@ -24,32 +41,53 @@ def answers(sample_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, answers, request):
-    """The selected cases, started several at a time because tiny Spark jobs mostly wait."""
+    """Gives a query's result on some tables. All selected cases start at once, as tiny Spark jobs mostly wait."""
 
     def run(tables, name):
         return QUERIES[name](spark, answers[tables].data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
-        yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+        start = cache(partial(pool.submit, run))
+        for item in request.session.items:
+            if "results" in item.fixturenames:
+                start(item.callspec.params["tables"], item.callspec.params["name"])
+        yield lambda tables, name: start(tables, name).result()
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_query_matches_its_sql(results, answers, tables, name):
-    assert_same_table(results[tables, name].result(), answers[tables](name))
+    assert_same_table(results(tables, name), answers[tables](name))
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_query_without_sql_gives_no_nan_of_its_own(results, tables, name):
-    result = results[tables, name].result()
+    result = results(tables, name)
     delivered = {"open", "high", "low", "close"}
     for column in set(result.column_names) - delivered:
         assert all(value == value for value in result[column].to_pylist()), column
 
 
+@pytest.mark.parametrize("name", PER_SYMBOL)
+@pytest.mark.parametrize("tables", ["poisoned"])
+def test_unusable_closes_do_not_affect_other_symbols(results, tables, name):
+    result = results(tables, name)
+    assert_same_table(result.filter(pc.invert(pc.starts_with(result["symbol"], "BAD_"))), results("awkward", name))
+
+
+@pytest.mark.parametrize("name", ACROSS_SYMBOLS)
+@pytest.mark.parametrize("tables", ["poisoned"])
+def test_unusable_closes_do_not_stop_a_query(results, tables, name):
+    assert len(results(tables, name)) >= len(results("awkward", name)) > 0
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
+
+
 @pytest.mark.parametrize("name", ["daily_run", "weekly_indicators", "bars_on_date"])
 def test_sql_also_runs_as_one_statement(answers, name):
     alone = SqlAnswers(answers["awkward"].data_dir).connection.sql(sql_for(name)).to_arrow_table()

@@ -54,6 +54,10 @@ def test_copies_are_collapsed_before_the_first_shuffle(spark, sample_dir):
     assert "vwap" not in below_first_shuffle
 
 
+def test_all_indicators_and_rules_share_four_window_operators(spark, sample_dir):
+    assert plan_of(all_queries()["signal_facts"](spark, sample_dir)).count("Window ") == 4
+
+
 def test_unused_indicators_are_not_computed(spark, sample_dir):
     assert not re.search("var_pop|_block", plan_of(all_queries()["rsi_screen"](spark, sample_dir)))
 
