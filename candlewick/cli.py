@@ -33,11 +33,12 @@ STREAMS = {
     "feed-health": jobs.watch_feed,
     "silver": jobs.upsert_silver,
     "gold": jobs.refresh_gold,
+    "signals": jobs.watch_signals,
 }
 
 OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
-    "--grain": {"choices": GRAINS, "help": "partition the tables that this job creates or rebuilds by date"},
+    "--grain": {"choices": GRAINS, "help": "partition new and rebuilt tables by date; by default like Bronze"},
     "--catalog-prefix": {"help": "also name the layers <prefix>_bronze.bars and so on in the catalog"},
     "--history": {"help": "Parquet files of Bronze rows to start from"},
     "--responses": {"required": True, "help": "Parquet files of landed responses"},

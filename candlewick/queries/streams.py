@@ -15,9 +15,10 @@ from candlewick.queries import inputs
 from candlewick.sources.inputs import read_input
 from candlewick.sources.lake import Lake
 from candlewick.streaming import jobs
-from candlewick.streaming.bars import Alerts, CurrentIndicators, SilverSink
+from candlewick.streaming.bars import SilverSink
 from candlewick.streaming.feed import BronzeSink, HealthSink
 from candlewick.streaming.landing import Landing, replay
+from candlewick.streaming.signals import Alerts, CurrentIndicators
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +44,18 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's current indicators after streaming the raw history."""
-    lake = inputs.empty_lake(spark, grain="year")
-    _replay_into(lake, partial(jobs.refresh_gold, alerts=False), inputs.bronze(spark, data_dir), "ingested_at")
-    return CurrentIndicators(lake).table.read_or_empty()
+    lake = inputs.empty_lake(spark)
+    current = CurrentIndicators(lake)
+    _replay_into(lake, partial(jobs.watch_signals, followers=[current]), inputs.bronze(spark, data_dir), "ingested_at")
+    return current.table.read_or_empty()
 
 
 def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strong-signal alerts that still stand after streaming the raw history."""
-    lake = inputs.empty_lake(spark, grain="year")
-    _replay_into(lake, partial(jobs.refresh_gold, indicators=False), inputs.bronze(spark, data_dir), "ingested_at")
-    return Alerts(lake).standing()
+    lake = inputs.empty_lake(spark)
+    alerts = Alerts(lake)
+    _replay_into(lake, partial(jobs.watch_signals, followers=[alerts]), inputs.bronze(spark, data_dir), "ingested_at")
+    return alerts.standing()
 
 
 def _replay_into(

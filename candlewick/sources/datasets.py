@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import ge, le
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -33,10 +35,11 @@ class Dataset:
         """All rows."""
         return self._scan()
 
-    def read_between(self, first: Column, last: Column) -> DataFrame:
+    def read_between(self, first: Column | None = None, last: Column | None = None) -> DataFrame:
         """The rows from one date through another. With constant bounds, only their partitions are read."""
-        in_range = F.col(_PERIOD).between(self._period_of(first), self._period_of(last)) if self.grain else None
-        return self._scan(in_range).where(F.col("date").between(first, last))
+        bounds = [(compare, day) for compare, day in ((ge, first), (le, last)) if day is not None]
+        rows = self._scan(compare(F.col(_PERIOD), self._period_of(day)) for compare, day in bounds)
+        return reduce(DataFrame.where, (compare(F.col("date"), day) for compare, day in bounds), rows)
 
     def read_dates_of(self, batch: DataFrame) -> DataFrame:
         """The rows in the partitions of ``batch`` that lie between its first and last date.
@@ -46,24 +49,24 @@ class Dataset:
         first, last = F.min("date").cast("string"), F.max("date").cast("string")
         periods = F.collect_set(self._period()) if self.grain else F.array()
         span = batch.agg(first.alias("first"), last.alias("last"), periods.alias("periods")).first()
-        return self._scan(F.col(_PERIOD).isin(span.periods)).where(F.col("date").between(span.first, span.last))
+        return self._scan([F.col(_PERIOD).isin(span.periods)]).where(F.col("date").between(span.first, span.last))
 
-    def write(self, rows: DataFrame, mode: str, partitions: str = "static") -> int:
-        """Write the declared columns of ``rows`` in one of Spark's save modes, and return how many they are."""
-        rows, written, row_count = schemas.conform(rows, self.schema), Observation(), F.expr("count(*) AS row_count")
+    def write(self, rows: DataFrame, mode: str, partitions: str = "static", arranged: bool = False) -> int:
+        """Write the declared columns of ``rows`` in one of Spark's save modes, and return how many they are.
+
+        Rows that are ``arranged`` come straight from files of the same grain, and are not shuffled again.
+        """
+        rows, written = schemas.conform(rows, self.schema), Observation()
         if self.grain:
+            rows = rows.withColumn(_PERIOD, self._period())
             # Rebalancing gathers a small partition into one file and splits a large one among tasks.
+            rows = rows if arranged else rows.hint("rebalance", _PERIOD)
+        rows = rows.observe(written, F.expr("count(*) AS row_count"))
+        if self.grain:
             # Files in key order compress better, and a read of one symbol skips most of their pages.
-            writer = (
-                rows.withColumn(_PERIOD, self._period())
-                .hint("rebalance", _PERIOD)
-                .observe(written, row_count)
-                .sortWithinPartitions(_PERIOD, *schemas.KEY)
-                .write.partitionBy(_PERIOD)
-            )
-        else:
-            writer = rows.observe(written, row_count).write
-        writer.option("partitionOverwriteMode", partitions).parquet(self.folder.path, mode)
+            rows = rows.sortWithinPartitions(_PERIOD, *schemas.KEY)
+        writer = rows.write.option("partitionOverwriteMode", partitions)
+        writer.parquet(self.folder.path, mode, partitionBy=_PERIOD if self.grain else None)
         return written.get["row_count"]
 
     def rewrite_partitions_of(self, changes: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
@@ -73,14 +76,14 @@ class Dataset:
         """
         periods = changes.agg(F.collect_set(self._period())).first()[0]
         if periods:
-            self.write(rewrite(self._scan(F.col(_PERIOD).isin(periods))), "overwrite", partitions="dynamic")
+            self.write(rewrite(self._scan([F.col(_PERIOD).isin(periods)])), "overwrite", partitions="dynamic")
 
-    def _scan(self, wanted_periods: Column | None = None) -> DataFrame:
+    def _scan(self, period_filters: Iterable[Column] = ()) -> DataFrame:
         reader = self.folder.spark.read
         if not self.grain:
             return reader.schema(self.schema).parquet(self.folder.path)
         rows = reader.schema(schemas.declare(self.schema, **{_PERIOD: schemas.TEXT})).parquet(self.folder.path)
-        return (rows if wanted_periods is None else rows.where(wanted_periods)).drop(_PERIOD)
+        return reduce(DataFrame.where, period_filters, rows).drop(_PERIOD)
 
     def _period(self) -> Column:
         as_text = StructField("date", schemas.TEXT) in self.schema

@@ -20,7 +20,7 @@ class Lake:
     """Bronze, Silver, Gold, Signals and the serving facts.
 
     ``grain`` (year, month or day) partitions the tables by date, so that loads and dashboards read,
-    and incremental and streaming jobs rewrite, only the dates that concern them.
+    and incremental and streaming jobs rewrite, only the dates that concern them. By default it is Bronze's.
     With a ``catalog_prefix`` the layers are also tables such as ``<prefix>_silver.bars``.
     """
 
@@ -31,13 +31,13 @@ class Lake:
             raise ValueError("catalog_prefix must be a lower-case SQL identifier")
         self.spark = spark
         self.root = Folder(spark, root)
-        self.grain = grain
         self.catalog_prefix = catalog_prefix
 
         self.bronze = self.table("bronze", "bars", schemas.BRONZE, grain)
-        self.silver = self.table("silver", "bars", schemas.SILVER, grain)
-        self.gold = self.table("gold", "bars", schemas.GOLD, grain)
-        self.signals = self.table("gold", "signals", schemas.SIGNALS, grain)
+        self.grain = grain or self.bronze.stored_grain()
+        self.silver = self.table("silver", "bars", schemas.SILVER, self.grain)
+        self.gold = self.table("gold", "bars", schemas.GOLD, self.grain)
+        self.signals = self.table("gold", "signals", schemas.SIGNALS, self.grain)
         self.quarantine = self.log("bronze", "quarantine", schemas.BRONZE)
         self.price_facts = self._facts("price_facts", schemas.PRICE_FACTS)
         self.indicator_facts = self._facts("indicator_facts", schemas.INDICATOR_FACTS)

@@ -69,6 +69,10 @@ class Table:
         newest_first = reversed(self._versions())
         return next((number for number in newest_first if (self._folder_of(number) / _PUBLISHED).exists()), 0)
 
+    def stored_grain(self) -> str | None:
+        """The grain of the live version; None if there is none or it is not partitioned."""
+        return self._live().grain if self.exists() else None
+
     def has_staging(self) -> bool:
         """Whether an unpublished candidate lies in the table's folder."""
         return max(self._versions(), default=0) > self.version()
@@ -86,7 +90,7 @@ class Table:
         """The live rows, or none if nothing was ever published."""
         return self.read() if self.exists() else no_rows(self.folder.spark, self.schema)
 
-    def read_between(self, first: Column, last: Column) -> DataFrame:
+    def read_between(self, first: Column | None = None, last: Column | None = None) -> DataFrame:
         """The live rows from one date through another, from a scan that skips all other partitions."""
         return self._live().read_between(first, last) if self.exists() else self.read_or_empty()
 
@@ -95,17 +99,16 @@ class Table:
         return self._live().read_dates_of(batch) if self.exists() else self.read_or_empty()
 
     @contextmanager
-    def staging(self, rows: DataFrame) -> Iterator[Candidate]:
+    def staging(self, rows: DataFrame, arranged: bool = False) -> Iterator[Candidate]:
         """Stage ``rows`` and publish them when the block ends; if it raises, remove them instead.
 
         A process that is stopped inside the block leaves an unmarked folder, which readers ignore
         and the next attempt writes anew.
         """
-        live = self.version()
-        folder = OwnFolder(self.folder, _version_name(live + 1))
-        staged = Dataset(folder, self.schema, self.grain or (self._live().grain if live else None))
+        folder = OwnFolder(self.folder, _version_name(self.version() + 1))
+        staged = Dataset(folder, self.schema, self.grain or self.stored_grain())
         try:
-            row_count = staged.write(rows, "overwrite")
+            row_count = staged.write(rows, "overwrite", arranged=arranged)
             yield Candidate(staged.read(), row_count)
         except Exception:
             folder.remove()
@@ -118,9 +121,12 @@ class Table:
         if len(self._own_versions) > OWN_VERSIONS_KEPT:
             self._own_versions.pop(0).remove()
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole contents of the table, and return how many they are."""
-        with self.staging(rows) as candidate:
+    def replace(self, rows: DataFrame, arranged: bool = False) -> int:
+        """Make ``rows`` the whole contents of the table, and return how many they are.
+
+        Rows that are ``arranged`` come straight from a table that is partitioned by date, which saves a shuffle.
+        """
+        with self.staging(rows, arranged) as candidate:
             return candidate.row_count
 
     def append(self, rows: DataFrame) -> int:

@@ -1,31 +1,17 @@
-"""Sinks for a stream of raw bars. Their results do not depend on the order or batching of the rows."""
+"""Sinks that keep the layers current from a stream of raw bars, whatever the order and batching of its rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick import schemas
-from candlewick.functions.rules import STRONG_BUY, STRONG_SELL
 from candlewick.operators.cleaning import PRECEDENCE, newest_per_key, to_silver, valid_rows
-from candlewick.operators.series import last_rows
-from candlewick.operators.signals import with_rule_labels, with_verdict
-from candlewick.plans.incremental import recomputed
-from candlewick.plans.reporting import Event, Reporter, log_event
-from candlewick.schemas import DATE, DOUBLE, KEY, LONG, TEXT
+from candlewick.plans.incremental import upsert_gold
+from candlewick.plans.reporting import Reporter, log_event
+from candlewick.schemas import LONG
 from candlewick.sources.folders import materialized
 from candlewick.sources.lake import Lake
 
-_CURRENT = schemas.declare(
-    symbol=TEXT, date=DATE, bar_count=LONG, close=DOUBLE, **dict.fromkeys(schemas.INDICATORS, DOUBLE)
-)
-_ALERT = schemas.declare(
-    close=DOUBLE, **dict.fromkeys(schemas.RULES, TEXT), composite_signal=TEXT, signal_strength=DOUBLE
-)
-_ALERT_EVENT = schemas.declare(symbol=TEXT, date=DATE, action=TEXT, alert=_ALERT)
-
 
 class SilverSink:
     """Upserts the newest valid row of each key into Silver, and counts the valid rows seen for it.
@@ -45,69 +31,25 @@ class SilverSink:
     @staticmethod
     def _merged(stored: DataFrame, arrivals: DataFrame, batch_id: int) -> DataFrame:
         both = stored.unionByName(arrivals, allowMissingColumns=True).withColumn("_stored", F.isnull("new_loads"))
-        uncounted = f"max(new_loads) IS NOT NULL AND NOT max(last_batch) <=> {batch_id}"
+        counted = F.coalesce(F.max("load_count"), F.lit(0))
+        replayed = F.max("last_batch") == batch_id
         return newest_per_key(
             both,
             precedence=(*PRECEDENCE, "_stored", "transformed_at"),
-            load_count=F.expr(f"if({uncounted}, coalesce(max(load_count), 0) + max(new_loads), max(load_count))"),
-            last_batch=F.expr(f"if({uncounted}, {batch_id}, max(last_batch))"),
+            load_count=F.when(replayed, counted).otherwise(counted + F.max("new_loads")),
+            last_batch=F.lit(batch_id),
         )
 
 
 class GoldSink:
-    """Refreshes the stretch of Gold that each batch affects, and hands it on to ``followers``.
-
-    A bar that arrives in order costs one row of Gold. A late one costs the rows from its date on.
-    """
-
-    def __init__(self, lake: Lake, followers: Sequence[Callable[[DataFrame, int], None]]):
-        self.gold = lake.gold
-        self.followers = followers
-
-    def __call__(self, bars: DataFrame, batch_id: int) -> None:
-        with recomputed(self.gold, to_silver(bars)) as stretches:
-            self.gold.upsert(stretches.where("refreshed"))
-            for follow in self.followers:
-                follow(stretches, batch_id)
-
-
-class CurrentIndicators:
-    """Follows ``GoldSink`` with a table of each symbol's latest indicators."""
+    """Upserts the stretch of Gold that each batch affects, and with it any published Signals and facts.
 
-    def __init__(self, lake: Lake):
-        self.gold = lake.gold
-        self.table = lake.table("gold", "current_indicators", _CURRENT)
-
-    def __call__(self, stretches: DataFrame, batch_id: int) -> None:
-        lengths = self.gold.read().groupBy("symbol").agg(F.count("*").alias("bar_count"))
-        self.table.upsert(lengths.join(last_rows(stretches), "symbol", "right"), ["symbol"])
-
-
-class Alerts:
-    """Follows ``GoldSink`` with a log of when a strong signal is raised, changed or withdrawn.
-
-    A batch's events are found against those of earlier batches only and filed under its own number,
-    so a replay files the same events in the same place.
+    A late bar rewrites the partitions from its date on, so this suits hourly or daily batches.
     """
 
     def __init__(self, lake: Lake, report: Reporter = log_event):
-        self.events = lake.log("gold", "alert_events", _ALERT_EVENT)
+        self.lake = lake
         self.report = report
 
-    def __call__(self, stretches: DataFrame, batch_id: int) -> None:
-        signals = with_verdict(with_rule_labels(stretches)).where("refreshed")
-        strong = F.col("composite_signal").isin(STRONG_BUY, STRONG_SELL)
-        due = signals.select(*KEY, F.when(strong, F.struct(*_ALERT.names)).alias("alert"))
-        before = self._standing(self.events.read().where(F.col("entry") < batch_id)).withColumnRenamed("alert", "stood")
-        action = "CASE WHEN alert IS NULL THEN 'withdrawn' WHEN stood IS NULL THEN 'raised' ELSE 'changed' END"
-        events = before.join(due, KEY, "right").where("NOT alert <=> stood").withColumn("action", F.expr(action))
-        filed = self.events.file(batch_id, events)
-        self.report(Event("streamed", self.events.name, {"batch": batch_id, "events": filed}))
-
-    def standing(self) -> DataFrame:
-        """The alerts that have been raised and not withdrawn."""
-        return self._standing(self.events.read()).select(*KEY, "alert.*")
-
-    @staticmethod
-    def _standing(events: DataFrame) -> DataFrame:
-        return events.groupBy(*KEY).agg(F.max_by("alert", "entry").alias("alert")).where("alert IS NOT NULL")
+    def __call__(self, bars: DataFrame, batch_id: int) -> None:
+        upsert_gold(self.lake, to_silver(bars), report=self.report)

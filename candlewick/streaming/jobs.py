@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick import schemas
+from candlewick.operators.cleaning import valid_rows
 from candlewick.operators.feed_reports import hourly_health
 from candlewick.plans.reporting import Reporter, log_event
 from candlewick.sources.lake import Lake
 from candlewick.sources.responses import daily_calls
-from candlewick.streaming.bars import Alerts, CurrentIndicators, GoldSink, SilverSink
+from candlewick.streaming.bars import GoldSink, SilverSink
 from candlewick.streaming.feed import BronzeSink, HealthSink
 from candlewick.streaming.landing import Landing
+from candlewick.streaming.signals import CLOSE_HISTORY, Alerts, CurrentIndicators, Follower, SeriesSink
 
 # Calls are counted before the shuffle and the state is one row per hour, so this is enough at any size.
 HEALTH_STATE_PARTITIONS = 4
@@ -39,12 +41,16 @@ def upsert_silver(lake: Lake, landing: Landing) -> StreamingQuery:
     return _start(lake, landing, "silver", landing.read(lake.spark, schemas.BRONZE), SilverSink(lake))
 
 
-def refresh_gold(
-    lake: Lake, landing: Landing, indicators: bool = True, alerts: bool = True, report: Reporter = log_event
-) -> StreamingQuery:
-    """Keep Gold current from raw bars as they land, and with it the current indicators and the alerts."""
-    followers = [CurrentIndicators(lake)] * indicators + [Alerts(lake, report)] * alerts
-    return _start(lake, landing, "gold", landing.read(lake.spark, schemas.BRONZE), GoldSink(lake, followers))
+def refresh_gold(lake: Lake, landing: Landing, report: Reporter = log_event) -> StreamingQuery:
+    """Keep Gold current from raw bars as they land."""
+    return _start(lake, landing, "gold", landing.read(lake.spark, schemas.BRONZE), GoldSink(lake, report))
+
+
+def watch_signals(lake: Lake, landing: Landing, followers: Sequence[Follower] | None = None) -> StreamingQuery:
+    """Keep the current indicators and the alerts, or other ``followers``, up to date as raw bars land."""
+    valid_bars = valid_rows(landing.read(lake.spark, schemas.BRONZE)).select(*CLOSE_HISTORY.names)
+    sink = SeriesSink(lake, followers or [CurrentIndicators(lake), Alerts(lake)])
+    return _start(lake, landing, "signals", valid_bars, sink)
 
 
 def _start(

@@ -64,6 +64,18 @@ def test_portfolio_matches_a_day_by_day_walk(tiny_batches, slots):
     assert_same_rows(portfolio.equity_curve(table(tiny_batches, SIGNALS, rows), rules), portfolio_by_hand(rows, rules))
 
 
+def test_positions_compete_for_one_slot_and_reinvest_its_cash(spark):
+    votes = {"A": [(10, 2), (11, 0), (12, -1), (12, 0)], "B": [(5, 1), (5, 1), (4, 1), (0.4, -3)]}
+    rows = [
+        (symbol, day(at), close, CALLS[net], net / 4, None)
+        for symbol, bars in votes.items()
+        for at, (close, net) in enumerate(bars)
+    ]
+    rules = portfolio.PortfolioRules(capital=100.0, slots=1, fee=0, stale_days=7)
+    expected = [("A", day(0), 10, day(2), 12, 100, 10, 120), ("B", day(2), 4, day(9), 4, 120, 30, 120)]
+    assert_same_rows(portfolio.positions(table(spark, SIGNALS, rows), rules), expected)
+
+
 def test_trailing_stop_ignores_signals_while_holding_and_on_the_exit_bar(tiny_batches):
     bars = [(50, 0), (100, 1), (120, 1), (108, -1), (107, 1), (90, 0), (80, 3), (85, 0)]
     rows = [("A", day(at), close, CALLS[net], net / 4, None) for at, (close, net) in enumerate(bars)]

@@ -6,13 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlewick import schemas
-from candlewick.operators.cleaning import to_silver
+from candlewick.operators.cleaning import to_silver, valid_rows
 from candlewick.operators.indicators import to_gold
 from candlewick.operators.series import last_rows
 from candlewick.streaming import jobs
-from candlewick.streaming.bars import Alerts, CurrentIndicators, GoldSink, SilverSink
+from candlewick.streaming.bars import SilverSink
 from candlewick.streaming.feed import BronzeSink, HealthSink
 from candlewick.streaming.landing import Landing, replay
+from candlewick.streaming.signals import Alerts, CurrentIndicators, SeriesSink
 from tests.building import bar, bronze, daily_response, day, hour, random_walk, table
 from tests.comparing import assert_same_rows
 
@@ -76,13 +77,15 @@ def test_silver_ignores_arrival_order_and_replays(spark, monthly_lake):
     assert {(row.symbol, str(row.date)): row.load_count for row in sink.silver.read().collect()} == loads
 
 
-def test_indicators_ignore_arrival_order(spark, monthly_lake, landing):
+def test_gold_and_current_indicators_ignore_arrival_order(spark, monthly_lake, landing):
     rows = shuffled_history()
     for part in range(3):
         land(landing, bronze(spark, rows[part::3]))
-    jobs.refresh_gold(monthly_lake, landing, alerts=False).awaitTermination()
-    latest = last_rows(to_gold(to_silver(bronze(spark, rows))))
-    expected = latest.selectExpr(*schemas.KEY, "130", "close", *schemas.INDICATORS)
+    for job in (jobs.refresh_gold, jobs.watch_signals):
+        job(monthly_lake, landing).awaitTermination()
+    rebuilt = to_gold(to_silver(bronze(spark, rows))).drop("transformed_at")
+    assert_same_rows(monthly_lake.gold.read().drop("transformed_at"), rebuilt)
+    expected = last_rows(rebuilt).selectExpr(*schemas.KEY, "130", "close", *schemas.INDICATORS)
     assert_same_rows(CurrentIndicators(monthly_lake).table.read(), expected)
 
 
@@ -96,14 +99,15 @@ def test_alert_is_raised_once_then_changed_then_withdrawn(spark, monthly_lake):
         [bar("A", last - 2, closes[-3] * 3, loaded=2)],
     ]
     alerts = Alerts(monthly_lake)
-    sink = GoldSink(monthly_lake, [alerts])
+    sink = SeriesSink(monthly_lake, [alerts], batches_per_compaction=3)
     for batch_id in (0, 0, 1):
-        sink(bronze(spark, batches[batch_id]), batch_id)
+        sink(valid_rows(bronze(spark, batches[batch_id])), batch_id)
     assert_same_rows(alerts.standing().select("date", "close"), [(day(last), closes[-1] + 0.001)])
     for batch_id in (2, 2):
-        sink(bronze(spark, batches[batch_id]), batch_id)
+        sink(valid_rows(bronze(spark, batches[batch_id])), batch_id)
     assert alerts.standing().isEmpty()
     assert_same_rows(alerts.events.read().select("entry", "action"), [(0, "raised"), (1, "changed"), (2, "withdrawn")])
+    assert sink.history.read().count() == len(closes)
 
 
 def test_replay_lands_every_row_once_in_order(spark, landing):

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from candlewick.operators import audits
+from candlewick.operators.cleaning import to_silver
 from candlewick.plans.loading import set_up
 from candlewick.plans.publishing import AuditFailed, publish_audited
 from candlewick.sources import folders
@@ -79,13 +80,15 @@ def test_upsert_rewrites_only_the_touched_partitions(spark, monthly_lake):
     assert {Path(file).parent.name for file in untouched} == {"period=2025-01", "period=undated"}
 
 
-def test_a_table_keeps_its_grain_when_later_jobs_do_not_name_it(spark, monthly_lake):
+def test_a_lake_keeps_its_grain_when_later_jobs_do_not_name_it(spark, monthly_lake):
     monthly_lake.bronze.replace(bars(spark, 1.0))
-    table = Lake(spark, monthly_lake.root.path).bronze
-    table.append(bronze(spark, [bar("A", 40, 2.0)]))
-    table.replace(table.read())
-    assert stored_closes(table) == [1.0, 2.0]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"period=2025-01", "period=2025-02"}
+    later = Lake(spark, monthly_lake.root.path)
+    later.bronze.append(bronze(spark, [bar("A", 40, 2.0)]))
+    later.bronze.replace(later.bronze.read())
+    later.silver.replace(to_silver(later.bronze.read()))
+    for table in (later.bronze, later.silver):
+        assert stored_closes(table) == [1.0, 2.0]
+        assert {Path(file).parent.name for file in table.read().inputFiles()} == {"period=2025-01", "period=2025-02"}
 
 
 def test_a_batch_is_matched_only_against_its_own_partitions(spark, monthly_lake):
