@@ -12,14 +12,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import schemas
+from candlewick.events import logger
 from candlewick.functions.dates import DEFAULT_PRESET, PRESETS
 from candlewick.operators import audits, coverage
-from candlewick.plans import incremental, loading, rebuilding, serving, workflows
+from candlewick.plans import incremental, loading, rebuilding, reports, serving, workflows
 from candlewick.plans.publishing import AuditFailed
-from candlewick.plans.reporting import logger
 from candlewick.queries.catalog import all_queries
 from candlewick.session import build_session
 from candlewick.sources.datasets import GRAINS
+from candlewick.sources.exports import REVIEW_COLUMNS, write_ordered
 from candlewick.sources.inputs import read_delivery
 from candlewick.sources.lake import Lake
 from candlewick.sources.tables import TableAbsent
@@ -60,6 +61,8 @@ OPTIONS = {
     "--preset": {"choices": PRESETS, "default": DEFAULT_PRESET, "help": "date range to show"},
     "--as-of": {"type": date.fromisoformat, "help": "last day of the range; by default today"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "report": {"choices": sorted(reports.REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "folder": {"help": "new folder to write to"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--out": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
 }
@@ -192,6 +195,12 @@ def export(spark: SparkSession, args: Namespace) -> None:
     serving.export_gold(_lake(spark, args))
 
 
+@command("folder", *LAKE)
+def export_ordered(spark: SparkSession, args: Namespace) -> None:
+    """Write Gold's main columns as files in one overall order of symbol and date."""
+    write_ordered(_lake(spark, args).gold.read().select(*REVIEW_COLUMNS), args.folder)
+
+
 @command(*LAKE, "--url", "--jdbc-options")
 def warehouse(spark: SparkSession, args: Namespace) -> None:
     """Copy the serving facts to a SQL warehouse."""
@@ -214,6 +223,12 @@ def show(spark: SparkSession, args: Namespace) -> None:
         _deliver(panel, args.out and f"{args.out}/{name}")
 
 
+@command("report", *LAKE, "--as-of", "--out")
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Run a report or backtest on the stored tables."""
+    _deliver(reports.run_report(_lake(spark, args), args.report, args.as_of), args.out)
+
+
 @command(*LAKE)
 def status(spark: SparkSession, args: Namespace) -> None:
     """List each table's live and superseded versions, and tell whether the facts are current."""

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.dates import date_in_zone
 
+MEASURES = ("close", "rsi_14", "macd_histogram")
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
-def monthly_quantiles(rows: DataFrame, measures: Sequence[str], rank_error: float = 0.001) -> DataFrame:
+def monthly_quantiles(rows: DataFrame, measures: Sequence[str] = MEASURES, rank_error: float = 0.001) -> DataFrame:
     """Per month and measure, the count of values and their ``QUANTILES`` to within ``rank_error``."""
     months = rows.select(F.trunc("date", "month").alias("month_start"), *measures)
     values = months.unpivot("month_start", list(measures), "measure", "value").where("value IS NOT NULL")

@@ -1 +1 @@
-"""Jobs that change the lake. Each reads what the one before it stored and is safe to run again."""
+"""Jobs on the lake. Each reads what the one before it stored and is safe to run again."""

@@ -8,9 +8,9 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.events import Event, Reporter, log_event
 from candlewick.functions.dates import as_utc, stamp
 from candlewick.operators import audits, cleaning
-from candlewick.plans.reporting import Event, Reporter, log_event
 from candlewick.sources.folders import materialize, materialized
 from candlewick.sources.lake import Lake
 from candlewick.sources.responses import BAR, daily_bars, daily_calls, range_bars

@@ -31,7 +31,10 @@ def empty_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price and indicator series that each request charts."""
+    """The price and indicator series that each request charts.
+
+    Indicators rest on all history, so a chart's first days are not distorted by a warm-up.
+    """
     return views.charts(lookback(spark, data_dir), inputs.silver(spark, data_dir), inputs.gold_closes(spark, data_dir))
 
 
@@ -41,12 +44,18 @@ def signal_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_day_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The signals of all symbols on the latest date."""
+    """The signals of all symbols on the latest date.
+
+    Symbols without a bar on that date are absent; ``latest_signal`` has each symbol's own last one.
+    """
     return headlines.signals_on_latest_date(inputs.signals(spark, data_dir))
 
 
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's last close in the default range, its change and the main indicators."""
+    """Every symbol's last close in the default range, its change and the main indicators.
+
+    The change is measured within the range, so it is 0 for a symbol with a single bar there.
+    """
     return headlines.headline_metrics(headlines.in_lookback(inputs.gold_closes(spark, data_dir), as_of=TODAY))
 
 
@@ -76,7 +85,10 @@ def lookback_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many symbols rose, fell and showed each composite signal on each day."""
+    """How many symbols rose, fell and showed each composite signal on each day.
+
+    It tells whether a move was carried by the whole market or by a few symbols.
+    """
     return market.daily_breadth(inputs.signals(spark, data_dir))
 
 

@@ -18,7 +18,10 @@ from candlewick.sources.lake import Lake
 
 
 def layer_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a named lake from the raw history, twice, and look each layer up in the catalog."""
+    """Set up a named lake from the raw history, twice, and look each layer up in the catalog.
+
+    The second setup shows that running it again on a lake in use changes nothing.
+    """
     lake = Lake(spark, scratch_folder(spark, "lake"), catalog_prefix=f"candlewick_{uuid.uuid4().hex[:12]}")
     for _ in range(2):
         loading.set_up(lake, inputs.bronze(spark, data_dir))
@@ -26,12 +29,18 @@ def layer_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw bar of every readable single-day response."""
+    """The raw bar of every readable single-day response.
+
+    Failed calls and broken bodies give no bar. Absent numbers become 0, and repeated calls each keep their bar.
+    """
     return responses.daily_bars(read_input(spark, data_dir, "daily_responses")).drop("fetched_at")
 
 
 def decode_range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw bars of all date-range responses."""
+    """The raw bars of all date-range responses.
+
+    Each is dated by the UTC day of its own time, and ``element_no`` tells where in the response it stood.
+    """
     return responses.range_bars(read_input(spark, data_dir, "range_responses")).drop("fetched_at")
 
 
@@ -42,7 +51,10 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skipped_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected symbols that gave no bar on each open day, and why."""
+    """The expected symbols that gave no bar on each open day, and why.
+
+    A day's load succeeds even if some symbols fail, so this is where those failures show.
+    """
     calls = responses.daily_calls(read_input(spark, data_dir, "daily_responses"))
     return feed_reports.symbols_without_bar(calls, inputs.watchlist(spark, data_dir))
 
@@ -54,13 +66,20 @@ def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The waiting bars, stamped if they are complete and otherwise with the field that they lack."""
+    """The waiting bars, stamped if they are complete and otherwise with the field that they lack.
+
+    Only symbol, date and source are required. Bronze keeps whatever else was delivered for cleaning to sort
+    out.
+    """
     waiting = read_delivery(spark, input_path(data_dir, "incoming_bars"), schemas.INCOMING_BARS)
     return cleaning.screen_batch(waiting, CLOCK)
 
 
 def insert_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after the waiting bars were loaded twice; the second load inserts nothing."""
+    """Bronze after the waiting bars were loaded twice; the second load inserts nothing.
+
+    The first load of a symbol and date wins, which is what makes loads safe to repeat.
+    """
     lake = inputs.lake_with_bronze(spark, data_dir)
     for _ in range(2):
         loading.insert_bars(lake, read_input(spark, data_dir, "incoming_bars"), CLOCK)
@@ -68,7 +87,10 @@ def insert_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load yesterday's responses into Bronze, and show all of that day's rows."""
+    """Load yesterday's responses into Bronze, and show all of that day's rows.
+
+    Bars that are stored already stay as they are, even if the service now reports them differently.
+    """
     lake = inputs.lake_with_bronze(spark, data_dir)
     landed = read_input(spark, data_dir, "daily_responses")
     loading.load_day(lake, landed, inputs.watchlist(spark, data_dir), clock=CLOCK)
@@ -81,13 +103,19 @@ def bars_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every landed run date into Bronze, and report on each."""
+    """Load every landed run date into Bronze, and report on each.
+
+    This makes up for missed runs in one pass over Bronze, however many days were missed.
+    """
     lake = inputs.lake_with_bronze(spark, data_dir)
     return loading.catch_up(lake, read_input(spark, data_dir, "daily_responses"), CLOCK)
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after it was rewritten with only the newest row per symbol and date."""
+    """Bronze after it was rewritten with only the newest row per symbol and date.
+
+    Nothing is validated, so a newer invalid row replaces an older valid one.
+    """
     lake = inputs.lake_with_bronze(spark, data_dir)
     loading.compact(lake)
     return lake.bronze.read()

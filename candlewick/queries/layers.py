@@ -21,8 +21,6 @@ from candlewick.sources import exports
 from candlewick.sources.folders import materialize, scratch_folder
 from candlewick.sources.inputs import read_input
 
-ORDERED_EXPORT_COLUMNS = [*schemas.KEY, "close", "sma_20", "ema_12", "rsi_14", "macd_line", "bb_upper", "bb_lower"]
-
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with its date typed, or null where the text is no real yyyy-MM-dd day."""
@@ -40,7 +38,11 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw history, audit it and publish it as Silver."""
+    """Clean the raw history, audit it and publish it as Silver.
+
+    Of the valid rows of a symbol and date the newest load wins, so an invalid reload cannot displace a good
+    bar.
+    """
     lake, history = inputs.empty_lake(spark), inputs.bronze(spark, data_dir)
     with suppress(AuditFailed):
         rebuilding.rebuild_silver(lake, inputs.watchlist(spark, data_dir), CLOCK, bronze=history)
@@ -48,7 +50,10 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the indicators to stored Silver, audit the result and publish it as Gold."""
+    """Add the indicators to stored Silver, audit the result and publish it as Gold.
+
+    All history is recomputed, so a late bar is reflected in every indicator after it.
+    """
     lake = inputs.empty_lake(spark)
     lake.silver.replace(inputs.silver(spark, data_dir))
     with suppress(AuditFailed):
@@ -65,14 +70,20 @@ def signals_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export stored Gold as price and indicator facts, and match the two up again."""
+    """Export stored Gold as price and indicator facts, and match the two up again.
+
+    The facts are stored under upper-case names, as SQL warehouses expect, with their types and nulls intact.
+    """
     lake = inputs.lake_with_gold(spark, data_dir)
     serving.export_gold(lake)
     return serving.served_gold(lake)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving facts after yesterday's load and the rebuild of Silver and Gold."""
+    """The serving facts after yesterday's load and the rebuild of Silver and Gold.
+
+    Each task reads the table that the one before it published, and a failed audit stops the rest.
+    """
     lake = inputs.lake_with_bronze(spark, data_dir)
     landed = read_input(spark, data_dir, "daily_responses")
     with suppress(AuditFailed):
@@ -81,7 +92,10 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving facts after a backfill from the date-range responses."""
+    """The serving facts after a backfill from the date-range responses.
+
+    Bronze is compacted and loaded first, so that the layers are rebuilt only once for all the new days.
+    """
     lake = inputs.lake_with_bronze(spark, data_dir)
     landed = read_input(spark, data_dir, "range_responses")
     with suppress(AuditFailed, EmptyBackfill):
@@ -90,7 +104,10 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as of the last build with the later rows merged in, and what the merge did to each bar."""
+    """Silver as of the last build with the later rows merged in, and what the merge did to each bar.
+
+    The values equal those of a full rebuild, but only the partitions with new or corrected bars are rewritten.
+    """
     lake = inputs.empty_lake(spark, grain="year")
     incremental.merge_silver(lake, inputs.bronze_at_last_build(spark, data_dir), inputs.LAST_BUILD)
     incremental.merge_silver(lake, inputs.bronze(spark, data_dir), CLOCK)
@@ -98,7 +115,10 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold as of the last build, brought up to date, with the rows that had to be recomputed marked."""
+    """Gold as of the last build, brought up to date, with the rows that had to be recomputed marked.
+
+    A symbol is recomputed from its earliest new bar on; its rows before that keep their stored values.
+    """
     lake = inputs.empty_lake(spark, grain="year")
     incremental.refresh_gold(lake, inputs.bronze_at_last_build(spark, data_dir), inputs.LAST_BUILD)
     incremental.refresh_gold(lake, inputs.bronze(spark, data_dir), CLOCK)
@@ -116,11 +136,17 @@ def serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived price facts, read from text back into their types."""
+    """Archived price facts, read from text back into their types.
+
+    Old exports spelled missing values as nan or None. Whatever is unreadable becomes null, never NaN or 0.
+    """
     return exports.typed_facts(read_input(spark, data_dir, "archived_prices"), schemas.PRICE_FACTS)
 
 
 def ordered_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold's main columns, written as files in one overall order of symbol and date."""
-    gold = materialize(inputs.gold_closes(spark, data_dir).select(*ORDERED_EXPORT_COLUMNS))
+    """Gold's main columns, written as files in one overall order of symbol and date.
+
+    Tools outside Spark can read the files by name and get each series whole and in order.
+    """
+    gold = materialize(inputs.gold_closes(spark, data_dir).select(*exports.REVIEW_COLUMNS))
     return exports.write_ordered(gold, f"{scratch_folder(spark, 'export')}/series")

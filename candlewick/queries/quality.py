@@ -33,13 +33,19 @@ def audit_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_incoming_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five checks on each batch that waits to be loaded."""
+    """Five checks on each batch that waits to be loaded.
+
+    A bad batch is cheaper to hold back here than to quarantine once it has blocked Silver.
+    """
     waiting = read_input(spark, data_dir, "incoming_bars")
     return audits.run_checks(waiting, audits.delivery_checks(), by=["batch_id"]).drop("message")
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that enter and leave each derived layer."""
+    """The rows that enter and leave each derived layer.
+
+    Only cleaning may drop rows, so a loss anywhere else is a fault.
+    """
     silver = inputs.closes(spark, data_dir)
     gold = to_gold(silver)
     layers = {"silver": silver, "gold": gold, "signals": to_signals(gold)}
@@ -47,17 +53,26 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row that cleaning drops, with the reason."""
+    """Every raw row that cleaning drops, with the reason.
+
+    These rows and Silver's add up to Bronze's.
+    """
     return cleaning.dropped_rows(inputs.bronze(spark, data_dir))
 
 
 def stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected symbols that Silver lacks or that lag behind its latest date."""
+    """The expected symbols that Silver lacks or that lag behind its latest date.
+
+    The audit passes as long as a symbol has any bar at all, so a feed that has stopped shows only here.
+    """
     return coverage.lagging_symbols(inputs.closes(spark, data_dir), inputs.watchlist(spark, data_dir))
 
 
 def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of trading days missing inside each expected series, for the next backfill."""
+    """The stretches of trading days missing inside each expected series, for the next backfill.
+
+    Indicators count bars and not days, so they run across such a gap without any sign of it.
+    """
     holidays = read_input(spark, data_dir, "market_holidays")
     return coverage.trading_day_gaps(inputs.closes(spark, data_dir), inputs.watchlist(spark, data_dir), holidays)
 
@@ -74,12 +89,18 @@ def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inconsistent_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver bars whose unchecked columns are missing or contradict each other."""
+    """The Silver bars whose unchecked columns are missing or contradict each other.
+
+    Cleaning and the audit look only at the close, but charts draw the open, high, low and volume too.
+    """
     return quality.bar_faults(inputs.silver(spark, data_dir))
 
 
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The successive closes of each corrected bar."""
+    """The successive closes of each corrected bar.
+
+    Each version has the period in which it held, which tells what a report of that time was based on.
+    """
     return revisions.close_versions(inputs.bronze(spark, data_dir))
 
 
@@ -95,13 +116,20 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The past signals that bars loaded since the last build have added or changed."""
+    """The past signals that bars loaded since the last build have added or changed.
+
+    Indicators depend on earlier bars, so a correction can change the signals of days that were right
+    themselves.
+    """
     return revisions.restated_signals(inputs.bronze(spark, data_dir), inputs.LAST_BUILD)
 
 
 def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly spread of closes, RSI and the MACD histogram across all symbols."""
-    return profiles.monthly_quantiles(inputs.gold_closes(spark, data_dir), ["close", "rsi_14", "macd_histogram"])
+    """The monthly spread of closes, RSI and the MACD histogram across all symbols.
+
+    It shows where audit bounds and signal thresholds lie in relation to the data.
+    """
+    return profiles.monthly_quantiles(inputs.gold_closes(spark, data_dir))
 
 
 def approx_bronze_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

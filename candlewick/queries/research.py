@@ -31,7 +31,10 @@ from candlewick.sources.responses import range_bars
 
 
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What prices did 1, 5 and 20 bars after each rule label and composite signal."""
+    """What prices did 1, 5 and 20 bars after each rule label and composite signal.
+
+    Comparing a label with neutral shows whether its rule has any predictive value.
+    """
     return market.forward_returns(inputs.signals(spark, data_dir))
 
 
@@ -46,7 +49,10 @@ def trailing_stop_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily worth of one twenty-slot portfolio that follows the signals of all symbols."""
+    """The daily worth of one twenty-slot portfolio that follows the signals of all symbols.
+
+    Unlike the backtests of single symbols, it must pass over good signals when its cash is tied up.
+    """
     return portfolio.equity_curve(materialize(inputs.signals(spark, data_dir).select(*portfolio.SIGNAL_COLUMNS)))
 
 
@@ -61,7 +67,10 @@ def sma_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sma_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's best period pair so far, measured on the following year against the default."""
+    """Each symbol's best period pair so far, measured on the following year against the default.
+
+    Choosing only from earlier years shows how much of the sweep's best return was hindsight.
+    """
     return sweeps.walk_forward(inputs.closes(spark, data_dir))
 
 
@@ -77,17 +86,26 @@ def detected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All bars rescaled for the share splits found in them, with the indicators of the rescaled closes."""
+    """All bars rescaled for the share splits found in them, with the indicators of the rescaled closes.
+
+    Without this, the indicators take a split for a crash and the rules answer with false signals.
+    """
     return to_gold(splits.adjusted_for_splits(_bars_with_splits(spark, data_dir)))
 
 
 def correlated_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of symbols whose returns correlated by 0.8 or more over the last three months."""
+    """The pairs of symbols whose returns correlated by 0.8 or more over the last three months.
+
+    The signals of such a pair are one bet and not two.
+    """
     return correlation.correlated_pairs(inputs.closes(spark, data_dir), TODAY - timedelta(LOOKBACK_DAYS["3M"]), TODAY)
 
 
 def price_jump_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price jumps that are implausible for their symbol."""
+    """The price jumps that are implausible for their symbol.
+
+    A close that is off by a factor of ten passes the range audit, but stands out among its symbol's returns.
+    """
     return jumps.outlying_returns(inputs.closes(spark, data_dir))
 
 
@@ -97,12 +115,18 @@ def ema_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_vote_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weight that history suggests for each rule's vote."""
+    """The weight that history suggests for each rule's vote.
+
+    The composite counts the four votes equally; these weights tell how far that is justified.
+    """
     return votes.fit_vote_weights(inputs.signals(spark, data_dir))
 
 
 def next_bar_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each bar's next close is higher, from a model trained on the years before this one."""
+    """The chance that each bar's next close is higher, from a model trained on the years before this one.
+
+    This year's bars are held out, and the log loss on both parts is reported next to that of an RSI-only model.
+    """
     return direction.forecast_direction(inputs.gold_closes(spark, data_dir), TODAY.replace(month=1, day=1))
 
 
@@ -112,7 +136,10 @@ def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How abnormal each waiting bar is, by what the history says about normal ones."""
+    """How abnormal each waiting bar is, by what the history says about normal ones.
+
+    A stored bar is never corrected by a later load, so the time to catch a bad one is before it is loaded.
+    """
     return anomalies.score_incoming(inputs.gold(spark, data_dir), read_input(spark, data_dir, "incoming_bars"))
 
 

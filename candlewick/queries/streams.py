@@ -22,28 +22,40 @@ from candlewick.streaming.signals import Alerts, CurrentIndicators
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that streaming the single-day responses adds to Bronze."""
+    """The rows that streaming the single-day responses adds to Bronze.
+
+    Unlike a batch load, the stream adds one row per new symbol and date: that of its earliest fetch.
+    """
     lake = inputs.lake_with_bronze(spark, data_dir)
     _replay_into(lake, jobs.ingest_responses, read_input(spark, data_dir, "daily_responses"), "fetched_at")
     return BronzeSink(lake).added()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly outcome counts after streaming the single-day responses."""
+    """The hourly outcome counts after streaming the single-day responses.
+
+    They show an outage of the service, or a change in its format, while it is happening.
+    """
     lake = inputs.empty_lake(spark)
     _replay_into(lake, jobs.watch_feed, read_input(spark, data_dir, "daily_responses"), "fetched_at")
     return HealthSink(lake).hours.read_or_empty()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after streaming the raw history, with the number of valid rows seen for each bar."""
+    """Silver after streaming the raw history, with the number of valid rows seen for each bar.
+
+    The result equals a full rebuild, however the rows were ordered or batched.
+    """
     lake = inputs.empty_lake(spark, grain="year")
     _replay_into(lake, jobs.upsert_silver, inputs.bronze(spark, data_dir), "ingested_at")
     return SilverSink(lake).silver.read_or_empty().drop("transformed_at", "last_batch")
 
 
 def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's current indicators after streaming the raw history."""
+    """Every symbol's current indicators after streaming the raw history.
+
+    Late bars and corrections count in full, however old their date.
+    """
     lake = inputs.empty_lake(spark)
     current = CurrentIndicators(lake)
     _replay_into(lake, partial(jobs.watch_signals, followers=[current]), inputs.bronze(spark, data_dir), "ingested_at")
@@ -51,7 +63,10 @@ def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strong-signal alerts that still stand after streaming the raw history."""
+    """The strong-signal alerts that still stand after streaming the raw history.
+
+    An alert is withdrawn if a later correction means that the signal should never have fired.
+    """
     lake = inputs.empty_lake(spark)
     alerts = Alerts(lake)
     _replay_into(lake, partial(jobs.watch_signals, followers=[alerts]), inputs.bronze(spark, data_dir), "ingested_at")

@@ -12,9 +12,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.events import Event, Reporter, log_event
 from candlewick.functions.numbers import clamp
 from candlewick.operators.series import DAILY
-from candlewick.plans.reporting import Event, Reporter, log_event
 from candlewick.schemas import KEY
 from candlewick.sources.folders import materialize
 

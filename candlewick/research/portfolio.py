@@ -61,8 +61,8 @@ def equity_curve(signals: DataFrame, rules: PortfolioRules | None = None) -> Dat
 
     buys = held.selectExpr("entry_date AS date", "1 AS bought", "-stake AS cash", "shares * entry_close AS holdings")
     sales = held.selectExpr("exit_date AS date", "1 AS sold", "proceeds AS cash", "-shares * exit_close AS holdings")
-    moves = bars.selectExpr(*KEY, f"close - lag(close) {DAILY.over()} AS move").join(held, "symbol")
-    marks = moves.where("date > entry_date AND date <= exit_date").selectExpr("date", "shares * move AS holdings")
+    moves = bars.select(*KEY, (F.col("close") - F.lag("close").over(DAILY.window)).alias("move"))
+    marks = moves.join(_shares_by_day(held), KEY).selectExpr("date", "shares * move AS holdings")
     days = signals.selectExpr("date", "true AS trading")
 
     ledger = buys.unionByName(sales, True).unionByName(marks, True).unionByName(days, True)
@@ -91,6 +91,12 @@ def positions(signals: DataFrame, rules: PortfolioRules | None = None) -> DataFr
     return _positions(_trusted_bars(signals, rules), rules)
 
 
+def _shares_by_day(held: DataFrame) -> DataFrame:
+    """One row per position and day after its purchase through its sale, so at most one per slot and day."""
+    days_held = F.sequence(F.lit(1), F.datediff("exit_date", "entry_date"))
+    return held.withColumn("day", F.explode(days_held)).selectExpr("symbol", "entry_date + day AS date", "shares")
+
+
 def _trusted_bars(signals: DataFrame, rules: PortfolioRules) -> DataFrame:
     step = F.coalesce(F.try_divide("close", F.lag("close").over(DAILY.window)), F.lit(1.0))
     plausible = step.between(1 / rules.max_jump, rules.max_jump) & (F.col("close") < float("inf"))

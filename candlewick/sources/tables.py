@@ -105,13 +105,16 @@ class Table:
         A process that is stopped inside the block leaves an unmarked folder, which readers ignore
         and the next attempt writes anew.
         """
+        holds_earlier_attempt = self.has_staging()
         folder = OwnFolder(self.folder, _version_name(self.version() + 1))
         staged = Dataset(folder, self.schema, self.grain or self.stored_grain())
         try:
             row_count = staged.write(rows, "overwrite", arranged=arranged)
+            holds_earlier_attempt = False
             yield Candidate(staged.read(), row_count)
         except Exception:
-            folder.remove()
+            if not holds_earlier_attempt:
+                folder.remove()
             raise
         if staged.grain:
             (folder / _GRAIN_MARKERS[staged.grain]).touch()

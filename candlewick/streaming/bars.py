@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.events import Reporter, log_event
 from candlewick.operators.cleaning import PRECEDENCE, newest_per_key, to_silver, valid_rows
 from candlewick.plans.incremental import upsert_gold
-from candlewick.plans.reporting import Reporter, log_event
 from candlewick.schemas import LONG
 from candlewick.sources.folders import materialized
 from candlewick.sources.lake import Lake

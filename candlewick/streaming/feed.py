@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick import schemas
-from candlewick.plans.reporting import Event, Reporter, log_event
+from candlewick.events import Event, Reporter, log_event
 from candlewick.schemas import KEY, LONG, TEXT, TIME
 from candlewick.sources.folders import materialized
 from candlewick.sources.lake import Lake

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick import schemas
+from candlewick.events import Reporter, log_event
 from candlewick.operators.cleaning import valid_rows
 from candlewick.operators.feed_reports import hourly_health
-from candlewick.plans.reporting import Reporter, log_event
 from candlewick.sources.lake import Lake
 from candlewick.sources.responses import daily_calls
 from candlewick.streaming.bars import GoldSink, SilverSink

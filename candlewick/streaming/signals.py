@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlewick import schemas
+from candlewick.events import Event, Reporter, log_event
 from candlewick.functions.rules import STRONG_BUY, STRONG_SELL
 from candlewick.operators.cleaning import CLOSE_PRECEDENCE, newest_per_key
 from candlewick.operators.indicators import to_gold
 from candlewick.operators.series import DAILY
 from candlewick.operators.signals import to_signals
-from candlewick.plans.reporting import Event, Reporter, log_event
 from candlewick.schemas import DATE, DOUBLE, KEY, LONG, TEXT
 from candlewick.sources.folders import materialized
 from candlewick.sources.lake import Lake

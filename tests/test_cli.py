@@ -35,6 +35,9 @@ def test_operating_a_lake_from_the_command_line(spark, tmp_path, capsys):
     assert [run("show", "A", "--as-of", str(day(5))), run("status")] == [0, 0]
     when = ("--since", str(day(0)), "--clock", str(day(8)))
     assert run("plan-backfill", *when, watchlist="watchlist", holidays="market_holidays") == 0
+    assert run("report", "latest_signal", "--as-of", str(day(9)), "--out", str(tmp_path / "report")) == 0
+    assert run("export-ordered", str(tmp_path / "series")) == 0
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("report", "series")] == [1, 5]
     printed = capsys.readouterr().out
     assert "+2.00 (+15.38%)" in printed
     assert "gold.signals: version 1, 5 rows" in printed and "false" not in printed

@@ -8,6 +8,7 @@ from candlewick.operators import audits
 from candlewick.operators.cleaning import to_silver
 from candlewick.plans.loading import set_up
 from candlewick.plans.publishing import AuditFailed, publish_audited
+from candlewick.queries.recovery import Stopped
 from candlewick.sources import folders
 from candlewick.sources.lake import Lake
 from candlewick.sources.tables import OWN_VERSIONS_KEPT, TableAbsent
@@ -62,6 +63,16 @@ def test_broken_audit_removes_staging(spark, lake):
     assert not lake.bronze.has_staging()
 
 
+def test_a_failed_write_does_not_remove_what_a_stopped_run_staged(spark, lake):
+    with pytest.raises(Stopped), lake.bronze.staging(bars(spark, 1.0)):
+        raise Stopped
+    with pytest.raises(ValueError, match="close"):
+        lake.bronze.replace(bars(spark, 2.0).drop("close"))
+    assert (lake.bronze.exists(), lake.bronze.has_staging()) == (False, True)
+    lake.bronze.replace(bars(spark, 2.0))
+    assert (stored_closes(lake.bronze), lake.bronze.has_staging()) == ([2.0], False)
+
+
 def test_a_run_expires_only_its_own_versions(spark, lake):
     lake.bronze.replace(bars(spark, 0.5))
     later_run = Lake(spark, lake.root.path)
