@@ -39,8 +39,8 @@ def screen_batch(batch: DataFrame, clock: datetime | None = None) -> DataFrame:
 
 
 def rows_of_day(bronze: DataFrame, day: date) -> DataFrame:
-    """The Bronze rows of one trading day, in symbol order."""
-    return bronze.where(F.col("date") == day.isoformat()).orderBy("symbol")
+    """The Bronze rows of one trading day, in symbol order. Many copies of one bar can span several tasks."""
+    return bronze.where(F.col("date") == day.isoformat()).orderBy("symbol", input_chunk())
 
 
 def with_parsed_dates(bronze: DataFrame) -> DataFrame:

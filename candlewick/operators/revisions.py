@@ -12,26 +12,30 @@ from candlewick.operators.cleaning import CLOSE_PRECEDENCE, newest_per_key, vali
 from candlewick.operators.indicators import to_gold
 from candlewick.operators.series import Series
 from candlewick.operators.signals import to_signals
+from candlewick.operators.skew import ROWS_PER_SLICE, with_ordered_slices
 from candlewick.schemas import KEY
 from candlewick.sources.folders import materialize
 
-_BLOCK = [*KEY, "load_hour"]
+_SLICE = [*KEY, "slice"]
 
 
-def close_versions(bronze: DataFrame) -> DataFrame:
+def close_versions(bronze: DataFrame, loads_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """The successive closes of each corrected bar, with the period in which each held.
 
-    A bar may have been reloaded any number of times, so its loads are never ordered in one window.
-    Each hour of loads is scanned on its own, and only one summary row per hour is chained across the bar.
+    A bar may have been reloaded any number of times, so beyond ``loads_per_slice`` its loads are not ordered
+    in one window. Each slice of them is scanned on its own, and only one summary row per slice is chained.
     """
-    turns = materialize(_turns_within_hours(_loads_of_corrected_bars(bronze)))
-    in_hour = Window.partitionBy(*_BLOCK).orderBy("ingested_at")
-    placed = turns.withColumns(
-        {"place": F.row_number().over(in_hour), "next_turn": F.lead("ingested_at").over(in_hour)}
+    loads = with_ordered_slices(_loads_of_corrected_bars(bronze), KEY, "ingested_at", loads_per_slice)
+    in_slice = Window.partitionBy(*_SLICE).orderBy("ingested_at")
+    # A turn is the first load of a slice, or a later one that changes the close.
+    turns = materialize(
+        loads.withColumn("previous", F.lag("close").over(in_slice))
+        .where("NOT close <=> previous")
+        .withColumns({"place": F.row_number().over(in_slice), "next_turn": F.lead("ingested_at").over(in_slice)})
     )
     return (
-        placed.join(_chained_hours(placed), _BLOCK)
-        .where("place > repeats AND versions > 1")
+        turns.join(_chained_slices(turns), _SLICE)
+        .where("place > repeats")
         .selectExpr(
             *KEY,
             "int(versions_before + place - repeats) AS version_no",
@@ -39,6 +43,7 @@ def close_versions(bronze: DataFrame) -> DataFrame:
             "ingested_at AS valid_from",
             "coalesce(next_turn, next_version) AS valid_to",
         )
+        .where("version_no > 1 OR valid_to IS NOT NULL")
     )
 
 
@@ -104,37 +109,27 @@ def _loads_of_corrected_bars(bronze: DataFrame) -> DataFrame:
     """One close per bar and load time, for the bars that ever had more than one close."""
     valid = valid_rows(bronze)
     keys = valid.groupBy(*KEY).agg(F.expr("min(close) != max(close) AS corrected"))
-    loads = newest_per_key(valid, [*KEY, "ingested_at"], CLOSE_PRECEDENCE[1:])
+    loads = newest_per_key(valid, [*KEY, "ingested_at"], CLOSE_PRECEDENCE[1:]).select(*KEY, "ingested_at", "close")
     # Once stored, the few corrected keys have a known size, from which Spark decides whether to broadcast.
-    return loads.join(materialize(keys.where("corrected")), KEY, "left_semi")
+    return materialize(loads.join(materialize(keys.where("corrected")), KEY, "left_semi"))
 
 
-def _turns_within_hours(loads: DataFrame) -> DataFrame:
-    """The first load of each hour, and every later one of that hour that changes the close."""
-    blocks = loads.selectExpr(*KEY, "unix_seconds(ingested_at) DIV 3600 AS load_hour", "ingested_at", "close")
-    previous = F.lag("close").over(Window.partitionBy(*_BLOCK).orderBy("ingested_at"))
-    # Without its own partitioning, the window would inherit the join's, which has each bar in one task.
-    return blocks.repartition(*_BLOCK).withColumn("previous", previous).where("NOT close <=> previous").drop("previous")
-
-
-def _chained_hours(turns: DataFrame) -> DataFrame:
-    """Per hour of loads: whether its first one only ``repeats`` the close before it, and the versions around it."""
-    hours = turns.groupBy(*_BLOCK).agg(
+def _chained_slices(turns: DataFrame) -> DataFrame:
+    """Per slice: whether its first turn only ``repeats`` the close before it, and the versions around it."""
+    slices = turns.groupBy(*_SLICE).agg(
         F.count("*").alias("turns"),
         F.min("ingested_at").alias("first_turn"),
         F.min("next_turn").alias("second_turn"),
         F.min_by("close", "ingested_at").alias("first_close"),
         F.max_by("close", "ingested_at").alias("last_close"),
     )
-    in_order = Window.partitionBy(*KEY).orderBy("load_hour")
+    in_order = Window.partitionBy(*KEY).orderBy("slice")
     repeats = F.col("first_close").eqNullSafe(F.lag("last_close").over(in_order)).cast("int")
     started = F.expr("turns - repeats")
     first_version = F.expr("if(repeats = 1, second_turn, first_turn)")
-    backwards = Window.partitionBy(*KEY).orderBy(F.desc("load_hour")).rowsBetween(Window.unboundedPreceding, -1)
-    return hours.withColumn("repeats", repeats).select(
-        *_BLOCK,
+    return slices.withColumn("repeats", repeats).select(
+        *_SLICE,
         "repeats",
         (F.sum(started).over(in_order) - started).alias("versions_before"),
-        F.sum(started).over(Window.partitionBy(*KEY)).alias("versions"),
-        F.min(first_version).over(backwards).alias("next_version"),
+        F.min(first_version).over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias("next_version"),
     )

@@ -7,9 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At most this many keys are split, which bounds the broadcast. Any other key has under 0.1% of the rows.
+from candlewick.operators.series import quoted
+
+# At most this many keys are split, which bounds the broadcasts. Any other key has under 0.1% of the rows.
 MAX_HOT_KEYS = 1_000
-MAX_SLICES = 4_096
+# A key counts as hot beyond this many rows.
+ROWS_PER_SLICE = 100_000
+# A hot key is dealt into at most this many slices, or cut in order into exactly this many.
+MAX_SLICES, ORDERED_SLICES = 4_096, 1_024
 CHUNK_ROWS = 10_000
 
 
@@ -22,7 +27,7 @@ def input_chunk() -> Column:
 
 
 def salted_left_join(
-    many: DataFrame, lookup: DataFrame, key: Sequence[str], spread: Column, rows_per_slice: int = 100_000
+    many: DataFrame, lookup: DataFrame, key: Sequence[str], spread: Column, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
     """``many.join(lookup, key, "left")``, with each busy key of ``many`` split among tasks.
 
@@ -30,21 +35,46 @@ def salted_left_join(
     slice. Other keys join as usual. Adaptive execution alone would miss this skew whenever the join's
     input is small and the work comes from what follows it.
     """
-    key_hash = F.xxhash64(*key)
-    hot_keys = (
-        many.groupBy(key_hash.alias("_key_hash"))
-        .count()
-        .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_key_hash", f"int(least(ceil(count / {rows_per_slice}), {MAX_SLICES})) AS _slices")
-    )
+    hot_keys = _hot_keys(many, key, rows_per_slice)
+    slices = F.expr(f"int(least(ceil(coalesce(_rows, 1) / {rows_per_slice}), {MAX_SLICES}))")
 
-    def with_slices(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+    def with_key_size(rows: DataFrame) -> DataFrame:
+        return _with_key_hash(rows, key).join(F.broadcast(hot_keys), "_key_hash", "left")
 
-    slices = F.expr("coalesce(_slices, 1)")
-    dealt = with_slices(many.withColumn("_spread", F.hash(spread)))
+    dealt = with_key_size(many.withColumn("_spread", F.hash(spread)))
     dealt = dealt.select(*many.columns, F.pmod("_spread", slices).alias("_slice"))
-    copied = with_slices(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice"))
+    copied = with_key_size(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice"))
     return dealt.join(copied.hint("merge"), [*key, "_slice"], "left").drop("_slice")
+
+
+def with_ordered_slices(
+    rows: DataFrame, key: Sequence[str], order: str, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """Add ``slice``, which cuts each busy key at the quantiles of ``order`` and is 0 for all other keys.
+
+    Within a key the slice never falls as ``order`` rises, so windows can run per slice and be chained afterwards.
+    """
+    hashed = _with_key_hash(rows, key)
+    shares = F.expr(f"array({', '.join(str(number / ORDERED_SLICES) for number in range(1, ORDERED_SLICES))})")
+    cuts = (
+        hashed.join(F.broadcast(_hot_keys(rows, key, rows_per_slice)), "_key_hash", "left_semi")
+        .groupBy("_key_hash")
+        .agg(F.percentile_approx(order, shares).alias("_cuts"))
+    )
+    sliced = hashed.join(F.broadcast(cuts), "_key_hash", "left").withColumn("slice", F.lit(0))
+    # A binary search for the number of cuts that lie below the row.
+    step = ORDERED_SLICES
+    while step := step // 2:
+        beyond = f"get(_cuts, slice + {step - 1}) < {quoted(order)}"
+        sliced = sliced.withColumn("slice", F.expr(f"slice + if({beyond}, {step}, 0)"))
+    return sliced.select(*rows.columns, "slice")
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
+    """The hashes of the busiest keys, with their numbers of ``_rows``."""
+    sizes = _with_key_hash(rows, key).groupBy("_key_hash").agg(F.count("*").alias("_rows"))
+    return sizes.where(F.col("_rows") > min_rows).orderBy(F.desc("_rows"), "_key_hash").limit(MAX_HOT_KEYS)
+
+
+def _with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_key_hash", F.xxhash64(*key))

@@ -1,5 +1,8 @@
 """Worked examples of the reports on gaps, revisions and copies. Day 0 is a Wednesday."""
 
+import random
+from itertools import groupby
+
 import pytest
 
 from candlewick import schemas
@@ -32,14 +35,25 @@ def test_requests_cover_gaps_stale_ends_and_absent_symbols_in_pages(spark):
     assert_same_rows(requests, [(symbol, day(first), day(last), days) for symbol, first, last, days in expected])
 
 
-def test_versions_are_chained_across_hours_and_may_return_to_an_earlier_close(spark):
+@pytest.mark.parametrize("loads_per_slice", [100, 1], ids=["whole", "sliced"])
+def test_versions_may_return_to_an_earlier_close(spark, loads_per_slice):
     loads = [(0, 5.0), (0.5, 5.0), (1, 5.0), (1.5, 6.0), (2, 6.0), (3, 6.0), (9, 5.0), (9.25, 7.0)]
     rows = [bar("A", 1, close, loaded) for loaded, close in loads * 2] + [bar("A", 2, 5.0, 0), bar("A", 2, 5.0, 4)]
-    versions = revisions.close_versions(bronze(spark, rows)).drop(*schemas.KEY)
+    versions = revisions.close_versions(bronze(spark, rows), loads_per_slice).drop(*schemas.KEY)
     held = [(5.0, hour(0), hour(1.5)), (6.0, hour(1.5), hour(9)), (5.0, hour(9), hour(9.25)), (7.0, hour(9.25), None)]
     assert_same_rows(versions, [(number, *version) for number, version in enumerate(held, 1)])
 
 
+def test_versions_of_a_much_reloaded_bar_are_chained_across_slices(spark):
+    chance = random.Random(4)
+    closes = [close for _ in range(300) for close in [chance.choice([5.0, 6.0, 7.0])] * chance.choice([1, 2, 40])]
+    rows = bronze(spark, [bar("A", 1, close, loaded) for loaded, close in enumerate(closes)])
+    starts = [next(run)[0] for _, run in groupby(enumerate(closes), key=lambda load: load[1])]
+    ends = [*map(hour, starts[1:]), None]
+    expected = [(number + 1, closes[at], hour(at), ends[number]) for number, at in enumerate(starts)]
+    assert_same_rows(revisions.close_versions(rows, loads_per_slice=100).drop(*schemas.KEY), expected)
+
+
 @pytest.mark.parametrize(
     ("copy", "identical"),
     [

@@ -1,16 +1,18 @@
 """The properties of the plans that matter on a cluster: shuffles, pushdown and the spread of hot keys."""
 
 import re
+from collections import Counter
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import views
-from candlewick.operators.cleaning import to_silver
+from candlewick.operators.cleaning import dropped_rows, rows_of_day, to_silver
 from candlewick.operators.indicators import to_gold
 from candlewick.operators.ordering import with_running_totals
-from candlewick.operators.skew import salted_left_join
+from candlewick.operators.skew import salted_left_join, with_ordered_slices
 from candlewick.plans.serving import export_gold
 from candlewick.queries.catalog import all_queries
 from candlewick.sources.exports import lower_names
@@ -87,6 +89,27 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, hot):
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_a_burst_of_loads_is_cut_into_even_ordered_slices(spark):
+    loads = spark.range(6000).selectExpr("if(id < 5000, 'HOT', string(id % 50)) AS key", "if(id = 0, -1e9, id) AS at")
+    slices = with_ordered_slices(loads, ["key"], "at", rows_per_slice=100).orderBy("at").collect()
+    of_hot_key = [row.slice for row in slices if row.key == "HOT"]
+    assert of_hot_key == sorted(of_hot_key)
+    assert max(Counter(of_hot_key).values()) < 50
+    assert {row.slice for row in slices if row.key != "HOT"} == {0}
+
+
+@pytest.mark.parametrize(("operator", "lost"), [(dropped_rows, 1), (partial(rows_of_day, day=day(1)), 0)])
+def test_exact_copies_in_one_file_are_spread_over_tasks(spark, tmp_path, operator, lost):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    copies = bronze(session, [bar("A", 1, 1.0)]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(300_000))))
+    copies.drop("copy").write.parquet(str(tmp_path / "copies"))
+    result = operator(session.read.parquet(str(tmp_path / "copies")))
+    per_task = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300_000 - lost
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_running_totals_carry_across_years(spark):
     days = [date(2020, 5, 1), date(2020, 12, 31), date(2023, 1, 1), date(2024, 2, 2), date(2024, 2, 3)]
     changes = table(spark, "date date, change long", list(zip(days, [5, -2, 10, 1, -20], strict=True)))
