@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +22,21 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTING_LOCK = RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName("candlewick").config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of a session for the length of a block."""
+    with _SETTING_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)

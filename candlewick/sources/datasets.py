@@ -21,6 +21,12 @@ GRAINS = {"year": 4, "month": 7, "day": 10}
 _PERIOD = "period"
 # Raw rows whose date cannot be read share one partition, so the calendar bounds the number of partitions.
 _UNDATED = "undated"
+# Where Spark keeps the new partitions of a dynamic overwrite until it has swapped them in.
+_SPARK_STAGING = ".spark-staging-"
+
+
+class InterruptedSwap(RuntimeError):
+    """An application died between removing a partition and moving its replacement into place."""
 
 
 @dataclass(frozen=True)
@@ -73,11 +79,20 @@ class Dataset:
         """Replace the partitions that ``changes`` fall into by ``rewrite`` of their rows.
 
         This is Spark's dynamic overwrite, which swaps the partitions one by one once all are written.
+        If an earlier swap left a partition out, this raises ``InterruptedSwap`` and does not build on the gap.
         """
+        self._require_finished_swaps()
         periods = changes.agg(F.collect_set(self._period())).first()[0]
         if periods:
             self.write(rewrite(self._scan([F.col(_PERIOD).isin(periods)])), "overwrite", partitions="dynamic")
 
+    def _require_finished_swaps(self) -> None:
+        present = set(self.folder.names())
+        for staging in (self.folder / name for name in present if name.startswith(_SPARK_STAGING)):
+            stranded = [name for name in staging.names() if name.startswith(f"{_PERIOD}=") and name not in present]
+            if stranded:
+                raise InterruptedSwap(f"move {', '.join(stranded)} from {staging.path} up one folder, then run again")
+
     def _scan(self, period_filters: Iterable[Column] = ()) -> DataFrame:
         reader = self.folder.spark.read
         if not self.grain:

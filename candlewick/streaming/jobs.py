@@ -11,6 +11,7 @@ from candlewick import schemas
 from candlewick.events import Reporter, log_event
 from candlewick.operators.cleaning import valid_rows
 from candlewick.operators.feed_reports import hourly_health
+from candlewick.session import temporary_setting
 from candlewick.sources.lake import Lake
 from candlewick.sources.responses import daily_calls
 from candlewick.streaming.bars import GoldSink, SilverSink
@@ -30,10 +31,10 @@ def ingest_responses(lake: Lake, landing: Landing, report: Reporter = log_event)
 
 def watch_feed(lake: Lake, landing: Landing) -> StreamingQuery:
     """Count single-day responses per hour and outcome as they land."""
-    session = lake.spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", HEALTH_STATE_PARTITIONS)
-    hours = hourly_health(daily_calls(landing.read(session, schemas.DAILY_RESPONSES)))
-    return _start(lake, landing, "feed_health", hours, HealthSink(lake))
+    hours = hourly_health(daily_calls(landing.read(lake.spark, schemas.DAILY_RESPONSES)))
+    # A stream keeps the number of state partitions that the session has when it first starts.
+    with temporary_setting(lake.spark, "spark.sql.shuffle.partitions", str(HEALTH_STATE_PARTITIONS)):
+        return _start(lake, landing, "feed_health", hours, HealthSink(lake))
 
 
 def upsert_silver(lake: Lake, landing: Landing) -> StreamingQuery:

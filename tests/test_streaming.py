@@ -67,6 +67,19 @@ def test_late_responses_count_in_their_own_hour(spark, lake, landing):
     assert_same_rows(HealthSink(lake).hours.read(), [(hour(0), 1, 0, 1, 0, 0), (hour(5000), 2, 1, 0, 1, 0)])
 
 
+def test_a_running_stream_is_listed_by_its_session_and_leaves_its_settings_alone(spark, lake, landing):
+    land(landing, calls(spark, daily_response(1, "A", "2026-01-01", {})))
+    running = jobs.watch_feed(lake, Landing(landing.folder, interval="1 second"))
+    try:
+        land(landing, calls(spark, daily_response(2, "A", "2026-01-01", "{")))
+        running.processAllAvailable()
+        assert running.id in [query.id for query in spark.streams.active]
+    finally:
+        running.stop()
+    assert_same_rows(HealthSink(lake).hours.read(), [(hour(0), 2, 1, 0, 0, 1)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_silver_ignores_arrival_order_and_replays(spark, monthly_lake):
     rows, sink = shuffled_history(), SilverSink(monthly_lake)
     for batch_id in (0, 0, 1, 2, 2):

@@ -10,6 +10,7 @@ from candlewick.plans.loading import set_up
 from candlewick.plans.publishing import AuditFailed, publish_audited
 from candlewick.queries.recovery import Stopped
 from candlewick.sources import folders
+from candlewick.sources.datasets import InterruptedSwap
 from candlewick.sources.lake import Lake
 from candlewick.sources.tables import OWN_VERSIONS_KEPT, TableAbsent
 from tests.building import bar, bronze
@@ -91,6 +92,20 @@ def test_upsert_rewrites_only_the_touched_partitions(spark, monthly_lake):
     assert {Path(file).parent.name for file in untouched} == {"period=2025-01", "period=undated"}
 
 
+def test_upsert_refuses_to_build_on_an_interrupted_swap(spark, monthly_lake):
+    table = monthly_lake.bronze
+    table.replace(bars(spark, 1.0, 2.0))
+    partition = Path(table.folder.path, "v00000001", "period=2025-01")
+    staging = partition.with_name(".spark-staging-0")
+    staging.mkdir()
+    stranded = partition.rename(staging / partition.name)
+    with pytest.raises(InterruptedSwap, match="period=2025-01"):
+        table.upsert(bars(spark, 3.0))
+    stranded.rename(partition)
+    table.upsert(bars(spark, 3.0))
+    assert stored_closes(table) == [2.0, 3.0]
+
+
 def test_a_lake_keeps_its_grain_when_later_jobs_do_not_name_it(spark, monthly_lake):
     monthly_lake.bronze.replace(bars(spark, 1.0))
     later = Lake(spark, monthly_lake.root.path)
