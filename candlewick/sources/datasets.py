@@ -65,8 +65,7 @@ class Dataset:
         rows, written = schemas.conform(rows, self.schema), Observation()
         if self.grain:
             rows = rows.withColumn(_PERIOD, self._period())
-            # Rebalancing gathers a small partition into one file and splits a large one among tasks.
-            rows = rows if arranged else rows.hint("rebalance", _PERIOD)
+            rows = rows if arranged else self._gathered(rows)
         rows = rows.observe(written, F.expr("count(*) AS row_count"))
         if self.grain:
             # Files in key order compress better, and a read of one symbol skips most of their pages.
@@ -86,6 +85,14 @@ class Dataset:
         if periods:
             self.write(rewrite(self._scan([F.col(_PERIOD).isin(periods)])), "overwrite", partitions="dynamic")
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small partition into one file and splits a large one among tasks.
+
+        The last year or two hold most of the rows, so years are always split by quarter as well.
+        """
+        quartered = rows.withColumn("_quarter", F.quarter(self._day()))
+        return quartered.hint("rebalance", _PERIOD, "_quarter").drop("_quarter")
+
     def _require_finished_swaps(self) -> None:
         present = set(self.folder.names())
         for staging in (self.folder / name for name in present if name.startswith(_SPARK_STAGING)):
@@ -100,9 +107,11 @@ class Dataset:
         rows = reader.schema(schemas.declare(self.schema, **{_PERIOD: schemas.TEXT})).parquet(self.folder.path)
         return reduce(DataFrame.where, period_filters, rows).drop(_PERIOD)
 
+    def _day(self) -> Column:
+        return iso_date(F.col("date")) if StructField("date", schemas.TEXT) in self.schema else F.col("date")
+
     def _period(self) -> Column:
-        as_text = StructField("date", schemas.TEXT) in self.schema
-        return self._period_of(iso_date(F.col("date")) if as_text else F.col("date"))
+        return self._period_of(self._day())
 
     def _period_of(self, day: Column) -> Column:
         return F.coalesce(F.substring(day.cast("string"), 1, GRAINS[self.grain]), F.lit(_UNDATED))
