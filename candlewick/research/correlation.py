@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.research.jumps import log_returns
-from candlewick.research.scans import ship_with_tasks
 from candlewick.sources.folders import materialize
+from candlewick.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 

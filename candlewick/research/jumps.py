@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import log_ratio
 from candlewick.operators.series import DAILY
-from candlewick.research.scans import scan_series, ship_with_tasks
+from candlewick.research.scans import scan_series
 from candlewick.schemas import KEY
+from candlewick.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.ordering import with_running_totals
 from candlewick.operators.series import DAILY
-from candlewick.research.scans import ship_with_tasks
 from candlewick.research.trades import says_buy, says_sell
 from candlewick.schemas import KEY
 from candlewick.sources.folders import materialize
+from candlewick.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 

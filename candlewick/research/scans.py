@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from candlewick.tasks import ship_with_tasks
+
 # Takes some whole series, one after the other, and the offsets at which they begin and the last one ends.
 Scan = Callable[[pa.Table, np.ndarray], pa.Table]
 
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions inside the tasks, so that executors need not have this package installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 ship_with_tasks(__name__)
 
 

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from candlewick.research.jumps import log_returns
-from candlewick.research.scans import scan_series, ship_with_tasks
+from candlewick.research.scans import scan_series
+from candlewick.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
