@@ -22,6 +22,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute address with its scheme, for code that does not know Hadoop's default file system."""
+        return self._files.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._hadoop_path)
