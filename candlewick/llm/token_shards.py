@@ -92,6 +92,8 @@ def write_token_shards(
     spark, target = docs.sparkSession, Folder(docs.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
+    files, path = _open_folder(target.uri())
+    files.create_dir(path)
     with temporary_setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
         stream = stored(_tokenized_lanes(docs, vocabulary, key))
     totals = stream.groupBy("lane").agg(F.sum("n_tokens").alias("n_tokens")).toArrow().sort_by("lane")
@@ -107,7 +109,6 @@ def write_token_shards(
         writer = F.expr(f"int((slot DIV {shard_sequences} - {first}) * {n_writers} DIV {per_pass})")
         ordered = parts.repartitionById(n_writers, writer).sortWithinPartitions("slot", "offset")
         indexes.append(stored(ordered.mapInArrow(partial(_write_shards, uri=target.uri(), layout=layout), _INDEX)))
-    files, path = _open_folder(target.uri())
     with files.open_output_stream(f"{path}/{MANIFEST}") as manifest:
         manifest.write(json.dumps(layout._asdict()).encode())
     return reduce(DataFrame.union, indexes)
