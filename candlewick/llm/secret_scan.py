@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -180,7 +180,8 @@ def _with_features(candidates: DataFrame, dictionary: frozenset[str]) -> DataFra
 
     added = ("CAST(NULL AS array<double>) AS measures", "CAST(NULL AS array<string>) AS words")
     described = candidates.mapInArrow(describe, candidates.selectExpr("*", *added).schema)
-    return described.withColumn("measures", array_to_vector("measures"))
+    sized = VectorSizeHint(inputCol="measures", size=len(_measures("", dictionary)), handleInvalid="optimistic")
+    return sized.transform(described.withColumn("measures", array_to_vector("measures")))
 
 
 def _measures(value: str, dictionary: frozenset[str]) -> list[float]:
