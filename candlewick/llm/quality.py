@@ -1,8 +1,11 @@
 """A document quality classifier: naive Bayes support vectors on word n-grams.
 
-After Wang and Manning, "Baselines and Bigrams" (2012). Indicators of hashed unigrams and bigrams are scaled by their
-class log-count ratios, and a linear hinge-loss model is fitted to them. Case is kept and runs of punctuation are
-words too, because shouting and symbols are marks of junk. The text is the only input of a score.
+After Wang and Manning, "Baselines and Bigrams" (2012). Indicators of hashed n-grams are scaled by their class
+log-count ratios, and a linear hinge-loss model is fitted to them. The text is the only input of a score.
+
+Case is kept and runs of punctuation are words too. Besides unigrams and bigrams of words there are n-grams of their
+*shapes*: the kinds of a word's first and last character, and whether it repeats the word before. These recognise
+shouting, symbols and stuttering in words that no labelled document has.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrays import chunks, offsets_of, run_heads, scramble, text_slices
+from candlewick.llm.arrays import chunks, offsets_of, owners_of, run_heads, scramble, text_slices
 from candlewick.llm.corpus import one_per_id, stored
 from candlewick.llm.linear_svm import dual_coordinate_descent, log_count_ratios, platt_scale
 from candlewick.llm.words import byte_classes, ngram_hashes, split_words
@@ -25,6 +28,7 @@ ship_with_tasks(__name__)
 
 FEATURE_BITS = 20
 _WORD_OR_SYMBOL = byte_classes(rb"[0-9A-Za-z\x80-\xFF]", rb"[^\x20\x09-\x0D]")
+_CHARACTER_KINDS = np.frombuffer(byte_classes(rb"[a-z\x80-\xFF]", rb"[A-Z]", rb"[0-9]"), np.uint8)
 _CHUNK_BYTES = 1 << 20
 _FOLDS = 3
 
@@ -94,10 +98,13 @@ def keep_quality(docs: DataFrame, model: QualityModel, threshold: float) -> Data
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and feature number of each text's distinct unigrams and bigrams, in order."""
+    """Text number and feature number of each text's distinct n-grams, in order."""
     words = split_words(texts, _WORD_OR_SYMBOL)
     hashes = words.hashes()
-    rows, grams = map(np.concatenate, zip(*(ngram_hashes(hashes, words.counts, n) for n in (1, 2)), strict=True))
+    first, last = _CHARACTER_KINDS[words.data[words.starts]], _CHARACTER_KINDS[words.data[words.stops - 1]]
+    shapes = scramble(np.where(run_heads(hashes, owners_of(words.counts)), 1 + first + 4 * last, 0).astype(np.uint64))
+    families = ((hashes, 1), (hashes, 2), (shapes, 1), (shapes, 3), (shapes, 6))
+    rows, grams = map(np.concatenate, zip(*(ngram_hashes(of, words.counts, n) for of, n in families), strict=True))
     pairs = np.sort(rows << FEATURE_BITS | (scramble(grams) >> 64 - FEATURE_BITS).view(np.int64))
     pairs = pairs[run_heads(pairs)]
     return pairs >> FEATURE_BITS, pairs & (1 << FEATURE_BITS) - 1
