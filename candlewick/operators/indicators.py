@@ -18,8 +18,8 @@ GOLD_MEANS = {"sma_20": 20, "sma_50": 50}
 GOLD_MACD = MacdColumns(fast="ema_12", slow="ema_26")
 # The most bars, the current one included, that any of Gold's trailing indicators looks at.
 LONGEST_FRAME = max(GOLD_MEANS.values())
-# The most bars back that can affect any of Gold's values, the exponential averages included.
-GOLD_REACH = smoothing.reach(max(MacdSetting()))
+# The stored values from which the exponential averages can resume.
+GOLD_STATE = [GOLD_MACD.fast, GOLD_MACD.slow, GOLD_MACD.signal]
 
 WEEKLY = Series(time="week_start")
 

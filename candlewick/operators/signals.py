@@ -13,9 +13,6 @@ from candlewick.functions.rules import OVERBOUGHT, OVERSOLD
 from candlewick.operators.formulas import keep_columns
 from candlewick.operators.series import DAILY, Series
 
-# Crossovers compare a bar with the one before it; no rule looks further back.
-SIGNALS_REACH = 1
-
 
 def with_rule_labels(
     gold: DataFrame, oversold: float = OVERSOLD, overbought: float = OVERBOUGHT, series: Series = DAILY

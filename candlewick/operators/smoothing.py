@@ -8,7 +8,7 @@ A constant series has no changes, so its average is exactly that constant.
 
 Any recurrence ``y[t] = decay * y[t-1] + impulse[t]`` is a running sum in disguise. With the weights
 ``w[i] = decay^(end - i)`` it is ``y[t] = sum(impulse[i] * w[i]) / w[t]``. The weights would underflow on
-a long series, so the sum restarts in blocks of rows and the totals of earlier blocks are carried in.
+a long series, so the sum restarts in blocks of rows, and the totals of all earlier blocks are folded in.
 
 Staying in the JVM lets Spark prune unused averages, spill a long series to disk, and reuse one
 shuffle for all later windows.
@@ -25,8 +25,6 @@ from candlewick.operators.series import Series, quoted
 
 # The weight of a block's first row, which leaves half of a double's range to the values.
 _SMALLEST_WEIGHT = 1e-150
-# Blocks are carried until they have decayed to this, 34 digits below the last one a double holds.
-_FADED_WEIGHT = 1e-50
 
 
 class MacdSetting(NamedTuple):
@@ -103,11 +101,6 @@ def macd(setting: MacdSetting, names: MacdColumns, series: Series, resume: bool
     return _solved(recurrences, results, series)
 
 
-def reach(period: int) -> int:
-    """The number of rows after which a value has faded from an average beyond any effect."""
-    return math.ceil(math.log(_FADED_WEIGHT, _decay(period))) if period > 1 else 0
-
-
 def _decay(period: int) -> float:
     return (period - 1) / (period + 1)
 
@@ -127,24 +120,19 @@ def _solved(recurrences: Mapping[str, _Recurrence], results: Formulas, series: S
     fastest = min((recurrence.decay for recurrence in recurrences.values() if recurrence.decay), default=0.5)
     size = int(math.log(_SMALLEST_WEIGHT, fastest))
     in_block = Series((*series.keys, "_block"), series.time).over("ROWS UNBOUNDED PRECEDING")
+    before = series.over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
 
-    weights, block_sums, solutions = {"_block": f"_position DIV {size}"}, {}, {}
+    weights, block_sums, block_totals, solutions = {"_block": f"_position DIV {size}"}, {}, {}, {}
     for name, (decay, later_impulse, start) in recurrences.items():
         impulse = f"if(_position = 0, coalesce({start}, 0D), {later_impulse})"
-        if decay:
-            weights[f"{name}_weight"] = f"exp({double(math.log(decay))} * ({size - 1} - _position % {size}))"
-            block_sums[f"{name}_sum"] = f"sum({impulse} * {name}_weight) {in_block}"
-            solutions[name] = f"({name}_sum + {_earlier_blocks(f'{name}_sum', decay, size, series)}) / {name}_weight"
-        else:
+        if not decay:
             solutions[name] = impulse
-    return Indicator(steps_between=[weights, block_sums], second_windows=solutions, results=results)
-
-
-def _earlier_blocks(block_sum: str, decay: float, size: int, series: Series) -> str:
-    """The totals of the earlier blocks, decayed to the end of this one."""
-    last_total = f"last(if(_position % {size} = {size - 1}, {block_sum}, NULL), true)"
-    totals = []
-    for skipped in range(math.ceil(math.log(_FADED_WEIGHT, decay) / size)):
-        earlier = series.over(f"ROWS BETWEEN UNBOUNDED PRECEDING AND {skipped * size + 1} PRECEDING")
-        totals.append(f"coalesce({last_total} {earlier}, 0D) * {double(decay ** (size * (skipped + 1)))}")
-    return " + ".join(totals)
+            continue
+        weights[f"{name}_weight"] = f"pow({double(decay)}, {size - 1} - _position % {size})"
+        block_sums[f"{name}_sum"] = f"sum({impulse} * {name}_weight) {in_block}"
+        block_totals[f"{name}_totals"] = f"collect_list(if(_position % {size} = {size - 1}, {name}_sum, NULL)) {before}"
+        carried = f"aggregate({name}_totals, 0D, (carry, total) -> (carry + total) * {double(decay**size)})"
+        solutions[name] = f"({name}_sum + if(_position < {size}, 0D, {carried})) / {name}_weight"
+    return Indicator(
+        steps_between=[weights, block_sums], second_windows=block_totals, steps_after=[solutions], results=results
+    )

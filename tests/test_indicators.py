@@ -4,9 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from candlewick.operators import indicators
-from candlewick.operators.segments import in_segments
 from candlewick.operators.series import Series
-from candlewick.operators.signals import to_signals
 from candlewick.schemas import INDICATORS
 from tests import by_hand
 from tests.building import closes, day, hour, random_walk, table
@@ -108,11 +106,12 @@ def test_later_bars_and_other_symbols_change_nothing(spark):
     assert_same_rows(full.where((F.col("symbol") == "A") & (F.col("date") < day(140))), early, tolerance=0)
 
 
-def test_segments_give_the_results_of_whole_series(spark):
-    bars = closes(spark, LONG=random_walk(7000, 5), EDGE=random_walk(2000, 6), SHORT=[1.0, 2.0])
-    gold = indicators.to_gold(bars)
-    assert_same_rows(in_segments(bars, indicators.to_gold, indicators.GOLD_REACH, segment_rows=2000), gold)
-    assert_same_rows(in_segments(gold, to_signals, reach=1, segment_rows=7), to_signals(gold))
+@pytest.mark.parametrize(("spike", "at"), [(1e200, 2060), (1e70, 500)])
+def test_a_huge_close_fades_from_the_averages_without_being_cut_off(spark, spike, at):
+    values = [*[100.0] * at, spike, *[100.0] * 7000]
+    gold = indicators.with_ema(indicators.to_gold(closes(spark, A=values)), {"alone": 26})
+    slow, (line, signal, _) = by_hand.ema(values, 26), by_hand.macd(values, 12, 26, 9)
+    assert in_order(gold, "alone", "ema_26", "macd_line", "macd_signal") == [*map(near, (slow, slow, line, signal))]
 
 
 @pytest.mark.parametrize("periods", [{}, {"x": 0}, {"x": 2.5}])
