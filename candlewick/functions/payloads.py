@@ -64,14 +64,16 @@ def unquoted_number(field: Column) -> Column:
     return F.when(~field.startswith(_STRING_MARK), field.try_cast("double"))
 
 
-def field_numeral(field: Column) -> Column:
+def field_numeral(field: Column, whole: bool = False) -> Column:
     """A field of a ``prepared`` body as text that casts to its number, or to null if it has none.
 
-    Numbers may be quoted, ``true`` is 1, and absent or blank values are 0.
+    Numbers may be quoted, ``true`` is 1, and absent or blank values are 0. In a field that is meant
+    to be ``whole``, a quoted number may have only digits and a sign.
     """
+    quoted = F.when(field.rlike(r"^ *[+-]?\d++ *\z"), F.trim(field)) if whole else numeral(field)
     return (
         F.when(F.isnull(field) | field.isin(*_BLANKS), "0")
         .when(field == "true", "1")
-        .when(field.startswith(_STRING_MARK), numeral(field))
+        .when(field.startswith(_STRING_MARK), quoted)
         .otherwise(field)
     )

@@ -18,5 +18,6 @@ WITH elements AS (
 )
 SELECT request_id, element_no::INT AS element_no, try_cast(json_extract(item, '$.t')::VARCHAR AS DOUBLE) AS millis,
     n[1] AS open, n[2] AS high, n[3] AS low, n[4] AS close, try_cast(trunc(n[5]) AS BIGINT) AS volume, n[6] AS vwap,
-    coalesce(json_type(item) = 'OBJECT' AND list_count(n) = 6 AND volume IS NOT NULL, false) AS readable
+    coalesce(json_type(item) = 'OBJECT' AND list_count(n) = 6 AND volume IS NOT NULL, false)
+        AND NOT coalesce(regexp_matches(fields[5]::VARCHAR, '^".*[.eE]'), false) AS readable
 FROM parsed

@@ -95,7 +95,7 @@ def _with_usable_body(responses: DataFrame, fields: Mapping[str, str]) -> DataFr
 
 def _decoded(rows: DataFrame, payload: Column, fields: Mapping[str, str], **further: Column) -> DataFrame:
     """Add the six numbers of a bar, ``is_object``, and any ``further`` columns that are read from ``payload``."""
-    numerals = {name: payloads.field_numeral(F.col(f"payload.{field}")) for name, field in fields.items()}
+    numerals = {name: payloads.field_numeral(F.col(f"payload.{fields[name]}"), name == "volume") for name in fields}
     decoded = {
         **{name: F.col(name).try_cast("double") for name in fields},
         "volume": truncated_long(F.col("volume")),

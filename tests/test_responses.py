@@ -16,6 +16,7 @@ VALUES = [
     *("0", "-0.0", "12", "12.9", "-12.9", "1.5e7", "1E-3", "9223372036854775807", "-9223372036854775808"),
     *("9223372036854775808", "9007199254740993.5", "1e30", "1e-400", "0.1234567890123456789012345678901234567890123"),
     *('"12.5"', '" 1e2 "', '"+.5"', '"7."', r'"1"', '"9223372036854775807.9"', '"1e-999999999"'),
+    *('" -12 "', '"+7"', '"12.0"', '"9223372036854775807"'),
     *("null", '""', "true", "false", "{}", "[ ]"),
     *('" "', '"true"', '"null"', '"{}"', '"NaN"', '"Infinity"', '"1d"', '"0x1p3"', '"1_0"'),
     *(r'"1\n"', '"١"', r'"\"1\""'),
@@ -36,6 +37,8 @@ def bar_by_hand(text, fields):
     numbers = [number_by_hand(payload.get(field)) for field in fields]
     if None in numbers or not -(2**63) - 1 < numbers[4] < 2**63:
         return None
+    if isinstance(volume := payload.get(fields[4]), str) and re.search("[.eE]", volume):
+        return None
     return (*map(float, numbers[:4]), int(numbers[4]), float(numbers[5]))
 
 
