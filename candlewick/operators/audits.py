@@ -1,19 +1,20 @@
 """Data-quality checks, and the suites that guard each layer.
 
-A check is a set of aggregate expressions, so a whole suite is answered by one scan of the table,
-plus one of its symbol column when completeness is checked.
+The table is reduced once to a summary per symbol, from which every check of a suite takes its totals
+and the missing symbols. A whole suite thus costs one scan, and shuffles one row per symbol and task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.cleaning import MAX_PRICE, MIN_PRICE
+from candlewick.operators.series import quoted
 
 # An audit takes the rows to test and gives one row per check, with check_name, passed and message.
 Audit = Callable[[DataFrame], DataFrame]
@@ -22,45 +23,50 @@ MISSING_EXAMPLES = 10
 # Relative slack on the bounds of computed columns, so that a last-bit error never blocks a layer.
 COMPUTED_SLACK = 1e-12
 
+_ROWS = {"_rows": "count(*)"}
+_TOTAL_ROWS = "coalesce(sum(_rows), 0)"
+
 
 @dataclass(frozen=True)
 class Check:
-    """Aggregates that test a table, or the rows that ``subject`` derives from it."""
+    """``parts`` are named SQL aggregates of each symbol's rows. The other columns aggregate those parts.
+
+    With ``expected`` symbols, the summary has a row for each of those too, marked ``_expected``.
+    """
 
     name: str
     passed: Column
     observed: Column
     message: Column
-    extremes_of: str | None = None
-    subject: Callable[[DataFrame], DataFrame] | None = None
+    parts: Mapping[str, str] = field(default_factory=dict)
+    extremes: tuple[Column, Column] | None = None
+    expected: DataFrame | None = None
 
     def result(self) -> Column:
         """The check's row of findings, as one aggregate."""
-        measured = (F.col(self.extremes_of) if self.extremes_of else F.lit(None)).cast("double")
+        least, greatest = self.extremes or [F.lit(None).cast("double")] * 2
         return F.struct(
             F.lit(self.name).alias("check_name"),
             self.passed.alias("passed"),
             self.observed.alias("observed"),
-            F.min(measured).alias("min_value"),
-            F.max(measured).alias("max_value"),
+            least.alias("min_value"),
+            greatest.alias("max_value"),
             self.message.alias("message"),
         )
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
     """One row per check, or per check and group of ``by``. A failed check does not stop the others."""
-    if not checks:
-        raise ValueError("an audit needs at least one check")
-    by_subject: dict[Callable[[DataFrame], DataFrame] | None, list[Column]] = {}
-    for check in checks:
-        if by and check.subject:
-            raise ValueError(f"{check.name} tests a whole table and cannot be run per group")
-        by_subject.setdefault(check.subject, []).append(check.result())
-    findings = (
-        (subject(rows) if subject else rows).groupBy(*by).agg(F.array(*results).alias("_results"))
-        for subject, results in by_subject.items()
-    )
-    return reduce(DataFrame.union, findings).select(*by, F.inline("_results"))
+    watchlists = [check.expected for check in checks if check.expected is not None]
+    if not checks or len(watchlists) > (0 if by else 1):
+        raise ValueError("an audit needs a check, and can test completeness only once and only of a whole table")
+    parts = _ROWS | {name: sql for check in checks for name, sql in check.parts.items()}
+    summary = rows.groupBy(*by, "symbol").agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in parts.items()))
+    for watchlist in watchlists:
+        expected = watchlist.select("symbol").distinct().withColumn("_expected", F.lit(True))
+        summary = summary.join(expected, "symbol", "full")
+    findings = summary.groupBy(*by).agg(F.array(*(check.result() for check in checks)).alias("_results"))
+    return findings.select(*by, F.inline("_results"))
 
 
 def suite(checks: Sequence[Check]) -> Audit:
@@ -70,50 +76,49 @@ def suite(checks: Sequence[Check]) -> Audit:
 
 def min_rows(minimum: int | Column = 1) -> Check:
     """There are at least ``minimum`` rows."""
-    count = F.count("*")
+    count = F.expr(_TOTAL_ROWS)
     message = F.format_string("%d rows, at least %d needed", count, F.lit(minimum))
     return Check("row_count", count >= minimum, count, message)
 
 
 def rows_match(expected: int | Column) -> Check:
-    """There are exactly ``expected`` rows. That may be a number, an aggregate or a scalar subquery."""
-    count = F.count("*")
+    """There are exactly ``expected`` rows. That may be a number, an aggregate of parts or a scalar subquery."""
+    count = F.expr(_TOTAL_ROWS)
     message = F.format_string("%d rows where %d are expected", count, F.lit(expected))
     return Check("row_count_matches", count == expected, count, message)
 
 
 def no_nulls(column: str) -> Check:
     """``column`` is never null. NaN and empty text are not null."""
-    nulls = F.count_if(F.isnull(column))
+    part = f"_nulls_{column}"
+    nulls = F.expr(f"coalesce(sum({quoted(part)}), 0)")
     message = F.format_string("%s is null in %d rows", F.lit(column), nulls)
-    return Check(f"no_nulls_{column}", nulls == 0, nulls, message)
+    return Check(f"no_nulls_{column}", nulls == 0, nulls, message, {part: f"count_if({quoted(column)} IS NULL)"})
 
 
 def in_range(column: str, low: float, high: float, slack: float = 0.0) -> Check:
     """All non-null values of ``column`` lie from ``low`` to ``high``. NaN is above every bound."""
-    value = F.col(column).cast("double")
-    count, least, greatest = F.count(value), F.min(value), F.max(value)
+    parts = {f"_{total}_{column}": f"{total}(double({quoted(column)}))" for total in ("count", "min", "max")}
+    counts, minima, maxima = map(quoted, parts)
+    count, least, greatest = F.expr(f"coalesce(sum({counts}), 0)"), F.min(minima), F.max(maxima)
     inside = (least >= low - abs(low) * slack) & (greatest <= high + abs(high) * slack)
     wording = f"%s runs from %.4f to %.4f; allowed are {low:.15g} to {high:.15g}"
     span = F.format_string(wording, F.lit(column), least, greatest)
     message = F.when(count > 0, span).otherwise(f"{column} has no values")
-    return Check(f"range_{column}", F.coalesce(inside, F.lit(True)), count, message, extremes_of=column)
+    return Check(f"range_{column}", F.coalesce(inside, F.lit(True)), count, message, parts, (least, greatest))
 
 
 def symbols_complete(watchlist: DataFrame) -> Check:
     """Every symbol of ``watchlist`` occurs on some date. Other symbols may occur too."""
-
-    def missing(rows: DataFrame) -> DataFrame:
-        absent = watchlist.select("symbol").join(rows.select("symbol").distinct(), "symbol", "left_anti")
-        # Each of a fixed number of buckets offers one example, however many symbols are missing.
-        buckets = absent.groupBy(F.expr("pmod(hash(symbol), 1024)"))
-        return buckets.agg(F.count("*").alias("symbols"), F.min("symbol").alias("example"))
-
-    count = F.expr("coalesce(sum(symbols), 0)")
-    examples = F.array_join(F.slice(F.sort_array(F.collect_list("example")), 1, MISSING_EXAMPLES), ", ")
+    missing = "_expected AND _rows IS NULL"
+    count = F.expr(f"count_if({missing})")
+    # Each of a fixed number of buckets offers one example, however many symbols are missing.
+    bucket = f"pmod(hash(symbol), {MISSING_EXAMPLES})"
+    offers = (f"min(if({missing} AND {bucket} = {number}, symbol, NULL))" for number in range(MISSING_EXAMPLES))
+    examples = F.expr(f"array_join(sort_array(array({', '.join(offers)})), ', ')")
     complaint = F.format_string("%d expected symbols are missing, among them %s", count, examples)
     message = F.when(count > 0, complaint).otherwise("no expected symbol is missing")
-    return Check("symbols_complete", count == 0, count, message, subject=missing)
+    return Check("symbols_complete", count == 0, count, message, expected=watchlist)
 
 
 def row_count_of(rows: DataFrame) -> Column:
@@ -148,4 +153,5 @@ def signal_checks(watchlist: DataFrame, gold_rows: int | Column) -> list[Check]:
 
 def delivery_checks() -> list[Check]:
     """What a batch of raw bars satisfies if cleaning will drop nothing from it as null or repeated."""
-    return [*bar_checks(), rows_match(F.count_distinct(F.struct("symbol", "date")))]
+    no_repeats = replace(rows_match(F.expr("coalesce(sum(_days), 0)")), parts={"_days": "count(DISTINCT struct(date))"})
+    return [*bar_checks(), no_repeats]
