@@ -25,7 +25,6 @@ from candlewick.research import (
     volatility,
     votes,
 )
-from candlewick.sources.folders import materialize
 from candlewick.sources.inputs import read_input
 from candlewick.sources.responses import range_bars
 
@@ -52,13 +51,14 @@ def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily worth of one twenty-slot portfolio that follows the signals of all symbols.
 
     Unlike the backtests of single symbols, it must pass over good signals when its cash is tied up.
+    Prices and signals are adjusted for splits.
     """
-    return portfolio.equity_curve(materialize(inputs.signals(spark, data_dir).select(*portfolio.SIGNAL_COLUMNS)))
+    return portfolio.equity_curve(splits.adjusted_signals(inputs.closes(spark, data_dir)))
 
 
 def portfolio_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase of that portfolio, with its stake and the sale that ends it."""
-    return portfolio.positions(inputs.signals(spark, data_dir))
+    """Every purchase of that portfolio, with its stake and the sale that ended it, if any has."""
+    return portfolio.positions(splits.adjusted_signals(inputs.closes(spark, data_dir)))
 
 
 def sma_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

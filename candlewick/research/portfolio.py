@@ -8,6 +8,8 @@ the portfolio, so windows find that for every buy signal. A day's purchases are
 ``slots`` signals, because each of those that is passed over is already held and takes a slot itself.
 So the sequential step sees at most ``slots`` rows per day, however many symbols there are, and the
 result is still exact. Valuing the positions day by day is a join and an aggregate again.
+
+The signals should come from closes that are adjusted for splits, or a split will look like a loss.
 """
 
 from __future__ import annotations
@@ -31,15 +33,18 @@ ship_with_tasks(__name__)
 
 # The columns of Signals that the backtest reads.
 SIGNAL_COLUMNS = [*KEY, "close", "rsi_14", "composite_signal", "signal_strength"]
+NEIGHBOURS = 3
 
 
 @dataclass(frozen=True)
 class PortfolioRules:
     """``fee`` is the share of each purchase and sale that is lost to costs.
 
-    A close that differs from the one before by more than the factor ``max_jump`` is taken for a bad
-    tick, and nothing is traded or valued at it. A position whose symbol has had no bar for
-    ``stale_days`` is sold at its last close. No decision looks ahead.
+    A position whose symbol has had no bar for ``stale_days`` is sold at its last price. No decision looks ahead.
+
+    A close is *suspect* if most closes within ``NEIGHBOURS`` bars differ from it by more than the factor ``max_jump``,
+    so a few bad ticks in a row are, but a move to a new level is not. Its bar and signal still count, at the last
+    sound close, and the results flag it. Like the split adjustment, this cleans prices with hindsight.
     """
 
     capital: float = 1_000_000.0
@@ -54,20 +59,27 @@ class PortfolioRules:
 
 
 def equity_curve(signals: DataFrame, rules: PortfolioRules | None = None) -> DataFrame:
-    """Per trading day: the trades made, the open positions, and the portfolio's cash and worth at the close."""
+    """Per trading day: the trades made, the open positions, and the portfolio's cash and worth at the close.
+
+    ``suspect_prices`` counts the positions that were traded or valued that day at a suspect close's stand-in.
+    """
     rules = rules or PortfolioRules()
-    bars = _trusted_bars(signals, rules)
+    bars = materialize(_with_sound_prices(signals, rules))
     held = materialize(_positions(bars, rules))
 
-    buys = held.selectExpr("entry_date AS date", "1 AS bought", "-stake AS cash", "shares * entry_close AS holdings")
+    buys = held.selectExpr(
+        *("entry_date AS date", "1 AS bought", "-stake AS cash"),
+        *("shares * entry_close AS holdings", "suspect_entry AS suspect"),
+    )
     sales = held.selectExpr("exit_date AS date", "1 AS sold", "proceeds AS cash", "-shares * exit_close AS holdings")
-    moves = bars.select(*KEY, (F.col("close") - F.lag("close").over(DAILY.window)).alias("move"))
-    marks = moves.join(_shares_by_day(held), KEY).selectExpr("date", "shares * move AS holdings")
-    days = signals.selectExpr("date", "true AS trading")
+    moves = bars.select(*KEY, "suspect", (F.col("close") - F.lag("close").over(DAILY.window)).alias("move"))
+    marks = moves.join(_shares_by_day(held), KEY).selectExpr("date", "shares * move AS holdings", "suspect")
+    days = bars.selectExpr("date", "true AS trading")
 
     ledger = buys.unionByName(sales, True).unionByName(marks, True).unionByName(days, True)
     sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("bought", "sold", "cash", "holdings"))
-    daily = ledger.groupBy("date").agg(F.max("trading").alias("trading"), *sums)
+    flags = (F.max("trading").alias("trading"), F.count_if("suspect").alias("suspect_prices"))
+    daily = ledger.groupBy("date").agg(*flags, *sums)
     daily = daily.withColumn("positions", F.expr("bought - sold"))
     totals = with_running_totals(daily, {name: name for name in ("positions", "cash", "holdings")}).where("trading")
     # Sums of amounts that cancel leave noise in the last bits, which must not show as debt or holdings.
@@ -82,13 +94,21 @@ def equity_curve(signals: DataFrame, rules: PortfolioRules | None = None) -> Dat
         holdings.alias("holdings"),
         (cash + holdings).alias("equity"),
         (((cash + holdings) / rules.capital - 1) * 100).alias("return_pct"),
+        "suspect_prices",
     )
 
 
 def positions(signals: DataFrame, rules: PortfolioRules | None = None) -> DataFrame:
-    """Every purchase with its stake, shares and proceeds. An exit after the last bar is still to come."""
+    """Every purchase with its stake, shares and proceeds. A position that is open on the last day has no exit.
+
+    ``suspect_entry`` and ``suspect_exit`` tell where the last sound close stood in for a suspect one.
+    """
     rules = rules or PortfolioRules()
-    return _positions(_trusted_bars(signals, rules), rules)
+    bars = materialize(_with_sound_prices(signals, rules))
+    sold = F.col("exit_date") <= bars.agg(F.max("date")).scalar()
+    sale = {name: F.when(sold, F.col(name)) for name in ("exit_date", "exit_close", "proceeds", "suspect_exit")}
+    held = _positions(bars, rules).withColumns(sale)
+    return held.select(*held.drop("suspect_entry", "suspect_exit").columns, "suspect_entry", "suspect_exit")
 
 
 def _shares_by_day(held: DataFrame) -> DataFrame:
@@ -97,10 +117,18 @@ def _shares_by_day(held: DataFrame) -> DataFrame:
     return held.withColumn("day", F.explode(days_held)).selectExpr("symbol", "entry_date + day AS date", "shares")
 
 
-def _trusted_bars(signals: DataFrame, rules: PortfolioRules) -> DataFrame:
-    step = F.coalesce(F.try_divide("close", F.lag("close").over(DAILY.window)), F.lit(1.0))
-    plausible = step.between(1 / rules.max_jump, rules.max_jump) & (F.col("close") < float("inf"))
-    return signals.withColumn("plausible", plausible).where("plausible")
+def _with_sound_prices(signals: DataFrame, rules: PortfolioRules) -> DataFrame:
+    """Every bar with ``suspect``, and with the last sound close as its ``close``; null if there is none yet."""
+    around = F.collect_list("close").over(DAILY.window.rowsBetween(-NEIGHBOURS, NEIGHBOURS))
+    alike = F.filter("around", lambda other: F.try_divide(other, "close").between(1 / rules.max_jump, rules.max_jump))
+    # Near the end of a series the vote can be even. The earliest close then decides it.
+    support = 2 * F.size(alike) + F.array_contains(alike, F.col("around")[0]).cast("int")
+    sound_close = F.last(F.expr("if(suspect, NULL, close)"), ignorenulls=True).over(DAILY.so_far)
+    return (
+        signals.select(*SIGNAL_COLUMNS, around.alias("around"))
+        .select(*SIGNAL_COLUMNS, (support <= F.size("around")).alias("suspect"))
+        .withColumn("close", sound_close)
+    )
 
 
 def _positions(bars: DataFrame, rules: PortfolioRules) -> DataFrame:
@@ -116,16 +144,18 @@ def _shortlist(bars: DataFrame, rules: PortfolioRules) -> DataFrame:
     day = F.unix_date("date")
     goes_stale = F.coalesce(F.lead(day).over(DAILY.window) - day > rules.stale_days, F.lit(True))
     sale_day = F.when(says_sell(), day).when(goes_stale, day + rules.stale_days)
-    sale = F.when(F.isnotnull("sale_day"), F.expr("struct(sale_day AS exit_date, close AS exit_close)"))
+    terms = F.expr("struct(sale_day AS exit_date, close AS exit_close, suspect AS suspect_exit)")
+    sale = F.when(F.isnotnull("sale_day"), terms)
     from_here_on = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
     best_first = Window.partitionBy("date").orderBy(F.desc("signal_strength"), F.asc_nulls_last("rsi_14"), "symbol")
     return (
         bars.withColumn("sale_day", sale_day)
         .withColumn("sale", F.last(sale, ignorenulls=True).over(from_here_on))
-        .where(says_buy())
+        .where(says_buy() & F.isnotnull("close"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= rules.slots)
-        .select("symbol", "place", day.alias("entry_date"), F.col("close").alias("entry_close"), "sale.*")
+        .withColumns({"entry_date": day, "entry_close": F.col("close"), "suspect_entry": F.col("suspect")})
+        .select("symbol", "place", "entry_date", "entry_close", "suspect_entry", "sale.*")
     )
 
 

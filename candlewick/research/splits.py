@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from candlewick.functions.numbers import finite, log_ratio
 from candlewick.operators.cleaning import with_parsed_dates
 from candlewick.operators.feed_reports import latest_offers
+from candlewick.operators.indicators import to_gold
 from candlewick.operators.series import DAILY
+from candlewick.operators.signals import to_signals
 from candlewick.schemas import KEY
 
 # New shares per old one; a reverse split has the reciprocal.
@@ -26,15 +28,18 @@ PRICE_TOLERANCE, RESTATED_TOLERANCE = 0.07, 0.005
 STEADY_BARS = 3
 
 
-def with_splits(silver: DataFrame, range_bars: DataFrame) -> DataFrame:
+def with_splits(silver: DataFrame, range_bars: DataFrame | None = None) -> DataFrame:
     """Add ``split_ratio`` and ``split_evidence`` to the first bar after each split; elsewhere they are null.
 
     The evidence is ``restated`` if the service now reports the bar before the step rescaled by a split
     ratio against the bar after it. It is ``price_step`` if the stored closes step by a whole ratio from
     one steady level to another, which also finds splits that no backfill has covered since.
     """
-    offers = with_parsed_dates(latest_offers(range_bars)).select(*KEY, "offered_close")
-    bars = silver.join(offers, KEY, "left").withColumns(
+    if range_bars is None:
+        bars = silver.withColumn("offered_close", F.lit(None).cast("double"))
+    else:
+        bars = silver.join(with_parsed_dates(latest_offers(range_bars)).select(*KEY, "offered_close"), KEY, "left")
+    bars = bars.withColumns(
         {"_price": finite(F.ln("close")), "_restatement": finite(log_ratio("offered_close", "close"))}
     )
     bars = bars.withColumns({name: _around(name) for name in ("_price", "_restatement")})
@@ -59,7 +64,13 @@ def adjusted_for_splits(bars: DataFrame) -> DataFrame:
     bars = bars.withColumns({"stored_close": F.col("close"), "adjustment": factor})
     prices = {name: F.expr(f"{name} / adjustment") for name in ("open", "high", "low", "close", "vwap")}
     volume = F.expr("if(adjustment = 1, volume, try_cast(rint(volume * adjustment) AS bigint))")
-    return bars.withColumns({**prices, "volume": volume})
+    rescaled = prices | {"volume": volume}
+    return bars.withColumns({name: rescaled[name] for name in bars.columns if name in rescaled})
+
+
+def adjusted_signals(silver: DataFrame) -> DataFrame:
+    """Signals of the closes after rescaling them for the splits that their own steps reveal."""
+    return to_signals(to_gold(adjusted_for_splits(with_splits(silver.select(*KEY, "close"))).select(*KEY, "close")))
 
 
 def _around(level: str) -> Column:

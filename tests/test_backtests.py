@@ -4,52 +4,62 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 
-from candlewick.research import portfolio, trades
+from candlewick.research import portfolio, splits, trades
 from candlewick.research.scans import whole_series
-from tests.building import day, random_walk, table
+from tests.building import closes, day, random_walk, table
 from tests.comparing import assert_same_rows
 
 SIGNALS = "symbol string, date date, close double, composite_signal string, signal_strength double, rsi_14 double"
 CALLS = {-3: "strong_sell", -1: "sell", 0: "neutral", 1: "buy", 2: "buy", 3: "strong_buy"}
+ONE_SLOT = portfolio.PortfolioRules(capital=100.0, slots=1, fee=0, stale_days=7)
 
 
 def random_signals():
-    """Thirty symbols with gaps, long halts, early ends and bad ticks, and far more buy signals than slots."""
+    """Thirty symbols with gaps, long halts and early ends, and far more buy signals than slots."""
     chance, rows = random.Random(3), []
     for number in range(30):
         for at, close in enumerate(random_walk(chance.randrange(1, 120), number, step=0.04)):
             if chance.random() < 0.9 and not (number % 4 == 0 and 30 < at < 45) and at % 7 != 6:
                 net = chance.choice([-3, -1, *[0] * 12, 1, 1, 1, 1, 2, 2, 3])
-                tick = close * chance.choice([0.1, *[1] * 60])
-                rows.append((f"S{number}", day(300 + at), tick, CALLS[net], net / 4, chance.choice([None, 20.0, 40.0])))
+                rsi = chance.choice([None, 20.0, 40.0])
+                rows.append((f"S{number}", day(300 + at), close, CALLS[net], net / 4, rsi))
     return rows
 
 
-def portfolio_by_hand(rows, rules):
-    """Walk through the calendar with every bar in sight and no knowledge of the future."""
-    cash, held, previous, curve = rules.capital, {}, {}, []
+def portfolio_by_hand(rows, spoiled, rules):
+    """Walk through the calendar with every bar in sight, knowing which closes were ``spoiled`` but not the future."""
+    cash, held, prices, curve = rules.capital, {}, {}, []
     for today in map(day, range(300, 420)):
         bars = [row for row in rows if row[1] == today]
-        trusted = [row for row in bars if 1 / rules.max_jump <= row[2] / previous.get(row[0], row[2]) <= rules.max_jump]
-        previous |= {row[0]: row[2] for row in bars}
-        held |= {symbol: (held[symbol][0], close, today) for symbol, _, close, *_ in trusted if symbol in held}
-        selling = {row[0] for row in trusted if row[4] < 0} & set(held)
-        selling |= {symbol for symbol, (_, _, seen) in held.items() if (today - seen).days >= rules.stale_days}
-        for shares, close, _ in map(held.pop, selling):
-            cash += shares * close * (1 - rules.fee)
+        prices |= {row[0]: row[2] for row in bars if row not in spoiled}
+        held |= {symbol: (held[symbol][0], today) for symbol, *_ in bars if symbol in held}
+        flagged = sum(row in spoiled and row[0] in held for row in bars)
+        selling = {row[0] for row in bars if row[4] < 0} & set(held)
+        selling |= {symbol for symbol, (_, seen) in held.items() if (today - seen).days >= rules.stale_days}
+        cash += sum(held.pop(symbol)[0] * prices[symbol] * (1 - rules.fee) for symbol in selling)
         bought = 0
-        for symbol, _, close, _, strength, _ in sorted(trusted, key=lambda row: (-row[4], row[5] or 101, row[0])):
-            if strength > 0 and symbol not in held and len(held) < rules.slots:
+        for row in sorted(bars, key=lambda row: (-row[4], row[5] or 101, row[0])):
+            if row[4] > 0 and row[0] not in held and len(held) < rules.slots:
                 stake = cash / (rules.slots - len(held))
-                cash, bought = cash - stake, bought + 1
-                held[symbol] = (stake * (1 - rules.fee) / close, close, today)
-        worth = sum(shares * close for shares, close, _ in held.values())
+                cash, bought, flagged = cash - stake, bought + 1, flagged + (row in spoiled)
+                held[row[0]] = (stake * (1 - rules.fee) / prices[row[0]], today)
+        worth = sum(shares * prices[symbol] for symbol, (shares, _) in held.items())
         if bars:
             gain = 100 * ((cash + worth) / rules.capital - 1)
-            curve.append((today, bought, len(selling), len(held), cash, worth, cash + worth, gain))
+            curve.append((today, bought, len(selling), len(held), cash, worth, cash + worth, gain, flagged))
     return curve
 
 
+def voted(spark, **series):
+    """Signals from a close and a net vote per day."""
+    rows = [
+        (symbol, day(at), close, CALLS[net], net / 4, None)
+        for symbol, bars in series.items()
+        for at, (close, net) in enumerate(bars)
+    ]
+    return table(spark, SIGNALS, rows)
+
+
 @pytest.fixture
 def tiny_batches(spark):
     """A session whose Arrow batches cut through every series."""
@@ -61,19 +71,38 @@ def tiny_batches(spark):
 @pytest.mark.parametrize("slots", [3, 40])
 def test_portfolio_matches_a_day_by_day_walk(tiny_batches, slots):
     rows, rules = random_signals(), portfolio.PortfolioRules(capital=1000.0, slots=slots, stale_days=5)
-    assert_same_rows(portfolio.equity_curve(table(tiny_batches, SIGNALS, rows), rules), portfolio_by_hand(rows, rules))
+    # These closes are made ten times too small on purpose, alone and in pairs.
+    spoiled = {row for row in rows if (row[1] - day(300)).days % 30 in (10, 21, 22)}
+    ticks = [(*row[:2], row[2] / 10, *row[3:]) if row in spoiled else row for row in rows]
+    curve = portfolio.equity_curve(table(tiny_batches, SIGNALS, ticks), rules)
+    assert_same_rows(curve, portfolio_by_hand(rows, spoiled, rules))
 
 
-def test_positions_compete_for_one_slot_and_reinvest_its_cash(spark):
-    votes = {"A": [(10, 2), (11, 0), (12, -1), (12, 0)], "B": [(5, 1), (5, 1), (4, 1), (0.4, -3)]}
-    rows = [
-        (symbol, day(at), close, CALLS[net], net / 4, None)
-        for symbol, bars in votes.items()
-        for at, (close, net) in enumerate(bars)
-    ]
-    rules = portfolio.PortfolioRules(capital=100.0, slots=1, fee=0, stale_days=7)
-    expected = [("A", day(0), 10, day(2), 12, 100, 10, 120), ("B", day(2), 4, day(9), 4, 120, 30, 120)]
-    assert_same_rows(portfolio.positions(table(spark, SIGNALS, rows), rules), expected)
+def test_positions_compete_for_one_slot_and_an_open_one_has_no_exit(spark):
+    signals = voted(spark, A=[(10, 2), (11, 0), (12, -1), (12, 0)], B=[(5, 1), (5, 1), (4, 1), (4, 0)])
+    sold = ("A", day(0), 10, day(2), 12, 100, 10, 120, False, False)
+    still_open = ("B", day(2), 4, None, None, 120, 30, None, False, None)
+    assert_same_rows(portfolio.positions(signals, ONE_SLOT), [sold, still_open])
+
+
+def test_a_sale_on_the_second_of_two_bad_ticks_is_flagged_and_gains_nothing(spark):
+    signals = voted(spark, A=[(100, 1), (100, 0), (100, 0), (1000, 0), (1000, -1), (100, 0)])
+    flagged_exit = ("A", day(0), 100, day(4), 100, 100, 1, 100, False, True)
+    assert_same_rows(portfolio.positions(signals, ONE_SLOT), [flagged_exit])
+    curve = portfolio.equity_curve(signals, ONE_SLOT).select("date", "equity", "suspect_prices")
+    assert_same_rows(curve, [(day(at), 100, int(at in (3, 4))) for at in range(6)])
+
+
+def test_a_lasting_jump_is_a_real_gain(spark):
+    signals = voted(spark, A=[(100, 1), *[(100, 0)] * 3, (250, -1), *[(250, 0)] * 3])
+    assert_same_rows(portfolio.positions(signals, ONE_SLOT).select("proceeds", "suspect_exit"), [(250, False)])
+
+
+def test_a_split_leaves_the_equity_unchanged(spark):
+    prices = [100 - at / 10 for at in range(10)] + [99.1 / 2] * 5
+    curve = portfolio.equity_curve(splits.adjusted_signals(closes(spark, A=prices)), ONE_SLOT).orderBy("date").collect()
+    assert curve[9].positions == curve[10].positions == 1
+    assert curve[10].equity == pytest.approx(curve[9].equity) == pytest.approx(100 * 99.1 / 99.9)
 
 
 def test_trailing_stop_ignores_signals_while_holding_and_on_the_exit_bar(tiny_batches):
