@@ -47,7 +47,7 @@ MEASURES = {
     "close_jump": _from_recent_closes("close"),
     "opening_gap": f"if({_OVERNIGHT}, {_from_recent_closes('open')}, NULL)",
     "off_trend": f"abs(ln(close / state.sma_20)) / (coalesce(state.band_width, 0D) + {_REACH})",
-    "wide_range": f"ln(greatest(open, high, low, close) / least(open, high, low, close)) / {_USUAL_MOVE}",
+    "wide_range": f"ln(try_divide(greatest(open, high, low, close), least(open, high, low, close))) / {_USUAL_MOVE}",
     "volume_shift": "abs(log1p(volume) - state.log_volume)",
 }
 
@@ -82,22 +82,23 @@ class BarModel:
 def score_incoming(gold: DataFrame, incoming: DataFrame, alarm_rate: float = 0.002) -> DataFrame:
     """Add ``score``, ``suspicious`` and the ``reason`` for suspicion to every incoming raw bar.
 
+    A bar whose symbol has no earlier sound bar can be judged by its range alone; ``has_history`` is then false.
     The threshold is the score that a share ``alarm_rate`` of the sound bars in ``gold`` exceeds. Stored bars
     with one of the ``HARD_FAULTS`` neither train the model nor serve as the state that others are held to.
     """
     history = materialize(_with_state(gold.where(_hard_fault().isNull())))
     model = _learn(_measured(history.withColumns({"day": F.col("date"), "state": F.col("state_before")})), alarm_rate)
 
-    # A bar with a fault gets no day, and so no state.
     bars = incoming.withColumn("fault", F.coalesce(invalid_reason(), _hard_fault()))
-    bars = bars.withColumn("day", F.when(F.isnull("fault"), iso_date(F.col("date"))))
+    bars = bars.withColumn("day", iso_date(F.col("date")))
     bars = salted_left_join(bars, _states_before(bars, history), ["symbol", "day"], input_chunk())
 
     score = F.when(F.isnull("fault"), clamp(F.col("worst.score"), 0.0, MAX_SCORE)).otherwise(MAX_SCORE)
     suspicious = F.isnotnull("fault") | (F.col("worst.score") > model.threshold)
     reason = F.when(suspicious, F.coalesce("fault", "worst.reason"))
     verdict = (score.alias("score"), suspicious.alias("suspicious"), reason.alias("reason"))
-    return _measured(bars).withColumn("worst", model.worst_measure()).select(*incoming.columns, *verdict)
+    scored = _measured(bars).withColumn("worst", model.worst_measure())
+    return scored.select(*incoming.columns, *verdict, F.isnotnull("state").alias("has_history"))
 
 
 def _hard_fault() -> Column:
@@ -138,9 +139,8 @@ def _states_before(bars: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _measured(bars: DataFrame) -> DataFrame:
-    """Add ``MEASURES``. They are null for a bar without a state, and where they would not be finite."""
-    known = F.isnotnull("state")
-    measured = bars.withColumns({name: F.when(known, F.expr(formula)) for name, formula in MEASURES.items()})
+    """Add ``MEASURES``. They are null where they would not be finite, and all but the range without a state."""
+    measured = bars.withColumns({name: F.expr(formula) for name, formula in MEASURES.items()})
     return measured.withColumns({name: finite(F.col(name)) for name in MEASURES})
 
 

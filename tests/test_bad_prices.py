@@ -70,6 +70,7 @@ def test_planted_faults_score_high_and_sound_new_bars_do_not(spark):
     }
     incoming = [{**row, **spoil(row), "source": name} for name, spoil in faults.items() for row in sound]
     incoming += [*sound, sound[0], bar("UNKNOWN", 81, 5.0), bar("S1", 0, 5.0)]
+    incoming.append(bar("UNKNOWN", 81, 5.0, low=0.05, high=50_000.0, source="stray high"))
     scored = anomalies.score_incoming(to_gold(to_silver(bronze(spark, history))), bronze(spark, incoming)).collect()
 
     assert len(scored) == len(incoming)
@@ -78,3 +79,4 @@ def test_planted_faults_score_high_and_sound_new_bars_do_not(spark):
     assert sum(row.suspicious for row in scored if row.source not in faults) <= 1
     assert {row.reason for row in scored if row.source == "volume"} == {"volume_shift"}
     assert {row.reason for row in scored if row.source == "stray high"} == {"wide_range"}
+    assert {row.has_history for row in scored if row.symbol == "UNKNOWN"} == {False}
