@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from candlewick.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_BARS_PER_STEP = 32
 _TRADE = "symbol string, entry_date date, entry_close double, exit_date date, exit_close double, bars_held int"
 
 
@@ -69,22 +69,26 @@ def trades_with_trailing_stop(signals: DataFrame, stop_share: float = 0.9) -> Da
 
 
 def _walk_with_stop(bars: pa.Table, bounds: np.ndarray, stop_share: float) -> pa.Table:
-    closes, buys = bars["close"].to_numpy().tolist(), bars["buys"].to_numpy().tolist()
-    entries, exits, peaks = [], [], []
-    for first, end in pairwise(bounds.tolist()):
-        holding = False
-        for at in range(first, end):
-            if holding:
-                peaks[-1] = max(peaks[-1], closes[at])
-                if stop_share * peaks[-1] - closes[at] > TOLERANCE:
-                    exits[-1], holding = at, False
-            elif buys[at]:
-                entries.append(at)
-                exits.append(None)
-                peaks.append(closes[at])
-                holding = True
-    bought, sold = (bars.take(pa.array(rows, pa.int64())) for rows in (entries, exits))
-    held = [None if stop is None else stop - start for start, stop in zip(entries, exits, strict=True)]
+    """Advance the open trades of all series together, by ``_BARS_PER_STEP`` bars or up to their exits."""
+    closes, buys = bars["close"].to_numpy(), np.append(np.flatnonzero(bars["buys"].to_numpy()), len(bars))
+    entry, end = buys[np.searchsorted(buys, bounds[:-1])], bounds[1:]
+    seen, peak, trades = entry, closes.take(entry, mode="clip"), []
+    while not trades or len(entry):
+        entry, seen, peak, end = (values[entry < end] for values in (entry, seen, peak, end))
+        ahead = seen[:, None] + np.arange(1, _BARS_PER_STEP + 1)
+        prices = np.where(ahead < end[:, None], closes.take(ahead, mode="clip"), np.nan)
+        highs = np.fmax(np.fmax.accumulate(prices, axis=1), peak[:, None])
+        with np.errstate(invalid="ignore"):
+            falls = stop_share * highs - prices > TOLERANCE
+        stopped = falls.any(axis=1)
+        step = np.where(stopped, falls.argmax(axis=1), _BARS_PER_STEP - 1)
+        seen, peak = seen + step + 1, highs[np.arange(len(step)), step]
+        over = stopped | (seen >= end - 1)
+        trades.append((entry[over], seen[over], peak[over], ~stopped[over]))
+        entry = np.where(over, buys.take(np.searchsorted(buys, seen + 1), mode="clip"), entry)
+        seen, peak = np.where(over, entry, seen), np.where(over, closes.take(entry, mode="clip"), peak)
+    entries, exits, peaks, still_open = map(np.concatenate, zip(*trades, strict=True))
+    bought, sold = bars.take(entries), bars.take(pa.array(exits, mask=still_open))
     return pa.table(
         {
             "symbol": bought["symbol"],
@@ -92,7 +96,7 @@ def _walk_with_stop(bars: pa.Table, bounds: np.ndarray, stop_share: float) -> pa
             "entry_close": bought["close"],
             "exit_date": sold["date"],
             "exit_close": sold["close"],
-            "bars_held": pa.array(held, pa.int32()),
-            "peak_close": pa.array(peaks, pa.float64()),
+            "bars_held": pa.array(exits - entries, pa.int32(), mask=still_open),
+            "peak_close": peaks,
         }
     )
