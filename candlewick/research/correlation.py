@@ -59,12 +59,13 @@ def correlated_pairs(
     signed = vectors.mapInArrow(partial(_sign, planes=planes), f"{vectors.schema.toDDL()}, buckets array<int>")
 
     def compare(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        band, _, low_tile, high_tile = (part.as_py() for part in key)
-        return _matches(members, band, low_tile, high_tile, threshold)
+        *_, low_tile, high_tile = (part.as_py() for part in key)
+        return _matches(members, low_tile, high_tile, threshold)
 
     tiled = _tiled_buckets(materialize(signed), tile_symbols).groupBy("band", "bucket", "low_tile", "high_tile")
     pairs = tiled.applyInArrow(compare, "one string, other string, correlation double")
-    return pairs.selectExpr("least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b", "correlation")
+    found_again = pairs.groupBy(F.least("one", "other").alias("symbol_a"), F.greatest("one", "other").alias("symbol_b"))
+    return found_again.agg(F.max("correlation").alias("correlation"))
 
 
 def band_layout(symbols: int, threshold: float, recall: float) -> tuple[int, int]:
@@ -75,7 +76,9 @@ def band_layout(symbols: int, threshold: float, recall: float) -> tuple[int, int
 
 
 def _unit_vectors(closes: DataFrame, start: date, end: date, axis: list[int], min_moves: int) -> DataFrame:
-    moves = log_returns(closes.where(F.col("date") <= end)).where(F.col("date") >= start).where("log_return != 0")
+    lead_in = closes.where(F.col("date") < start).groupBy("symbol").agg(F.max("date"), F.max_by("close", "date"))
+    needed = closes.where(F.col("date").between(start, end)).select("symbol", "date", "close").union(lead_in)
+    moves = log_returns(needed).where(F.col("date") >= start).where("log_return != 0")
     return (
         moves.groupBy("symbol")
         .agg(F.expr("map_from_entries(collect_list(struct(unix_date(date), log_return))) AS moves"))
@@ -91,7 +94,7 @@ def _unit_vectors(closes: DataFrame, start: date, end: date, axis: list[int], mi
 
 def _tiled_buckets(signed: DataFrame, tile_symbols: int) -> DataFrame:
     """Each symbol once per band and pair of tiles that its own tile belongs to."""
-    members = signed.select("*", F.posexplode("buckets").alias("band", "bucket"))
+    members = signed.select("symbol", "vector", F.posexplode("buckets").alias("band", "bucket"))
     sizes = members.groupBy("band", "bucket").agg(F.expr(f"int(ceil(count(*) / {tile_symbols})) AS tiles"))
     return (
         members.join(sizes.where("tiles > 1"), ["band", "bucket"], "left")
@@ -116,20 +119,16 @@ def _sign(batches: Iterator[pa.RecordBatch], planes: np.ndarray) -> Iterator[pa.
         yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets.ravel().astype(np.int32)))
 
 
-def _matches(members: pa.Table, band: int, low_tile: int, high_tile: int, threshold: float) -> pa.Table:
-    """The qualifying pairs between two tiles. A pair is reported only by the first band that holds it."""
-    vectors, buckets, tile = _matrix(members["vector"]), _matrix(members["buckets"]), members["tile"].to_numpy()
+def _matches(members: pa.Table, low_tile: int, high_tile: int, threshold: float) -> pa.Table:
+    """The qualifying pairs between two tiles."""
+    vectors, tile = _matrix(members["vector"]), members["tile"].to_numpy()
     low, high = np.flatnonzero(tile == low_tile), np.flatnonzero(tile == high_tile)
     cosines = vectors[low] @ vectors[high].T
-    rows, columns = np.nonzero(cosines >= threshold)
-    one, other = low[rows], high[columns]
-    first_seen = one < other if low_tile == high_tile else np.ones(len(one), bool)
-    for earlier in buckets.T[:band]:
-        first_seen &= earlier[one] != earlier[other]
+    rows, columns = np.nonzero(np.triu(cosines >= threshold, 1) if low_tile == high_tile else cosines >= threshold)
     return pa.table(
         {
-            "one": members["symbol"].take(one[first_seen]),
-            "other": members["symbol"].take(other[first_seen]),
-            "correlation": np.minimum(cosines[rows, columns][first_seen], 1.0),
+            "one": members["symbol"].take(low[rows]),
+            "other": members["symbol"].take(high[columns]),
+            "correlation": np.minimum(cosines[rows, columns], 1.0),
         }
     )
