@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.series import DAILY
@@ -12,6 +12,9 @@ from candlewick.schemas import KEY
 
 # The service answers a date-range request with at most this many bars and silently drops the rest.
 BARS_PER_REQUEST = 500
+# The holidays become a literal in the plan. This allows ten a year for ten thousand years.
+MAX_HOLIDAYS = 100_000
+_A_MONDAY = "DATE '1970-01-05'"
 
 
 def lagging_symbols(silver: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -29,12 +32,8 @@ def lagging_symbols(silver: DataFrame, watchlist: DataFrame) -> DataFrame:
 def trading_day_gaps(silver: DataFrame, watchlist: DataFrame, holidays: DataFrame) -> DataFrame:
     """The stretches of open days between consecutive bars of each expected symbol."""
     steps = silver.select(*KEY).withColumn("previous", F.lag("date").over(DAILY.window))
-    return (
-        _open_days_between(steps.join(watchlist, "symbol", "left_semi"), holidays)
-        .groupBy(*KEY)
-        .agg(F.min("day").alias("gap_start"), F.max("day").alias("gap_end"), F.expr("int(count(*)) AS missing_days"))
-        .drop("date")
-    )
+    gaps = _OpenDays(holidays).spans(_with_missing_days(steps, watchlist))
+    return gaps.selectExpr("symbol", "start_date AS gap_start", "end_date AS gap_end", "missing_days")
 
 
 def requests_for_missing_days(
@@ -58,23 +57,53 @@ def requests_for_missing_days(
     bars = silver.where(F.col("date") < day_after).select(*KEY).union(watchlist.select("symbol", day_after))
     without_history = F.when(F.col("date") == day_after, since - timedelta(days=1))
     steps = bars.withColumn("previous", F.coalesce(F.lag("date").over(DAILY.window), without_history))
-    return (
-        _open_days_between(steps.join(watchlist, "symbol", "left_semi"), holidays)
-        .groupBy("symbol", F.floor(F.datediff(F.lit(through), "day") / page_days).alias("page"))
-        .agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"), F.expr("int(count(*)) AS missing_days"))
-        .drop("page")
+    first_page, last_page = (F.floor(F.datediff(F.lit(through), day) / page_days) for day in ("end_date", "start_date"))
+    page_end = F.date_sub(F.lit(through), (F.col("page") * page_days).cast("int"))
+    pieces = (
+        _with_missing_days(steps, watchlist)
+        .withColumn("page", F.explode(F.sequence(first_page, last_page)))
+        .withColumn("start_date", F.greatest("start_date", F.date_sub(page_end, page_days - 1)))
+        .withColumn("end_date", F.least("end_date", page_end))
     )
+    totals = ("min(start_date) AS start_date", "max(end_date) AS end_date", "int(sum(missing_days)) AS missing_days")
+    return _OpenDays(holidays).spans(pieces).groupBy("symbol", "page").agg(*map(F.expr, totals)).drop("page")
 
 
-def _open_days_between(steps: DataFrame, holidays: DataFrame) -> DataFrame:
-    """One row per ``day`` strictly between ``previous`` and ``date`` that is a weekday and no holiday.
+def _with_missing_days(steps: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The days strictly between ``previous`` and ``date`` of expected symbols, from ``start_date`` to ``end_date``."""
+    expected = steps.where("datediff(date, previous) > 1").join(watchlist, "symbol", "left_semi")
+    return expected.selectExpr("symbol", "previous + 1 AS start_date", "date - 1 AS end_date")
 
-    Only these days are ever listed, so the work grows with what is missing and not with the calendar.
-    """
-    return (
-        steps.where("datediff(date, previous) > 1")
-        .selectExpr(*KEY, "explode(sequence(unix_date(previous) + 1, unix_date(date) - 1)) AS day")
-        .withColumn("day", F.date_from_unix_date("day"))
-        .where("weekday(day) < 5")
-        .join(holidays.selectExpr("holiday_date AS day"), "day", "left_anti")
-    )
+
+class _OpenDays:
+    """Numbers the days on which the market is open, so that a gap costs the same however long it is."""
+
+    def __init__(self, holidays: DataFrame):
+        closed = holidays.where("weekday(holiday_date) < 5").selectExpr(_weekdays_before("holiday_date")).distinct()
+        numbers = sorted(number for (number,) in closed.take(MAX_HOLIDAYS + 1))
+        if len(numbers) > MAX_HOLIDAYS:
+            raise ValueError(f"a calendar has at most {MAX_HOLIDAYS} holidays")
+        self._holidays = f"from_json('{numbers}', 'array<long>')"
+
+    def spans(self, ranges: DataFrame) -> DataFrame:
+        """Narrow ``start_date`` and ``end_date`` to open days and count those. A range without any is left out."""
+        return (
+            ranges.withColumn("first", F.expr(_weekdays_before("start_date")))
+            .withColumn("stop", F.expr(_weekdays_before("end_date + 1")))
+            .where("first < stop")
+            .withColumns({name: self._open_days_before(name) for name in ("first", "stop")})
+            .where("first < stop")
+            .withColumns({"start_date": self._open_day("first"), "end_date": self._open_day("stop - 1")})
+            .withColumn("missing_days", F.expr("int(stop - first)"))
+        )
+
+    def _open_days_before(self, weekday: str) -> Column:
+        return F.expr(f"{weekday} - size(filter({self._holidays}, holiday -> holiday < {weekday}))")
+
+    def _open_day(self, number: str) -> Column:
+        weekday = F.expr(f"{number} + size(filter({self._holidays}, (holiday, at) -> holiday - at <= {number}))")
+        return F.date_add(F.expr(_A_MONDAY), (weekday + 2 * F.floor(weekday / 5)).cast("int"))
+
+
+def _weekdays_before(day: str) -> str:
+    return f"5 * floor(datediff({day}, {_A_MONDAY}) / 7) + least(weekday({day}), 5)"
