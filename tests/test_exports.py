@@ -4,7 +4,7 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from candlewick import schemas
 from candlewick.sources import exports
@@ -46,10 +46,15 @@ def test_delivery_without_a_declared_column_is_refused(spark, tmp_path):
         read_delivery(spark, str(tmp_path / "bars"), schemas.RAW_BAR)
 
 
-def test_warehouse_export_hands_upper_case_columns_to_the_jdbc_writer(spark):
+def test_warehouse_export_declares_its_columns_and_reads_the_count_back(spark):
     # The address is made up for the test, and no connection is opened.
-    with mock.patch.object(DataFrameWriter, "jdbc", autospec=True) as jdbc:
-        exports.write_jdbc(closes(spark, A=[1.0]), "jdbc:example:facts", "PRICES", {"numPartitions": "4"})
-    writer, *arguments = jdbc.call_args.args
+    with (
+        mock.patch.object(DataFrameWriter, "jdbc", autospec=True) as write,
+        mock.patch.object(DataFrameReader, "jdbc", return_value=spark.range(7, 8)) as read,
+    ):
+        assert exports.write_jdbc(closes(spark, A=[1.0]), "jdbc:example:facts", "PRICES", {"numPartitions": "4"}) == 7
+    writer, *arguments = write.call_args.args
     assert writer._df.columns == ["SYMBOL", "DATE", "CLOSE"]
-    assert arguments == ["jdbc:example:facts", "PRICES", "overwrite", {"numPartitions": "4"}]
+    options = {"createTableColumnTypes": "SYMBOL VARCHAR(1024)", "numPartitions": "4"}
+    assert arguments == ["jdbc:example:facts", "PRICES", "overwrite", options]
+    assert "COUNT(*) AS N FROM PRICES" in read.call_args.args[1]
