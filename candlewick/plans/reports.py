@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from candlewick.functions.dates import LOOKBACK_DAYS
-from candlewick.operators import cleaning, episodes, headlines, market, profiles, quality, revisions
-from candlewick.research import clusters, correlation, jumps, portfolio, sweeps, trades, volatility, votes
+from candlewick.operators import cleaning, episodes, headlines, hindsight, market, profiles, quality, revisions
+from candlewick.research import clusters, correlation, jumps, portfolio, splits, sweeps, trades, volatility, votes
 from candlewick.sources.lake import Lake
 
 
@@ -46,10 +46,12 @@ REPORTS = {
     "bar_revisions": Report("bronze", revisions.close_versions),
     "dropped_bars": Report("bronze", cleaning.dropped_rows),
     "load_lateness": Report("bronze", revisions.lateness_by_month),
+    "point_in_time_signals": Report("bronze", hindsight.signals_as_first_known),
     "correlated_symbols": Report("silver", _recent_correlations, dated=True),
     "ema_volatility_fit": Report("silver", volatility.fit_smoothing),
     "inconsistent_bars": Report("silver", quality.bar_faults),
     "lookback_performance": Report("silver", market.range_performance, dated=True),
+    "portfolio_backtest": Report("silver", lambda silver: portfolio.equity_curve(splits.adjusted_signals(silver))),
     "price_jump_outliers": Report("silver", jumps.outlying_returns),
     "sma_period_sweep": Report("silver", sweeps.sweep_periods),
     "sma_walk_forward": Report("silver", sweeps.walk_forward),
@@ -62,7 +64,6 @@ REPORTS = {
     "latest_signal": _in_default_range("signals", headlines.current_verdicts),
     "learned_vote_weights": Report("signals", votes.fit_vote_weights),
     "market_breadth": Report("signals", market.daily_breadth),
-    "portfolio_backtest": Report("signals", portfolio.equity_curve),
     "rsi_screen": Report("signals", episodes.current_rsi_states),
     "signal_forward_returns": Report("signals", market.forward_returns),
     "signal_streaks": Report("signals", episodes.composite_streaks),

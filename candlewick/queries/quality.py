@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.operators import audits, cleaning, coverage, feed_reports, profiles, quality, revisions
+from candlewick.operators import audits, cleaning, coverage, feed_reports, hindsight, profiles, quality, revisions
 from candlewick.operators.indicators import to_gold
 from candlewick.operators.signals import to_signals
 from candlewick.plans.loading import default_run_date
 from candlewick.queries import inputs
+from candlewick.sources.folders import materialize
 from candlewick.sources.inputs import read_input
 from candlewick.sources.responses import range_bars
 
@@ -20,14 +21,14 @@ def audit_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four checks that decide whether Gold may be published."""
-    silver = inputs.closes(spark, data_dir)
+    silver = materialize(inputs.closes(spark, data_dir))
     checks = audits.gold_checks(inputs.watchlist(spark, data_dir), audits.row_count_of(silver))
     return audits.run_checks(to_gold(silver), checks)
 
 
 def audit_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three checks that decide whether Signals may be published."""
-    gold = inputs.gold_closes(spark, data_dir)
+    gold = to_gold(materialize(inputs.closes(spark, data_dir)))
     checks = audits.signal_checks(inputs.watchlist(spark, data_dir), audits.row_count_of(gold))
     return audits.run_checks(to_signals(gold), checks)
 
@@ -135,3 +136,11 @@ def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_bronze_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows against estimated distinct bars per month of loading, which shows what compaction would save."""
     return profiles.load_coverage(inputs.bronze(spark, data_dir))
+
+
+def point_in_time_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar's signal from only what was known when the bar first arrived.
+
+    A backtest on today's Signals sees corrections and late bars that nobody had on the day; one on these does not.
+    """
+    return hindsight.signals_as_first_known(inputs.bronze(spark, data_dir))
