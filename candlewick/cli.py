@@ -39,7 +39,8 @@ STREAMS = {
 
 OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
-    "--grain": {"choices": GRAINS, "help": "partition new and rebuilt tables by date; by default like Bronze"},
+    "--grain": {"choices": GRAINS, "help": "partition new and rebuilt tables by date; by default as stored, or year"},
+    "--buckets": {"type": int, "help": "also partition new and rebuilt derived tables by symbol; by default as stored"},
     "--catalog-prefix": {"help": "also name the layers <prefix>_bronze.bars and so on in the catalog"},
     "--history": {"help": "Parquet files of Bronze rows to start from"},
     "--responses": {"required": True, "help": "Parquet files of landed responses"},
@@ -66,7 +67,7 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--out": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
 }
-LAKE = ("--lake", "--grain", "--catalog-prefix")
+LAKE = ("--lake", "--grain", "--buckets", "--catalog-prefix")
 ROWS_SHOWN = 40
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -116,6 +117,13 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     workflows.run_backfill(_lake(spark, args), responses, _watchlist(spark, args), args.clock, args.zone)
 
 
+@command(*LAKE, "--responses", "--watchlist", "--clock", "--zone")
+def correct(spark: SparkSession, args: Namespace) -> None:
+    """Append the bars that date-range responses have corrected, and bring every table up to date."""
+    responses = read_delivery(spark, args.responses, schemas.RANGE_RESPONSES)
+    workflows.run_corrections(_lake(spark, args), responses, _watchlist(spark, args), args.clock, args.zone)
+
+
 @command(*LAKE, "--watchlist", "--holidays", "--since", "--clock", "--out")
 def plan_backfill(spark: SparkSession, args: Namespace) -> None:
     """List the requests that would complete Silver through yesterday."""
@@ -175,18 +183,10 @@ def signals(spark: SparkSession, args: Namespace) -> None:
     rebuilding.rebuild_signals(_lake(spark, args), _watchlist(spark, args))
 
 
-@command(*LAKE, "--clock")
-def merge_silver(spark: SparkSession, args: Namespace) -> None:
-    """Upsert newly loaded bars into Silver."""
-    lake = _lake(spark, args)
-    incremental.merge_silver(lake, lake.bronze.read(), args.clock, audits.suite(audits.bar_checks()))
-
-
-@command(*LAKE, "--clock")
-def refresh_gold(spark: SparkSession, args: Namespace) -> None:
-    """Recompute Gold, Signals and the facts where newly loaded bars affect them."""
-    lake, checks = _lake(spark, args), audits.bar_checks() + audits.indicator_checks()
-    incremental.refresh_gold(lake, lake.bronze.read(), args.clock, audits.suite(checks))
+@command(*LAKE, "--watchlist", "--clock")
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Audit and upsert what newly loaded bars affect in Silver, Gold, Signals and the facts."""
+    workflows.update_layers(_lake(spark, args), _watchlist(spark, args), args.clock)
 
 
 @command(*LAKE)
@@ -258,7 +258,7 @@ def _parser() -> ArgumentParser:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    lake = Lake(spark, args.lake, grain=args.grain, catalog_prefix=args.catalog_prefix)
+    lake = Lake(spark, args.lake, grain=args.grain, buckets=args.buckets, catalog_prefix=args.catalog_prefix)
     if lake.catalog_prefix:
         lake.create_namespaces()
     return lake

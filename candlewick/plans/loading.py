@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from candlewick.events import Event, Reporter, log_event
 from candlewick.functions.dates import as_utc, stamp
-from candlewick.operators import audits, cleaning
+from candlewick.operators import cleaning, feed_reports
+from candlewick.schemas import KEY, LONG
 from candlewick.sources.folders import materialize, materialized
 from candlewick.sources.lake import Lake
 from candlewick.sources.responses import BAR, daily_bars, daily_calls, range_bars
+from candlewick.sources.tables import Table
 
 
 class EmptyBackfill(RuntimeError):
@@ -22,11 +24,35 @@ class EmptyBackfill(RuntimeError):
 
 @dataclass(frozen=True)
 class Load:
-    """Bars that were offered, those refused for a missing field, and those really inserted."""
+    """Bars that were offered, those refused for a missing field, and those really inserted.
+
+    A daily load also tells every expected symbol that was ``skipped`` because it gave no bar.
+    """
 
     offered: int
     refused: int
     inserted: int
+    skipped: DataFrame | None = field(default=None, compare=False)
+
+
+def numbered_bronze(lake: Lake) -> Table:
+    """Bronze with ``load_no``, the order in which its rows arrived; null for those that its version began with.
+
+    Unlike ``ingested_at``, which a late delivery or a wrong clock can set to anything, this number only rises.
+    """
+    return lake.bronze.extended(load_no=LONG)
+
+
+def as_next_load(lake: Lake, rows: DataFrame) -> DataFrame:
+    """``rows`` with a new ``load_no``. It is used up at once, so a load that fails leaves only a gap."""
+    number = F.lit(lake.load_counter.version() + 1).alias("load_no")
+    lake.load_counter.replace(lake.spark.range(1, numPartitions=1).select(number))
+    return rows.withColumn("load_no", number)
+
+
+def append_bars(lake: Lake, rows: DataFrame) -> int:
+    """Add stamped raw bars to Bronze as one load, whatever it holds already, and return how many they are."""
+    return numbered_bronze(lake).append(as_next_load(lake, rows))
 
 
 def set_up(lake: Lake, history: DataFrame | None = None, report: Reporter = log_event) -> None:
@@ -44,7 +70,7 @@ def insert_bars(lake: Lake, batch: DataFrame, clock: datetime | None = None, rep
     inserted = 0
     if offered > refused:
         complete = screened.where("missing_field IS NULL")
-        inserted = lake.bronze.append(cleaning.absent_from(complete, lake.bronze.read_dates_of(complete), key_bytes))
+        inserted = append_bars(lake, cleaning.absent_from(complete, lake.bronze.read_dates_of(complete), key_bytes))
     report(Event("loaded", lake.bronze.name, {"offered": offered, "refused": refused, "inserted": inserted}))
     return Load(offered, refused, inserted)
 
@@ -62,15 +88,21 @@ def load_day(
     clock: datetime | None = None,
     report: Reporter = log_event,
 ) -> Load:
-    """Insert the new bars of one run date. A day without any bar, such as a holiday, writes nothing."""
+    """Insert the new bars of one run date, and file the symbols without one in ``lake.skipped_symbols``.
+
+    A day without any bar, such as a holiday, skips the whole watchlist and writes nothing.
+    """
     day = (run_date or default_run_date(clock)).isoformat()
     with materialized(daily_bars(responses.where(F.col("run_date") == day))) as bars:
-        findings = audits.run_checks(bars, [audits.min_rows(), audits.symbols_complete(watchlist)]).collect()
-        by_name = {finding.check_name: finding for finding in findings}
-        size, skipped = by_name["row_count"], by_name["symbols_complete"]
-        facts = {"fetched": size.observed, "skipped_symbols": skipped.observed, "detail": skipped.message}
+        if not (fetched := bars.count()):
+            report(Event("fetched", day, {"fetched": 0, "skipped_symbols": watchlist.count()}))
+            return Load(0, 0, 0, watchlist.select("symbol"))
+        log, entry = lake.skipped_symbols, int(day.replace("-", ""))
+        skipped = log.file(entry, watchlist.join(bars.select("symbol").distinct(), "symbol", "left_anti"))
+        facts = {"fetched": fetched, "skipped_symbols": skipped, "listed_in": log.place_of(entry).path}
         report(Event("fetched", day, facts))
-        return insert_bars(lake, bars, clock, report) if size.passed else Load(0, 0, 0)
+        load = insert_bars(lake, bars, clock, report)
+    return replace(load, skipped=log.read().where(F.col("entry") == entry).drop("entry"))
 
 
 def catch_up(
@@ -81,7 +113,7 @@ def catch_up(
         bars = calls.where(F.col("outcome") == BAR).withColumn("ingested_at", stamp(clock))
         key_bytes = bars.agg(cleaning.key_bytes()).first()[0]
         with materialized(cleaning.absent_from(bars, lake.bronze.read_dates_of(bars), key_bytes)) as new_bars:
-            inserted = 0 if new_bars.isEmpty() else lake.bronze.append(new_bars)
+            inserted = 0 if new_bars.isEmpty() else append_bars(lake, new_bars)
             report(Event("loaded", lake.bronze.name, {"inserted": inserted}))
             return materialize(_outcome_per_date(calls, new_bars))
 
@@ -98,6 +130,23 @@ def load_ranges(
         return insert_bars(lake, bars, clock, report)
 
 
+def load_corrections(
+    lake: Lake, responses: DataFrame, clock: datetime | None = None, zone: str = "UTC", report: Reporter = log_event
+) -> DataFrame:
+    """Append the bars of date-range responses that restate a stored bar's close, and return their keys.
+
+    This is the one load that adds to a stored key. The rows that it supersedes stay, so nothing is lost.
+    """
+    with materialized(feed_reports.latest_offered_bars(range_bars(responses, zone=zone))) as offers:
+        bronze = lake.bronze.read_dates_of(offers)
+        corrections = materialize(feed_reports.corrections_to_append(bronze, offers, stamp(clock)))
+    bars, symbols = corrections.agg(F.count("*"), F.count_distinct("symbol")).first()
+    if bars:
+        append_bars(lake, corrections)
+    report(Event("corrected", lake.bronze.name, {"bars": bars, "symbols": symbols}))
+    return corrections.select(*KEY)
+
+
 def compact(lake: Lake, report: Reporter = log_event) -> int:
     """Keep only the newest Bronze row per symbol and date. The old rows stay live until all are written."""
     with lake.bronze.staging(cleaning.compacted(lake.bronze.read())) as candidate:

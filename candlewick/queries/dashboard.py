@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import headlines, market, views
+from candlewick.operators.indicators import to_gold
 from candlewick.operators.signals import to_signals
 from candlewick.plans import serving
 from candlewick.queries import inputs
 from candlewick.queries.inputs import TODAY
+from candlewick.schemas import KEY
+from candlewick.sources.folders import materialize
 from candlewick.sources.inputs import read_input
+from candlewick.sources.lake import Lake
+
+PAGE_SYMBOL = "OMNIDX"
 
 
 def lookback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,10 +25,12 @@ def lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three serving tables, and answer every request from them with its headline numbers."""
-    lake = inputs.lake_with_gold(spark, data_dir)
-    serving.export_gold(lake)
-    serving.export(lake.signal_facts, to_signals(lake.gold.read()))
-    return views.pages(lookback(spark, data_dir), *map(serving.read_facts, lake.facts))
+    return views.pages(lookback(spark, data_dir), *map(serving.read_facts, _lake_with_facts(spark, data_dir).facts))
+
+
+def symbol_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three serving tables, and serve the default range of ``PAGE_SYMBOL`` from them."""
+    return serving.symbol_rows(_lake_with_facts(spark, data_dir), PAGE_SYMBOL, as_of=TODAY)
 
 
 def empty_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +43,17 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Indicators rest on all history, so a chart's first days are not distorted by a warm-up.
     """
-    return views.charts(lookback(spark, data_dir), inputs.silver(spark, data_dir), inputs.gold_closes(spark, data_dir))
+    ranges = materialize(lookback(spark, data_dir))
+    gold = to_gold(views.of_requested_symbols(inputs.silver(spark, data_dir), ranges))
+    facts = materialize(views.in_span_of(ranges, gold).select(*KEY, *views.CHART_PRICES, *views.CHART_INDICATORS))
+    return views.charts(ranges, facts.select(*KEY, *views.CHART_PRICES), facts.select(*KEY, *views.CHART_INDICATORS))
 
 
 def signal_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal rows in the date range of each request."""
-    return views.signal_tables(lookback(spark, data_dir), inputs.signals(spark, data_dir))
+    ranges = materialize(lookback(spark, data_dir))
+    closes = views.of_requested_symbols(inputs.closes(spark, data_dir), ranges)
+    return views.signal_tables(ranges, to_signals(to_gold(closes)))
 
 
 def latest_day_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +112,10 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _recent_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return headlines.in_lookback(inputs.signals(spark, data_dir), as_of=TODAY)
+
+
+def _lake_with_facts(spark: SparkSession, data_dir: str) -> Lake:
+    lake = inputs.lake_with_gold(spark, data_dir)
+    serving.export_gold(lake)
+    serving.export(lake.signal_facts, to_signals(lake.gold.read()))
+    return lake

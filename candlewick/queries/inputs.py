@@ -22,6 +22,8 @@ TODAY = CLOCK.date()
 LAST_BUILD = datetime(2026, 3, 1, tzinfo=UTC)
 # The first day to request for a symbol that has no history yet.
 BACKFILL_SINCE = date(2025, 12, 1)
+# Symbol buckets in the lakes of the jobs that apply corrections, which reach far back for a few symbols.
+BUCKETS = 8
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +36,11 @@ def bronze_at_last_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze(spark, data_dir).where(F.col("ingested_at") < stamp(LAST_BUILD))
 
 
+def bronze_since_last_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rest of the raw history."""
+    return bronze(spark, data_dir).where(F.col("ingested_at") >= stamp(LAST_BUILD))
+
+
 def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that loads and audits expect."""
     return read_input(spark, data_dir, "watchlist")
@@ -64,14 +71,17 @@ def signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_signals(gold_closes(spark, data_dir))
 
 
-def empty_lake(spark: SparkSession, grain: str | None = None) -> Lake:
-    """A fresh lake in the shared folder, which lasts until the application ends."""
-    return Lake(spark, scratch_folder(spark, "lake"), grain=grain)
+def empty_lake(spark: SparkSession, buckets: int | None = None) -> Lake:
+    """A fresh lake in the shared folder, which lasts until the application ends.
+
+    Queries that upsert give a number of ``buckets``. The others write and read each derived table whole.
+    """
+    return Lake(spark, scratch_folder(spark, "lake"), buckets=buckets, whole_layers=buckets is None)
 
 
-def lake_with_bronze(spark: SparkSession, data_dir: str, grain: str | None = None) -> Lake:
+def lake_with_bronze(spark: SparkSession, data_dir: str, buckets: int | None = None) -> Lake:
     """A fresh lake whose Bronze is a copy of the raw history."""
-    lake = empty_lake(spark, grain)
+    lake = empty_lake(spark, buckets)
     set_up(lake, bronze(spark, data_dir))
     return lake
 

@@ -5,7 +5,9 @@ Where an audit blocks a layer, the job's failure is reported and the query shows
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import suppress
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +15,14 @@ from candlewick import schemas
 from candlewick.operators import cleaning
 from candlewick.operators.signals import to_signals
 from candlewick.plans import incremental, rebuilding, serving, workflows
-from candlewick.plans.loading import EmptyBackfill
+from candlewick.plans.loading import EmptyBackfill, append_bars, set_up
 from candlewick.plans.publishing import AuditFailed
 from candlewick.queries import inputs
 from candlewick.queries.inputs import CLOCK
 from candlewick.sources import exports
 from candlewick.sources.folders import materialize, scratch_folder
-from candlewick.sources.inputs import read_input
+from candlewick.sources.inputs import no_rows, read_input
+from candlewick.sources.lake import Lake
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +111,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The values equal those of a full rebuild, but only the partitions with new or corrected bars are rewritten.
     """
-    lake = inputs.empty_lake(spark, grain="year")
-    incremental.merge_silver(lake, inputs.bronze_at_last_build(spark, data_dir), inputs.LAST_BUILD)
-    incremental.merge_silver(lake, inputs.bronze(spark, data_dir), CLOCK)
+    lake = _before_and_after_last_build(spark, data_dir, incremental.merge_silver)
     return incremental.merged_silver(lake).read_or_empty().drop("transformed_at").fillna({"merge_action": "kept"})
 
 
@@ -119,13 +120,46 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A symbol is recomputed from its earliest new bar on; its rows before that keep their stored values.
     """
-    lake = inputs.empty_lake(spark, grain="year")
-    incremental.refresh_gold(lake, inputs.bronze_at_last_build(spark, data_dir), inputs.LAST_BUILD)
-    incremental.refresh_gold(lake, inputs.bronze(spark, data_dir), CLOCK)
+    lake = _before_and_after_last_build(spark, data_dir, incremental.refresh_gold)
     gold = incremental.refreshed_gold(lake).read_or_empty()
     return gold.select(*schemas.KEY, "close", *schemas.INDICATORS, "refreshed").fillna({"refreshed": False})
 
 
+def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving facts after two incremental runs, with the rows that either had to recompute marked.
+
+    The first run loads yesterday. The second is a late one for an earlier day, with that day's older clock.
+    """
+    lake, expected = inputs.lake_with_bronze(spark, data_dir, buckets=1), inputs.watchlist(spark, data_dir)
+    landed, facts = read_input(spark, data_dir, "daily_responses"), serving.served_facts(lake)
+    with suppress(AuditFailed):
+        workflows.update_layers(lake, expected, CLOCK)
+        for clock in (CLOCK, CLOCK - timedelta(days=2)):
+            workflows.run_daily_incremental(lake, landed, expected, clock=clock)
+        facts = serving.served_facts(lake)
+    marks = incremental.refreshed_gold(lake).read_or_empty().where("refreshed").select(*schemas.KEY, "refreshed")
+    return facts.drop("transformed_at").join(marks, schemas.KEY, "left").fillna({"refreshed": False})
+
+
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving facts after the source's corrections were appended, beside each bar's close and signal before.
+
+    A correction also moves the later indicators of its symbol, so signals change on bars that were not corrected.
+    """
+    lake, expected = inputs.lake_with_bronze(spark, data_dir, buckets=1), inputs.watchlist(spark, data_dir)
+    corrected = before = no_rows(spark, schemas.SIGNALS)
+    facts = serving.served_facts(lake)
+    with suppress(AuditFailed):
+        workflows.update_layers(lake, expected, CLOCK)
+        before = materialize(lake.signals.read().select(*schemas.KEY, "close", "composite_signal"))
+        corrected = workflows.run_corrections(lake, read_input(spark, data_dir, "range_responses"), expected, CLOCK)
+        facts = serving.served_facts(lake)
+    marks = corrected.selectExpr(*schemas.KEY, "true AS corrected")
+    old = before.selectExpr(*schemas.KEY, "close AS old_close", "composite_signal AS old_signal")
+    shown = facts.drop("transformed_at", *schemas.RULES, "bullish_count", "bearish_count")
+    return shown.join(marks, schemas.KEY, "left").join(old, schemas.KEY, "left").fillna({"corrected": False})
+
+
 def serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each serving table, as exported, holds exactly the rows of the layer behind it."""
     lake = inputs.lake_with_gold(spark, data_dir)
@@ -150,3 +184,13 @@ def ordered_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     gold = materialize(inputs.gold_closes(spark, data_dir).select(*exports.REVIEW_COLUMNS))
     return exports.write_ordered(gold, f"{scratch_folder(spark, 'export')}/series")
+
+
+def _before_and_after_last_build(spark: SparkSession, data_dir: str, job: Callable[[Lake, datetime], None]) -> Lake:
+    """A lake on which ``job`` ran at the last build, and again after the rest of the raw history was loaded."""
+    lake = inputs.empty_lake(spark, inputs.BUCKETS)
+    set_up(lake, inputs.bronze_at_last_build(spark, data_dir))
+    job(lake, inputs.LAST_BUILD)
+    append_bars(lake, inputs.bronze_since_last_build(spark, data_dir))
+    job(lake, CLOCK)
+    return lake

@@ -46,7 +46,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The result equals a full rebuild, however the rows were ordered or batched.
     """
-    lake = inputs.empty_lake(spark, grain="year")
+    lake = inputs.empty_lake(spark, inputs.BUCKETS)
     _replay_into(lake, jobs.upsert_silver, inputs.bronze(spark, data_dir), "ingested_at")
     return SilverSink(lake).silver.read_or_empty().drop("transformed_at", "last_batch")
 
@@ -56,7 +56,7 @@ def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Late bars and corrections count in full, however old their date.
     """
-    lake = inputs.empty_lake(spark)
+    lake = inputs.empty_lake(spark, inputs.BUCKETS)
     current = CurrentIndicators(lake)
     _replay_into(lake, partial(jobs.watch_signals, followers=[current]), inputs.bronze(spark, data_dir), "ingested_at")
     return current.table.read_or_empty()
@@ -67,7 +67,7 @@ def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An alert is withdrawn if a later correction means that the signal should never have fired.
     """
-    lake = inputs.empty_lake(spark)
+    lake = inputs.empty_lake(spark, inputs.BUCKETS)
     alerts = Alerts(lake)
     _replay_into(lake, partial(jobs.watch_signals, followers=[alerts]), inputs.bronze(spark, data_dir), "ingested_at")
     return alerts.standing()

@@ -1,8 +1,8 @@
-"""Reading and writing one folder of Parquet files, optionally partitioned by date."""
+"""Reading and writing one folder of Parquet files, optionally partitioned by date and by a hash of the symbol."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import ge, le
@@ -14,11 +14,12 @@ from pyspark.sql.types import StructField, StructType
 from candlewick import schemas
 from candlewick.functions.dates import iso_date
 from candlewick.sources.folders import Folder
+from candlewick.sources.inputs import no_rows
 
 # Leading characters of an ISO date that name its partition.
 GRAINS = {"year": 4, "month": 7, "day": 10}
 
-_PERIOD = "period"
+_PERIOD, _BUCKET = "period", "bucket"
 # Raw rows whose date cannot be read share one partition, so the calendar bounds the number of partitions.
 _UNDATED = "undated"
 # Where Spark keeps the new partitions of a dynamic overwrite until it has swapped them in.
@@ -29,89 +30,148 @@ class InterruptedSwap(RuntimeError):
     """An application died between removing a partition and moving its replacement into place."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A ``grain`` partitions rows by the year, month or day of ``date``, and ``buckets`` by a hash of ``symbol``."""
+
+    grain: str | None = None
+    buckets: int = 1
+
+    def __post_init__(self) -> None:
+        if self.grain not in (None, *GRAINS) or self.buckets < 1:
+            raise ValueError(f"grain must be one of {', '.join(GRAINS)}, and buckets at least 1")
+
+    @property
+    def columns(self) -> list[str]:
+        """The partition columns; none for a table that is not partitioned."""
+        return [name for name, used in ((_PERIOD, self.grain), (_BUCKET, self.buckets > 1)) if used]
+
+
+UNPARTITIONED = Layout()
+
+
 @dataclass(frozen=True)
 class Dataset:
-    """Parquet files with a declared schema. A ``grain`` partitions them by the year, month or day of ``date``."""
+    """Parquet files with a declared schema and layout."""
 
     folder: Folder
     schema: StructType
-    grain: str | None = None
+    layout: Layout = UNPARTITIONED
 
     def read(self) -> DataFrame:
         """All rows."""
         return self._scan()
 
-    def read_between(self, first: Column | None = None, last: Column | None = None) -> DataFrame:
-        """The rows from one date through another. With constant bounds, only their partitions are read."""
+    def read_between(
+        self, first: Column | None = None, last: Column | None = None, symbol: str | None = None
+    ) -> DataFrame:
+        """The rows from one date through another, of all symbols or of one. Only their partitions are read."""
         bounds = [(compare, day) for compare, day in ((ge, first), (le, last)) if day is not None]
-        rows = self._scan(compare(F.col(_PERIOD), self._period_of(day)) for compare, day in bounds)
-        return reduce(DataFrame.where, (compare(F.col("date"), day) for compare, day in bounds), rows)
+        of_rows = [compare(F.col("date"), day) for compare, day in bounds]
+        of_partitions = [compare(F.col(_PERIOD), self._period_of(day)) for compare, day in bounds if self.layout.grain]
+        if symbol is not None:
+            of_rows.append(F.col("symbol") == symbol)
+            if _BUCKET in self.layout.columns:
+                of_partitions.append(F.col(_BUCKET) == self._bucket_of(F.lit(symbol)))
+        return reduce(DataFrame.where, of_rows, self._scan(of_partitions))
 
     def read_dates_of(self, batch: DataFrame) -> DataFrame:
         """The rows in the partitions of ``batch`` that lie between its first and last date.
 
         Both conditions are literals, so Spark skips whole partitions and, within them, whole row groups.
         """
-        first, last = F.min("date").cast("string"), F.max("date").cast("string")
-        periods = F.collect_set(self._period()) if self.grain else F.array()
-        span = batch.agg(first.alias("first"), last.alias("last"), periods.alias("periods")).first()
-        return self._scan([F.col(_PERIOD).isin(span.periods)]).where(F.col("date").between(span.first, span.last))
+        ends = (F.min("date").cast("string"), F.max("date").cast("string"))
+        first, last, paths = self._with_partitions(batch).agg(*ends, F.collect_set(self._path())).first()
+        return self._scan([self._path().isin(paths)]).where(F.col("date").between(first, last))
+
+    def read_partitions_of(self, batch: DataFrame) -> DataFrame:
+        """The rows in the partitions that the rows of ``batch`` would be stored in."""
+        return self._scan([self._path().isin(self._paths_of(batch))])
 
-    def write(self, rows: DataFrame, mode: str, partitions: str = "static", arranged: bool = False) -> int:
+    def with_rewritten(self, changes: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """All rows as they would be after ``rewrite_partitions_of``."""
+        touched = self._path().isin(self._paths_of(changes))
+        return self._scan([~touched]).union(rewrite(self._scan([touched])))
+
+    def write(self, rows: DataFrame, mode: str, arranged: bool = False) -> int:
         """Write the declared columns of ``rows`` in one of Spark's save modes, and return how many they are.
 
-        Rows that are ``arranged`` come straight from files of the same grain, and are not shuffled again.
+        Rows that are ``arranged`` come straight from files of the same layout, and are not shuffled again.
         """
-        rows, written = schemas.conform(rows, self.schema), Observation()
-        if self.grain:
-            rows = rows.withColumn(_PERIOD, self._period())
-            rows = rows if arranged else self._gathered(rows)
-        rows = rows.observe(written, F.expr("count(*) AS row_count"))
-        if self.grain:
-            # Files in key order compress better, and a read of one symbol skips most of their pages.
-            rows = rows.sortWithinPartitions(_PERIOD, *schemas.KEY)
-        writer = rows.write.option("partitionOverwriteMode", partitions)
-        writer.parquet(self.folder.path, mode, partitionBy=_PERIOD if self.grain else None)
-        return written.get["row_count"]
+        return self._write(rows, mode, "static", arranged)["row_count"]
 
-    def rewrite_partitions_of(self, changes: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` fall into by ``rewrite`` of their rows.
+    def rewrite_partitions_of(self, changes: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace the partitions that ``changes`` fall into by ``rewrite`` of their rows, and count the rows written.
 
         This is Spark's dynamic overwrite, which swaps the partitions one by one once all are written.
         If an earlier swap left a partition out, this raises ``InterruptedSwap`` and does not build on the gap.
         """
         self._require_finished_swaps()
-        periods = changes.agg(F.collect_set(self._period())).first()[0]
-        if periods:
-            self.write(rewrite(self._scan([F.col(_PERIOD).isin(periods)])), "overwrite", partitions="dynamic")
+        if not (paths := self._paths_of(changes)):
+            return 0
+        rows = rewrite(self._scan([self._path().isin(paths)]))
+        written = self._write(rows, "overwrite", "dynamic", False, F.collect_set(self._path()).alias("paths"))
+        # A dynamic overwrite leaves a partition as it was if it gets no row.
+        for emptied in set(paths) - set(written["paths"]):
+            Dataset(self.folder / emptied, self.schema).write(no_rows(self.folder.spark, self.schema), "overwrite")
+        return written["row_count"]
+
+    def _write(self, rows: DataFrame, mode: str, overwrite: str, arranged: bool, *metrics: Column) -> dict:
+        rows, written = self._with_partitions(schemas.conform(rows, self.schema)), Observation()
+        partitions = self.layout.columns
+        rows = self._gathered(rows) if partitions and not arranged else rows
+        rows = rows.observe(written, F.expr("count(*) AS row_count"), *metrics)
+        if partitions:
+            # Files in key order compress better, and a read of one symbol skips most of their pages.
+            rows = rows.sortWithinPartitions(*partitions, *schemas.KEY)
+        rows.write.option("partitionOverwriteMode", overwrite).parquet(self.folder.path, mode, partitions or None)
+        return written.get
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gathers a small partition into one file and splits a large one among tasks.
 
-        The last year or two hold most of the rows, so years are always split by quarter as well.
+        The last year or two hold most of the rows, so years without buckets are split by quarter as well.
         """
+        if self.layout != Layout("year"):
+            return rows.hint("rebalance", *self.layout.columns)
         quartered = rows.withColumn("_quarter", F.quarter(self._day()))
         return quartered.hint("rebalance", _PERIOD, "_quarter").drop("_quarter")
 
     def _require_finished_swaps(self) -> None:
-        present = set(self.folder.names())
-        for staging in (self.folder / name for name in present if name.startswith(_SPARK_STAGING)):
-            stranded = [name for name in staging.names() if name.startswith(f"{_PERIOD}=") and name not in present]
+        for staging in (self.folder / name for name in self.folder.names() if name.startswith(_SPARK_STAGING)):
+            stranded = [path for path in _partitions(staging, self.layout.columns) if not (self.folder / path).exists()]
             if stranded:
                 raise InterruptedSwap(f"move {', '.join(stranded)} from {staging.path} up one folder, then run again")
 
-    def _scan(self, period_filters: Iterable[Column] = ()) -> DataFrame:
-        reader = self.folder.spark.read
-        if not self.grain:
+    def _scan(self, partition_filters: Iterable[Column] = ()) -> DataFrame:
+        reader, partitions = self.folder.spark.read, self.layout.columns
+        if not partitions:
             return reader.schema(self.schema).parquet(self.folder.path)
-        rows = reader.schema(schemas.declare(self.schema, **{_PERIOD: schemas.TEXT})).parquet(self.folder.path)
-        return reduce(DataFrame.where, period_filters, rows).drop(_PERIOD)
+        stored = schemas.declare(self.schema, **dict.fromkeys(partitions, schemas.TEXT))
+        rows = reader.schema(stored).parquet(self.folder.path)
+        return reduce(DataFrame.where, partition_filters, rows).drop(*partitions)
+
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(_PERIOD, self._period_of(self._day())) if self.layout.grain else rows
+        return rows.withColumn(_BUCKET, self._bucket_of(F.col("symbol"))) if self.layout.buckets > 1 else rows
+
+    def _path(self) -> Column:
+        """The folder of a row's partition, such as ``period=2026/bucket=3``."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.layout.columns))
+
+    def _paths_of(self, rows: DataFrame) -> list[str]:
+        return self._with_partitions(rows).agg(F.collect_set(self._path())).first()[0]
 
     def _day(self) -> Column:
         return iso_date(F.col("date")) if StructField("date", schemas.TEXT) in self.schema else F.col("date")
 
-    def _period(self) -> Column:
-        return self._period_of(self._day())
-
     def _period_of(self, day: Column) -> Column:
-        return F.coalesce(F.substring(day.cast("string"), 1, GRAINS[self.grain]), F.lit(_UNDATED))
+        return F.coalesce(F.substring(day.cast("string"), 1, GRAINS[self.layout.grain]), F.lit(_UNDATED))
+
+    def _bucket_of(self, symbol: Column) -> Column:
+        return F.pmod(F.xxhash64(symbol), F.lit(self.layout.buckets)).cast("string")
+
+
+def _partitions(folder: Folder, columns: list[str]) -> Iterator[str]:
+    for name in (name for name in folder.names() if name.startswith(f"{columns[0]}=")):
+        yield from (f"{name}/{rest}" for rest in _partitions(folder / name, columns[1:])) if columns[1:] else [name]

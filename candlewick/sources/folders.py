@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -37,6 +38,12 @@ class Folder:
         entries = self._files.listStatus(self._hadoop_path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def name_after(self, prefix: str) -> str | None:
+        """The rest of the name of an entry that begins with ``prefix``, which is plain text; None if there is none."""
+        pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path) + f"/{prefix}*"
+        entries = self._files.globStatus(getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(pattern))
+        return entries[0].getPath().getName().removeprefix(prefix) if entries else None
+
     def touch(self) -> None:
         """Create an empty file at this path, which must be free."""
         self._files.create(self._hadoop_path, False).close()

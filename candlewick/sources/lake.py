@@ -9,36 +9,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlewick import schemas
-from candlewick.sources.datasets import GRAINS
+from candlewick.sources.datasets import UNPARTITIONED, Layout
 from candlewick.sources.folders import Folder
 from candlewick.sources.tables import Log, Table
 
 LAYERS = ("bronze", "silver", "gold")
+DEFAULT_GRAIN = "year"
 
 
 class Lake:
     """Bronze, Silver, Gold, Signals and the serving facts.
 
-    ``grain`` (year, month or day) partitions the tables by date, so that loads and dashboards read,
-    and incremental and streaming jobs rewrite, only the dates that concern them. By default it is Bronze's.
+    The tables are partitioned by the ``grain`` (year, month or day) of their dates, so that loads and dashboards
+    read, and incremental and streaming jobs rewrite, only what concerns them. ``buckets`` splits the partitions
+    of the derived tables by symbol too, so that one symbol's old correction leaves most files alone. Both default
+    to what is stored, and in a new lake to years and one bucket. With ``whole_layers`` the derived tables are not
+    partitioned, which suits a lake where they are only ever rebuilt and read in full.
+
     With a ``catalog_prefix`` the layers are also tables such as ``<prefix>_silver.bars``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, grain: str | None = None, catalog_prefix: str | None = None):
-        if grain is not None and grain not in GRAINS:
-            raise ValueError(f"grain must be one of {', '.join(GRAINS)}")
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        grain: str | None = None,
+        buckets: int | None = None,
+        whole_layers: bool = False,
+        catalog_prefix: str | None = None,
+    ):
         if catalog_prefix is not None and not re.fullmatch(r"[a-z][a-z0-9_]*", catalog_prefix):
             raise ValueError("catalog_prefix must be a lower-case SQL identifier")
         self.spark = spark
         self.root = Folder(spark, root)
         self.catalog_prefix = catalog_prefix
 
-        self.bronze = self.table("bronze", "bars", schemas.BRONZE, grain)
-        self.grain = grain or self.bronze.stored_grain()
-        self.silver = self.table("silver", "bars", schemas.SILVER, self.grain)
-        self.gold = self.table("gold", "bars", schemas.GOLD, self.grain)
-        self.signals = self.table("gold", "signals", schemas.SIGNALS, self.grain)
+        raw = self.table("bronze", "bars", schemas.BRONZE).stored_layout() or UNPARTITIONED
+        self.bronze = self.table("bronze", "bars", schemas.BRONZE, Layout(grain or raw.grain or DEFAULT_GRAIN))
+        stored = filter(None, (self.table(layer, "bars", schemas.SILVER).stored_layout() for layer in LAYERS[1:]))
+        buckets = next(stored, UNPARTITIONED).buckets if buckets is None else buckets
+        self.layout = UNPARTITIONED if whole_layers else Layout(self.bronze.layout.grain, buckets)
+        self.silver = self.table("silver", "bars", schemas.SILVER, self.layout)
+        self.gold = self.table("gold", "bars", schemas.GOLD, self.layout)
+        self.signals = self.table("gold", "signals", schemas.SIGNALS, self.layout)
+        self.load_counter = self.table("bronze", "load_counter", schemas.declare(load_no=schemas.LONG))
         self.quarantine = self.log("bronze", "quarantine", schemas.BRONZE)
+        self.skipped_symbols = self.log("bronze", "skipped_symbols", schemas.WATCHLIST)
         self.price_facts = self._facts("price_facts", schemas.PRICE_FACTS)
         self.indicator_facts = self._facts("indicator_facts", schemas.INDICATOR_FACTS)
         self.signal_facts = self._facts("signal_facts", schemas.SIGNAL_FACTS)
@@ -53,10 +70,10 @@ class Lake:
         """The serving tables."""
         return self.price_facts, self.indicator_facts, self.signal_facts
 
-    def table(self, layer: str, name: str, schema: StructType, grain: str | None = None) -> Table:
+    def table(self, layer: str, name: str, schema: StructType, layout: Layout | None = None) -> Table:
         """A table in one of the layers."""
         catalog_name = f"{self.namespace(layer)}.{name}" if self.catalog_prefix else None
-        return Table(f"{layer}.{name}", self.root / f"{layer}/{name}", schema, grain, catalog_name)
+        return Table(f"{layer}.{name}", self.root / f"{layer}/{name}", schema, layout, catalog_name)
 
     def log(self, layer: str, name: str, schema: StructType) -> Log:
         """A log in one of the layers."""
@@ -100,4 +117,4 @@ class Lake:
     def _facts(self, name: str, schema: StructType) -> Table:
         """Serving tables have upper-case column names, as SQL warehouses expect."""
         upper = schemas.declare(**{field.name.upper(): field.dataType for field in schema})
-        return Table(f"serving.{name}", self.root / f"serving/{name}", upper, self.grain)
+        return Table(f"serving.{name}", self.root / f"serving/{name}", upper, self.layout)

@@ -13,21 +13,25 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DataType, StructType
 
 from candlewick import schemas
-from candlewick.sources.datasets import GRAINS, Dataset
+from candlewick.sources.datasets import UNPARTITIONED, Dataset, Layout
 from candlewick.sources.folders import Folder, OwnFolder
 from candlewick.sources.inputs import no_rows
 
 _PUBLISHED = "_PUBLISHED"
-_GRAIN_MARKERS = {grain: f"_BY_{grain.upper()}" for grain in GRAINS}
+# Empty files such as _BY_MONTH and _BUCKETS_16 tell how a version is partitioned.
+_GRAIN_MARKER, _BUCKETS_MARKER = "_BY_", "_BUCKETS_"
 
 # A run that publishes a table again and again, as a stream does, keeps this many of its own versions.
 OWN_VERSIONS_KEPT = 3
 
+Resolve = Callable[[DataFrame], DataFrame]
+
 
 class TableAbsent(LookupError):
     """A job needs a table that has never been published."""
@@ -45,14 +49,14 @@ class Candidate:
 class Table:
     """A stored table with a declared schema.
 
-    With a ``grain``, new versions are partitioned by the year, month or day of ``date``; without one they
-    keep the layout of the live version. With a ``catalog_name`` the live version can also be read in SQL.
+    New versions get the ``layout``, or without one keep that of the live version. With a ``catalog_name``
+    the live version can also be read in SQL.
     """
 
     name: str
     folder: Folder
     schema: StructType
-    grain: str | None = None
+    layout: Layout | None = None
     catalog_name: str | None = None
     _own_versions: list[OwnFolder] = field(default_factory=list, repr=False, compare=False)
 
@@ -69,9 +73,9 @@ class Table:
         newest_first = reversed(self._versions())
         return next((number for number in newest_first if (self._folder_of(number) / _PUBLISHED).exists()), 0)
 
-    def stored_grain(self) -> str | None:
-        """The grain of the live version; None if there is none or it is not partitioned."""
-        return self._live().grain if self.exists() else None
+    def stored_layout(self) -> Layout | None:
+        """The layout of the live version; None if there is none."""
+        return self._live().layout if self.exists() else None
 
     def has_staging(self) -> bool:
         """Whether an unpublished candidate lies in the table's folder."""
@@ -90,12 +94,18 @@ class Table:
         """The live rows, or none if nothing was ever published."""
         return self.read() if self.exists() else no_rows(self.folder.spark, self.schema)
 
-    def read_between(self, first: Column | None = None, last: Column | None = None) -> DataFrame:
-        """The live rows from one date through another, from a scan that skips all other partitions."""
-        return self._live().read_between(first, last) if self.exists() else self.read_or_empty()
+    def read_between(
+        self, first: Column | None = None, last: Column | None = None, symbol: str | None = None
+    ) -> DataFrame:
+        """The live rows from one date through another, of all symbols or of one. Other partitions are skipped."""
+        return self._live().read_between(first, last, symbol) if self.exists() else self.read_or_empty()
+
+    def read_partitions_of(self, batch: DataFrame) -> DataFrame:
+        """The live rows of the partitions that the rows of ``batch`` would be stored in."""
+        return self._live().read_partitions_of(batch) if self.exists() else self.read_or_empty()
 
     def read_dates_of(self, batch: DataFrame) -> DataFrame:
-        """The live rows that can share a date with ``batch``, from a scan that skips all other files."""
+        """The live rows that can share a symbol and date with ``batch``, from a scan that skips all other files."""
         return self._live().read_dates_of(batch) if self.exists() else self.read_or_empty()
 
     @contextmanager
@@ -107,7 +117,7 @@ class Table:
         """
         holds_earlier_attempt = self.has_staging()
         folder = OwnFolder(self.folder, _version_name(self.version() + 1))
-        staged = Dataset(folder, self.schema, self.grain or self.stored_grain())
+        staged = Dataset(folder, self.schema, self.layout or self.stored_layout() or UNPARTITIONED)
         try:
             row_count = staged.write(rows, "overwrite", arranged=arranged)
             holds_earlier_attempt = False
@@ -116,8 +126,10 @@ class Table:
             if not holds_earlier_attempt:
                 folder.remove()
             raise
-        if staged.grain:
-            (folder / _GRAIN_MARKERS[staged.grain]).touch()
+        if staged.layout.grain:
+            (folder / f"{_GRAIN_MARKER}{staged.layout.grain.upper()}").touch()
+        if staged.layout.buckets > 1:
+            (folder / f"{_BUCKETS_MARKER}{staged.layout.buckets}").touch()
         (folder / _PUBLISHED).touch()
         self.register()
         self._own_versions.append(folder)
@@ -127,7 +139,7 @@ class Table:
     def replace(self, rows: DataFrame, arranged: bool = False) -> int:
         """Make ``rows`` the whole contents of the table, and return how many they are.
 
-        Rows that are ``arranged`` come straight from a table that is partitioned by date, which saves a shuffle.
+        Rows that are ``arranged`` come straight from a table with the same layout, which saves a shuffle.
         """
         with self.staging(rows, arranged) as candidate:
             return candidate.row_count
@@ -141,26 +153,27 @@ class Table:
         return row_count
 
     def upsert(
-        self,
-        changes: DataFrame,
-        key: Sequence[str] = tuple(schemas.KEY),
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Store ``changes``, which are unique on ``key``, in place of any rows with the same key.
-
-        If given, ``resolve`` gets those stored rows and returns what to store for the keys of ``changes``.
-        Only the partitions that the changes fall into are rewritten. An unpartitioned table is replaced whole.
-        """
+        self, changes: DataFrame, key: Sequence[str] = tuple(schemas.KEY), resolve: Resolve | None = None
+    ) -> int:
+        """Store ``changes`` in place of any rows with the same ``key``, and return how many rows that rewrote.
 
-        def merged(stored: DataFrame) -> DataFrame:
-            fresh = resolve(stored.join(changes, list(key), "left_semi")) if resolve else changes
-            return stored.join(changes, list(key), "left_anti").unionByName(schemas.conform(fresh, self.schema))
+        If given, ``resolve`` gets those stored rows and returns what to store for the keys of ``changes``,
+        which for some may be nothing. Only the partitions that the changes fall into are rewritten. An
+        unpartitioned table is replaced whole.
+        """
+        merged = partial(self._merged, changes, key, resolve)
+        if not self.exists() or (live := self._live()).layout == UNPARTITIONED:
+            return self.replace(merged(self.read_or_empty()))
+        rewritten = live.rewrite_partitions_of(changes, merged)
+        self.register()
+        return rewritten
 
-        if self.exists() and (live := self._live()).grain:
-            live.rewrite_partitions_of(changes, merged)
-            self.register()
-        else:
-            self.replace(merged(self.read_or_empty()))
+    def read_upserted(self, changes: DataFrame, resolve: Resolve | None = None) -> DataFrame:
+        """The table as an ``upsert`` by symbol and date would leave it. Nothing is written."""
+        merged = partial(self._merged, changes, schemas.KEY, resolve)
+        if not self.exists() or (live := self._live()).layout == UNPARTITIONED:
+            return merged(self.read_or_empty())
+        return live.with_rewritten(changes, merged)
 
     def register(self) -> None:
         """Point the table's catalog name, if it has one, at the live version."""
@@ -174,6 +187,11 @@ class Table:
             spark.catalog.createTable(self.catalog_name, path, "parquet", self.schema, recursiveFileLookup="true")
         spark.catalog.refreshTable(self.catalog_name)
 
+    def _merged(self, changes: DataFrame, key: Sequence[str], resolve: Resolve | None, stored: DataFrame) -> DataFrame:
+        fresh = resolve(stored.join(changes, list(key), "left_semi")) if resolve else changes
+        untouched = stored.join(changes, list(key), "left_anti")
+        return schemas.conform(untouched, self.schema).union(schemas.conform(fresh, self.schema))
+
     def _versions(self) -> list[int]:
         return sorted(int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v\d{8}", name))
 
@@ -185,8 +203,8 @@ class Table:
         if not version:
             raise TableAbsent(f"{self.name} has not been published in {self.folder.path}")
         folder = self._folder_of(version)
-        grain = next((grain for grain, marker in _GRAIN_MARKERS.items() if (folder / marker).exists()), None)
-        return Dataset(folder, self.schema, grain)
+        grain, buckets = (folder.name_after(marker) for marker in (_GRAIN_MARKER, _BUCKETS_MARKER))
+        return Dataset(folder, self.schema, Layout(grain and grain.lower(), int(buckets or 1)))
 
 
 @dataclass(frozen=True)
@@ -199,7 +217,11 @@ class Log:
 
     def file(self, entry: int, rows: DataFrame) -> int:
         """Store ``rows`` as the whole of ``entry``, and return how many they are."""
-        return Dataset(self.folder / f"entry={entry}", self.schema).write(rows, "overwrite")
+        return Dataset(self.place_of(entry), self.schema).write(rows, "overwrite")
+
+    def place_of(self, entry: int) -> Folder:
+        """The folder that holds an entry's Parquet files."""
+        return self.folder / f"entry={entry}"
 
     def read(self) -> DataFrame:
         """All rows, each with the number of its ``entry``."""

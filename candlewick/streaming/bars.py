@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.events import Reporter, log_event
+from candlewick.operators import audits
 from candlewick.operators.cleaning import PRECEDENCE, newest_per_key, to_silver, valid_rows
-from candlewick.plans.incremental import upsert_gold
+from candlewick.plans.incremental import GoldAudits, upsert_gold
 from candlewick.schemas import LONG
 from candlewick.sources.folders import materialized
 from candlewick.sources.lake import Lake
@@ -44,7 +45,8 @@ class SilverSink:
 class GoldSink:
     """Upserts the stretch of Gold that each batch affects, and with it any published Signals and facts.
 
-    A late bar rewrites the partitions from its date on, so this suits hourly or daily batches.
+    The rows must pass the checks on bars and indicators first; otherwise the stream stops at that batch.
+    A late bar rewrites its bucket's partitions from its date on, so this suits hourly or daily batches.
     """
 
     def __init__(self, lake: Lake, report: Reporter = log_event):
@@ -52,4 +54,5 @@ class GoldSink:
         self.report = report
 
     def __call__(self, bars: DataFrame, batch_id: int) -> None:
-        upsert_gold(self.lake, to_silver(bars), report=self.report)
+        audit = audits.suite(audits.bar_checks() + audits.indicator_checks())
+        upsert_gold(self.lake, to_silver(bars), GoldAudits(changes=audit), self.report)

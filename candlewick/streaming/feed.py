@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.events import Event, Reporter, log_event
+from candlewick.plans.loading import append_bars, as_next_load, numbered_bronze
 from candlewick.schemas import KEY, LONG, TEXT, TIME
 from candlewick.sources.folders import materialized
 from candlewick.sources.lake import Lake
 from candlewick.sources.responses import BAR, daily_calls
 
+_FETCHES = schemas.declare(symbol=TEXT, date=TEXT, ingested_at=TIME, request_id=LONG)
 _REJECTED = schemas.declare(request_id=LONG, symbol=TEXT, date=TEXT, fetched_at=TIME, outcome=TEXT)
 _HEALTH = schemas.declare(hour_start=TIME, responses=LONG, bars=LONG, no_data=LONG, request_failed=LONG, bad_body=LONG)
 
@@ -19,49 +21,54 @@ _HEALTH = schemas.declare(hour_start=TIME, responses=LONG, bars=LONG, no_data=LO
 class BronzeSink:
     """Adds each new symbol and date to Bronze once, with the values of its earliest fetch.
 
-    Streamed rows carry their ``request_id``. Only such a row can give way, and only to an earlier
-    fetch that lands late; rows from batch loads never change. Responses without a bar are logged.
+    Each fetch that wins is noted in a table of its own before Bronze gets it, so that compacting Bronze forgets
+    nothing. Only such a row can give way, and only to an earlier fetch that lands late; rows from batch loads
+    never change. Responses without a bar are logged.
     """
 
     def __init__(self, lake: Lake, report: Reporter = log_event):
-        self.bronze = lake.bronze.extended(request_id=LONG)
+        self.lake = lake
+        self.fetches = lake.table("bronze", "streamed_fetches", _FETCHES, lake.bronze.layout)
         self.rejected = lake.log("bronze", "rejected_responses", _REJECTED)
         self.report = report
 
     def __call__(self, responses: DataFrame, batch_id: int) -> None:
         with materialized(daily_calls(responses)) as calls:
             rejected = self.rejected.file(batch_id, calls.where(F.col("outcome") != BAR))
-            with materialized(self._changes(calls.where(F.col("outcome") == BAR))) as changes:
-                inserted, displaced = changes.selectExpr("count_if(NOT displaces)", "count_if(displaces)").first()
+            with materialized(self._winners(calls.where(F.col("outcome") == BAR))) as winners:
+                unnoted, inserted, displaced = winners.agg(*map(F.count_if, ("unnoted", "is_new", "displaces"))).first()
+                if unnoted:
+                    self.fetches.append(winners.where("unnoted"))
                 if displaced:
-                    self.bronze.upsert(changes)
-                elif inserted:
-                    self.bronze.append(changes)
+                    numbered_bronze(self.lake).upsert(as_next_load(self.lake, winners.where("displaces")))
+                if inserted:
+                    append_bars(self.lake, winners.where("is_new"))
         facts = {"batch": batch_id, "inserted": inserted, "displaced": displaced, "without_bar": rejected}
-        self.report(Event("streamed", self.bronze.name, facts))
+        self.report(Event("streamed", self.lake.bronze.name, facts))
 
     def added(self) -> DataFrame:
         """The Bronze rows that came from the stream."""
-        return self.bronze.read_or_empty().where("request_id IS NOT NULL").drop("request_id")
+        fetches = self.fetches.read_or_empty()
+        streamed = self.lake.bronze.read_dates_of(fetches).join(fetches, [*KEY, "ingested_at"], "left_semi")
+        return streamed.select(*schemas.BRONZE.names)
 
-    def _changes(self, bars: DataFrame) -> DataFrame:
-        """Each key's earliest bar, if the key is new or the bar ``displaces`` a later streamed one."""
-        fetch = F.struct(F.col("fetched_at").alias("ingested_at"), "request_id", *schemas.BAR_NUMBERS, "source")
+    def _winners(self, bars: DataFrame) -> DataFrame:
+        """Each key's earliest bar, if the key ``is_new`` or holds only a streamed bar of no earlier fetch."""
+        values = ("ingested_at", *schemas.BAR_NUMBERS, "source")
+        fetch = F.struct(F.col("fetched_at").alias("ingested_at"), "request_id", *values[1:])
         offers = bars.groupBy(*KEY).agg(F.min(fetch).alias("first")).select(*KEY, "first.*")
-        stored = (
-            self.bronze.read_dates_of(bars)
-            .groupBy(*KEY)
-            .agg(
-                F.expr("every(request_id IS NOT NULL) AS streamed"),
-                F.min("ingested_at").alias("held_since"),
-                F.min("request_id").alias("held_by"),
-            )
+        row, order = F.struct(*values), F.struct("ingested_at", "request_id")
+        stored = self.lake.bronze.read_dates_of(bars).groupBy(*KEY)
+        noted = self.fetches.read_dates_of(bars).groupBy(*KEY)
+        known = offers.join(stored.agg(F.count("*").alias("rows"), F.max(row).alias("held")), KEY, "left").join(
+            noted.agg(F.min(order).alias("best"), F.max("ingested_at").alias("last_noted")), KEY, "left"
         )
-        earlier = "ingested_at < held_since OR (ingested_at = held_since AND request_id < held_by)"
-        return (
-            stored.join(offers, KEY, "right")
-            .where(f"streamed IS NULL OR (streamed AND ({earlier}))")
-            .selectExpr(*self.bronze.schema.names, "streamed IS NOT NULL AS displaces")
+        streamed = F.expr("rows = 1 AND held.ingested_at BETWEEN best.ingested_at AND last_noted")
+        return known.where(F.isnull("rows") | (streamed & (order <= F.col("best")))).select(
+            *offers.columns,
+            (~order.eqNullSafe(F.col("best"))).alias("unnoted"),
+            F.isnull("rows").alias("is_new"),
+            (row != F.col("held")).alias("displaces"),
         )
 
 

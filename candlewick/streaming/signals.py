@@ -1,13 +1,14 @@
 """Current indicators and alerts from a stream of bars, whatever the order and batching of its rows.
 
-A late bar changes every later indicator of its symbol. Keeping Gold itself current would therefore
-rewrite old partitions in almost every batch. These sinks only append to a narrow history of closes,
-and compute from it the symbols that a batch touches.
+Each symbol's state is its last ``LONGEST_FRAME`` closes with their exponential averages. A bar that comes in order
+resumes from that state, however long the series is. A late or corrected bar changes every later indicator of its
+symbol, so only such symbols are computed again from a narrow history of closes, which is otherwise only appended to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +18,21 @@ from candlewick import schemas
 from candlewick.events import Event, Reporter, log_event
 from candlewick.functions.rules import STRONG_BUY, STRONG_SELL
 from candlewick.operators.cleaning import CLOSE_PRECEDENCE, newest_per_key
-from candlewick.operators.indicators import to_gold
-from candlewick.operators.series import DAILY
+from candlewick.operators.indicators import GOLD_STATE, LONGEST_FRAME, to_gold
+from candlewick.operators.series import DAILY, last_rows
 from candlewick.operators.signals import to_signals
 from candlewick.schemas import DATE, DOUBLE, KEY, LONG, TEXT
+from candlewick.sources.datasets import Layout
 from candlewick.sources.folders import materialized
 from candlewick.sources.lake import Lake
 
-# Gets the Gold rows of the symbols that a batch has touched, those symbols, and the batch's number.
+# Gets Gold rows with ``bar_count``, the symbols that were computed again in full, and the batch's number. The rows
+# that are new or may have changed are ``fresh``; the row before them comes along for the sake of crossovers.
 Follower = Callable[[DataFrame, DataFrame, int], None]
 
 CLOSE_HISTORY = StructType([schemas.SILVER[name] for name in (*KEY, *CLOSE_PRECEDENCE)])
 
+_STATE = schemas.declare(symbol=TEXT, date=DATE, bar_count=LONG, close=DOUBLE, **dict.fromkeys(GOLD_STATE, DOUBLE))
 _CURRENT = schemas.declare(
     symbol=TEXT, date=DATE, bar_count=LONG, close=DOUBLE, **dict.fromkeys(schemas.INDICATORS, DOUBLE)
 )
@@ -39,27 +43,52 @@ _ALERT_EVENT = schemas.declare(symbol=TEXT, date=DATE, action=TEXT, alert=_ALERT
 
 
 class SeriesSink:
-    """Adds each batch of valid bars to the history, and hands the series that it touches to ``followers``.
+    """Adds each batch of valid bars to the history, and hands the indicators that it changes to ``followers``.
 
-    A replayed batch adds copies, which lose to their originals like any other repeat. The history is
-    compacted every ``batches_per_compaction``, which bounds both its files and the copies of any bar.
+    A replayed batch adds copies, which lose to their originals like any other repeat. The state is saved last, so
+    a replay either resumes as before or finds its bars late, with the same result. The history is compacted every
+    ``batches_per_compaction``, which bounds both its files and the copies of any bar.
     """
 
     def __init__(self, lake: Lake, followers: Sequence[Follower], batches_per_compaction: int = 50):
-        self.history = lake.table("silver", "streamed_closes", CLOSE_HISTORY)
+        self.history = lake.table("silver", "streamed_closes", CLOSE_HISTORY, Layout(buckets=lake.layout.buckets))
+        self.state = lake.table("gold", "streamed_state", _STATE)
         self.followers = followers
         self.batches_per_compaction = batches_per_compaction
 
     def __call__(self, valid_bars: DataFrame, batch_id: int) -> None:
-        self.history.append(_winners(valid_bars))
-        if (batch_id + 1) % self.batches_per_compaction == 0:
-            self.history.replace(_winners(self.history.read()))
-        symbols = valid_bars.select("symbol").distinct()
-        # One shuffle serves both the choice among each bar's few copies and the windows.
-        touched = self.history.read().join(symbols, "symbol", "left_semi").repartition("symbol")
-        gold = to_gold(_winners(touched).select(*KEY, "close"))
-        for follow in self.followers:
-            follow(gold, symbols, batch_id)
+        with ExitStack() as scratch:
+            bars = scratch.enter_context(materialized(_winners(valid_bars)))
+            self.history.append(bars)
+            if (batch_id + 1) % self.batches_per_compaction == 0:
+                self.history.replace(_winners(self.history.read()))
+            # Without a state, as in the first batch, everything in the history is new.
+            bars = bars if self.state.exists() else _winners(self.history.read())
+            symbols = scratch.enter_context(materialized(self._symbols_of(bars)))
+            gold = scratch.enter_context(materialized(self._indicators(bars, symbols)))
+            for follow in self.followers:
+                follow(gold.where("fresh OR leads_in"), symbols.where("late").select("symbol"), batch_id)
+            self.state.upsert(last_rows(gold.select(*_STATE.names), LONGEST_FRAME), ["symbol"])
+
+    def _symbols_of(self, bars: DataFrame) -> DataFrame:
+        """The symbols of a batch, which are ``late`` unless all their bars come after their state."""
+        firsts = bars.groupBy("symbol").agg(F.min("date").alias("first_date"))
+        lasts = self.state.read_or_empty().groupBy("symbol").agg(F.max("date").alias("last_date"))
+        return firsts.join(lasts, "symbol", "left").selectExpr("symbol", "nvl(first_date <= last_date, false) AS late")
+
+    def _indicators(self, bars: DataFrame, symbols: DataFrame) -> DataFrame:
+        continued = self.state.read_or_empty().unionByName(bars.select(*KEY, "close"), allowMissingColumns=True)
+        closes, late = continued.join(symbols.where("NOT late"), "symbol", "left_semi"), symbols.where("late")
+        if not late.isEmpty():
+            whole_series = _winners(self.history.read_partitions_of(late).join(late, "symbol", "left_semi"))
+            closes = closes.unionByName(whole_series.select(*KEY, "close"), allowMissingColumns=True)
+        counted_before = F.coalesce(F.first("bar_count").over(DAILY.so_far) - 1, F.lit(0))
+        places = {
+            "fresh": F.isnull("bar_count"),
+            "leads_in": F.isnull(F.lead("bar_count").over(DAILY.window)),
+            "bar_count": counted_before + F.row_number().over(DAILY.window),
+        }
+        return to_gold(closes, resume=True).withColumns(places)
 
 
 class CurrentIndicators:
@@ -68,12 +97,8 @@ class CurrentIndicators:
     def __init__(self, lake: Lake):
         self.table = lake.table("gold", "current_indicators", _CURRENT)
 
-    def __call__(self, gold: DataFrame, symbols: DataFrame, batch_id: int) -> None:
-        placed = gold.withColumns(
-            {"bar_count": F.row_number().over(DAILY.window), "next_date": F.lead("date").over(DAILY.window)}
-        )
-        with materialized(placed.where("next_date IS NULL")) as latest:
-            self.table.upsert(latest, ["symbol"])
+    def __call__(self, gold: DataFrame, restated: DataFrame, batch_id: int) -> None:
+        self.table.upsert(last_rows(gold), ["symbol"])
 
 
 class Alerts:
@@ -87,10 +112,13 @@ class Alerts:
         self.events = lake.log("gold", "alert_events", _ALERT_EVENT)
         self.report = report
 
-    def __call__(self, gold: DataFrame, symbols: DataFrame, batch_id: int) -> None:
-        strong = to_signals(gold).where(F.col("composite_signal").isin(STRONG_BUY, STRONG_SELL))
+    def __call__(self, gold: DataFrame, restated: DataFrame, batch_id: int) -> None:
+        fresh = to_signals(gold, keep=["fresh"]).where("fresh")
+        strong = fresh.where(F.col("composite_signal").isin(STRONG_BUY, STRONG_SELL))
         due = strong.select(*KEY, F.struct(*_ALERT.names).alias("alert"))
-        earlier_events = self.events.read().where(F.col("entry") < batch_id).join(symbols, "symbol", "left_semi")
+        # Only the symbols that were computed again can have had alerts on these dates.
+        earlier_events = self.events.read().where(F.col("entry") < (0 if restated.isEmpty() else batch_id))
+        earlier_events = earlier_events.join(restated, "symbol", "left_semi")
         stood = self._standing(earlier_events).withColumnRenamed("alert", "stood")
         action = "CASE WHEN alert IS NULL THEN 'withdrawn' WHEN stood IS NULL THEN 'raised' ELSE 'changed' END"
         events = stood.join(due, KEY, "full").where("NOT alert <=> stood").withColumn("action", F.expr(action))

@@ -32,7 +32,7 @@ def sample_dir():
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"))
+    return Lake(spark, str(tmp_path / "lake"), whole_layers=True)
 
 
 @pytest.fixture

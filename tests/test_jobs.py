@@ -4,7 +4,6 @@ import pytest
 
 from candlewick import schemas
 from candlewick.operators.indicators import to_gold
-from candlewick.operators.segments import SEGMENT_ROWS
 from candlewick.plans import loading, rebuilding, workflows
 from candlewick.plans.loading import Load
 from candlewick.plans.publishing import AuditFailed
@@ -115,9 +114,19 @@ def test_stopped_quarantine_neither_loses_nor_doubles_rows(spark, lake):
     assert_same_rows(lake.bronze.read(), bronze(spark, HISTORY + invalid))
 
 
-def test_overlong_series_is_rebuilt_in_segments(spark, lake):
-    days = spark.range(SEGMENT_ROWS + 200).selectExpr("'A' symbol", "date_from_unix_date(id) date", "9 + sin(id) close")
+def test_a_very_long_series_is_rebuilt_like_any_other(spark, lake):
+    days = spark.range(50_200).selectExpr("'A' symbol", "date_from_unix_date(id) date", "9 + sin(id) close")
     lake.silver.replace(days.unionByName(lake.silver.read_or_empty(), allowMissingColumns=True))
-    assert rebuilding.rebuild_gold(lake, watchlist(spark, "A")) == SEGMENT_ROWS + 200
-    around_the_cut = f"unix_date(date) > {SEGMENT_ROWS - 200}"
-    assert_same_rows(lake.gold.read().where(around_the_cut), to_gold(lake.silver.read()).where(around_the_cut))
+    assert rebuilding.rebuild_gold(lake, watchlist(spark, "A")) == 50_200
+    last_days = "unix_date(date) > 49800"
+    assert_same_rows(lake.gold.read().where(last_days), to_gold(lake.silver.read()).where(last_days), tolerance=0)
+
+
+def test_every_skipped_symbol_is_listed(spark, lake):
+    absent, events = [f"GONE{number}" for number in range(25)], []
+    responses = table(spark, schemas.DAILY_RESPONSES, [daily_response(1, "A", str(day(1)), {"close": 5})])
+    for _ in range(2):
+        load = loading.load_day(lake, responses, watchlist(spark, "A", *absent), day(1), report=events.append)
+    assert events[0].facts["skipped_symbols"] == 25
+    for listed in (load.skipped, spark.read.parquet(events[0].facts["listed_in"])):
+        assert_same_rows(listed, [(symbol,) for symbol in absent])

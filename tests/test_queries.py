@@ -19,7 +19,7 @@ PER_SYMBOL = [
     *("signal_facts", "simple_moving_averages", "exponential_moving_averages", "macd_lines", "bollinger_bands"),
     *("weekly_indicators", "band_breach_episodes", "formatted_metrics", "lookback_performance", "signal_trades"),
     *("trailing_stop_trades", "sma_period_sweep", "sma_walk_forward", "price_jump_outliers", "ema_volatility_fit"),
-    *("split_adjusted_history", "signal_restatements", "gold_incremental_refresh"),
+    *("split_adjusted_history", "signal_restatements", "gold_incremental_refresh", "point_in_time_signals"),
 ]
 ACROSS_SYMBOLS = [
     *("audit_gold", "market_breadth", "top_movers", "signal_forward_returns", "approx_indicator_quantiles"),

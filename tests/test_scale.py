@@ -8,14 +8,14 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.operators import views
 from candlewick.operators.cleaning import dropped_rows, rows_of_day, to_silver
 from candlewick.operators.indicators import to_gold
 from candlewick.operators.ordering import with_running_totals
 from candlewick.operators.skew import salted_left_join, with_ordered_slices
-from candlewick.plans.serving import export_gold
+from candlewick.plans.serving import export_gold, symbol_rows
 from candlewick.queries.catalog import all_queries
-from candlewick.sources.exports import lower_names
+from candlewick.sources import folders
+from candlewick.sources.lake import Lake
 from tests.building import bar, bronze, day, table
 from tests.comparing import assert_same_rows, formatted_plan
 
@@ -69,12 +69,36 @@ def test_each_body_and_each_element_is_parsed_once(spark, sample_dir):
     assert plan_of(all_queries()["decode_range_bars"](spark, sample_dir)).count("from_json") == 2
 
 
-def test_symbol_and_dates_reach_both_fact_scans(spark, lake):
-    lake.gold.replace(to_gold(to_silver(bronze(spark, [bar("A", 1, 1.0)]))))
+def test_symbol_and_dates_reach_every_scan_of_a_page(spark, sample_dir):
+    plan = formatted_plan(all_queries()["symbol_page"](spark, sample_dir))
+    assert plan.count("EqualTo(SYMBOL,OMNIDX)") == plan.count("LessThanOrEqual(DATE,2026-03-14)") == 3
+    assert "bronze_bars" not in plan
+
+
+def test_a_page_reads_one_bucket(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), buckets=4)
+    lake.gold.replace(to_gold(to_silver(bronze(spark, [bar(symbol, 1, 1.0) for symbol in "ABCDEFGH"]))))
     export_gold(lake)
-    facts = views.chart_facts(lower_names(lake.price_facts.read()), lower_names(lake.indicator_facts.read()))
-    plan = formatted_plan(views.one_series(facts, "A", day(0), day(9)))
-    assert plan.count("EqualTo(SYMBOL,A)") == plan.count("LessThanOrEqual(DATE,2025-01-10)") == 2
+    page = symbol_rows(lake, "A", "1M", day(9))
+    assert len(re.findall(r"PartitionFilters.*bucket#\d+ = \d", formatted_plan(page))) == 2
+    assert_same_rows(page.select("row_no", "close_change", "composite_signal"), [(1, 0.0, None)])
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("audit_silver", 3), ("audit_gold", 3), ("audit_signals", 3), ("chart_series", 11), ("signal_range", 10)],
+)
+def test_the_raw_history_is_cleaned_once(spark, sample_dir, monkeypatch, name, shuffles):
+    steps, store = [], folders._write_and_read
+    monkeypatch.setattr(folders, "_write_and_read", lambda rows, path: steps.append(rows) or store(rows, path))
+    result = all_queries()[name](spark, sample_dir)
+    plans = "".join(map(plan_of, [*steps, result]))
+    assert len(re.findall("FileScan.*bronze_bars", plans)) == 1
+    assert plans.count("Exchange hashpartitioning") <= shuffles
+
+
+def test_only_requested_symbols_reach_the_windows(spark, sample_dir):
+    assert "LeftSemi" in plan_of(all_queries()["signal_range"](spark, sample_dir)).split("Window ")[-1]
 
 
 @pytest.mark.parametrize("hot", ["'HOT'", "NULL"])

@@ -1,16 +1,19 @@
 import random
 from collections import Counter
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlewick import schemas
 from candlewick.operators.cleaning import to_silver, valid_rows
-from candlewick.operators.indicators import to_gold
+from candlewick.operators.indicators import LONGEST_FRAME, to_gold
 from candlewick.operators.series import last_rows
+from candlewick.plans import loading
+from candlewick.plans.publishing import AuditFailed
 from candlewick.streaming import jobs
-from candlewick.streaming.bars import SilverSink
+from candlewick.streaming.bars import GoldSink, SilverSink
 from candlewick.streaming.feed import BronzeSink, HealthSink
 from candlewick.streaming.landing import Landing, replay
 from candlewick.streaming.signals import Alerts, CurrentIndicators, SeriesSink
@@ -127,3 +130,47 @@ def test_replay_lands_every_row_once_in_order(spark, landing):
     history = bronze(spark, [bar("A", at, 1.0, loaded=at // 2) for at in range(30)])
     landed = [spark.read.parquet(landing.folder).count() for _ in replay(history, "ingested_at", landing.folder)]
     assert landed == [10, 20, 30]
+
+
+def test_an_earlier_fetch_wins_after_a_compaction_and_rewrites_only_its_partition(spark, lake):
+    lake.bronze.replace(bronze(spark, [bar("OLD", -400, 1.0)]))
+    sink = BronzeSink(lake)
+    sink(calls(spark, daily_response(5, "A", str(day(1)), {"close": 5}, fetched=2)), 0)
+    loading.compact(lake)
+    files = set(lake.bronze.read().inputFiles())
+    assert_same_rows(sink.added().select("close"), [(5.0,)])
+    sink(calls(spark, daily_response(9, "A", str(day(1)), {"close": 4}, fetched=1)), 1)
+    assert_same_rows(sink.added().select("close"), [(4.0,)])
+    assert len(files & set(lake.bronze.read().inputFiles())) == 1
+
+
+def test_an_impossible_close_stops_the_gold_stream_before_it_is_written(spark, lake):
+    GoldSink(lake)(bronze(spark, [bar("A", 1, 5.0)]), 0)
+    with pytest.raises(AuditFailed, match="range_close"):
+        GoldSink(lake)(bronze(spark, [bar("A", 2, 5e9)]), 1)
+    assert_same_rows(lake.gold.read().select("close"), [(5.0,)])
+
+
+def test_a_batch_in_order_resumes_from_a_bounded_state_and_reads_no_history(spark, lake):
+    rows = [bar(symbol, at, close) for at, close in enumerate(random_walk(900, 1)) for symbol in "AB"]
+    rows.append(bar("NEW", 3, 7.0))
+    current, handed = CurrentIndicators(lake), []
+    sink = SeriesSink(lake, [current, lambda gold, restated, _: handed.append((gold.count(), restated.count()))])
+    sink(valid_rows(bronze(spark, rows[:-7])), 0)
+    sink.history = SimpleNamespace(append=sink.history.append)
+    for batch_id, batch in enumerate((rows[-7:-3], rows[-3:]), 1):
+        sink(valid_rows(bronze(spark, batch)), batch_id)
+
+    assert handed[1:] == [(6, 0), (5, 0)]
+    assert sink.state.read().count() == 2 * LONGEST_FRAME + 1
+    latest = last_rows(to_gold(to_silver(bronze(spark, rows))))
+    expected = latest.selectExpr(*schemas.KEY, "if(symbol = 'NEW', 1, 900)", "close", *schemas.INDICATORS)
+    assert_same_rows(current.table.read(), expected)
+
+
+def test_a_bar_in_order_raises_its_alert_once(spark, lake):
+    rows = [bar("A", at, close) for at, close in enumerate(random_walk(66, seed=923))]
+    alerts = Alerts(lake)
+    for batch_id, batch in ((0, rows[:64]), (1, rows[64:65]), (1, rows[64:65]), (2, rows[65:])):
+        SeriesSink(lake, [alerts])(valid_rows(bronze(spark, batch)), batch_id)
+    assert_same_rows(alerts.events.read().select("entry", "date", "action"), [(1, day(64), "raised")])

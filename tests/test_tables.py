@@ -10,7 +10,7 @@ from candlewick.plans.loading import set_up
 from candlewick.plans.publishing import AuditFailed, publish_audited
 from candlewick.queries.recovery import Stopped
 from candlewick.sources import folders
-from candlewick.sources.datasets import InterruptedSwap
+from candlewick.sources.datasets import InterruptedSwap, Layout
 from candlewick.sources.lake import Lake
 from candlewick.sources.tables import OWN_VERSIONS_KEPT, TableAbsent
 from tests.building import bar, bronze
@@ -149,3 +149,20 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_new_lake_is_partitioned_and_keeps_its_buckets(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    assert {table.layout for table in Lake(spark, root).layers} == {Layout("year")}
+    Lake(spark, root, buckets=4).silver.replace(to_silver(bars(spark, 1.0)))
+    assert Lake(spark, root).gold.layout == Lake(spark, root).silver.stored_layout() == Layout("year", 4)
+
+
+def test_removing_the_last_row_of_a_partition_empties_it(spark, tmp_path):
+    silver = Lake(spark, str(tmp_path), grain="month", buckets=2).silver
+    silver.replace(to_silver(bronze(spark, [bar("A", 1, 1.0), bar("A", 40, 2.0)])))
+    keys = to_silver(bronze(spark, [bar("A", 40, 2.0)]))
+    assert [row.close for row in silver.read_upserted(keys, lambda stored: stored.limit(0)).collect()] == [1.0]
+    assert stored_closes(silver) == [1.0, 2.0]
+    assert silver.upsert(keys, resolve=lambda stored: stored.limit(0)) == 0
+    assert stored_closes(silver) == [1.0]
