@@ -13,7 +13,7 @@ ship_with_tasks(__name__)
 
 
 def capped_shares(total: Fraction, weights: Sequence[Fraction], caps: Sequence[int]) -> list[Fraction]:
-    """Shares of ``total`` by weight. What exceeds a cap is shared again among the others, until none is above its own."""
+    """Shares of ``total`` by weight. What exceeds a cap is shared again among the others, until none does."""
     shares, weight_left = [Fraction(0)] * len(weights), sum(weights)
     for at in sorted((at for at, weight in enumerate(weights) if weight), key=lambda at: caps[at] / weights[at]):
         shares[at] = min(total * weights[at] / weight_left, Fraction(caps[at]))

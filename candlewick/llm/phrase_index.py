@@ -32,6 +32,8 @@ _SEGMENT = "doc_ids array<long>, n_words array<long>, terms array<binary>, frequ
 _MATCH = "doc_id long, item_id string, start long, stop long"
 _CANDIDATES_AT_ONCE = 500_000
 _NO_WORD = -1
+# Room for a position in a key, and for a gap after it that no match can span.
+_POSITION_BITS = 34
 
 
 def build_index(docs: DataFrame, segment_bytes: int = 6 << 20) -> DataFrame:
@@ -115,20 +117,22 @@ class _Postings:
         self.counts[asked[held]], starts[asked[held]] = frequencies[held], offsets_of(frequencies)[held]
         positions = np.frombuffer(segment["positions"][0].as_buffer(), "<u4")[ranges(starts, self.counts)]
         self._starts = offsets_of(self.counts)[:-1] + 1
-        # All lists as one rising sequence between two sentinels. Terms lie further apart than any match is long.
-        self._keys = np.concatenate([[-1 << 62], (owners_of(self.counts) << 34) + positions, [1 << 62]])
+        # All lists as one rising sequence of keys between two sentinels.
+        self._keys = np.concatenate([[-1 << 62], (owners_of(self.counts) << _POSITION_BITS) + positions, [1 << 62]])
 
     def positions(self, terms: np.ndarray) -> np.ndarray:
         """The lists of ``terms``, one after the other."""
-        return self._keys[ranges(self._starts[terms], self.counts[terms])] & (1 << 34) - 1
+        return self._keys[ranges(self._starts[terms], self.counts[terms])] & (1 << _POSITION_BITS) - 1
 
     def next_from(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Each term's first position at or after the given one; far beyond the segment if there is none."""
-        return self._keys[np.searchsorted(self._keys, (terms << 34) + positions)] - (terms << 34)
+        origins = terms << _POSITION_BITS
+        return self._keys[np.searchsorted(self._keys, origins + positions)] - origins
 
     def last_before(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Each term's last position before the given one; far below zero if there is none."""
-        return self._keys[np.searchsorted(self._keys, (terms << 34) + positions) - 1] - (terms << 34)
+        origins = terms << _POSITION_BITS
+        return self._keys[np.searchsorted(self._keys, origins + positions) - 1] - origins
 
 
 def _search_segments(batches: Iterator[pa.RecordBatch], shared: Broadcast, slop: int) -> Iterator[pa.RecordBatch]:
@@ -175,7 +179,8 @@ def _tightest_spans(
         alive = lasts - firsts < lengths + slop
         left, right = alive & (offsets >= step), alive & (offsets + step < lengths)
         firsts[left] = postings.last_before(words[found[left], offsets[left] - step], firsts[left])
-        lasts[right] = postings.next_from(words[found[right], offsets[right] + step], lasts[right] + 1).clip(max=1 << 34)
+        following = postings.next_from(words[found[right], offsets[right] + step], lasts[right] + 1)
+        lasts[right] = following.clip(max=1 << _POSITION_BITS)
     spans = np.column_stack([found, firsts, lasts + 1])[lasts - firsts < lengths + slop]
     # Both ends rise with the rarest word's position, so only neighbours with an equal end can contain each other.
     spans = spans[run_heads(spans[:, 0], spans[:, 1])]

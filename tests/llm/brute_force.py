@@ -121,6 +121,7 @@ def mix_targets(sizes, weights, epochs=3):
         free = [source for source in sizes if source not in capped]
         rest = sum(sizes.values()) - sum(capped.values())
         targets = {source: rest * weights[source] / sum(weights[other] for other in free) for source in free}
-        if not (over := {source: epochs * sizes[source] for source in free if targets[source] > epochs * sizes[source]}):
+        over = {source: epochs * sizes[source] for source in free if targets[source] > epochs * sizes[source]}
+        if not over:
             return capped | targets
         capped |= over

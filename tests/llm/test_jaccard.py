@@ -20,7 +20,8 @@ TEXTS = numbered(
         *(edited(prose(200 + seed // 3, 12 + seed // 3 * 7), seed, seed % 3) for seed in range(60)),
         # Exactly 4 of 5 shingles, and 3 of 4.
         *("a b c d e f g h", "a b c d e f g h i", "p q r s t u v", "p q r s t u v w"),
-        *("Two\tWORDS", " two \r\n words\x0b", "two words more", "two\xa0words", "É", "é", "x " * 5, "x " * 900, "x " * 4),
+        *("Two\tWORDS", " two \r\n words\x0b", "two words more", "two\xa0words", "É", "é"),
+        *("x " * 5, "x " * 900, "x " * 4),
         *(None, None, "", "", " \n", "\x00", "\x00\x00", "y" * 100_000, "y" * 100_001),
     ]
 )

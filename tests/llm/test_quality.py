@@ -44,7 +44,8 @@ def test_the_probability_scale_recovers_a_logistic_curve():
 
 
 def test_unlabelled_junk_is_dropped_and_clean_text_kept(spark):
-    odd = [(1, text_of(1)), (None, prose(0, 50)), (1_001, prose(1, 50_000)), (1_004, prose(2, 50_000).replace(" ", " | "))]
+    long = prose(1, 50_000)
+    odd = [(1, text_of(1)), (None, prose(0, 50)), (1_001, long), (1_004, long.replace(" ", " | "))]
     rows = [*((at, text_of(at)) for at in range(400)), *odd]
     labels = [*((at, int(at % 4 > 0)) for at in range(300)), (1, 1), (301, None), (None, 0), (9_999, 0)]
     docs = frame(spark, rows).checkpoint()
@@ -58,7 +59,8 @@ def test_unlabelled_junk_is_dropped_and_clean_text_kept(spark):
 def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
     docs = frame(spark, [(1, "some words"), (2, None), (3, "")])
     model = train_quality_model(docs, frame(spark, labels, LABELS))
-    assert [row[0] for row in docs.select(quality_score(spark, model, docs.text)).collect()] == pytest.approx([score] * 3)
+    scores = docs.select(quality_score(spark, model, docs.text)).collect()
+    assert [row[0] for row in scores] == pytest.approx([score] * 3)
     assert keep_quality(frame(spark, []), model, 0.3).collect() == []
 
 

@@ -96,7 +96,8 @@ def test_reading_resumes_at_any_slot(written, slot):
 
 
 def test_the_bytes_do_not_depend_on_row_order_or_passes(spark, vocabulary, written, tmp_path):
-    again = write_token_shards(frame(spark, ROWS[::-1]).repartition(5), vocabulary, str(tmp_path), 128, 100, 7, passes=1)
+    shuffled = frame(spark, ROWS[::-1]).repartition(5)
+    again = write_token_shards(shuffled, vocabulary, str(tmp_path), 128, 100, 7, passes=1)
     assert again.orderBy("slot").collect() == written[1]
 
 
