@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.arrays import text_slices
-from candlewick.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, page_blocks
+from candlewick.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, Container, page_blocks
 from candlewick.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -43,6 +44,12 @@ _APPENDIX = re.compile(
 _NOTICE = re.compile(r"©|all rights reserved|\buses? cookies\b", re.IGNORECASE)
 
 _BAD, _GOOD, _NEAR_GOOD, _AMBIGUOUS = range(4)
+# A title belongs to a text if it stands at most this many blocks above it.
+_LEAD_IN = 3
+# Text right under a title counts this many times when the body of a page is sought.
+_TITLE_WEIGHT = 20
+
+Containers = Mapping[int, Container]
 
 
 class Rules(NamedTuple):
@@ -79,9 +86,9 @@ def extract_main_text(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def main_text(html: str, rules: Rules = DEFAULT_RULES) -> str:
     """The main text of one page."""
-    blocks = page_blocks(html)
+    blocks, containers = page_blocks(html)
     article = _article_regions(blocks)
-    labels = _first_pass(blocks, article, rules)
+    labels = _first_pass(blocks, containers, article, rules)
     return " ".join(blocks[at].text for at in sorted(_second_pass(blocks, labels, article)))
 
 
@@ -99,7 +106,7 @@ def _article_regions(blocks: Sequence[Block]) -> set[int]:
     return set()
 
 
-def _first_pass(blocks: Sequence[Block], article: set[int], rules: Rules) -> list[int]:
+def _first_pass(blocks: Sequence[Block], containers: Containers, article: set[int], rules: Rules) -> list[int]:
     labels, candidates = [_BAD] * len(blocks), []
     for at, block in enumerate(blocks):
         is_subheading = block.zone != FURNITURE and block.tag in ("h2", "h3", "h4")
@@ -108,6 +115,10 @@ def _first_pass(blocks: Sequence[Block], article: set[int], rules: Rules) -> lis
         labels[at] = _classify(block, article, rules)
         if labels[at] != _BAD:
             candidates.append(at)
+    if candidates and not any(blocks[at].zone == ARTICLE and blocks[at].region in article for at in candidates):
+        for at in _strays(blocks, containers, candidates):
+            labels[at] = _BAD
+        candidates = [at for at in candidates if labels[at] != _BAD]
     if not article and _GOOD not in labels:
         # A page in another language, or of brief paragraphs, grows from its longest passage.
         passages = [at for at in candidates if blocks[at].tag in ("h1", "p") or len(blocks[at].text) >= rules.short]
@@ -116,6 +127,30 @@ def _first_pass(blocks: Sequence[Block], article: set[int], rules: Rules) -> lis
     return labels
 
 
+def _strays(blocks: Sequence[Block], containers: Containers, candidates: Sequence[int]) -> list[int]:
+    """The candidates outside the body of the text, as notices and comments are that read like prose.
+
+    The body is the container with the most text, favouring that under a title, with its like-styled siblings, all
+    that lies in or between them, and the title's own lead-in.
+    """
+    titled = {blocks[at].container for top, at in pairwise(candidates) if blocks[top].tag == "h1" and top == at - 1}
+    weights = Counter()
+    for block in map(blocks.__getitem__, candidates):
+        weights[block.container] += len(block.text) * (_TITLE_WEIGHT if block.container in titled else 1)
+    home = max(weights, key=weights.get)
+    body = {home}
+    for place, container in containers.items():
+        # The cells of a table stand side by side, so being alike does not make them one text.
+        if container.parent in body or (container == containers.get(home) and container.name != "td"):
+            body.add(place)
+    first, last = (pick(at for at in candidates if blocks[at].container in body) for pick in (min, max))
+    above = list(takewhile(set(candidates).__contains__, range(first - 1, -1, -1)))
+    title = next((at for at in above[:_LEAD_IN] if blocks[at].tag == "h1"), None) if blocks[first].tag != "h1" else None
+    if title is not None or (above and blocks[above[0]].tag == "h2"):
+        first = above[0] if title is None else title
+    return [at for at in candidates if not first <= at <= last]
+
+
 def _classify(block: Block, article: set[int], rules: Rules) -> int:
     inside = block.region in article
     if block.zone == FURNITURE or (article and not inside and block.tag != "h1"):

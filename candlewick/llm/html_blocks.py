@@ -16,10 +16,12 @@ FURNITURE, PLAIN, MAIN, ARTICLE = range(4)
 
 # HTML element names by role.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_CONTAINERS = frozenset("article aside body dialog div fieldset footer form header html main menu nav section".split())
+_CONTAINERS = frozenset(
+    "article aside body dialog div fieldset footer form header html main menu nav section td".split()
+)
 _PARAGRAPHS = frozenset(
     "address blockquote caption center dd details dl dt figcaption figure hgroup hr legend li ol p pre summary "
-    "table tbody td tfoot th thead tr ul".split()
+    "table tbody tfoot th thead tr ul".split()
 )
 _BLOCKS = _HEADINGS | _CONTAINERS | _PARAGRAPHS
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -27,6 +29,9 @@ _NOT_TEXT = frozenset("iframe noembed noframes noscript script style textarea ti
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog fieldset footer form label menu nav object select svg template video".split()
 )
+# Elements that need no end tag, and the start tags that end them. Any block ends a paragraph.
+_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
+_ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 # Words in class names, ids and roles that mark page furniture.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
@@ -60,6 +65,14 @@ class Block(NamedTuple):
     region: int
 
 
+class Container(NamedTuple):
+    """Containers with the same ``parent``, element ``name`` and ``style`` (class or id) are parts of one thing."""
+
+    parent: int
+    name: str
+    style: str
+
+
 class _Open(NamedTuple):
     """An open element, with what holds for the text in it."""
 
@@ -73,8 +86,8 @@ class _Open(NamedTuple):
     silent: bool = False
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The non-empty blocks of a page in order, with references decoded and white space made single spaces."""
+def page_blocks(html: str) -> tuple[list[Block], dict[int, Container]]:
+    """A page's non-empty blocks and its containers, in order. References are decoded and white space is tidied."""
     page, position = _Page(), 0
     while markup := _MARKUP.search(html, position):
         page.add_text(html[position : markup.start()])
@@ -90,12 +103,13 @@ def page_blocks(html: str) -> list[Block]:
             page.open(name, attributes, position)
     page.add_text(html[position:])
     page.end_block()
-    return page.blocks
+    return page.blocks, page.containers
 
 
 class _Page:
     def __init__(self):
         self.blocks: list[Block] = []
+        self.containers: dict[int, Container] = {}
         self._stack, self._n_open = [_Open()], Counter()
         self._parts, self._link_chars = [], 0
 
@@ -117,15 +131,18 @@ class _Page:
     def open(self, name: str, attributes: str, position: int) -> None:
         if name in _BLOCKS:
             self.end_block()
-            # These elements need no end tag.
-            if (tag := self._stack[-1].tag) == "p" or {tag, name} <= {"li", "dd", "dt", "td", "th"}:
+            while (tag := self._stack[-1].tag) == "p" or name in _ENDED_BY.get(tag, ()):
                 self.close(tag)
         elif name == "br":
             self._parts.append(" ")
         elif name == "a":
             self.close(name)
         if name not in _EMPTY and not (attributes == "/" or attributes.endswith((" /", '"/', "'/"))):
-            self._stack.append(_opened(self._stack[-1], name, attributes, position))
+            values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+            if name in _CONTAINERS:
+                style = values.get("class") or ("" if name == "section" else values.get("id", ""))
+                self.containers[position] = Container(self._stack[-1].container, name, style)
+            self._stack.append(_opened(self._stack[-1], name, values, position))
             self._n_open[name] += 1
 
     def close(self, name: str) -> None:
@@ -138,8 +155,7 @@ class _Page:
             self._n_open[self._stack.pop().name] -= 1
 
 
-def _opened(parent: _Open, name: str, attributes: str, position: int) -> _Open:
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+def _opened(parent: _Open, name: str, values: dict[str, str], position: int) -> _Open:
     labels = (label for key in ("class", "id", "role") for label in values.get(key, "").split())
     words = {part.lower() for label in labels if not _DESCRIPTIVE.search(label) for part in _NAME_PART.findall(label)}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))

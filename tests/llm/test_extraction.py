@@ -37,6 +37,28 @@ def test_without_telling_markup_short_blocks_follow_their_neighbours():
     assert main_text(page) == f"Flood {STORY} Between. {STORY} The end. {MEDIUM}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="a">{other}</div><div class="b">{links}</div><div class="c">{title}{text}</div>{comments}',
+        '<div id="a">{other}</div><div id="b">{title}<div id="c">{text}</div>{comments}</div><div id="e">{other}</div>',
+        '<main><div class="c">{title}{text}</div><div class="s"><h3>More</h3>{other}</div>{comments}</main>',
+        "<table><tr><td>{links}<td>{title}{text}<td>{other}<tr><td>Imprint</table>",
+    ],
+)
+@pytest.mark.parametrize("paragraph", [STORY, KEYWORDS], ids=["prose", "list"])
+def test_prose_outside_the_body_of_the_text_is_dropped_without_telling_names(layout, paragraph):
+    parts = {"title": "<h1>Flood</h1>", "text": f"<p>{paragraph}<p>The end.", "links": LINKS, "other": f"<p>{OPINION}"}
+    page = layout.format(**parts, comments=f'<div class="d"><b>Someone</b><p>{OPINION}</p></div>' * 5)
+    assert main_text(page) == f"Flood {paragraph} The end."
+
+
+def test_a_text_in_several_parts_stays_whole():
+    part = f'<div class="part"><p>{STORY}</p></div>'
+    page = f'<h1>Flood</h1><div class="lead">{MEDIUM}</div>{part}<div class="quote">Quoted.</div>{part}{LINKS}'
+    assert main_text(page) == f"Flood {MEDIUM} {STORY} Quoted. {STORY}"
+
+
 def test_stop_words_decide_at_the_edge_of_the_text():
     assert main_text(f"<div>{STORY}</div><div>{MEDIUM}</div>") == f"{STORY} {MEDIUM}"
     assert main_text(f"<div>{STORY}</div><div>{KEYWORDS}</div>") == STORY
