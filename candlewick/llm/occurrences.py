@@ -1,20 +1,23 @@
 """Bringing together the occurrences of equal 64-bit fingerprints, of which a corpus has about one per word.
 
-As Spark rows they would cost several times the text. They travel in packed columns instead, one row per
-chunk of documents and bucket of fingerprints.
+As Spark rows they would cost several times the text. They travel in packed columns instead, one row per chunk of
+documents and bucket of fingerprints. So that those rows stay full, a chunk is cut into ``FAN_OUT`` at most. Where a
+corpus needs more buckets, the occurrences are first gathered in coarser ones and then dealt again.
 
-A fingerprint that is frequent within a chunk is *crowded*. Its occurrences there stay with their chunk, and
-its bucket is only told so. However common a fingerprint is, its bucket thus gets at most ``CROWD``
-entries from a chunk, while every occurrence is still seen once and known to be crowded.
+A fingerprint that is frequent where it is dealt is *crowded*. Its occurrences there stay together, and its bucket is
+only told so. However common a fingerprint is, its bucket thus gets at most ``CROWD`` entries from each of a bounded
+number of senders, while every occurrence is still seen once and known to be crowded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlewick.llm.arrays import chunks, hash_order, packed, runs, unpacked
 from candlewick.tasks import ship_with_tasks
@@ -24,6 +27,7 @@ ship_with_tasks(__name__)
 CROWD = 8
 CHUNK_BYTES = 4 << 20
 PER_BUCKET = 1_000_000
+FAN_OUT = 16_384
 
 # Equally long arrays by name. The one named "key" holds the fingerprints, in rising order.
 Occurrences = dict[str, np.ndarray]
@@ -43,34 +47,69 @@ def gather_occurrences(
 
     The texts are sorted within their partitions, so a task that is run again cuts the same chunks.
     """
-    n_buckets = expected // PER_BUCKET + 1
+    levels = [expected // PER_BUCKET + 1]
+    while levels[0] > FAN_OUT:
+        levels.insert(0, -(-levels[0] // FAN_OUT))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
-            found = {name: column.astype(fields[name], copy=False) for name, column in emit(chunk).items()}
-            starts, counts = runs(found["key"])
-            crowded, stays = found["key"][starts[counts > CROWD]], np.repeat(counts > CROWD, counts)
-            yield _blocks({name: found[name][~stays] for name in fields}, crowded, 0, n_buckets)
-            own_bucket = -1 - chunk["doc_id"][0].as_py() % (1 << 62)
-            yield _blocks({name: found[name][stays] for name in fields}, crowded, own_bucket, 1)
+            found = emit(chunk)
+            found = {name: found[name].astype(dtype, copy=False) for name, dtype in fields.items()}
+            yield from _dealt(found, np.zeros(0, np.uint64), levels[0], chunk["doc_id"][0].as_py()).to_batches()
 
     def meet(blocks: pa.Table) -> pa.Table:
-        order = hash_order(unpacked(blocks["key"], np.uint64))
-        found = {name: unpacked(blocks[name], dtype)[order] for name, dtype in fields.items()}
-        starts, counts = runs(found["key"])
-        crowded, keys = np.zeros(len(starts), bool), found["key"][starts]
-        if len(keys):
-            marked = unpacked(blocks["crowded"], np.uint64)
-            places = np.searchsorted(keys, marked).clip(max=len(keys) - 1)
-            crowded[places[keys[places] == marked]] = True
-        return settle(found, starts, counts, crowded)
-
-    block_schema = ", ".join(["bucket long", "crowded binary", *(f"{name} binary" for name in fields)])
-    blocks = texts.sortWithinPartitions("doc_id").mapInArrow(deal, block_schema)
+        found, marked = _opened(blocks, fields)
+        return settle(found, *_groups(found["key"], marked))
+
+    columns = ["sender long", "bucket long", "crowded binary", *(f"{name} binary" for name in fields)]
+    blocks = texts.sortWithinPartitions("doc_id").mapInArrow(deal, ", ".join(columns))
+    for coarse, fine in pairwise(levels):
+        blocks = _dealt_again(blocks, fields, -(-fine // coarse), fine)
     return blocks.groupBy("bucket").applyInArrow(meet, schema)
 
 
-def _blocks(found: Occurrences, crowded: np.ndarray, first_bucket: int, n_buckets: int) -> pa.RecordBatch:
+def _dealt_again(blocks: DataFrame, fields: Mapping[str, type], n_parts: int, n_buckets: int) -> DataFrame:
+    """Take each bucket in ``n_parts`` of the usual size, and cut those into the finer ``n_buckets``."""
+
+    def deal(group: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
+        bucket, number = (value.as_py() for value in group)
+        if bucket < 0:
+            return part.drop_columns("part")
+        return _dealt(*_opened(part, fields), n_buckets, hash((n_buckets, bucket, number)))
+
+    parts = blocks.withColumn("part", F.pmod(F.xxhash64("sender"), F.lit(n_parts)))
+    return parts.groupBy("bucket", "part").applyInArrow(deal, blocks.schema)
+
+
+def _opened(blocks: pa.Table, fields: Mapping[str, type]) -> tuple[Occurrences, np.ndarray]:
+    """The occurrences in some blocks, and the keys that those mark as crowded."""
+    order = hash_order(unpacked(blocks["key"], np.uint64))
+    found = {name: unpacked(blocks[name], dtype)[order] for name, dtype in fields.items()}
+    return found, unpacked(blocks["crowded"], np.uint64)
+
+
+def _groups(keys: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and length of each run of equal ``keys``, and whether its key is among the ``marked``."""
+    starts, counts = runs(keys)
+    is_marked, distinct = np.zeros(len(starts), bool), keys[starts]
+    if len(distinct):
+        places = np.searchsorted(distinct, marked).clip(max=len(distinct) - 1)
+        is_marked[places[distinct[places] == marked]] = True
+    return starts, counts, is_marked
+
+
+def _dealt(found: Occurrences, marked: np.ndarray, n_buckets: int, sender: int) -> pa.Table:
+    """Blocks for the buckets, and the crowded occurrences in a block whose negative bucket is the sender's own."""
+    starts, counts, is_marked = _groups(found["key"], marked)
+    stays = np.repeat(is_marked | (counts > CROWD), counts)
+    crowded = np.union1d(marked, found["key"][starts[counts > CROWD]])
+    leaving, staying = ({name: column[rows] for name, column in found.items()} for rows in (~stays, stays))
+    own_block = _blocks(staying, np.unique(staying["key"]), -1 - sender % (1 << 62), 1)
+    blocks = pa.concat_tables([_blocks(leaving, crowded, 0, n_buckets), own_block])
+    return blocks.add_column(0, "sender", pa.array(np.full(len(blocks), sender)))
+
+
+def _blocks(found: Occurrences, crowded: np.ndarray, first_bucket: int, n_buckets: int) -> pa.Table:
     """One row for each bucket that gets anything. Buckets are ranges of keys, so each is one stretch."""
     of_found, of_crowded = ((keys >> 32) * np.uint64(n_buckets) >> 32 for keys in (found["key"], crowded))
     used = np.union1d(of_found[runs(of_found)[0]], of_crowded)
@@ -79,5 +118,4 @@ def _blocks(found: Occurrences, crowded: np.ndarray, first_bucket: int, n_bucket
         return packed(values, np.append(np.searchsorted(buckets, used), len(values)))
 
     columns = {name: cut(values, of_found) for name, values in found.items()}
-    buckets = used.astype(np.int64) + first_bucket
-    return pa.record_batch({"bucket": buckets, "crowded": cut(crowded, of_crowded), **columns})
+    return pa.table({"bucket": used.astype(np.int64) + first_bucket, "crowded": cut(crowded, of_crowded), **columns})
