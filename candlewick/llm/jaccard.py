@@ -11,13 +11,16 @@ join is therefore an overlap join of the prefixes, followed by an exact check:
 Nothing is done pair by pair. Equal sets are joined once, as a class. Classes that share their longest
 inverted list form cells of bounded size, subsets and lists name pairs of cells, and each such tile is checked
 by one matrix product.
+
+Counting the links in a great crowd of near copies takes all its tiles. Components do not: every cell first meets
+one cell of its crowd, and what that has connected, a *clan*, is not compared with itself any further.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.arrays import offsets_of, owners_of, ranges
-from candlewick.llm.components import TALLY, Tally, link_summary, with_classes
+from candlewick.llm.components import TALLY, Tally, connected_components, link_summary, with_classes
 from candlewick.llm.corpus import one_per_id, stored, texts_of
 from candlewick.llm.groups import with_totals
 from candlewick.llm.shingles import shared_tokens
@@ -39,12 +42,18 @@ MAX_BOUNDARY = 256
 # A cell has room for this many tokens per set, so long sets make cells of fewer sets.
 _TOKENS_PER_SET = 256
 _TOKENS_PER_PRODUCT = 2_048
+_NO_CLAN = 0
 
 
 def jaccard_join(
-    docs: DataFrame, threshold: float = 0.8, length: int = 5, boundary: int | None = None, cell_sets: int = 768
+    docs: DataFrame,
+    threshold: float = 0.8,
+    length: int = 5,
+    count_links: bool = True,
+    boundary: int | None = None,
+    cell_sets: int = 768,
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
+    """``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links`` of every document.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A document's set holds its
     distinct shingles of ``length`` words, or its whole word sequence if that is shorter. Two documents link
@@ -62,13 +71,18 @@ def jaccard_join(
     members = stored(with_classes(sets.where("digest IS NOT NULL").select("id", "digest"), ["digest"]))
     classes = members.where("id = class_id").select("id", "copies")
 
-    placed = stored(_in_cells(sets.join(classes, "id"), cell_sets))
+    placed, tallies = _in_cells(stored(_anchored(sets.join(classes, "id"))), cell_sets), []
+    crowds = placed.where("n_cells > 1")
+    if not count_links and crowds.count():
+        first_meetings = crowds.selectExpr("least(cell, first_cell) AS low", "greatest(cell, first_cell) AS high")
+        tallies.append(stored(_checked(first_meetings.distinct(), crowds, sets, ratio)))
+        placed = _in_cells(stored(_with_clans(placed, tallies[0])), cell_sets)
     tiles = _tiles(placed, choose_boundary(_costs(placed)) if boundary is None else boundary)
-    tallies = _with_both_cells(tiles, placed, sets).mapInArrow(partial(_check_tiles, ratio=ratio), TALLY)
-    return (
+    tallies.append(_checked(tiles, placed, sets, ratio))
+    result = (
         texts.selectExpr("doc_id AS id")
         .join(sets.select("id", "size"), "id", "left")
-        .join(link_summary(members, tallies), "id", "left")
+        .join(link_summary(members, reduce(DataFrame.union, tallies)), "id", "left")
         .selectExpr(
             "id AS doc_id",
             "coalesce(size, 0) AS n_shingles",
@@ -76,12 +90,14 @@ def jaccard_join(
             "coalesce(n_links, 0) AS n_links",
         )
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, length: int = 5) -> DataFrame:
     """Of each component of ``jaccard_join``, the document with the smallest id, with all its columns."""
     docs = one_per_id(docs)
-    kept = jaccard_join(docs, threshold, length).where("doc_id = component_id").selectExpr("doc_id AS kept")
+    components = jaccard_join(docs, threshold, length, count_links=False)
+    kept = components.where("doc_id = component_id").selectExpr("doc_id AS kept")
     return docs.join(kept, docs["doc_id"] == kept["kept"], "left_semi")
 
 
@@ -132,19 +148,37 @@ def _prefixes(sets: pa.RecordBatch, ratio: Fraction) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), elements[np.argsort(owners, kind="stable")])
 
 
-def _in_cells(classes: DataFrame, cell_sets: int) -> DataFrame:
-    """Each class's ``cell``, the part of its ``prefix`` that others hold too, and the ``entries`` of those lists."""
+def _anchored(classes: DataFrame) -> DataFrame:
+    """Per class: the elements of its ``prefix`` that others hold too, their lists' ``entries``, and its ``anchor``.
+
+    The anchor is the element with the longest list.
+    """
     load = f"greatest(size(tokens), {_TOKENS_PER_SET}) AS load"
     postings = classes.selectExpr("id", "copies", load, "explode(prefix) AS element")
     listed = with_totals(postings, ["element"], "id", {"listed": (F.sum, F.lit(1))}).where("listed > 1")
-    per_class = listed.groupBy("id", "copies", "load").agg(
+    return listed.groupBy("id", "copies", "load").agg(
         F.expr("sort_array(collect_list(element)) AS prefix"),
         F.expr("sum(listed) AS entries"),
         F.expr("max(struct(listed, element)).element AS anchor"),
+        F.lit(_NO_CLAN).alias("clan"),
+    )
+
+
+def _in_cells(anchored: DataFrame, cell_sets: int) -> DataFrame:
+    """Deal the classes of each anchor into ``n_cells``, and add each one's ``cell`` and the anchor's ``first_cell``."""
+    sized = with_totals(anchored, ["anchor"], "id", {"total_load": (F.sum, "load")})
+    counted = sized.withColumn("n_cells", F.ceil(F.col("total_load") / (cell_sets * _TOKENS_PER_SET)))
+    cells = ("xxhash64(anchor, pmod(xxhash64(id), n_cells)) AS cell", "xxhash64(anchor, 0L) AS first_cell")
+    return stored(counted.selectExpr(*anchored.columns, "n_cells", *cells))
+
+
+def _with_clans(placed: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Make the classes that some ``tallies`` connect a ``clan``, which is also their new anchor."""
+    joined = connected_components(tallies.selectExpr("id AS a", "root AS b"))
+    members = joined.union(joined.selectExpr("component_id AS id", "component_id").distinct())
+    return placed.join(members.selectExpr("id", "xxhash64(component_id) AS name"), "id", "left").selectExpr(
+        "id", "copies", "load", "prefix", "entries", "nvl(name, anchor) AS anchor", f"nvl(name, {_NO_CLAN}) AS clan"
     )
-    sized = with_totals(stored(per_class), ["anchor"], "id", {"anchor_load": (F.sum, "load")})
-    cell = f"xxhash64(anchor, pmod(xxhash64(id), ceil(anchor_load / {cell_sets * _TOKENS_PER_SET}))) AS cell"
-    return sized.selectExpr("id", "copies", "prefix", "entries", cell)
 
 
 def _costs(placed: DataFrame) -> list[tuple[int, int, int]]:
@@ -154,28 +188,38 @@ def _costs(placed: DataFrame) -> list[tuple[int, int, int]]:
 
 def _tiles(placed: DataFrame, boundary: int) -> DataFrame:
     """The pairs of cells, ``low`` and ``high``, that hold two prefixes with two common elements."""
+
+    def cells_by(keys: str, classes: DataFrame) -> DataFrame:
+        return classes.selectExpr(f"explode({keys}) AS key", "clan", "cell").distinct()
+
     small = F.size("prefix") <= boundary
     pairs = "flatten(transform(prefix, (a, at) -> transform(slice(prefix, at + 2, size(prefix)), b -> xxhash64(a, b))))"
-    subsets = placed.where(small).selectExpr(f"explode({pairs}) AS subset", "cell").distinct()
-    by_subset = subsets.join(subsets.withColumnRenamed("cell", "other"), "subset")
+    subsets = cells_by(pairs, placed.where(small))
+    scanned = _meetings(cells_by("prefix", placed.where(~small)), cells_by("prefix", placed))
+    by_list = scanned.groupBy("cell", "other").count().where("count >= 2").drop("count")
+    both = _meetings(subsets, subsets).union(by_list)
+    return both.selectExpr("least(cell, other) AS low", "greatest(cell, other) AS high").distinct()
 
-    def lists(sets: DataFrame, cell: str) -> DataFrame:
-        return sets.selectExpr("explode(prefix) AS element", f"cell AS {cell}").distinct()
 
-    scanned = lists(placed.where(~small), "cell").join(lists(placed, "other"), "element")
-    by_list = scanned.groupBy("cell", "other").count().where("count >= 2")
-    both = by_subset.select("cell", "other").union(by_list.select("cell", "other"))
-    return both.selectExpr("least(cell, other) AS low", "greatest(cell, other) AS high").distinct()
+def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    """A left ``cell`` and an ``other`` from the right for each key that they share. Pairs in a clan never arise."""
+    right = right.selectExpr("key", "clan AS other_clan", "cell AS other")
+    clans = left.join(right.select("key", "other_clan").distinct(), "key")
+    foreign = clans.where(f"clan = {_NO_CLAN} OR clan != other_clan")
+    return foreign.join(right, ["key", "other_clan"]).select("cell", "other")
 
 
-def _with_both_cells(tiles: DataFrame, placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per tile the ``left`` and the ``right`` cell's sets. A cell that meets itself has no ``right``."""
+def _checked(tiles: DataFrame, placed: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The tallies of ``tiles``. Each gets the sets of a ``left`` cell and, unless that meets itself, of a ``right``."""
     contents = placed.select("id", "copies", "cell").join(sets, "id").groupBy("cell")
     cells = stored(contents.agg(F.expr("collect_list(struct(id, copies, size, tokens, weights)) AS sets")))
-    with_left = tiles.join(cells.selectExpr("cell AS low", "sets AS left"), "low")
-    across = with_left.where("low < high").join(cells.selectExpr("cell AS high", "sets AS right"), "high")
-    within = with_left.where("low = high AND size(left) > 1")
-    return across.select("left", "right").unionByName(within.select("left"), allowMissingColumns=True)
+    with_left = stored(tiles).join(cells.toDF("low", "left"), "low")
+    across = with_left.where("low < high").join(cells.toDF("high", "right"), "high")
+    # Near copies compress so well that Spark would take many tiles for little work, so they are spread explicitly.
+    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    across = across.repartition(partitions, "low", "high").select("left", "right")
+    within = with_left.where("low = high AND size(left) > 1").select("left")
+    return across.unionByName(within, allowMissingColumns=True).mapInArrow(partial(_check_tiles, ratio=ratio), TALLY)
 
 
 def _check_tiles(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.RecordBatch]:

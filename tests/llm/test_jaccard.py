@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from candlewick.llm import jaccard, occurrences
 from candlewick.llm.components import connected_components
 from candlewick.llm.jaccard import MAX_BOUNDARY, choose_boundary, drop_near_duplicates, jaccard_join
 from candlewick.llm.queries import near_duplicate_documents
@@ -64,3 +65,19 @@ def test_components_of_a_long_chain_and_a_star(spark):
     edges = [*zip(path, path[1:], strict=False), *((500, leaf) for leaf in range(200, 260)), (7, 7)]
     found = by_id(connected_components(spark.createDataFrame(edges, "a long, b long")))
     assert found == {**dict.fromkeys(range(11, 110), (10,)), **dict.fromkeys([*range(201, 260), 500], (200,))}
+
+
+def test_components_alone_are_the_same_with_far_fewer_tiles(spark, monkeypatch):
+    texts = TEXTS | {at: edited(BASE, at, 1) for at in range(1, 200)}
+    counts, checked = [], jaccard._checked
+    monkeypatch.setattr(jaccard, "_checked", lambda tiles, *rest: counts.append(tiles.count()) or checked(tiles, *rest))
+    found = jaccard_join(documents(spark, texts), count_links=False, cell_sets=4)
+    assert by_id(found) == {at: row[:2] for at, row in brute_force.jaccard(texts).items()}
+    # The 260 near copies fill 65 cells, which have over 2,000 tiles.
+    assert sum(counts) < 1_000
+
+
+def test_postings_dealt_in_several_steps_give_the_same_links(spark, monkeypatch):
+    for name, value in {"CHUNK_BYTES": 3_000, "PER_BUCKET": 4_000, "FAN_OUT": 4}.items():
+        monkeypatch.setattr(occurrences, name, value)
+    assert by_id(jaccard_join(documents(spark, TEXTS))) == brute_force.jaccard(TEXTS)
