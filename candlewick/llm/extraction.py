@@ -133,7 +133,10 @@ def _strays(blocks: Sequence[Block], containers: Containers, candidates: Sequenc
     The body is the container with the most text, favouring that under a title, with its like-styled siblings, all
     that lies in or between them, and the title's own lead-in.
     """
-    titled = {blocks[at].container for top, at in pairwise(candidates) if blocks[top].tag == "h1" and top == at - 1}
+    # One block alone in a container under the title is a lead-in rather than the body.
+    n_blocks = Counter(blocks[at].container for at in candidates)
+    under_title = (blocks[at] for top, at in pairwise(candidates) if blocks[top].tag == "h1" and top == at - 1)
+    titled = {block.container for block in under_title if n_blocks[block.container] > 1}
     weights = Counter()
     for block in map(blocks.__getitem__, candidates):
         weights[block.container] += len(block.text) * (_TITLE_WEIGHT if block.container in titled else 1)
