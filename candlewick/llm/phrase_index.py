@@ -36,7 +36,7 @@ _NO_WORD = -1
 _POSITION_BITS = 34
 
 
-def build_index(docs: DataFrame, segment_bytes: int = 6 << 20) -> DataFrame:
+def build_index(docs: DataFrame, segment_bytes: int = 2 << 20) -> DataFrame:
     """The segments that index every word of ``docs``.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A null text has
