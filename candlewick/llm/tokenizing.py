@@ -20,6 +20,8 @@ ship_with_tasks(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes that cannot begin a white-space character. The pattern always splits before a space that precedes one.
 _NOT_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The pattern's engine overflows on runs of a million characters, so longer words than this are encoded in parts.
+MAX_WORD_BYTES = 1 << 18
 
 
 class Vocabulary(NamedTuple):
@@ -62,7 +64,7 @@ class Encoder:
         cuts[offsets[1:] - 1] = False
         opens_word = cuts.copy()
         cuts[offsets] = True
-        edges = np.flatnonzero(cuts)
+        edges = _with_long_words_cut(data, np.flatnonzero(cuts))
         words = packed(data, edges).cast(pa.string()).dictionary_encode()
         numbers, joinable = words.indices.to_numpy(), np.zeros(len(words.dictionary), bool)
         joinable[numbers] = opens_word[edges[:-1]]
@@ -82,3 +84,12 @@ class Encoder:
         starts, counts = np.empty((2, len(words)), np.int64)
         starts[order], counts[order] = bounds[:-1], np.diff(bounds)
         return ids.astype(self._dtype), starts, counts
+
+
+def _with_long_words_cut(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    long = np.flatnonzero(np.diff(edges) > MAX_WORD_BYTES)
+    n_cuts = (edges[long + 1] - edges[long] - 1) // MAX_WORD_BYTES
+    cuts = np.repeat(edges[long], n_cuts) + MAX_WORD_BYTES * ranges(1, n_cuts)
+    while (within_character := data[cuts] & 0xC0 == 0x80).any():
+        cuts -= within_character
+    return np.insert(edges, np.searchsorted(edges, cuts), cuts)

@@ -63,6 +63,12 @@ def test_encoding_words_once_equals_encoding_each_text(vocabulary, plain, encode
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("character", ["\n", "€"])
+def test_an_endless_word_decodes_to_itself(plain, encoder, character):
+    text = f"a {character * 1_100_000} b"
+    assert plain.decode(encoder.encode(pa.array([text]))[0][:-1].tolist()) == text
+
+
 def test_the_shards_decode_to_the_documents(written, plain):
     folder, index = written
     layout, slots = read_layout(str(folder)), list(read_sequences(str(folder)))
