@@ -23,7 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.anchors import MIN_LENGTH, anchor_length, cut_pieces
-from candlewick.llm.arrays import bytes_of, chunks, merge_spans, offsets_of, owners_of, packed, ranges, run_heads, runs
+from candlewick.llm.arrays import (
+    bytes_of,
+    chunks,
+    merge_spans,
+    offsets_of,
+    owners_of,
+    packed,
+    ranges,
+    run_heads,
+    runs,
+    slices,
+)
 from candlewick.llm.corpus import stored, text_bytes, texts_of
 from candlewick.llm.occurrences import Occurrences, gather_occurrences
 from candlewick.llm.suffix_arrays import MAX_BYTES, common_prefixes, merge_runs, suffix_array
@@ -57,7 +68,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 2
     ordered = pieces.repartitionByRange(*by_anchor).sortWithinPartitions(*by_anchor)
 
     def scan_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_scan_shard(shard, length) for shard in chunks(batches, shard_bytes))
+        for shard in chunks(batches, shard_bytes):
+            yield from _scan_shard(shard, length).to_batches()
 
     found = stored(ordered.mapInArrow(scan_shards, f"{_SPAN}, shard long, rank long, window binary"))
     within_shards = found.where("window IS NULL").select("doc_id", "start", "stop")
@@ -84,7 +96,16 @@ def _covered(chunk: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return packed(data[ranges(starts, sizes)], offsets_of(sizes))
+    return packed(pa.LargeListViewArray.from_arrays(starts, sizes, data).flatten().to_numpy(), offsets_of(sizes))
+
+
+def _joined_spans(doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
+    """The maximal runs that some spans cover in each document. A repeated passage has a span every few words."""
+    distinct = pa.array(doc_ids).dictionary_encode()
+    shift = distinct.indices.to_numpy().astype(np.int64) << 32
+    starts, stops = merge_spans(starts + shift, stops + shift)
+    rows = starts >> 32
+    return pa.table({"doc_id": distinct.dictionary.take(rows), "start": starts % (1 << 32), "stop": stops % (1 << 32)})
 
 
 def _passages(texts: DataFrame, length: int) -> DataFrame:
@@ -99,8 +120,7 @@ def _passages(texts: DataFrame, length: int) -> DataFrame:
     def recurring(found: Occurrences, _: np.ndarray, counts: np.ndarray, crowded: np.ndarray) -> pa.Table:
         rows = np.repeat(crowded | (counts > 1), counts)
         starts = found["start"][rows].astype(np.int64)
-        stops = starts + found["windows"][rows] + length - 1
-        return pa.table({"doc_id": found["doc_id"][rows], "start": starts, "stop": stops})
+        return _joined_spans(found["doc_id"][rows], starts, starts + found["windows"][rows] + length - 1)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
@@ -118,18 +138,20 @@ def _passages(texts: DataFrame, length: int) -> DataFrame:
 def _pieces(passages: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(passages, _CHUNK_BYTES):
         data, offsets = bytes_of(chunk["text"])
-        rows, starts, counts, keys = cut_pieces(chunk["text"], length)
-        yield pa.record_batch(
-            {
-                "anchor": keys.view(np.int64),
-                "doc_id": chunk["doc_id"].take(rows),
-                "start": chunk["start"].to_numpy()[rows] + starts,
-                "text": _substrings(data, offsets[rows] + starts, counts + length - 1),
-            }
-        )
-
-
-def _scan_shard(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
+        pieces = cut_pieces(chunk["text"], length)
+        for some in slices(pieces.counts + length, 4 * _CHUNK_BYTES):
+            rows, starts, counts, keys = (column[some] for column in pieces)
+            yield pa.record_batch(
+                {
+                    "anchor": keys.view(np.int64),
+                    "doc_id": chunk["doc_id"].take(rows),
+                    "start": chunk["start"].to_numpy()[rows] + starts,
+                    "text": _substrings(data, offsets[rows] + starts, counts + length - 1),
+                }
+            )
+
+
+def _scan_shard(shard: pa.RecordBatch, length: int) -> pa.Table:
     """The spans that repeat within a shard, and then, with their bytes, the windows that other shards may hold."""
     name = hash((shard["doc_id"][0].as_py(), shard["start"][0].as_py()))
     open_anchors = shard["anchor"].to_numpy()[[0, -1]]
@@ -147,22 +169,17 @@ def _scan_shard(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
     heads, n_windows = runs(later - np.arange(len(later)))
     leaving = firsts[np.isin(shard["anchor"].to_numpy()[originals], open_anchors)[owners[firsts]]]
 
-    positions = np.concatenate([offsets[numbers[copies]], later[heads], leaving])
-    rows = np.concatenate([copies, originals[owners[positions[len(copies) :]]]])
-    starts = piece_starts[rows] + positions - offsets[owners[positions]]
-    stops = starts + np.concatenate([sizes[numbers[copies]], n_windows + length - 1, np.full(len(leaving), length)])
-    windows = packed(sliding_window_view(data, length)[leaving].ravel(), np.arange(len(leaving) + 1) * length)
-    n_repeats = len(rows) - len(leaving)
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids[rows],
-            "start": starts,
-            "stop": stops,
-            "shard": np.full(len(rows), name),
-            "rank": np.arange(-n_repeats, len(leaving)).clip(min=0),
-            "window": pa.concat_arrays([pa.nulls(n_repeats, pa.binary()), windows]),
-        }
-    )
+    def spans_at(positions: np.ndarray, n_bytes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = originals[owners[positions]]
+        starts = piece_starts[rows] + positions - offsets[owners[positions]]
+        return doc_ids[rows], starts, starts + n_bytes
+
+    copied = (doc_ids[copies], piece_starts[copies], piece_starts[copies] + sizes[numbers[copies]])
+    repeats = _joined_spans(*np.hstack([copied, spans_at(later[heads], n_windows + length - 1)]))
+    run = dict(zip(repeats.column_names, spans_at(leaving, length), strict=True))
+    run |= {"shard": np.full(len(leaving), name), "rank": np.arange(len(leaving))}
+    run["window"] = packed(sliding_window_view(data, length)[leaving].ravel(), np.arange(len(leaving) + 1) * length)
+    return pa.concat_tables([repeats, pa.table(run)], promote_options="default")
 
 
 def _equal_windows(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

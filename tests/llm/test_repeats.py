@@ -65,3 +65,8 @@ def test_no_documents_and_no_windows(spark):
     assert remove_repeats(frame(spark, [])).collect() == []
     found = remove_repeats(frame(spark, [(1, "short"), (2, None)]))
     assert by_id(found) == {1: (5, [], b"short", "short"), 2: (0, [], b"", "")}
+
+
+def test_a_very_long_periodic_text_keeps_its_first_period(spark):
+    found = remove_repeats(frame(spark, [(1, "word " * 400_000)])).select("doc_id", "spans", "text")
+    assert by_id(found) == {1: ([{"start": 5, "stop": 2_000_000}], "word ")}
