@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.events import Event, Reporter, log_event
@@ -43,16 +45,21 @@ def numbered_bronze(lake: Lake) -> Table:
     return lake.bronze.extended(load_no=LONG)
 
 
-def as_next_load(lake: Lake, rows: DataFrame) -> DataFrame:
-    """``rows`` with a new ``load_no``. It is used up at once, so a load that fails leaves only a gap."""
+@contextmanager
+def next_load(lake: Lake) -> Iterator[Column]:
+    """The ``load_no`` for the rows that the block writes. The lake's counter reaches it only once they are all stored.
+
+    A job that reads Bronze meanwhile therefore never takes a half-written load for done.
+    """
     number = F.lit(lake.load_counter.version() + 1).alias("load_no")
+    yield number
     lake.load_counter.replace(lake.spark.range(1, numPartitions=1).select(number))
-    return rows.withColumn("load_no", number)
 
 
 def append_bars(lake: Lake, rows: DataFrame) -> int:
     """Add stamped raw bars to Bronze as one load, whatever it holds already, and return how many they are."""
-    return numbered_bronze(lake).append(as_next_load(lake, rows))
+    with next_load(lake) as number:
+        return numbered_bronze(lake).append(rows.withColumn("load_no", number))
 
 
 def set_up(lake: Lake, history: DataFrame | None = None, report: Reporter = log_event) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.events import Event, Reporter, log_event
-from candlewick.plans.loading import append_bars, as_next_load, numbered_bronze
+from candlewick.plans.loading import append_bars, next_load, numbered_bronze
 from candlewick.schemas import KEY, LONG, TEXT, TIME
 from candlewick.sources.folders import materialized
 from candlewick.sources.lake import Lake
@@ -40,7 +40,8 @@ class BronzeSink:
                 if unnoted:
                     self.fetches.append(winners.where("unnoted"))
                 if displaced:
-                    numbered_bronze(self.lake).upsert(as_next_load(self.lake, winners.where("displaces")))
+                    with next_load(self.lake) as number:
+                        numbered_bronze(self.lake).upsert(winners.where("displaces").select("*", number))
                 if inserted:
                     append_bars(self.lake, winners.where("is_new"))
         facts = {"batch": batch_id, "inserted": inserted, "displaced": displaced, "without_bar": rejected}

@@ -62,8 +62,6 @@ class SeriesSink:
             self.history.append(bars)
             if (batch_id + 1) % self.batches_per_compaction == 0:
                 self.history.replace(_winners(self.history.read()))
-            # Without a state, as in the first batch, everything in the history is new.
-            bars = bars if self.state.exists() else _winners(self.history.read())
             symbols = scratch.enter_context(materialized(self._symbols_of(bars)))
             gold = scratch.enter_context(materialized(self._indicators(bars, symbols)))
             for follow in self.followers:
@@ -71,9 +69,14 @@ class SeriesSink:
             self.state.upsert(last_rows(gold.select(*_STATE.names), LONGEST_FRAME), ["symbol"])
 
     def _symbols_of(self, bars: DataFrame) -> DataFrame:
-        """The symbols of a batch, which are ``late`` unless all their bars come after their state."""
+        """The symbols of a batch, which are ``late`` unless all their bars come after their state.
+
+        Without a state, as in the first batch, every symbol of the history is computed in full.
+        """
+        if not self.state.exists():
+            return self.history.read().select("symbol").distinct().withColumn("late", F.lit(True))
         firsts = bars.groupBy("symbol").agg(F.min("date").alias("first_date"))
-        lasts = self.state.read_or_empty().groupBy("symbol").agg(F.max("date").alias("last_date"))
+        lasts = self.state.read().groupBy("symbol").agg(F.max("date").alias("last_date"))
         return firsts.join(lasts, "symbol", "left").selectExpr("symbol", "nvl(first_date <= last_date, false) AS late")
 
     def _indicators(self, bars: DataFrame, symbols: DataFrame) -> DataFrame:
