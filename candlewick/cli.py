@@ -189,6 +189,19 @@ def update(spark: SparkSession, args: Namespace) -> None:
     workflows.update_layers(_lake(spark, args), _watchlist(spark, args), args.clock)
 
 
+@command(*LAKE, "--clock")
+def merge_silver(spark: SparkSession, args: Namespace) -> None:
+    """Upsert newly loaded bars into Silver alone, with the checks that need no watchlist."""
+    incremental.merge_silver(_lake(spark, args), args.clock, audits.suite(audits.bar_checks()))
+
+
+@command(*LAKE, "--clock")
+def refresh_gold(spark: SparkSession, args: Namespace) -> None:
+    """Update Gold, Signals and the facts straight from Bronze, checking only the rows that change."""
+    audit = audits.suite(audits.bar_checks() + audits.indicator_checks())
+    incremental.refresh_gold(_lake(spark, args), args.clock, incremental.GoldAudits(changes=audit))
+
+
 @command(*LAKE)
 def export(spark: SparkSession, args: Namespace) -> None:
     """Replace the price and indicator facts."""

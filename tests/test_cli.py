@@ -40,7 +40,8 @@ def test_operating_a_lake_from_the_command_line(spark, tmp_path, capsys):
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("report", "series")] == [1, 5]
     printed = capsys.readouterr().out
     assert "+2.00 (+15.38%)" in printed
-    assert "gold.signals: version 1, 5 rows" in printed and "false" not in printed
+    # The compaction replaced Bronze, so the refresh published Signals anew.
+    assert "gold.signals: version 2, 5 rows" in printed and "false" not in printed
     assert f"{day(6)}|{day(7)}|2" in printed
 
 
