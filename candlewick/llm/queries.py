@@ -41,11 +41,6 @@ def fit_quality(docs: DataFrame, data_dir: str) -> QualityModel:
     return train_quality_model(docs, read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
 
 
-def write_scratch_shards(docs: DataFrame) -> DataFrame:
-    """Write ``docs`` as token shards to a folder that lasts until the application ends, and return their index."""
-    return write_token_shards(docs, load_vocabulary(VOCABULARY), scratch_folder(docs.sparkSession, "tokens"))
-
-
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component and links at a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard_join(read_table(spark, data_dir, "documents"))
@@ -79,8 +74,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as shuffled sequences of 2,048 token ids, and list where each sequence lies."""
-    return write_scratch_shards(read_table(spark, data_dir, "documents"))
+    """Write all documents as shuffled sequences of 2,048 token ids, and list where each sequence lies.
+
+    The shards go to a folder that lasts until the application ends.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return write_token_shards(docs, load_vocabulary(VOCABULARY), scratch_folder(spark, "tokens"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
