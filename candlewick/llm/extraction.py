@@ -87,6 +87,24 @@ def extract_main_text(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 def main_text(html: str, rules: Rules = DEFAULT_RULES) -> str:
     """The main text of one page."""
     blocks, containers = page_blocks(html)
+    text = _kept_text(blocks, containers, rules)
+    if not text and (wrappers := _wrappers(blocks, containers, rules)):
+        return _kept_text(*page_blocks(html, wrappers), rules)
+    return text
+
+
+def _wrappers(blocks: Sequence[Block], containers: Containers, rules: Rules) -> set[int]:
+    """The containers around a title's first paragraph. A page may lie wholly in a form or a "sidebar-left" box."""
+    wrappers = set()
+    for title, block in pairwise(blocks):
+        place = block.container if (title.tag, block.tag) == ("h1", "p") and len(block.text) >= rules.short else None
+        while place in containers and place not in wrappers:
+            wrappers.add(place)
+            place = containers[place].parent
+    return wrappers
+
+
+def _kept_text(blocks: Sequence[Block], containers: Containers, rules: Rules) -> str:
     article = _article_regions(blocks)
     labels = _first_pass(blocks, containers, article, rules)
     return " ".join(blocks[at].text for at in sorted(_second_pass(blocks, labels, article)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html import unescape
 from typing import NamedTuple
 
@@ -27,7 +28,7 @@ _BLOCKS = _HEADINGS | _CONTAINERS | _PARAGRAPHS
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog fieldset footer form label menu nav object select svg template video".split()
+    "aside audio button canvas dialog fieldset footer label menu nav object select svg template video".split()
 )
 # Elements that need no end tag, and the start tags that end them. Any block ends a paragraph.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
@@ -86,9 +87,12 @@ class _Open(NamedTuple):
     silent: bool = False
 
 
-def page_blocks(html: str) -> tuple[list[Block], dict[int, Container]]:
-    """A page's non-empty blocks and its containers, in order. References are decoded and white space is tidied."""
-    page, position = _Page(), 0
+def page_blocks(html: str, wrappers: Collection[int] = ()) -> tuple[list[Block], dict[int, Container]]:
+    """A page's non-empty blocks and its containers, in order. Entities are decoded and white space is tidied.
+
+    The containers at the places ``wrappers`` are not taken for furniture for their names or for being forms.
+    """
+    page, position = _Page(wrappers), 0
     while markup := _MARKUP.search(html, position):
         page.add_text(html[position : markup.start()])
         position = markup.end()
@@ -107,7 +111,8 @@ def page_blocks(html: str) -> tuple[list[Block], dict[int, Container]]:
 
 
 class _Page:
-    def __init__(self):
+    def __init__(self, wrappers: Collection[int]):
+        self._wrappers = wrappers
         self.blocks: list[Block] = []
         self.containers: dict[int, Container] = {}
         self._stack, self._n_open = [_Open()], Counter()
@@ -142,7 +147,7 @@ class _Page:
             if name in _CONTAINERS:
                 style = values.get("class") or ("" if name == "section" else values.get("id", ""))
                 self.containers[position] = Container(self._stack[-1].container, name, style)
-            self._stack.append(_opened(self._stack[-1], name, values, position))
+            self._stack.append(_opened(self._stack[-1], name, values, position, position in self._wrappers))
             self._n_open[name] += 1
 
     def close(self, name: str) -> None:
@@ -155,12 +160,14 @@ class _Page:
             self._n_open[self._stack.pop().name] -= 1
 
 
-def _opened(parent: _Open, name: str, values: dict[str, str], position: int) -> _Open:
-    labels = (label for key in ("class", "id", "role") for label in values.get(key, "").split())
+def _opened(parent: _Open, name: str, values: dict[str, str], position: int, is_wrapper: bool) -> _Open:
+    # The id of a heading repeats its words, and classes in a code listing name the code's syntax.
+    telling = () if parent.tag == "pre" else ("class", "role") if name in _HEADINGS else ("class", "id", "role")
+    labels = (label for key in telling for label in values.get(key, "").split())
     words = {part.lower() for label in labels if not _DESCRIPTIVE.search(label) for part in _NAME_PART.findall(label)}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     hinted = name not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_WORDS)
-    furniture = bool(hidden or hinted or name in _FURNITURE_TAGS)
+    furniture = bool(hidden or name in _FURNITURE_TAGS or ((hinted or name == "form") and not is_wrapper))
     if name not in _BLOCKS:
         in_link = parent.in_link or (name == "a" and "href" in values)
         return parent._replace(name=name, in_link=in_link, silent=parent.silent or furniture)

@@ -59,6 +59,16 @@ def test_a_text_in_several_parts_stays_whole():
     assert main_text(page) == f"Flood {MEDIUM} {STORY} Quoted. {STORY}"
 
 
+@pytest.mark.parametrize("wrapper", ["<form>", '<div class="sidebar-left">', '<article class="comments-open">'])
+def test_misleading_names_do_not_cost_the_article(wrapper):
+    body = f'<h1>Flood</h1><p>{STORY}<h2 id="related-work">Work</h2><pre><span class="comment"># note</span></pre>'
+    assert main_text(f'{wrapper}{body}<div class="sidebar">{OPINION}</div>') == f"Flood {STORY} Work # note"
+
+
+def test_a_page_of_furniture_alone_is_empty():
+    assert main_text(f'<header><h1>Site</h1><p>{OPINION}</header>{LINKS}<div class="footer">{OPINION}</div>') == ""
+
+
 def test_stop_words_decide_at_the_edge_of_the_text():
     assert main_text(f"<div>{STORY}</div><div>{MEDIUM}</div>") == f"{STORY} {MEDIUM}"
     assert main_text(f"<div>{STORY}</div><div>{KEYWORDS}</div>") == STORY
