@@ -44,6 +44,7 @@ _CANDIDATE = re.compile(
 _SECRET_NAME = re.compile(f"{_SECRET_WORD}$")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LETTERS = byte_classes(rb"[a-z\x80-\xFF]")
+_CHUNK_BYTES = 4 << 20
 _CONTEXT_CHARS = 60
 _SHORTEST_WORD, _LONGEST_WORD = 3, 24
 _TRAINING_PARTITIONS = 8
@@ -66,7 +67,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, 1 << 20):
+        for chunk in chunks(batches, _CHUNK_BYTES):
             # Arrow's engine is far faster than Python's, but only tells whether a text has a match.
             chunk = chunk.filter(pc.match_substring_regex(chunk["text"], _CANDIDATE.pattern))
             found = [(row, *match) for row, text in enumerate(chunk["text"].to_pylist()) for match in _matches(text)]
@@ -88,7 +89,7 @@ def frequent_words(docs: DataFrame, size: int = 20_000) -> frozenset[str]:
     """A dictionary of the ``size`` commonest words of all ``docs``, with A-Z in lower case. Ties go by spelling."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, 6 << 20):
+        for chunk in chunks(batches, _CHUNK_BYTES):
             counts = split_words(pc.ascii_lower(chunk["text"]), _LETTERS).strings().value_counts()
             yield pa.record_batch(counts.flatten(), ["word", "n"])
 
