@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.corpus import one_per_id, stored
-from candlewick.llm.phrase_index import build_index, indexed_documents, search
+from candlewick.llm.phrase_index import build_index, indexed_documents, matched_passages
+
+# Walks through sorted spans, adding the words of each that lie beyond all earlier ones.
+_WORDS_IN_SPANS = """
+    aggregate(spans, struct(0L AS words, 0L AS reached), (so_far, span) -> struct(
+        so_far.words + greatest(span.stop - greatest(span.start, so_far.reached), 0) AS words,
+        greatest(span.stop, so_far.reached) AS reached
+    )).words
+"""
 
 
 def contamination(index: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
@@ -17,13 +25,11 @@ def contamination(index: DataFrame, benchmark: DataFrame, window: int = 10, slop
     ``contaminated`` and ``item_ids``. An item without an id causes hits but is not listed. Repeated items and
     overlapping matches count once. With an empty benchmark, or a null text, nothing is hit.
     """
-    earlier = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
-    new_words = F.greatest(F.col("stop") - F.greatest("start", F.max("stop").over(earlier)), F.lit(0))
     hits = (
-        search(index, benchmark, window, slop)
-        .withColumn("new_words", new_words)
+        matched_passages(index, benchmark, window, slop)
         .groupBy("doc_id")
-        .agg(F.sum("new_words").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(*(F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in ("spans", "item_ids")))
+        .selectExpr("doc_id", f"{_WORDS_IN_SPANS} AS n_hit", "array_compact(array_distinct(item_ids)) AS item_ids")
     )
     every = indexed_documents(index).join(hits, "doc_id", "left")
     filled = every.withColumns({"n_hit": F.expr("coalesce(n_hit, 0)"), "item_ids": F.expr("nvl(item_ids, array())")})
@@ -41,5 +47,5 @@ def contamination(index: DataFrame, benchmark: DataFrame, window: int = 10, slop
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The documents in which no window of ``benchmark`` occurs, with all their columns. Ids follow ``one_per_id``."""
     docs = one_per_id(docs)
-    hit = stored(search(build_index(docs), benchmark, window, slop).selectExpr("doc_id AS hit").distinct())
+    hit = stored(matched_passages(build_index(docs), benchmark, window, slop).selectExpr("doc_id AS hit").distinct())
     return docs.join(hit, docs["doc_id"] == hit["hit"], "left_anti")

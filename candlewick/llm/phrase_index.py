@@ -7,8 +7,9 @@ building nor searching shuffles the corpus. It is an ordinary table, to be writt
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrays import chunks, offsets_of, owners_of, ranges, run_heads, slices
+from candlewick.llm.arrays import chunks, merge_spans, offsets_of, owners_of, packed, ranges, run_heads, runs, slices
 from candlewick.llm.corpus import stored, texts_of
 from candlewick.llm.groups import with_offsets
 from candlewick.llm.words import byte_classes, split_words
@@ -30,12 +31,38 @@ _WORD_BYTES = byte_classes(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 # ``positions`` holds the terms' lists one after the other, as 32-bit word numbers within the segment.
 _SEGMENT = "doc_ids array<long>, n_words array<long>, terms array<binary>, frequencies array<int>, positions binary"
 _MATCH = "doc_id long, item_id string, start long, stop long"
+_PASSAGES = "doc_id long, item_ids array<string>, spans array<struct<start: long, stop: long>>"
 _CANDIDATES_AT_ONCE = 500_000
 _NO_WORD = -1
 # Room for a position in a key, and for a gap after it that no match can span.
 _POSITION_BITS = 34
 
 
+class _Block(NamedTuple):
+    """The distinct ``windows`` of some items, as rows of numbers of ``terms``.
+
+    Windows that the same items hold form a group. Window ``i`` is in ``groups[i]``, whose ``item_ids`` are one list.
+    """
+
+    terms: pa.Array
+    windows: np.ndarray
+    groups: np.ndarray
+    item_ids: pa.ListArray
+
+
+class _Matches(NamedTuple):
+    """Occurrences of windows, each with its window's group."""
+
+    doc_ids: np.ndarray
+    groups: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+
+# Turns matches into result rows, given the item ids of each group.
+_Report = Callable[[_Matches, pa.ListArray], Iterator[pa.RecordBatch]]
+
+
 def build_index(docs: DataFrame, segment_bytes: int = 2 << 20) -> DataFrame:
     """The segments that index every word of ``docs``.
 
@@ -65,15 +92,35 @@ def search(
 
     The items are broadcast in blocks of about ``block_bytes``, each of which costs one pass over the index.
     """
+    return _searched(index, items, window, slop, block_bytes, _match_rows, _MATCH)
+
+
+def matched_passages(
+    index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = 2 << 20
+) -> DataFrame:
+    """The matches of ``search`` in condensed form: ``doc_id``, some ``item_ids`` and ``spans`` that match them all.
+
+    Matches that overlap or touch are joined, and a passage that many items hold, such as their instruction, is not
+    repeated for each. A document can have several rows, whose items and spans may overlap.
+    """
+    return _searched(index, items, window, slop, block_bytes, _passage_rows, _PASSAGES)
+
+
+def _searched(
+    index: DataFrame, items: DataFrame, window: int, slop: int, block_bytes: int, report: _Report, schema: str
+) -> DataFrame:
+    if window < 1 or slop < 0:
+        raise ValueError("window must be positive, and slop must not be negative")
     items = items.selectExpr("string(item_id) AS item_id", "string(text) AS text").where("text != ''").distinct()
     keyed = items.selectExpr("*", "0 AS everything", "md5(to_json(struct(item_id, text))) AS digest")
     laid_out = with_offsets(stored(keyed), "everything", "digest", F.octet_length("text"), seed=0)
     blocks = stored(laid_out.selectExpr("item_id", "text", f"offset DIV {block_bytes} AS block"))
 
     def matches_of(block: int) -> DataFrame:
-        windows = _windows(blocks.where(f"block = {block}").toArrow(), window)
-        shared = index.sparkSession.sparkContext.broadcast(windows)
-        return index.mapInArrow(partial(_search_segments, shared=shared, slop=slop), _MATCH)
+        # Broadcasts name their classes instead of carrying them, so the block travels as a plain tuple.
+        searches = tuple(_block(blocks.where(f"block = {block}").toArrow(), window))
+        shared = index.sparkSession.sparkContext.broadcast(searches)
+        return index.mapInArrow(partial(_search_segments, shared=shared, slop=slop, report=report), schema)
 
     last_block = blocks.agg(F.max("block")).first()[0] or 0
     return reduce(DataFrame.union, map(matches_of, range(last_block + 1)))
@@ -95,15 +142,20 @@ def _segment(chunk: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({**columns, "positions": pa.array([positions.tobytes()], pa.binary())})
 
 
-def _windows(items: pa.Table, length: int) -> tuple[pa.Array, np.ndarray, pa.Array]:
-    """The terms of some items, a row of term numbers for each item's distinct windows, and each row's item id."""
+def _block(items: pa.Table, length: int) -> _Block:
     terms, words, counts = _numbered_words(items["text"].combine_chunks())
     per_item = np.where(counts > 0, np.maximum(counts - length + 1, 1), 0)
     owners, offsets = owners_of(per_item), offsets_of(counts)
     places = ranges(offsets[:-1], per_item)[:, None] + np.arange(length)
     table = np.where(places < offsets[owners + 1, None], words.take(places, mode="clip"), _NO_WORD)
-    distinct = np.unique(np.column_stack([owners, table]).astype(np.int32), axis=0)
-    return terms, distinct[:, 1:], items["item_id"].combine_chunks().take(distinct[:, 0])
+    held = np.unique(np.column_stack([table, owners]).astype(np.int32), axis=0)
+    (starts, n_holders), holders = runs(*held[:, :-1].T), held[:, -1].copy()
+    groups = packed(holders, offsets_of(n_holders)).dictionary_encode().indices.to_numpy()
+    by_group = np.argsort(groups, kind="stable")
+    firsts = by_group[run_heads(groups[by_group])]
+    ids = items["item_id"].combine_chunks().take(holders[ranges(starts[firsts], n_holders[firsts])])
+    lists = pa.ListArray.from_arrays(offsets_of(n_holders[firsts]).astype(np.int32), ids)
+    return _Block(terms, held[starts[by_group], :-1], groups[by_group], lists)
 
 
 class _Postings:
@@ -135,20 +187,53 @@ class _Postings:
         return self._keys[np.searchsorted(self._keys, origins + positions) - 1] - origins
 
 
-def _search_segments(batches: Iterator[pa.RecordBatch], shared: Broadcast, slop: int) -> Iterator[pa.RecordBatch]:
-    terms, words, item_ids = shared.value
+def _search_segments(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, slop: int, report: _Report
+) -> Iterator[pa.RecordBatch]:
+    block = _Block(*shared.value)
     for segment in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        postings = _Postings(segment, terms)
-        doc_ids, doc_starts = segment["doc_ids"].flatten(), offsets_of(segment["n_words"].flatten().to_numpy())
-        rarity = np.append(postings.counts, np.iinfo(np.int32).max).astype(np.int32)[words]
-        shortest = rarity.min(axis=1)
-        possible = np.flatnonzero(shortest)
-        for some in (possible[part] for part in slices(shortest[possible], _CANDIDATES_AT_ONCE)):
-            found, starts, stops = _intersect(postings, words[some].astype(np.int64), rarity[some], slop)
-            docs = np.searchsorted(doc_starts, starts, side="right") - 1
-            base = doc_starts[docs]
-            matches = [doc_ids.take(docs), item_ids.take(some[found]), starts - base, stops - base]
-            yield pa.record_batch(matches, ["doc_id", "item_id", "start", "stop"]).filter(stops <= doc_starts[docs + 1])
+        for matches in _matches(segment, block, slop):
+            yield from report(matches, block.item_ids)
+
+
+def _matches(segment: pa.RecordBatch, block: _Block, slop: int) -> Iterator[_Matches]:
+    postings = _Postings(segment, block.terms)
+    doc_ids, doc_starts = segment["doc_ids"].flatten().to_numpy(), offsets_of(segment["n_words"].flatten().to_numpy())
+    rarity = np.append(postings.counts, np.iinfo(np.int32).max).astype(np.int32)[block.windows]
+    shortest = rarity.min(axis=1)
+    possible = np.flatnonzero(shortest)
+    for some in (possible[part] for part in slices(shortest[possible], _CANDIDATES_AT_ONCE)):
+        found, starts, stops = _intersect(postings, block.windows[some].astype(np.int64), rarity[some], slop)
+        docs = np.searchsorted(doc_starts, starts, side="right") - 1
+        base, within = doc_starts[docs], stops <= doc_starts[docs + 1]
+        columns = (doc_ids[docs], block.groups[some[found]], starts - base, stops - base)
+        yield _Matches(*(column[within] for column in columns))
+
+
+def _match_rows(matches: _Matches, item_ids: pa.ListArray) -> Iterator[pa.RecordBatch]:
+    places = pa.record_batch({"doc_id": matches.doc_ids, "start": matches.starts, "stop": matches.stops})
+    for some, lists in _item_lists(matches.groups, item_ids):
+        yield places[some].take(pc.list_parent_indices(lists)).add_column(1, "item_id", lists.flatten())
+
+
+def _passage_rows(matches: _Matches, item_ids: pa.ListArray) -> Iterator[pa.RecordBatch]:
+    order = np.lexsort([matches.groups, matches.doc_ids])
+    doc_ids, groups, starts, stops = (column[order] for column in matches)
+    firsts, counts = runs(doc_ids, groups)
+    # Each row's spans get a stretch of positions of their own, so that all rows are merged at once.
+    origins = owners_of(counts) << _POSITION_BITS
+    starts, stops = merge_spans(origins + starts, origins + stops)
+    ends = [end & (1 << _POSITION_BITS) - 1 for end in (starts, stops)]
+    offsets = offsets_of(np.bincount(starts >> _POSITION_BITS)).astype(np.int32)
+    spans = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(ends, ["start", "stop"]))
+    for some, lists in _item_lists(groups[firsts], item_ids):
+        yield pa.record_batch({"doc_id": doc_ids[firsts[some]], "item_ids": lists, "spans": spans[some]})
+
+
+def _item_lists(groups: np.ndarray, item_ids: pa.ListArray) -> Iterator[tuple[slice, pa.ListArray]]:
+    """Slices of ``groups`` with their item ids, of which each slice has a bounded number."""
+    for some in slices(item_ids.value_lengths().to_numpy()[groups], _CANDIDATES_AT_ONCE):
+        yield some, item_ids.take(groups[some])
 
 
 def _intersect(postings: _Postings, words: np.ndarray, rarity: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from candlewick.llm.decontamination import contamination, drop_contaminated
-from candlewick.llm.phrase_index import build_index, search
+from candlewick.llm.phrase_index import build_index, matched_passages, search
 from candlewick.llm.queries import benchmark_contamination, read_table
 from tests.llm import brute_force
 from tests.llm.building import by_id, documents, frame, numbered, prose
@@ -49,6 +49,36 @@ def test_proximity_matches_are_the_tightest_spans(spark, slop):
     )
 
 
+def test_an_instruction_that_all_items_share_is_reported_once_per_document(spark):
+    instruction = prose(6, 30)
+    items = [(at, f"{instruction} question{at} {prose(100 + at, 12)}") for at in range(400)]
+    texts = numbered([f"{instruction} gap " * 50, instruction, items[7][1], prose(7, 30)])
+    index, benchmark = build_index(documents(spark, texts)), frame(spark, items, ITEM_SCHEMA)
+    rows = matched_passages(index, benchmark).collect()
+    assert sorted((len(row.item_ids), row.spans) for row in rows) == [
+        (1, [(21, 43)]),
+        *[(400, [(0, 30)])] * 2,
+        (400, [(start, start + 30) for start in range(0, 50 * 31, 31)]),
+    ]
+    hits = by_id(contamination(index, benchmark).select("doc_id", "n_hit", "n_items"))
+    assert [hits[doc_id] for doc_id in texts] == [(1_500, 400), (30, 400), (43, 400), (0, 0)]
+
+
+@pytest.mark.parametrize("slop", [0, 2])
+def test_passages_cover_the_same_words_as_the_single_matches(spark, slop):
+    rng = random.Random(slop)
+    texts = numbered([" ".join(rng.choices("abc", k=rng.randint(0, 60))) for _ in range(20)])
+    items = frame(spark, [(at, " ".join(rng.choices("abc", k=rng.randint(2, 9)))) for at in range(20)], ITEM_SCHEMA)
+    arguments = (build_index(documents(spark, texts), 300), items, 4, slop, 100)
+    assert {
+        (row.doc_id, item_id, word)
+        for row in matched_passages(*arguments).collect()
+        for item_id in row.item_ids
+        for span in row.spans
+        for word in range(*span)
+    } == {(doc_id, item_id, word) for doc_id, item_id, *span in search(*arguments).collect() for word in range(*span)}
+
+
 def test_sample_documents(spark, sample_dir, sample_texts):
     expected = brute_force.contamination(sample_texts, read_table(spark, sample_dir, "benchmark").collect())
     assert by_id(benchmark_contamination(spark, sample_dir)) == expected
