@@ -32,6 +32,8 @@ ship_with_tasks(__name__)
 # never lengthens a distance, so no pair is lost; cosines are always taken of whole vectors.
 PIVOT_DIMENSIONS = 1_024
 SAMPLE_PER_PIVOT = 8
+# A tile has room for this many components in all, so long vectors make tiles of fewer rows.
+TILE_COMPONENTS = 1 << 22
 _BLOCK = "dimensions int, cell int, slice int, ids binary, copies binary, vectors binary"
 _ROWS_PER_PRODUCT = 256
 # Room for rounding in the distance bounds.
@@ -84,7 +86,8 @@ def cosine_range_join(
 def partition_by_pivots(rows: DataFrame, reach: float, tile_rows: int, max_pivots: int) -> tuple[DataFrame, DataFrame]:
     """The tiles of ``rows`` (``id``, ``copies``, ``vector``), and the blocks of visitors that each must meet."""
     context = rows.sparkSession.sparkContext
-    pivots = _fit_pivots(rows, min(3 * rows.count() // (2 * tile_rows) + 2, max_pivots))
+    tiles_needed = F.greatest(F.count("*") / tile_rows, F.sum(F.size("vector")) / TILE_COMPONENTS)
+    pivots = _fit_pivots(rows, min(int(1.5 * rows.agg(tiles_needed).first()[0]) + 2, max_pivots))
     shared_pivots = context.broadcast(pivots)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,8 +100,8 @@ def partition_by_pivots(rows: DataFrame, reach: float, tile_rows: int, max_pivot
     schema = rows.selectExpr("*", "int(NULL) AS cell", "double(NULL) AS distance").schema
     assigned = stored(rows.mapInArrow(assign, schema))
     radii, n_slices = np.full(len(pivots), -np.inf), np.zeros(len(pivots), np.int32)
-    for cell, count, radius in assigned.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-        radii[cell], n_slices[cell] = radius, math.ceil(count / tile_rows)
+    for cell, radius, needed in assigned.groupBy("cell").agg(F.max("distance"), F.ceil(tiles_needed)).collect():
+        radii[cell], n_slices[cell] = radius, needed
 
     slices_of_cell = F.get(F.from_json(F.lit(str(n_slices.tolist())), "array<int>"), "cell")
     sliced = assigned.withColumns({"dimensions": F.size("vector"), "slice": F.pmod(F.hash("id"), slices_of_cell)})

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick.llm import range_join
 from candlewick.llm.queries import near_duplicate_embeddings, read_table
 from candlewick.llm.range_join import cosine_range_join, partition_by_pivots
 from tests.llm import brute_force
@@ -43,6 +44,16 @@ def test_clustered_vectors_are_hardly_replicated(spark):
     assert (visitors.agg(F.sum(F.length("ids") / 8)).first()[0] or 0) < len(points) / 2
 
 
+def test_long_vectors_make_tiles_of_fewer_rows(spark, monkeypatch):
+    monkeypatch.setattr(range_join, "TILE_COMPONENTS", 20_000)
+    points = np.random.default_rng(2).normal(size=(300, 500))
+    rows = spark.createDataFrame(enumerate(points.tolist()), "id long, vector array<double>")
+    tiles, _ = partition_by_pivots(rows.selectExpr("*", "1L AS copies"), 0.45, tile_rows=1_000, max_pivots=2)
+    components = [size for (size,) in tiles.select(F.length("vectors") / 8).collect()]
+    assert sum(components) == points.size
+    assert max(components) < 1.5 * range_join.TILE_COMPONENTS
+
+
 def test_sample_embeddings(spark, sample_dir):
     vectors = dict(read_table(spark, sample_dir, "embeddings").select("vec_id", "embedding").collect())
     assert by_id(near_duplicate_embeddings(spark, sample_dir)) == brute_force.cosine_links(vectors)
