@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.corpus import one_per_id, stored
-from candlewick.llm.phrase_index import build_index, indexed_documents, matched_passages
+from candlewick.llm.phrase_index import indexed_documents, matched_passages, matching_documents
 
 # Walks through sorted spans, adding the words of each that lie beyond all earlier ones.
 _WORDS_IN_SPANS = """
@@ -47,5 +47,5 @@ def contamination(index: DataFrame, benchmark: DataFrame, window: int = 10, slop
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The documents in which no window of ``benchmark`` occurs, with all their columns. Ids follow ``one_per_id``."""
     docs = one_per_id(docs)
-    hit = stored(matched_passages(build_index(docs), benchmark, window, slop).selectExpr("doc_id AS hit").distinct())
+    hit = stored(matching_documents(docs, benchmark, window, slop).toDF("hit"))
     return docs.join(hit, docs["doc_id"] == hit["hit"], "left_anti")

@@ -94,9 +94,10 @@ def plan_mix(
     }
     sources = F.broadcast(spark.createDataFrame(pa.table(columns)))
     shards = spark.range(-(-sum(seats) // shard_blocks))
-    quota_schema = "shard long, number int, first_seat long, blocks long"
-    quotas = shards.mapInArrow(partial(_quotas, seats=seats, shard_blocks=shard_blocks), quota_schema)
-    blocks = quotas.mapInArrow(partial(_select_blocks, seats=seats, seed=seed), "shard long, number int, block long")
+    apportion = partial(_quotas, seats=seats, shard_blocks=shard_blocks)
+    select = partial(_select_blocks, seats=seats, seed=seed)
+    quotas = shards.mapInArrow(apportion, "shard long, number int, first_seat long, blocks long")
+    blocks = shards.mapInArrow(lambda some: select(apportion(some)), "shard long, number int, block long")
 
     placed = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
     lined_up = with_offsets(placed.where("size > 0"), "number", "doc_id", F.col("size"), seed)

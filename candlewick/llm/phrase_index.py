@@ -32,6 +32,7 @@ _WORD_BYTES = byte_classes(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _SEGMENT = "doc_ids array<long>, n_words array<long>, terms array<binary>, frequencies array<int>, positions binary"
 _MATCH = "doc_id long, item_id string, start long, stop long"
 _PASSAGES = "doc_id long, item_ids array<string>, spans array<struct<start: long, stop: long>>"
+_SEGMENT_BYTES = _BLOCK_BYTES = 2 << 20
 _CANDIDATES_AT_ONCE = 500_000
 _NO_WORD = -1
 # Room for a position in a key, and for a gap after it that no match can span.
@@ -61,19 +62,17 @@ class _Matches(NamedTuple):
 
 # Turns matches into result rows, given the item ids of each group.
 _Report = Callable[[_Matches, pa.ListArray], Iterator[pa.RecordBatch]]
+# Turns segments into result rows.
+_Pass = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def build_index(docs: DataFrame, segment_bytes: int = 2 << 20) -> DataFrame:
+def build_index(docs: DataFrame, segment_bytes: int = _SEGMENT_BYTES) -> DataFrame:
     """The segments that index every word of ``docs``.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A null text has
     none. A document is never split, however long it is. Ids follow ``one_per_id``.
     """
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_segment, chunks(batches, segment_bytes))
-
-    return texts_of(docs).mapInArrow(build, _SEGMENT)
+    return texts_of(docs).mapInArrow(partial(_segments, segment_bytes=segment_bytes), _SEGMENT)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 
 
 def search(
-    index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = 2 << 20
+    index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = _BLOCK_BYTES
 ) -> DataFrame:
     """Every occurrence of a window of ``items``: ``doc_id``, ``item_id`` and the words from ``start`` to ``stop``.
 
@@ -92,38 +91,48 @@ def search(
 
     The items are broadcast in blocks of about ``block_bytes``, each of which costs one pass over the index.
     """
-    return _searched(index, items, window, slop, block_bytes, _match_rows, _MATCH)
+    passes = _passes(items, window, slop, block_bytes, _match_rows)
+    return reduce(DataFrame.union, (index.mapInArrow(one_pass, _MATCH) for one_pass in passes))
 
 
 def matched_passages(
-    index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = 2 << 20
+    index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = _BLOCK_BYTES
 ) -> DataFrame:
     """The matches of ``search`` in condensed form: ``doc_id``, some ``item_ids`` and ``spans`` that match them all.
 
     Matches that overlap or touch are joined, and a passage that many items hold, such as their instruction, is not
     repeated for each. A document can have several rows, whose items and spans may overlap.
     """
-    return _searched(index, items, window, slop, block_bytes, _passage_rows, _PASSAGES)
+    passes = _passes(items, window, slop, block_bytes, _passage_rows)
+    return reduce(DataFrame.union, (index.mapInArrow(one_pass, _PASSAGES) for one_pass in passes))
 
 
-def _searched(
-    index: DataFrame, items: DataFrame, window: int, slop: int, block_bytes: int, report: _Report, schema: str
-) -> DataFrame:
+def matching_documents(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
+    """The ``doc_id`` of each document for which ``search`` finds anything in the index of ``docs``.
+
+    This is for a corpus that is searched once: each segment is searched by the Python worker that has just built it.
+    """
+    texts = texts_of(docs)
+
+    def found_by(one_pass: _Pass) -> DataFrame:
+        return texts.mapInArrow(lambda batches: one_pass(_segments(batches, _SEGMENT_BYTES)), "doc_id long")
+
+    return reduce(DataFrame.union, map(found_by, _passes(items, window, slop, _BLOCK_BYTES, _id_rows))).distinct()
+
+
+def _passes(items: DataFrame, window: int, slop: int, block_bytes: int, report: _Report) -> Iterator[_Pass]:
+    """One pass over the segments for each block of ``items``."""
     if window < 1 or slop < 0:
         raise ValueError("window must be positive, and slop must not be negative")
     items = items.selectExpr("string(item_id) AS item_id", "string(text) AS text").where("text != ''").distinct()
     keyed = items.selectExpr("*", "0 AS everything", "md5(to_json(struct(item_id, text))) AS digest")
     laid_out = with_offsets(stored(keyed), "everything", "digest", F.octet_length("text"), seed=0)
     blocks = stored(laid_out.selectExpr("item_id", "text", f"offset DIV {block_bytes} AS block"))
-
-    def matches_of(block: int) -> DataFrame:
+    for block in range((blocks.agg(F.max("block")).first()[0] or 0) + 1):
         # Broadcasts name their classes instead of carrying them, so the block travels as a plain tuple.
         searches = tuple(_block(blocks.where(f"block = {block}").toArrow(), window))
-        shared = index.sparkSession.sparkContext.broadcast(searches)
-        return index.mapInArrow(partial(_search_segments, shared=shared, slop=slop, report=report), schema)
-
-    last_block = blocks.agg(F.max("block")).first()[0] or 0
-    return reduce(DataFrame.union, map(matches_of, range(last_block + 1)))
+        shared = items.sparkSession.sparkContext.broadcast(searches)
+        yield partial(_search_segments, shared=shared, slop=slop, report=report)
 
 
 def _numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -133,6 +142,10 @@ def _numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy(), words.counts
 
 
+def _segments(texts: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
+    return map(_segment, chunks(texts, segment_bytes))
+
+
 def _segment(chunk: pa.RecordBatch) -> pa.RecordBatch:
     terms, words, counts = _numbered_words(chunk["text"])
     positions = np.sort(words.astype(np.int64) << 32 | np.arange(len(words))).astype("<u4")
@@ -210,6 +223,10 @@ def _matches(segment: pa.RecordBatch, block: _Block, slop: int) -> Iterator[_Mat
         yield _Matches(*(column[within] for column in columns))
 
 
+def _id_rows(matches: _Matches, _: pa.ListArray) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch({"doc_id": np.unique(matches.doc_ids)})
+
+
 def _match_rows(matches: _Matches, item_ids: pa.ListArray) -> Iterator[pa.RecordBatch]:
     places = pa.record_batch({"doc_id": matches.doc_ids, "start": matches.starts, "stop": matches.stops})
     for some, lists in _item_lists(matches.groups, item_ids):
