@@ -22,6 +22,7 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSize
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlewick.llm.arrays import chunks
 from candlewick.llm.corpus import stored
@@ -44,6 +45,8 @@ _CANDIDATE = re.compile(
 _SECRET_NAME = re.compile(f"{_SECRET_WORD}$")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LETTERS = byte_classes(rb"[a-z\x80-\xFF]")
+_FOUND = "doc_id long, path string, kind string, start long, value string, before string, after string"
+_FEATURES = "measures array<double>, words array<string>"
 _CHUNK_BYTES = 4 << 20
 _CONTEXT_CHARS = 60
 _SHORTEST_WORD, _LONGEST_WORD = 3, 24
@@ -65,24 +68,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     ``after`` it. Candidates do not overlap. A null text has none, a null path is empty, a null id passes through,
     and a repeated row repeats its candidates.
     """
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            # Arrow's engine is far faster than Python's, but only tells whether a text has a match.
-            chunk = chunk.filter(pc.match_substring_regex(chunk["text"], _CANDIDATE.pattern))
-            found = [(row, *match) for row, text in enumerate(chunk["text"].to_pylist()) for match in _matches(text)]
-            if found:
-                rows, *fields = map(pa.array, zip(*found, strict=True))
-                names = ["doc_id", "path", "kind", "start", "value", "before", "after"]
-                yield pa.record_batch([chunk["doc_id"].take(rows), chunk["path"].take(rows), *fields], names)
-
-    texts = docs.select(
-        F.col("doc_id").cast("long"),
-        F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
-        F.make_valid_utf8(F.col("text").cast("string")).alias("text"),
-    )
-    schema = "doc_id long, path string, kind string, start long, value string, before string, after string"
-    return texts.mapInArrow(find, schema)
+    return _with_paths(docs, path).mapInArrow(_find, _FOUND)
 
 
 def frequent_words(docs: DataFrame, size: int = 20_000) -> frozenset[str]:
@@ -112,8 +98,8 @@ def train_secret_filter(
         "path", "value", "before", "after", "double(boolean(is_secret)) AS label"
     )
     # The trees' samples depend on the rows' places, so those are fixed.
-    placed = _with_features(labelled, dictionary).repartition(_TRAINING_PARTITIONS, *labelled.columns)
-    examples = checkpoint(placed.sortWithinPartitions(*labelled.columns).select("measures", "words", "label"))
+    placed = labelled.repartition(_TRAINING_PARTITIONS, *labelled.columns).sortWithinPartitions(*labelled.columns)
+    examples = checkpoint(_as_vectors(_described(placed, dictionary)).select("measures", "words", "candidate.label"))
     prior = examples.agg(F.coalesce(F.avg("label"), F.lit(1.0))).first()[0]
     if prior in (0, 1):
         return SecretFilter(None, dictionary, prior)
@@ -128,13 +114,11 @@ def train_secret_filter(
 
 
 def judge_candidates(candidates: DataFrame, model: SecretFilter, threshold: float = 0.5) -> DataFrame:
-    """Add the forest's ``score`` from 0 to 1, and ``is_secret`` where it is at least ``threshold``."""
-    if model.forest is None:
-        scored = candidates.withColumn("score", F.lit(model.prior))
-    else:
-        votes = model.forest.transform(_with_features(candidates, model.dictionary))
-        scored = votes.select(*candidates.columns, vector_to_array("probability")[1].alias("score"))
-    return scored.withColumn("is_secret", F.col("score") >= threshold)
+    """Add the forest's ``score`` from 0 to 1, and ``is_secret`` where it is at least ``threshold``.
+
+    They replace columns of those names. All other columns pass through.
+    """
+    return _judged(_described(candidates, model.dictionary), model, threshold)
 
 
 def scan_secrets(docs: DataFrame, model: SecretFilter, path: str = "source", threshold: float = 0.5) -> DataFrame:
@@ -142,7 +126,14 @@ def scan_secrets(docs: DataFrame, model: SecretFilter, path: str = "source", thr
 
     Gives ``doc_id``, ``kind``, ``start``, ``length``, ``score`` and ``is_secret``. See ``find_candidates``.
     """
-    judged = judge_candidates(find_candidates(docs, path), model, threshold)
+    dictionary = docs.sparkSession.sparkContext.broadcast(model.dictionary)
+
+    # One pass finds and describes the candidates, so that a task needs one Python worker and not two.
+    def describe(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_describe(found.to_struct_array(), dictionary.value) for found in _find(texts))
+
+    described = _with_paths(docs, path).mapInArrow(describe, f"{_FEATURES}, candidate struct<{_FOUND}>")
+    judged = _judged(described, model, threshold)
     return judged.selectExpr("doc_id", "kind", "start", "bigint(length(value)) AS length", "score", "is_secret")
 
 
@@ -157,6 +148,25 @@ def redact_secrets(docs: DataFrame, report: DataFrame, mask: str = "[SECRET]") -
     return joined.withColumn("text", F.coalesce(masked, docs["text"])).drop(found["found_in"], found["places"])
 
 
+def _with_paths(docs: DataFrame, path: str) -> DataFrame:
+    return docs.select(
+        F.col("doc_id").cast("long"),
+        F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
+        F.make_valid_utf8(F.col("text").cast("string")).alias("text"),
+    )
+
+
+def _find(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(texts, _CHUNK_BYTES):
+        # Arrow's engine is far faster than Python's, but only tells whether a text has a match.
+        chunk = chunk.filter(pc.match_substring_regex(chunk["text"], _CANDIDATE.pattern))
+        found = [(row, *match) for row, text in enumerate(chunk["text"].to_pylist()) for match in _matches(text)]
+        if found:
+            rows, *fields = map(pa.array, zip(*found, strict=True))
+            names = ["doc_id", "path", "kind", "start", "value", "before", "after"]
+            yield pa.record_batch([chunk["doc_id"].take(rows), chunk["path"].take(rows), *fields], names)
+
+
 def _matches(text: str) -> Iterator[tuple[str, int, str, str, str]]:
     position = 0
     while match := _CANDIDATE.search(text, position):
@@ -168,23 +178,39 @@ def _matches(text: str) -> Iterator[tuple[str, int, str, str, str]]:
         yield match.lastgroup, start, text[start:stop], before, after
 
 
-def _with_features(candidates: DataFrame, dictionary: frozenset[str]) -> DataFrame:
-    """Add the vector ``measures`` of the value, and the ``words`` of its path and surroundings."""
+def _described(candidates: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     shared = candidates.sparkSession.sparkContext.broadcast(dictionary)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, *places = (batch[name].fill_null("").to_pylist() for name in ("value", "path", "before", "after"))
-            measures = pa.array([_measures(value, shared.value) for value in values], pa.list_(pa.float64()))
-            words = pa.array(map(_surrounding_words, *places), pa.list_(pa.string()))
-            yield batch.append_column("measures", measures).append_column("words", words)
-
-    added = ("CAST(NULL AS array<double>) AS measures", "CAST(NULL AS array<string>) AS words")
-    described = candidates.mapInArrow(describe, candidates.selectExpr("*", *added).schema)
-    sized = VectorSizeHint(inputCol="measures", size=len(_measures("", dictionary)), handleInvalid="optimistic")
+        return (_describe(batch["candidate"], shared.value) for batch in batches)
+
+    packed = candidates.select(F.struct("*").alias("candidate"))
+    return packed.mapInArrow(describe, StructType.fromDDL(_FEATURES).add(packed.schema["candidate"]))
+
+
+def _describe(candidates: pa.StructArray, dictionary: frozenset[str]) -> pa.RecordBatch:
+    """The ``measures`` of each value, the ``words`` of its path and surroundings, and the whole ``candidate``."""
+    names = ("value", "path", "before", "after")
+    values, *places = (candidates.field(name).fill_null("").to_pylist() for name in names)
+    measures = pa.array([_measures(value, dictionary) for value in values], pa.list_(pa.float64()))
+    words = pa.array(map(_surrounding_words, *places), pa.list_(pa.string()))
+    return pa.record_batch({"measures": measures, "words": words, "candidate": candidates})
+
+
+def _as_vectors(described: DataFrame) -> DataFrame:
+    sized = VectorSizeHint(inputCol="measures", size=len(_measures("", frozenset())), handleInvalid="optimistic")
     return sized.transform(described.withColumn("measures", array_to_vector("measures")))
 
 
+def _judged(described: DataFrame, model: SecretFilter, threshold: float) -> DataFrame:
+    if model.forest is None:
+        votes, score = described, F.lit(model.prior)
+    else:
+        votes, score = model.forest.transform(_as_vectors(described)), vector_to_array("probability")[1]
+    scored = votes.select(F.col("candidate").withField("score", score).alias("scored")).select("scored.*")
+    return scored.withColumn("is_secret", F.col("score") >= threshold)
+
+
 def _measures(value: str, dictionary: frozenset[str]) -> list[float]:
     """Length, entropy, dictionary coverage, and the shares of the kinds of characters and of the steps between them."""
     size = max(len(value), 1)

@@ -53,6 +53,15 @@ def test_held_out_findings_are_told_apart(spark, model):
     assert sum(row.truth == row.is_secret for row in judged) >= 0.97 * len(judged)
 
 
+def test_columns_named_like_those_of_the_forest_pass_through(spark, model):
+    names = ["measures", "words", "present", "features", "probability", "prediction", "candidate"]
+    plain = frame(spark, findings(2, 9), FINDINGS)
+    clashing = plain.selectExpr("*", *(f"'x' AS {name}" for name in names))
+    judged = judge_candidates(clashing, model)
+    assert judged.columns == clashing.columns
+    assert judged.collect() == [(*row, *"x" * len(names)) for row in judge_candidates(plain, model).collect()]
+
+
 def test_candidates_of_each_kind(spark):
     lines = {
         f'é API_KEY: "{TOKEN}",': ("assignment", TOKEN),
