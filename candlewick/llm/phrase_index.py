@@ -7,7 +7,7 @@ building nor searching shuffles the corpus. It is an ordinary table, to be writt
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -91,8 +91,7 @@ def search(
 
     The items are broadcast in blocks of about ``block_bytes``, each of which costs one pass over the index.
     """
-    passes = _passes(items, window, slop, block_bytes, _match_rows)
-    return reduce(DataFrame.union, (index.mapInArrow(one_pass, _MATCH) for one_pass in passes))
+    return _scanned(index, _passes(items, window, slop, block_bytes, _match_rows), _MATCH)
 
 
 def matched_passages(
@@ -103,21 +102,25 @@ def matched_passages(
     Matches that overlap or touch are joined, and a passage that many items hold, such as their instruction, is not
     repeated for each. A document can have several rows, whose items and spans may overlap.
     """
-    passes = _passes(items, window, slop, block_bytes, _passage_rows)
-    return reduce(DataFrame.union, (index.mapInArrow(one_pass, _PASSAGES) for one_pass in passes))
+    return _scanned(index, _passes(items, window, slop, block_bytes, _passage_rows), _PASSAGES)
 
 
-def matching_documents(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
+def matching_documents(
+    docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
     """The ``doc_id`` of each document for which ``search`` finds anything in the index of ``docs``.
 
-    This is for a corpus that is searched once: each segment is searched by the Python worker that has just built it.
+    The corpus is indexed once. If the items fit one block, each segment is searched by the Python worker that has
+    just built it. For more blocks the index is stored, and read once for each.
     """
-    texts = texts_of(docs)
+    first, *others = _passes(items, window, slop, block_bytes, _id_rows)
+    if others:
+        return _scanned(stored(build_index(docs)), [first, *others], "doc_id long").distinct()
+    return texts_of(docs).mapInArrow(lambda texts: first(_segments(texts, _SEGMENT_BYTES)), "doc_id long").distinct()
 
-    def found_by(one_pass: _Pass) -> DataFrame:
-        return texts.mapInArrow(lambda batches: one_pass(_segments(batches, _SEGMENT_BYTES)), "doc_id long")
 
-    return reduce(DataFrame.union, map(found_by, _passes(items, window, slop, _BLOCK_BYTES, _id_rows))).distinct()
+def _scanned(index: DataFrame, passes: Iterable[_Pass], schema: str) -> DataFrame:
+    return reduce(DataFrame.union, (index.mapInArrow(one_pass, schema) for one_pass in passes))
 
 
 def _passes(items: DataFrame, window: int, slop: int, block_bytes: int, report: _Report) -> Iterator[_Pass]:

@@ -2,8 +2,9 @@ import random
 
 import pytest
 
+from candlewick.llm import phrase_index
 from candlewick.llm.decontamination import contamination, drop_contaminated
-from candlewick.llm.phrase_index import build_index, matched_passages, search
+from candlewick.llm.phrase_index import build_index, matched_passages, matching_documents, search
 from candlewick.llm.queries import benchmark_contamination, read_table
 from tests.llm import brute_force
 from tests.llm.building import by_id, documents, frame, numbered, prose
@@ -91,6 +92,14 @@ def test_only_clean_documents_stay_with_their_columns(spark):
     assert set(by_id(kept)) == {at for at, row in brute_force.contamination(TEXTS, ITEMS).items() if not row[-1]}
 
 
+def test_many_blocks_of_items_find_the_same_documents_in_one_index(spark, monkeypatch):
+    indexed = []
+    monkeypatch.setattr(phrase_index, "build_index", lambda docs: indexed.append(docs) or build_index(docs))
+    found = matching_documents(documents(spark, TEXTS), frame(spark, ITEMS, ITEM_SCHEMA), block_bytes=6_000)
+    assert set(by_id(found)) == {at for at, row in brute_force.contamination(TEXTS, ITEMS).items() if row[-1]}
+    assert len(indexed) == 1
+
+
 def test_empty_tables(spark):
     unhit = contamination(build_index(documents(spark, TEXTS)), frame(spark, [], ITEM_SCHEMA))
     assert by_id(unhit.drop("item_ids")) == brute_force.contamination(TEXTS, [])
