@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.corpus import stored
@@ -62,19 +62,26 @@ def link_summary(members: DataFrame, tallies: DataFrame) -> DataFrame:
 
     The members of a class are linked with each other and with all that their class is linked with.
     """
-    tallies = stored(tallies)
-    roots = connected_components(tallies.selectExpr("id AS a", "root AS b"))
-    per_class = (
-        tallies.select("id", "n_links")
-        .unionByName(roots, allowMissingColumns=True)
-        .groupBy(F.col("id").alias("class_id"))
-        .agg(F.sum("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
-    )
+    per_class = merge_tallies(tallies).toDF("class_id", "n_links", "component_id")
     return salted_left_join(members, per_class, ["class_id"], F.col("id")).selectExpr(
         "id", "copies - 1 + coalesce(n_links, 0) AS n_links", "coalesce(component_id, class_id) AS component_id"
     )
 
 
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """The ``TALLY`` that a single tile would give if it held all the links of some tiles.
+
+    A row has at most one tally per tile, and where its roots differ it is a bridge between them. Only the bridges
+    go through the rounds of ``connected_components``, so a group that lies within one tile takes part in none.
+    """
+    same_row = Window.partitionBy("id")
+    totals = {"n_links": F.sum("n_links").over(same_row), "least": F.min("root").over(same_row)}
+    rows = stored(tallies.withColumns(totals).distinct())
+    bridged = connected_components(rows.selectExpr("root AS a", "least AS b")).toDF("root", "component_id")
+    merged = salted_left_join(rows.where("root = least"), bridged, ["root"], F.col("id"))
+    return merged.selectExpr("id", "n_links", "coalesce(component_id, root) AS root")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component_id`` of every node of the edges (``a``, ``b``) that is not the smallest it can reach.
 

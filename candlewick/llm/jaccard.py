@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.arrays import offsets_of, owners_of, ranges
-from candlewick.llm.components import TALLY, Tally, connected_components, link_summary, with_classes
+from candlewick.llm.components import TALLY, Tally, link_summary, merge_tallies, with_classes
 from candlewick.llm.corpus import one_per_id, stored, texts_of
 from candlewick.llm.groups import with_totals
 from candlewick.llm.shingles import shared_tokens
@@ -75,7 +75,7 @@ def jaccard_join(
     crowds = placed.where("n_cells > 1")
     if not count_links and crowds.count():
         first_meetings = crowds.selectExpr("least(cell, first_cell) AS low", "greatest(cell, first_cell) AS high")
-        tallies.append(stored(_checked(first_meetings.distinct(), crowds, sets, ratio)))
+        tallies.append(stored(merge_tallies(_checked(first_meetings.distinct(), crowds, sets, ratio))))
         placed = _in_cells(stored(_with_clans(placed, tallies[0])), cell_sets)
     tiles = _tiles(placed, choose_boundary(_costs(placed)) if boundary is None else boundary)
     tallies.append(_checked(tiles, placed, sets, ratio))
@@ -172,11 +172,9 @@ def _in_cells(anchored: DataFrame, cell_sets: int) -> DataFrame:
     return stored(counted.selectExpr(*anchored.columns, "n_cells", *cells))
 
 
-def _with_clans(placed: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Make the classes that some ``tallies`` connect a ``clan``, which is also their new anchor."""
-    joined = connected_components(tallies.selectExpr("id AS a", "root AS b"))
-    members = joined.union(joined.selectExpr("component_id AS id", "component_id").distinct())
-    return placed.join(members.selectExpr("id", "xxhash64(component_id) AS name"), "id", "left").selectExpr(
+def _with_clans(placed: DataFrame, tally: DataFrame) -> DataFrame:
+    """Make the classes that share a root in a merged ``tally`` a ``clan``, which is also their new anchor."""
+    return placed.join(tally.selectExpr("id", "xxhash64(root) AS name"), "id", "left").selectExpr(
         "id", "copies", "load", "prefix", "entries", "nvl(name, anchor) AS anchor", f"nvl(name, {_NO_CLAN}) AS clan"
     )
 
