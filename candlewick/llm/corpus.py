@@ -10,6 +10,13 @@ from candlewick.session import temporary_setting
 from candlewick.sources.folders import materialize
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A row can hold megabytes. By default Parquet buffers a hundred rows before it first looks at their size, and Spark
+# reads thousands at once unless their row group ends sooner.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -41,6 +48,7 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write one step's rows to the shared folder and read them back.
 
     Later steps start from those files if an executor is lost, so the step's shuffle files are freed at once.
+    Writers and readers hold one small row group at a time, however wide the rows are.
     """
     with temporary_setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
-        return materialize(rows)
+        return materialize(rows, **_SMALL_ROW_GROUPS)

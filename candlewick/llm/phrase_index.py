@@ -3,6 +3,7 @@
 The index is partitioned by document: each row is a *segment* of a few megabytes of text, with its own terms
 and their position lists. A word that is in every document therefore makes no long list anywhere, and neither
 building nor searching shuffles the corpus. It is an ordinary table, to be written once and searched often.
+Its rows are wide, so write it in small row groups, as ``corpus.stored`` does.
 """
 
 from __future__ import annotations

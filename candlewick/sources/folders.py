@@ -88,9 +88,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back, which cuts their lineage."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+def materialize(rows: DataFrame, **options: int) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them back, which cuts their lineage.
+
+    Any ``options`` go to the Parquet writer.
+    """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"), **options)
 
 
 @contextmanager
@@ -113,6 +116,6 @@ def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(shared_folder(spark), f"candlewick-{purpose}-{uuid.uuid4().hex}")
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("append").parquet(path)
+def _write_and_read(rows: DataFrame, path: str, **options: int) -> DataFrame:
+    rows.write.options(**options).mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
