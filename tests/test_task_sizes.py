@@ -18,6 +18,7 @@ QUERIES = [
     "macd_lines",
     "simple_moving_averages",
     "weekly_indicators",
+    "top_movers",
 ]
 
 
