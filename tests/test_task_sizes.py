@@ -19,6 +19,7 @@ QUERIES = [
     "simple_moving_averages",
     "weekly_indicators",
     "top_movers",
+    "signal_streaks",
 ]
 
 
