@@ -20,6 +20,7 @@ QUERIES = [
     "weekly_indicators",
     "top_movers",
     "signal_streaks",
+    "signal_history",
 ]
 
 
