@@ -21,6 +21,7 @@ QUERIES = [
     "top_movers",
     "signal_streaks",
     "signal_history",
+    "signal_breakdown",
 ]
 
 
