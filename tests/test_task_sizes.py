@@ -22,6 +22,7 @@ QUERIES = [
     "signal_streaks",
     "signal_history",
     "signal_breakdown",
+    "latest_signal",
 ]
 
 
