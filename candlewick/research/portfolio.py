@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.ordering import with_running_totals
-from candlewick.operators.series import DAILY
+from candlewick.operators.series import DAILY, by_series
 from candlewick.research.trades import says_buy, says_sell
 from candlewick.schemas import KEY
 from candlewick.sources.folders import materialize
@@ -72,7 +72,7 @@ def equity_curve(signals: DataFrame, rules: PortfolioRules | None = None) -> Dat
         *("shares * entry_close AS holdings", "suspect_entry AS suspect"),
     )
     sales = held.selectExpr("exit_date AS date", "1 AS sold", "proceeds AS cash", "-shares * exit_close AS holdings")
-    moves = bars.select(*KEY, "suspect", (F.col("close") - F.lag("close").over(DAILY.window)).alias("move"))
+    moves = by_series(bars).select(*KEY, "suspect", (F.col("close") - F.lag("close").over(DAILY.window)).alias("move"))
     marks = moves.join(_shares_by_day(held), KEY).selectExpr("date", "shares * move AS holdings", "suspect")
     days = bars.selectExpr("date", "true AS trading")
 

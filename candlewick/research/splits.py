@@ -13,7 +13,7 @@ from candlewick.functions.numbers import finite, log_ratio
 from candlewick.operators.cleaning import with_parsed_dates
 from candlewick.operators.feed_reports import latest_offers
 from candlewick.operators.indicators import to_gold
-from candlewick.operators.series import DAILY
+from candlewick.operators.series import DAILY, by_series
 from candlewick.operators.signals import to_signals
 from candlewick.schemas import KEY
 
@@ -39,7 +39,7 @@ def with_splits(silver: DataFrame, range_bars: DataFrame | None = None) -> DataF
         bars = silver.withColumn("offered_close", F.lit(None).cast("double"))
     else:
         bars = silver.join(with_parsed_dates(latest_offers(range_bars)).select(*KEY, "offered_close"), KEY, "left")
-    bars = bars.withColumns(
+    bars = by_series(bars).withColumns(
         {"_price": finite(F.ln("close")), "_restatement": finite(log_ratio("offered_close", "close"))}
     )
     bars = bars.withColumns({name: _around(name) for name in ("_price", "_restatement")})

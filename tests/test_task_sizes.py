@@ -23,6 +23,7 @@ QUERIES = [
     "signal_history",
     "signal_breakdown",
     "latest_signal",
+    "portfolio_backtest",
 ]
 
 
