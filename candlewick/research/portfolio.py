@@ -149,7 +149,8 @@ def _shortlist(bars: DataFrame, rules: PortfolioRules) -> DataFrame:
     from_here_on = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
     best_first = Window.partitionBy("date").orderBy(F.desc("signal_strength"), F.asc_nulls_last("rsi_14"), "symbol")
     return (
-        bars.withColumn("sale_day", sale_day)
+        by_series(bars)
+        .withColumn("sale_day", sale_day)
         .withColumn("sale", F.last(sale, ignorenulls=True).over(from_here_on))
         .where(says_buy() & F.isnotnull("close"))
         .withColumn("place", F.row_number().over(best_first))

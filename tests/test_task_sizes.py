@@ -24,6 +24,7 @@ QUERIES = [
     "signal_breakdown",
     "latest_signal",
     "portfolio_backtest",
+    "portfolio_positions",
 ]
 
 
