@@ -26,6 +26,7 @@ QUERIES = [
     "portfolio_backtest",
     "portfolio_positions",
     "trailing_stop_trades",
+    "signal_facts",
 ]
 
 
