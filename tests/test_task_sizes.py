@@ -27,6 +27,7 @@ QUERIES = [
     "portfolio_positions",
     "trailing_stop_trades",
     "signal_facts",
+    "signal_trades",
 ]
 
 
