@@ -28,6 +28,7 @@ QUERIES = [
     "trailing_stop_trades",
     "signal_facts",
     "signal_trades",
+    "latest_day_signals",
 ]
 
 
