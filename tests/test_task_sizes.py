@@ -29,6 +29,7 @@ QUERIES = [
     "signal_facts",
     "signal_trades",
     "latest_day_signals",
+    "next_bar_direction",
 ]
 
 
