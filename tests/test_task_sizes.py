@@ -30,6 +30,7 @@ QUERIES = [
     "signal_trades",
     "latest_day_signals",
     "next_bar_direction",
+    "signal_forward_returns",
 ]
 
 
