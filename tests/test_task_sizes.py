@@ -31,6 +31,7 @@ QUERIES = [
     "latest_day_signals",
     "next_bar_direction",
     "signal_forward_returns",
+    "learned_vote_weights",
 ]
 
 
