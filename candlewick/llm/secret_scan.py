@@ -110,7 +110,8 @@ def train_secret_filter(
     vocabulary = [word for word, _ in counts.orderBy(F.desc("count"), "word").take(n_words)]
     words = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present", binary=True)
     features = VectorAssembler(inputCols=["measures", "present"], outputCol="features")
-    return SecretFilter(Pipeline(stages=[words, features, forest]).fit(examples), dictionary, prior)
+    # A copy lacks the training summary, whose session cannot be sent to tasks once it has observed a query.
+    return SecretFilter(Pipeline(stages=[words, features, forest]).fit(examples).copy(), dictionary, prior)
 
 
 def judge_candidates(candidates: DataFrame, model: SecretFilter, threshold: float = 0.5) -> DataFrame:
