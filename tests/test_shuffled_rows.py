@@ -6,7 +6,7 @@ from candlewick import schemas
 from candlewick.operators import feed_reports
 from candlewick.operators.cleaning import to_silver
 from candlewick.operators.indicators import to_gold
-from candlewick.plans import loading, rebuilding
+from candlewick.plans import incremental, loading, rebuilding
 from candlewick.sources import datasets
 from candlewick.sources.lake import Lake
 from tests.building import bar, bronze, day, hour, millis, random_walk, range_response, table, watchlist
@@ -55,3 +55,21 @@ def test_corrections_meet_only_the_stored_bars_near_them(spark, lake, history, m
     corrected = loading.load_corrections(lake, table(spark, schemas.RANGE_RESPONSES, landed), hour(9))
     assert counts == [2]
     assert_same_rows(corrected, [(symbol, day(at).isoformat()) for symbol, at in offers.items()])
+
+
+def test_a_large_first_gold_reaches_its_buckets_unshuffled_and_can_be_refreshed(
+    spark, tmp_path, history, gathered, monkeypatch
+):
+    lake, settled_from = Lake(spark, str(tmp_path / "lake"), buckets=2), []
+    loading.set_up(lake, history)
+    incremental.refresh_gold(lake, hour(9))
+    assert gathered == []
+    assert lake.gold.stored_layout() == datasets.Layout("year", 2)
+
+    monkeypatch.setattr(
+        incremental, "to_silver", lambda rows, clock: settled_from.append(rows.count()) or to_silver(rows, clock)
+    )
+    loading.append_bars(lake, bronze(spark, [bar("A", 10, 80.0, loaded=1), bar("B", 600, 90.0, loaded=1)]))
+    incremental.refresh_gold(lake, hour(9))
+    assert settled_from == [3]
+    assert_same_rows(lake.gold.read(), to_gold(to_silver(lake.bronze.read(), hour(9))))
