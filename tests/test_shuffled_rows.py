@@ -73,3 +73,10 @@ def test_a_large_first_gold_reaches_its_buckets_unshuffled_and_can_be_refreshed(
     incremental.refresh_gold(lake, hour(9))
     assert settled_from == [3]
     assert_same_rows(lake.gold.read(), to_gold(to_silver(lake.bronze.read(), hour(9))))
+
+
+def test_compacted_bars_are_not_shuffled_a_second_time(lake, history, gathered):
+    loading.set_up(lake, history.union(history))
+    assert loading.compact(lake) == len(HISTORY)
+    assert gathered == []
+    assert_same_rows(lake.bronze.read(), history)
