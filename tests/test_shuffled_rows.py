@@ -7,6 +7,7 @@ from candlewick.operators import feed_reports
 from candlewick.operators.cleaning import to_silver
 from candlewick.operators.indicators import to_gold
 from candlewick.plans import incremental, loading, rebuilding
+from candlewick.queries.recovery import Stopped
 from candlewick.sources import datasets
 from candlewick.sources.lake import Lake
 from tests.building import bar, bronze, day, hour, millis, random_walk, range_response, table, watchlist
@@ -80,3 +81,13 @@ def test_compacted_bars_are_not_shuffled_a_second_time(lake, history, gathered):
     assert loading.compact(lake) == len(HISTORY)
     assert gathered == []
     assert_same_rows(lake.bronze.read(), history)
+
+
+def test_a_stopped_write_without_a_shuffle_stays_hidden_and_is_written_anew(lake, history, gathered):
+    with pytest.raises(Stopped), lake.bronze.staging(history):
+        raise Stopped
+    assert not lake.bronze.exists()
+    loading.set_up(lake, history)
+    assert gathered == []
+    assert not lake.bronze.has_staging()
+    assert_same_rows(lake.bronze.read(), history)
