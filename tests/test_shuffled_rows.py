@@ -91,3 +91,11 @@ def test_a_stopped_write_without_a_shuffle_stays_hidden_and_is_written_anew(lake
     assert gathered == []
     assert not lake.bronze.has_staging()
     assert_same_rows(lake.bronze.read(), history)
+
+
+def test_of_a_large_history_and_a_new_day_only_the_day_is_gathered(spark, lake, history, gathered):
+    new_day = [bar("A", 600, 80.0, loaded=9), bar("B", 600, 90.0, loaded=9)]
+    loading.set_up(lake, history)
+    loading.insert_bars(lake, bronze(spark, new_day), hour(9))
+    assert gathered == [2]
+    assert_same_rows(lake.bronze.read(), bronze(spark, HISTORY + new_day))
