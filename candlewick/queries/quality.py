@@ -28,9 +28,10 @@ def audit_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three checks that decide whether Signals may be published."""
-    gold = to_gold(materialize(inputs.closes(spark, data_dir)))
-    checks = audits.signal_checks(inputs.watchlist(spark, data_dir), audits.row_count_of(gold))
-    return audits.run_checks(to_signals(gold), checks)
+    closes = materialize(inputs.closes(spark, data_dir))
+    # Gold has one row per close, and counting those needs no shuffle by symbol.
+    checks = audits.signal_checks(inputs.watchlist(spark, data_dir), audits.row_count_of(closes))
+    return audits.run_checks(to_signals(to_gold(closes)), checks)
 
 
 def audit_incoming_batches(spark: SparkSession, data_dir: str) -> DataFrame:
