@@ -9,10 +9,12 @@ from candlewick import schemas
 from candlewick.operators import cleaning
 from candlewick.operators.cleaning import to_silver
 from candlewick.operators.indicators import to_gold
+from candlewick.operators.signals import to_signals
 from candlewick.plans import loading, rebuilding, serving, workflows
+from candlewick.queries.recovery import Stopped, stop_at
 from candlewick.sources.datasets import Dataset
 from candlewick.sources.lake import Lake
-from tests.building import NAN, bar, bronze, day, hour, millis, range_response, table, watchlist
+from tests.building import NAN, bar, bronze, daily_response, day, hour, millis, range_response, table, watchlist
 from tests.comparing import assert_same_rows, formatted_plan
 
 HISTORY = [bar(symbol, at, 5.0 + at % 7 + ord(symbol)) for symbol in "ABCD" for at in range(30)]
@@ -82,3 +84,18 @@ def test_clusters_that_have_become_too_large_are_not_kept(spark, lake, monthly_l
     bars = bronze(spark, HISTORY)
     assert [rebuilding.clusters_for(lake, bars, present) for present in (0, 4, 5, 12)] == [10, 10, 5, 12]
     assert rebuilding.clusters_for(monthly_lake, bars, 10) == 0
+
+
+def new_day(spark):
+    landed = table(spark, schemas.DAILY_RESPONSES, [daily_response(1, "A", str(day(30)), {"close": 7.0})])
+    return landed, watchlist(spark, "A"), day(30), hour(9)
+
+
+def test_a_restarted_run_shuffles_neither_gold_nor_signals(spark, lake, write_shuffles):
+    loading.set_up(lake, bronze(spark, HISTORY))
+    with pytest.raises(Stopped):
+        workflows.run_daily(lake, *new_day(spark), report=stop_at("staged", lake.gold.name))
+    workflows.run_daily(Lake(spark, lake.root.path, whole_layers=True), *new_day(spark))
+    assert [write_shuffles[each.folder.path] for each in (lake.gold, lake.signals, *lake.facts)] == [0] * 5
+    assert not lake.gold.has_staging()
+    assert_same_rows(lake.signal_facts.read(), to_signals(to_gold(to_silver(lake.bronze.read()))), tolerance=0)
