@@ -99,3 +99,14 @@ def test_a_restarted_run_shuffles_neither_gold_nor_signals(spark, lake, write_sh
     assert [write_shuffles[each.folder.path] for each in (lake.gold, lake.signals, *lake.facts)] == [0] * 5
     assert not lake.gold.has_staging()
     assert_same_rows(lake.signal_facts.read(), to_signals(to_gold(to_silver(lake.bronze.read()))), tolerance=0)
+
+
+def test_a_daily_run_clusters_layers_that_were_stored_without_clusters(spark, lake, write_shuffles):
+    loading.set_up(lake, bronze(spark, HISTORY))
+    lake.gold.replace(to_gold(to_silver(lake.bronze.read())))
+    serving.export_gold(lake)
+    workflows.run_daily(lake, *new_day(spark), with_signals=False)
+    served = serving.served_gold(Lake(spark, lake.root.path))
+    assert write_shuffles[lake.gold.folder.path] == 0
+    assert "Exchange" not in formatted_plan(served)
+    assert_same_rows(served, to_gold(to_silver(lake.bronze.read(), hour(9))), tolerance=0)
