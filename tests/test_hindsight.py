@@ -1,15 +1,17 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick.operators import hindsight
 from candlewick.operators.cleaning import to_silver
 from candlewick.operators.hindsight import signals_as_first_known
 from candlewick.operators.indicators import to_gold
 from candlewick.operators.series import DAILY, last_rows
 from candlewick.operators.signals import to_signals
 from tests.building import bar, bronze, day, hour, random_walk
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, formatted_plan
 
 
 def test_a_bar_sees_neither_later_corrections_nor_bars_that_came_after_it(spark):
@@ -42,3 +44,29 @@ def test_each_bar_equals_a_rebuild_at_its_arrival(spark, eras_per_pack):
     counted = to_gold(to_silver(bronze(spark, builds))).withColumn("known_bars", F.row_number().over(DAILY.window))
     expected = last_rows(to_signals(counted, keep=["known_bars"])).withColumn("symbol", F.expr("left(symbol, 1)"))
     assert_same_rows(signals_as_first_known(bronze(spark, rows), eras_per_pack).select(*expected.columns), expected)
+
+
+def test_tasks_follow_the_closes_that_eras_repeat_and_change_no_value(spark, monkeypatch):
+    steady = [bar("A", at, close, loaded=at) for at, close in enumerate(random_walk(100, "A"))]
+    revised = bronze(spark, steady + [bar("A", 0, 1.0 + at, loaded=at) for at in range(1, 100)])
+    together = signals_as_first_known(revised)
+    monkeypatch.setattr(hindsight, "CLOSES_PER_TASK", 300, raising=False)
+    spread = signals_as_first_known(revised)
+
+    def era_tasks(signals):
+        return re.findall(r"hashpartitioning\(symbol#\d+, era#\d+L, (\d+)\)", formatted_plan(signals))
+
+    # Each of the 100 eras has one bar of its own and up to 50 before it.
+    assert era_tasks(spread) == ["17"]
+    assert era_tasks(signals_as_first_known(bronze(spark, steady))) == ["8"]
+    assert_same_rows(spread, together, tolerance=0)
+
+
+def test_invalid_repeated_and_far_apart_rows_need_no_more_tasks(spark):
+    # Made-up faults of the feed.
+    invalid = [bar(None, 1, 5.0), bar("A", None, 5.0), bar("A", "soon", 5.0), bar("A", 1, None)]
+    assert signals_as_first_known(bronze(spark, invalid)).isEmpty()
+    apart = [bar(symbol, when, 4.0) for symbol in "AB" for when in ("1900-01-02", "9999-12-31")]
+    found = signals_as_first_known(bronze(spark, (invalid + apart) * 2))
+    assert_same_rows(found.select("symbol", "known_bars", "sma_20"), [(s, n, 4.0) for s in "AB" for n in (1, 2)])
+    assert set(re.findall(r"hashpartitioning\(.*?, (\d+)\)", formatted_plan(found))) == {"8"}
