Find the alerts of stream_signal_alerts in the indicator pass

Symptom: For each batch, stream_signal_alerts stored every recomputed indicator row and read it back up to three times, and it read the batch once more as a part of the history.
Evidence: On 0.09 GB, 4.1 million raw bars cost 46.5 million rows read in 77 stages; 15.4 million of those were stored indicators, of which only the alerts and each symbol's last 50 rows were kept.
Fix: Settle copies, compute indicators and mark alerts after one shuffle by symbol, store only the rows that the state or a follower needs, and append the batch to the history afterwards.
Effect: at 1 GB of input CPU 2277 -> 1612 s, shuffle 6.63 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 9.34 -> 4.45 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 9699 -> 7603 s, shuffle 40.96 -> 31.24 GB, spill 0.00 -> 0.00 GB, read 58.54 -> 29.30 GB, longest task 66 -> 18 s, peak JVM execution memory of a task 621 -> 789 MB; with hot keys, at 1 GB of input CPU 2020 -> 1494 s, shuffle 5.57 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 4.19 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,17 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlewick import schemas
 from candlewick.events import Event, Reporter, log_event
-from candlewick.functions.rules import STRONG_BUY, STRONG_SELL
+from candlewick.functions.rules import STRONG_VOTES
 from candlewick.operators.cleaning import CLOSE_PRECEDENCE, newest_per_key
 from candlewick.operators.indicators import GOLD_STATE, LONGEST_FRAME, to_gold
-from candlewick.operators.series import DAILY, last_rows
+from candlewick.operators.series import DAILY, Series, by_series, last_rows
 from candlewick.operators.signals import to_signals
 from candlewick.schemas import DATE, DOUBLE, KEY, LONG, TEXT
 from candlewick.sources.datasets import Layout
@@ -28,6 +30,9 @@ from candlewick.sources.lake import Lake
 
 # Gets Gold rows with ``bar_count``, the symbols that were computed again in full, and the batch's number. The rows
 # that are new or may have changed are ``fresh``; the row before them comes along for the sake of crossovers.
+#
+# A follower that uses only some of those rows can name them in ``needs``, a SQL condition, and add the columns for
+# it in a method ``prepare``. That runs in the pass that computes the indicators, and the other rows are not stored.
 Follower = Callable[[DataFrame, DataFrame, int], None]
 
 CLOSE_HISTORY = StructType([schemas.SILVER[name] for name in (*KEY, *CLOSE_PRECEDENCE)])
@@ -41,6 +46,9 @@ _ALERT = schemas.declare(
 )
 _ALERT_EVENT = schemas.declare(symbol=TEXT, date=DATE, action=TEXT, alert=_ALERT)
 
+# A row of the history takes little more than half the bytes of a raw bar.
+_OF_CLOSES = Series(bytes_per_task=DAILY.bytes_per_task // 2)
+
 
 class SeriesSink:
     """Adds each batch of valid bars to the history, and hands the indicators that it changes to ``followers``.
@@ -59,14 +67,16 @@ class SeriesSink:
     def __call__(self, valid_bars: DataFrame, batch_id: int) -> None:
         with ExitStack() as scratch:
             bars = scratch.enter_context(materialized(_winners(valid_bars)))
+            symbols = scratch.enter_context(materialized(self._symbols_of(bars)))
+            gold = scratch.enter_context(materialized(self._needed(self._indicators(bars, symbols))))
+            # The batch joins the history only now, so that it was not read once more as a part of it.
             self.history.append(bars)
             if (batch_id + 1) % self.batches_per_compaction == 0:
                 self.history.replace(_winners(self.history.read()))
-            symbols = scratch.enter_context(materialized(self._symbols_of(bars)))
-            gold = scratch.enter_context(materialized(self._indicators(bars, symbols)))
             for follow in self.followers:
-                follow(gold.where("fresh OR leads_in"), symbols.where("late").select("symbol"), batch_id)
-            self.state.upsert(last_rows(gold.select(*_STATE.names), LONGEST_FRAME), ["symbol"])
+                follow(gold.where(_needs_of(follow)), symbols.where("late").select("symbol"), batch_id)
+            state = last_rows(gold.select(*_STATE.names), LONGEST_FRAME)
+            self.state.upsert(symbols, ["symbol"], resolve=lambda _: state)
 
     def _symbols_of(self, bars: DataFrame) -> DataFrame:
         """The symbols of a batch, which are ``late`` unless all their bars come after their state.
@@ -74,29 +84,43 @@ class SeriesSink:
         Without a state, as in the first batch, every symbol of the history is computed in full.
         """
         if not self.state.exists():
-            return self.history.read().select("symbol").distinct().withColumn("late", F.lit(True))
+            seen = self.history.read_or_empty().unionByName(bars)
+            return seen.select("symbol").distinct().withColumn("late", F.lit(True))
         firsts = bars.groupBy("symbol").agg(F.min("date").alias("first_date"))
         lasts = self.state.read().groupBy("symbol").agg(F.max("date").alias("last_date"))
         return firsts.join(lasts, "symbol", "left").selectExpr("symbol", "nvl(first_date <= last_date, false) AS late")
 
     def _indicators(self, bars: DataFrame, symbols: DataFrame) -> DataFrame:
-        continued = self.state.read_or_empty().unionByName(bars.select(*KEY, "close"), allowMissingColumns=True)
-        closes, late = continued.join(symbols.where("NOT late"), "symbol", "left_semi"), symbols.where("late")
+        """Gold for the ``bars`` and what precedes them: the history of a late symbol, and the state of any other."""
+        resumed = self.state.read_or_empty().join(symbols.where("NOT late"), "symbol", "left_semi")
+        rows, late = bars.unionByName(resumed, allowMissingColumns=True), symbols.where("late")
         if not late.isEmpty():
-            whole_series = _winners(self.history.read_partitions_of(late).join(late, "symbol", "left_semi"))
-            closes = closes.unionByName(whole_series.select(*KEY, "close"), allowMissingColumns=True)
+            earlier = self.history.read_partitions_of(late).join(late, "symbol", "left_semi")
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        # A bar has one copy per batch since the last compaction at most, so the shuffle by symbol can settle them too.
+        winners = newest_per_key(by_series(rows, _OF_CLOSES), precedence=(*CLOSE_PRECEDENCE, "bar_count", *GOLD_STATE))
         counted_before = F.coalesce(F.first("bar_count").over(DAILY.so_far) - 1, F.lit(0))
         places = {
             "fresh": F.isnull("bar_count"),
             "leads_in": F.isnull(F.lead("bar_count").over(DAILY.window)),
+            "in_state": F.isnull(F.lead("date", LONGEST_FRAME).over(DAILY.window)),
             "bar_count": counted_before + F.row_number().over(DAILY.window),
         }
-        return to_gold(closes, resume=True).withColumns(places)
+        return to_gold(winners.select(*_STATE.names), _OF_CLOSES, resume=True).withColumns(places)
+
+    def _needed(self, gold: DataFrame) -> DataFrame:
+        """The rows that the next state or a follower needs, with the columns that followers prepare."""
+        for follower in self.followers:
+            if hasattr(follower, "prepare"):
+                gold = follower.prepare(gold)
+        return gold.where(reduce(or_, map(_needs_of, self.followers), F.col("in_state")))
 
 
 class CurrentIndicators:
     """Follows ``SeriesSink`` with a table of each symbol's latest indicators and its number of bars."""
 
+    needs = "in_state"
+
     def __init__(self, lake: Lake):
         self.table = lake.table("gold", "current_indicators", _CURRENT)
 
@@ -111,14 +135,25 @@ class Alerts:
     so a replay files the same events in the same place.
     """
 
+    needs = "alert IS NOT NULL"
+
     def __init__(self, lake: Lake, report: Reporter = log_event):
         self.events = lake.log("gold", "alert_events", _ALERT_EVENT)
         self.report = report
 
+    @staticmethod
+    def prepare(gold: DataFrame) -> DataFrame:
+        """Add the ``alert`` of each fresh row with a strong signal, unless the rows have been prepared already."""
+        if "alert" in gold.columns:
+            return gold
+        others = [name for name in gold.columns if name != "macd_signal"]
+        # A filter on the composite label would count the votes again for each of its cases.
+        strong = F.expr(f"fresh AND abs(bullish_count - bearish_count) >= {STRONG_VOTES}")
+        signals = to_signals(gold, keep=others).withColumnRenamed("macd_signal_line", "macd_signal")
+        return signals.select(*gold.columns, F.when(strong, F.struct(*_ALERT.names)).alias("alert"))
+
     def __call__(self, gold: DataFrame, restated: DataFrame, batch_id: int) -> None:
-        fresh = to_signals(gold, keep=["fresh"]).where("fresh")
-        strong = fresh.where(F.col("composite_signal").isin(STRONG_BUY, STRONG_SELL))
-        due = strong.select(*KEY, F.struct(*_ALERT.names).alias("alert"))
+        due = self.prepare(gold).where(self.needs).select(*KEY, "alert")
         # Only the symbols that were computed again can have had alerts on these dates.
         earlier_events = self.events.read().where(F.col("entry") < (0 if restated.isEmpty() else batch_id))
         earlier_events = earlier_events.join(restated, "symbol", "left_semi")
@@ -137,5 +172,9 @@ class Alerts:
         return events.groupBy(*KEY).agg(F.max_by("alert", "entry").alias("alert")).where("alert IS NOT NULL")
 
 
+def _needs_of(follower: Follower) -> Column:
+    return F.expr("fresh OR leads_in") & F.expr(getattr(follower, "needs", "true"))
+
+
 def _winners(bars: DataFrame) -> DataFrame:
     return newest_per_key(bars, precedence=CLOSE_PRECEDENCE)

@@ -10,15 +10,17 @@ from candlewick import schemas
 from candlewick.operators.cleaning import to_silver, valid_rows
 from candlewick.operators.indicators import LONGEST_FRAME, to_gold
 from candlewick.operators.series import last_rows
+from candlewick.operators.signals import to_signals
 from candlewick.plans import loading
 from candlewick.plans.publishing import AuditFailed
+from candlewick.sources import folders
 from candlewick.streaming import jobs
 from candlewick.streaming.bars import GoldSink, SilverSink
 from candlewick.streaming.feed import BronzeSink, HealthSink
 from candlewick.streaming.landing import Landing, replay
 from candlewick.streaming.signals import Alerts, CurrentIndicators, SeriesSink
 from tests.building import bar, bronze, daily_response, day, hour, random_walk, table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, formatted_plan
 
 
 @pytest.fixture
@@ -174,3 +176,42 @@ def test_a_bar_in_order_raises_its_alert_once(spark, lake):
     for batch_id, batch in ((0, rows[:64]), (1, rows[64:65]), (1, rows[64:65]), (2, rows[65:])):
         SeriesSink(lake, [alerts])(valid_rows(bronze(spark, batch)), batch_id)
     assert_same_rows(alerts.events.read().select("entry", "date", "action"), [(1, day(64), "raised")])
+
+
+def test_one_shuffle_gives_indicators_and_alerts_and_only_state_and_alerts_are_stored(spark, lake, monkeypatch):
+    rows = [bar("A", at, close) for at, close in enumerate(random_walk(300, seed=923))]
+    batches, passes, store = [rows, [bar("A", 200, 90.0, loaded=1)]], [], folders._write_and_read
+
+    def noted(computed, path):
+        stored = store(computed, path)
+        if "sma_20" in stored.columns:
+            passes.append((formatted_plan(computed).count("hashpartitioning("), stored.count()))
+        return stored
+
+    monkeypatch.setattr(folders, "_write_and_read", noted)
+    alerts = Alerts(lake)
+    for batch_id, batch in enumerate(batches):
+        SeriesSink(lake, [CurrentIndicators(lake), alerts])(valid_rows(bronze(spark, batch)), batch_id)
+    assert_same_rows(alerts.events.read().select("entry", "date", "action"), [(0, day(64), "raised")])
+    assert passes == [(1, LONGEST_FRAME + 1)] * 2
+
+
+def test_alerts_equal_a_rebuild_after_odd_rows_and_a_crash_before_the_state_is_saved(spark, lake):
+    rows = [bar("A", at, close) for at, close in enumerate(random_walk(130, seed=923))]
+    # Made-up faults of the feed, and a reload without the columns that settle ties.
+    invalid = [bar(None, 1, 5.0), bar("A", None, 5.0), bar("A", 64, None, loaded=9)]
+    reload = {**rows[64], "close": rows[64]["close"] + 0.001, "open": None, "high": None, "ingested_at": hour(1)}
+    batches, alerts = [invalid, rows[:60] * 2, rows[60:] + invalid, [reload, rows[64]]], Alerts(lake)
+
+    def crash(*_):
+        raise OSError("made-up failure after the alerts were filed")
+
+    for batch_id, batch in enumerate(valid_rows(bronze(spark, each)) for each in batches):
+        if batch_id == 2:
+            with pytest.raises(OSError):
+                SeriesSink(lake, [alerts, crash])(batch, batch_id)
+        SeriesSink(lake, [partial(alerts)])(batch, batch_id)
+    signals = to_signals(to_gold(to_silver(bronze(spark, [*rows, reload]))))
+    strong = signals.where("composite_signal LIKE 'strong%'").select(*alerts.standing().columns)
+    assert_same_rows(alerts.standing(), strong)
+    assert_same_rows(alerts.events.read().select("entry", "action"), [(2, "raised"), (3, "changed")])
